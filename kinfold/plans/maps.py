@@ -1,0 +1,65 @@
+"""Results on the map: cluster figures on GPS points, and regional figures on boundary shapes."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kinfold.operators.columns import union_branches
+from kinfold.operators.lookups import lookup_merge
+from kinfold.plans.antimalarial.use import drug_files, use_by_area, use_by_child
+from kinfold.plans.fever.outcomes import OUTCOME_COLUMNS, classify_children
+from kinfold.plans.fever.summaries import cluster_summary, regional_summary
+from kinfold.sources.archive import Archive
+from kinfold.sources.csv_files import write_csv
+from kinfold.sources.filesystem import MARK_SUCCESS
+from kinfold.sources.listing import RECORD_FOLDERS
+from kinfold.workspace import materialize, output_folder
+
+
+def point_geometries(points: DataFrame) -> DataFrame:
+    """GeoJSON for each cluster with a true position. GPS files put clusters that were not located at 0, 0."""
+    located = points.where("abs(longitude) <= 180 AND abs(latitude) <= 90 AND (longitude != 0 OR latitude != 0)")
+    geometry = F.to_json(F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")))
+    return located.select("survey_id", "cluster", geometry.alias("geometry"))
+
+
+def map_layer(name: str, results: DataFrame, shapes: DataFrame, area: str) -> DataFrame:
+    """One feature per result row: its figures as JSON `properties`, and its `geometry` if it has a shape."""
+    features = results.select("survey_id", area, F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("properties"))
+    placed = lookup_merge(features, shapes.select("survey_id", area, "geometry").dropna(), ["survey_id", area], ["geometry"], how="left")
+    return placed.select(F.lit(name).alias("layer"), "survey_id", F.col(area).alias("area"), "geometry", "properties")
+
+
+def publish_map_layers(
+    archive: Archive,
+    points: DataFrame,
+    boundaries: DataFrame,
+    output_dir: str | None = None,
+    folders: Sequence[str] = RECORD_FOLDERS,
+) -> DataFrame:
+    """Publish fever and antimalarial results, by cluster and by region, as four map layers.
+
+    `points` has `survey_id`, `cluster`, `longitude` and `latitude`. `boundaries` has `survey_id`, `region` and
+    `geometry` as GeoJSON. Writes `map_layers`, a folder per layer with one GeoJSON feature on each line, and
+    the CSV `unmapped_areas` of results without a shape. Returns all features, with or without one.
+    """
+    children = materialize(classify_children(archive).select(*OUTCOME_COLUMNS))
+    treated = materialize(use_by_child(archive, drug_files(archive, folders)))
+    points = point_geometries(points)
+    features = materialize(
+        union_branches(
+            map_layer("fever_clusters", cluster_summary(children), points, "cluster"),
+            map_layer("fever_regions", regional_summary(children), boundaries, "region"),
+            map_layer("antimalarial_clusters", use_by_area(treated, "cluster"), points, "cluster"),
+            map_layer("antimalarial_regions", use_by_area(treated, "region"), boundaries, "region"),
+        )
+    )
+
+    out = output_folder(archive.spark, output_dir)
+    one_line = F.translate("geometry", "\r\n", "  ")
+    feature = F.format_string('{"type":"Feature","geometry":%s,"properties":%s}', one_line, "properties")
+    writer = features.where("geometry IS NOT NULL").select("layer", feature).write.mode("overwrite")
+    writer.options(**MARK_SUCCESS, partitionOverwriteMode="static").partitionBy("layer").text(f"{out}/map_layers")
+    write_csv(features.where("geometry IS NULL"), f"{out}/unmapped_areas", ["layer", "survey_id", "area"])
+    return features
