@@ -13,7 +13,7 @@ from kinfold.functions.names import ColumnOrName, Condition, as_column, quote
 from kinfold.operators.columns import rename_copy, union_branches
 from kinfold.operators.ordering import distinct_by
 from kinfold.operators.routing import first_match
-from kinfold.operators.skew import join_skewed, join_small_side
+from kinfold.operators.skew import by_size, join_skewed, join_small_side
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
@@ -104,7 +104,7 @@ def merge_collect(
     item = F.struct(*[quote(column) for column in right.columns if column not in on]).alias("item")
     entry = F.struct(*[as_column(key).alias(f"key_{i}") for i, key in enumerate(order)], item)
     lists = right.groupBy(*map(quote, on)).agg(F.sort_array(F.collect_list(entry))["item"].alias(name))
-    merged = left.join(lists, list(on), "left")
+    merged = left.join(by_size(lists), list(on), "left")
     return merged.select(*map(quote, left.columns), F.coalesce(quote(name), F.array()).alias(name))
 
 

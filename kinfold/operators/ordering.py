@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from kinfold.functions.names import ColumnOrName, as_column, quote
 from kinfold.functions.periods import start_year
@@ -72,10 +73,13 @@ def latest_per_group(
 def last_values(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the greatest `order`, which must tell its rows apart unless they are copies.
 
-    This is an aggregate: rows are combined before the shuffle, and by hashing if the values are numbers.
+    Rows are combined before the shuffle: by hashing if all values have a fixed width, else by sorting.
     """
-    values = [quote(name) for name in df.columns if name not in keys]
-    return df.groupBy(*map(quote, keys)).agg(*[F.expr(f"max_by({v}, {quote(order)}) AS {v}") for v in values])
+    values = [field for field in df.schema if field.name not in keys]
+    if not all(isinstance(field.dataType, NumericType | BooleanType | TimestampType) for field in values):
+        return first_n_per_group(df, keys, [as_column(order).desc()])
+    latest = [F.expr(f"max_by({quote(field.name)}, {quote(order)}) AS {quote(field.name)}") for field in values]
+    return df.groupBy(*map(quote, keys)).agg(*latest).select(*map(quote, df.columns))
 
 
 def number_within(df: DataFrame, keys: Sequence[str], band: Column, order: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.ordering import number_within
+from kinfold.session import shuffle_partitions
 
 # Units are packed into blocks of at most this many, which bounds every list that is built here.
 BLOCK_SIZE = 1024
@@ -29,10 +30,10 @@ def bootstrap_sums(
     identity, so a task that is run again repeats them.
     """
     band = F.expr(f"coalesce(floor({unit} / {block_size}), -1L << 62)")
-    slotted = number_within(units, keys, band, [unit])
-    blocks = slotted.groupBy(*keys, F.expr(f"slot DIV {block_size} AS block")).agg(
-        F.sort_array(F.collect_list(F.struct("slot", *values))).alias("units")
-    )
+    slotted = number_within(units, keys, band, [unit]).withColumn("block", F.expr(f"slot DIV {block_size}"))
+    # A fixed number of partitions: by their size alone, these few rows with much work in them would share a task.
+    slotted = slotted.repartition(shuffle_partitions(units.sparkSession), *keys, "block")
+    blocks = slotted.groupBy(*keys, "block").agg(F.sort_array(F.collect_list(F.struct("slot", *values))).alias("units"))
 
     def random_below(limit: str, step: int, *identity: str):
         return F.pmod(F.xxhash64(F.lit(seed), F.lit(step), *keys, *identity), F.expr(limit))
@@ -40,14 +41,15 @@ def bootstrap_sums(
     drawn_slot = random_below("group_size", 1, "slot", "replicate")
     quotas = (
         slotted.withColumn("replicate", F.expr(f"explode(sequence(1, {replicates:d}))"))
-        .groupBy(*keys, F.floor(drawn_slot / block_size).alias("block"), "replicate")
+        .withColumn("block", F.floor(drawn_slot / block_size))
+        .groupBy(*keys, "block", "replicate")
         .agg(F.count("*").cast("int").alias("draws"))
         .groupBy(*keys, "block")
         .agg(F.collect_list(F.struct("replicate", "draws")).alias("quotas"))
     )
     drawn_unit = F.get("units", random_below("size(units)", 2, "block", "replicate", "draw").cast("int"))
     return (
-        blocks.join(quotas, [*keys, "block"])
+        blocks.join(quotas.hint("merge"), [*keys, "block"])
         .select(*keys, "block", "units", F.inline("quotas"))
         .withColumn("draw", F.expr("explode(sequence(1, draws))"))
         .select(*keys, "replicate", drawn_unit.alias("drawn"))

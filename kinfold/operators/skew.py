@@ -1,7 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and shuffles that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup
-table that was just reduced to one row per key does not, so lookups go through these joins instead.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup table that
+was just reduced to one row per key does not, so lookups go through these joins instead. Nothing here
+broadcasts a table without checking its size, and nothing is broadcast if the session forbids it.
 """
 
 import math
@@ -17,8 +18,11 @@ from kinfold.workspace import checkpoint
 MEGABYTE = 1 << 20
 # The most that is broadcast, in measured and uncompressed bytes.
 BROADCAST_BYTES = 128 * MEGABYTE
+# Coded answers shrink some fiftyfold in Parquet, so Spark's own threshold would broadcast millions of records.
+# A table of records is broadcast only if it comes from files no larger than this.
+TINY_INPUT_BYTES = MEGABYTE
 # Input below this size on disk fits one task, however its keys fall.
-SKEW_CHECK_BYTES = 16 * MEGABYTE
+SKEW_CHECK_BYTES = 48 * MEGABYTE
 # Sampled keys per shuffle partition: enough to tell a key that fills a task from one that does not.
 SAMPLE_PER_PARTITION = 400
 # A hot key is cut finer than one task's share, because its pieces are placed by hash.
@@ -27,16 +31,10 @@ PIECES_PER_PARTITION = 4
 LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, without running anything.
-
-    Spark takes a join to be as large as the product of its sides, so the estimate is limited to the
-    size of the plan's inputs. That suits plans that reduce or look up rows, not those that multiply them.
-    """
-    plan = df._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    return min(inputs, int(str(plan.stats().sizeInBytes())))
+def input_bytes(df: DataFrame) -> int:
+    """The size of everything that a plan reads, as Spark knows it without running anything."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -48,15 +46,24 @@ def _broadcast_threshold(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _is_tiny(df: DataFrame) -> bool:
+    return input_bytes(df) <= min(TINY_INPUT_BYTES, _broadcast_threshold(df))
+
+
+def by_size(df: DataFrame) -> DataFrame:
+    """Mark the right side of a join to be broadcast if it is tiny, and else to be sorted and merged, which can spill."""
+    return df.hint("broadcast" if _is_tiny(df) else "merge")
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would fill over half a task, with the number of `_pieces` to cut each into.
+    """The keys that would fill over half a task, with the number of `_pieces` to cut each into; None if none would.
 
-    There are fewer than two per shuffle partition, so the list is safe to broadcast. Shares are
-    estimated from a sample, which decides only where rows are sent. Returns None if no key is hot.
+    There are at most about two per shuffle partition, so the list is safe to broadcast. Shares are
+    estimated from a sample, which decides only where rows are sent.
     """
-    df = df.select(*map(quote, keys))
-    if estimated_bytes(df) < SKEW_CHECK_BYTES:
+    if df.isStreaming or input_bytes(df) < SKEW_CHECK_BYTES:
         return None
+    df = df.select(*map(quote, keys))
     partitions, total = shuffle_partitions(df.sparkSession), max(df.count(), 1)
     fraction = min(1.0, SAMPLE_PER_PARTITION * partitions / total)
     task_share = total * fraction / partitions
@@ -66,6 +73,14 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else hot
 
 
+def gather_unless_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by a parent key, so that grouping by it or by finer keys needs no further shuffle.
+
+    If a key is hot the table is left as it is, and each grouping combines its rows before shuffling them.
+    """
+    return df.repartition(*map(quote, keys)) if hot_keys(df, keys) is None else df
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
     """Join with the rows of each hot key spread over its pieces, and its lookup rows copied to each."""
     if how not in LEFT_DRIVEN_JOINS:
@@ -81,7 +96,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
     piece = F.pmod(F.xxhash64(*[quote(name) for name, kind in rows.dtypes if "map<" not in kind]), "_pieces")
     dealt = with_pieces(rows).withColumn("_piece", piece).drop("_pieces")
     copied = with_pieces(lookup).withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))")).drop("_pieces")
-    return dealt.join(copied, [*on, "_piece"], how).drop("_piece")
+    return dealt.join(copied.hint("merge"), [*on, "_piece"], how).drop("_piece")
 
 
 def join_skewed(
@@ -90,11 +105,11 @@ def join_skewed(
     """Join two large tables, salting only the keys that turn out to be hot in `rows`.
 
     Hot keys are looked for in `like`, a plain table whose keys fall the same way, if `rows` is costly.
-    They do not matter if the lookup is so small that Spark will broadcast it.
     """
-    shuffled = estimated_bytes(lookup) > _broadcast_threshold(lookup) and not rows.isStreaming
-    hot = hot_keys(rows if like is None else like, on) if shuffled else None
-    return rows.join(lookup, list(on), how) if hot is None else salted_join(rows, lookup, on, how, hot)
+    if _is_tiny(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    hot = hot_keys(rows if like is None else like, on)
+    return rows.join(lookup.hint("merge"), list(on), how) if hot is None else salted_join(rows, lookup, on, how, hot)
 
 
 def join_small_side(
@@ -102,12 +117,12 @@ def join_small_side(
 ) -> DataFrame:
     """Join `rows` to a much smaller table, such as one row per survey or file, without shuffling them.
 
-    Such a table still grows with the archive. It is broadcast if its estimate, or failing that its
-    measured size, shows that it fits; otherwise this is `join_skewed`.
+    Such a table still grows with the archive. It is broadcast if its whole input is within Spark's threshold,
+    or else if its measured size shows that it fits; beyond that this is `join_skewed`.
     """
     threshold = _broadcast_threshold(side)
     if threshold > 0:
-        fits = estimated_bytes(side) <= threshold
+        fits = input_bytes(side) <= threshold
         if not fits:
             side = checkpoint(side)
             fits = measured_bytes(side) <= BROADCAST_BYTES

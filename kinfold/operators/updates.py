@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.names import ColumnOrName, quote
 from kinfold.operators.columns import shaped_like
 from kinfold.operators.ordering import distinct_by, first_n_per_group
-from kinfold.operators.skew import join_skewed
+from kinfold.operators.skew import by_size, join_skewed
 
 
 def _transfer(
@@ -73,7 +73,7 @@ def replace_matched(
     carried = [name for name in source.columns if name in keys or name in fields]
     lookup = first_n_per_group(source, keys, order).select(*map(quote, carried))
     kept = join_skewed(target, lookup, keys, "left_anti").select(*map(quote, target.columns))
-    replacements = shaped_like(target, lookup.join(distinct_by(target, keys), list(keys), "left_semi"))
+    replacements = shaped_like(target, lookup.join(by_size(distinct_by(target, keys)), list(keys), "left_semi"))
     if marker:
         kept, replacements = kept.withColumn(marker, F.lit(False)), replacements.withColumn(marker, F.lit(True))
     return kept.unionByName(replacements)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.cells import WEIGHT_SCALE, flag, is_yes_sql
 from kinfold.operators.aggregates import count_by_source, weighted_counts, with_ratios
-from kinfold.operators.lookups import semi_filter
 from kinfold.operators.ordering import last_values
-from kinfold.plans.fever.symptoms import MAX_AGE
+from kinfold.operators.skew import by_size, join_small_side
+from kinfold.plans.fever.symptoms import FEVER, MAX_AGE
 from kinfold.plans.flags.judgements import DRUGS, judgements, sheet_rows
-from kinfold.plans.records import current_numbers, with_mothers
-from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, Archive
+from kinfold.plans.records import births_with_health, with_mothers
+from kinfold.sources.archive import BIRTH_KEY, Archive
 from kinfold.sources.csv_files import write_csv, write_per_survey
 from kinfold.sources.listing import RECORD_FOLDERS
 from kinfold.sources.record_lines import bind_columns, bound_cell, chosen_files, good_lines, lines_of
@@ -58,12 +58,11 @@ def use_by_child(archive: Archive, files: DataFrame, max_age: int = MAX_AGE) ->
     """One row per weighted young child with fever, in the surveys that have a drug file and judgements of it."""
     judged = sheet_rows(archive.flag_sheets, DRUGS).select("survey_id").distinct()
     covered = files.select("survey_id").join(judged, "survey_id")
-    births, health = (semi_filter(table, covered, ["survey_id"]) for table in (archive.births, archive.child_health))
 
-    young = current_numbers(births, BIRTH_KEY, "b8").where(F.col("b8") < max_age)
-    feverish = current_numbers(health, HEALTH_KEY, "h22").where("h22 = 1").withColumnRenamed("hidx", "bidx")
-    children = young.join(feverish, list(BIRTH_KEY)).join(drugs_given(archive, files), list(BIRTH_KEY), "left")
-    return with_mothers(children, archive, "v005", "v024", "v001").where("v005 IS NOT NULL").select(
+    cases = births_with_health(archive, ["b8"], {"fever": F.expr(FEVER)}).where(F.col("fever") & (F.col("b8") < max_age))
+    cases = join_small_side(cases, covered, ["survey_id"], "left_semi", like=archive.births)
+    weighted = with_mothers(cases, archive, "v005", "v024", "v001").where("v005 IS NOT NULL")
+    return weighted.join(by_size(drugs_given(archive, files)), list(BIRTH_KEY), "left").select(
         *BIRTH_KEY,
         F.col("v024").alias("region"),
         F.col("v001").alias("cluster"),

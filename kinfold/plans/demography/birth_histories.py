@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import number
-from kinfold.operators.skew import join_skewed
-from kinfold.plans.records import births_with_mothers, current_numbers
+from kinfold.operators.ordering import last_values
+from kinfold.operators.skew import hot_keys, join_skewed
+from kinfold.plans.records import births_with_mothers, keyed_numbers
 from kinfold.sources.archive import BIRTH_KEY, WOMAN_KEY, Archive
 
 # Births of the ten years before the interview count.
@@ -40,20 +41,34 @@ def under_five_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.groupBy("survey_id").agg(F.count("*").alias("births"), *rates)
 
 
+def _spacing(months: DataFrame) -> DataFrame:
+    """Add the order and gaps to rows that stand for some `children` of one mother `born` in one month."""
+    mother, born = Window.partitionBy(*WOMAN_KEY), F.col("born")
+    earlier = mother.orderBy(born).rangeBetween(Window.unboundedPreceding, -1)
+    later = mother.orderBy(born.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    older = F.coalesce(F.sum("children").over(earlier), F.lit(0))
+    return months.withColumns(
+        {
+            "birth_order": (older + 1).cast("int"),
+            "same_month": (F.sum("children").over(mother.orderBy(born)) - older).cast("int"),
+            "months_before": born - F.max(born).over(earlier),
+            "months_after": F.min(born).over(later) - born,
+        }
+    )
+
+
 def birth_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each birth its order among its siblings, the size of its multiple birth and the gaps on either side.
 
-    The window runs over a mother's distinct months of birth, not her rows, so a much-repeated key cannot swell it.
+    This takes one shuffle by mother. If some mother's key is too common for that, the windows run over each
+    mother's distinct months of birth instead, and are joined back.
     """
-    table, month = Archive(spark, data_dir).births, [*WOMAN_KEY, "born"]
-    births = current_numbers(table, BIRTH_KEY, born=number("b3")).where("born IS NOT NULL")
-    history, born = Window.partitionBy(*WOMAN_KEY).orderBy("born"), F.col("born")
-    months = births.groupBy(*month).agg(F.count("*").alias("children")).select(
-        *month,
-        (F.sum("children").over(history) - F.col("children") + 1).cast("int").alias("birth_order"),
-        F.col("children").cast("int").alias("same_month"),
-        (born - F.lag(born).over(history)).alias("months_before"),
-        (F.lead(born).over(history) - born).alias("months_after"),
-    )
-    spaced = join_skewed(births, months, month, like=table.withColumn("born", number("b3")))
-    return spaced.select(*BIRTH_KEY, *months.columns[len(WOMAN_KEY) :])
+    rows = keyed_numbers(Archive(spark, data_dir).births, BIRTH_KEY, born=number("b3"))
+    crowded = hot_keys(rows, WOMAN_KEY) is not None
+    births = last_values(rows if crowded else rows.repartition(*WOMAN_KEY), BIRTH_KEY, "row_id").where("born IS NOT NULL")
+    if crowded:
+        month = [*WOMAN_KEY, "born"]
+        spaced = join_skewed(births, _spacing(births.groupBy(*month).agg(F.count("*").alias("children"))), month, like=rows)
+    else:
+        spaced = _spacing(births.withColumn("children", F.lit(1)))
+    return spaced.select(*BIRTH_KEY, "born", "birth_order", "same_month", "months_before", "months_after")

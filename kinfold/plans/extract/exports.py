@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import household_key, number
 from kinfold.operators.lookups import merge_collect
 from kinfold.operators.ordering import SortKey, with_position
-from kinfold.plans.records import current_numbers
+from kinfold.plans.records import current_births, current_numbers
 from kinfold.sources.archive import BIRTH_KEY, HOUSEHOLD_KEY, WOMAN_KEY, Archive
 from kinfold.sources.csv_files import read_stored_csv, write_csv, write_per_survey
 from kinfold.sources.tables import save_table
@@ -44,7 +44,7 @@ def nested_household_records(spark: SparkSession, data_dir: str, output_dir: str
     Only current rows count, and those without their parent are left out. Stores `nested_households`.
     """
     archive = Archive(spark, data_dir)
-    births = current_numbers(archive.births, BIRTH_KEY, born=number("b3"), sex=number("b4"), alive=number("b5"))
+    births = current_births(archive, born=number("b3"), sex=number("b4"), alive=number("b5"))
     women = current_numbers(archive.women, WOMAN_KEY, age=number("v012"))
     households = current_numbers(archive.households, HOUSEHOLD_KEY, region=number("hv024"))
 

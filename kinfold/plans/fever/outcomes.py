@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.cells import WEIGHT_SCALE, flag, holds
+from kinfold.functions.cells import WEIGHT_SCALE, flag
 from kinfold.operators.aggregates import any_by
 from kinfold.operators.columns import derive
 from kinfold.operators.skew import join_small_side
 from kinfold.plans.fever.symptoms import FEVER, MAX_AGE, RESPIRATORY_INFECTION, source_bit, source_set
 from kinfold.plans.flags.judgements import REVIEWED, judgements
-from kinfold.plans.records import current_numbers, with_mothers
-from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, Archive
+from kinfold.plans.records import births_with_health, with_mothers
+from kinfold.sources.archive import BIRTH_KEY, Archive
 from kinfold.sources.tables import save_table
 from kinfold.workspace import output_folder
 
@@ -39,11 +39,8 @@ def classify_children(archive: Archive, max_age: int = MAX_AGE, mother_numbers:
 
     Besides `OUTCOME_COLUMNS` it has the age `b8`, the set of `sources` used, and the `mother_numbers`.
     """
-    answers = current_numbers(
-        archive.child_health, HEALTH_KEY, fever=holds(FEVER), ari=holds(RESPIRATORY_INFECTION), sources=source_set()
-    )
-    births = current_numbers(archive.births, BIRTH_KEY, "b8")
-    children = births.join(answers.withColumnRenamed("hidx", "bidx"), list(BIRTH_KEY), "left")
+    answers = {"fever": F.expr(FEVER), "ari": F.expr(RESPIRATORY_INFECTION), "sources": source_set()}
+    children = births_with_health(archive, ["b8"], answers)
     weighted = with_mothers(children, archive, "v005", "v024", "v001", *mother_numbers).where("v005 IS NOT NULL")
     ruled = join_small_side(weighted, survey_rules(archive), ["survey_id"], like=archive.births)
     return derive(

@@ -12,7 +12,7 @@ from kinfold.plans.fever.outcomes import OUTCOME_COLUMNS, classify_children
 from kinfold.plans.fever.summaries import cluster_summary, regional_summary
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
-from kinfold.sources.filesystem import MARK_SUCCESS
+from kinfold.sources.filesystem import WRITE_SETTINGS
 from kinfold.sources.listing import RECORD_FOLDERS
 from kinfold.workspace import materialize, output_folder
 
@@ -60,6 +60,6 @@ def publish_map_layers(
     one_line = F.translate("geometry", "\r\n", "  ")
     feature = F.format_string('{"type":"Feature","geometry":%s,"properties":%s}', one_line, "properties")
     writer = features.where("geometry IS NOT NULL").select("layer", feature).write.mode("overwrite")
-    writer.options(**MARK_SUCCESS, partitionOverwriteMode="static").partitionBy("layer").text(f"{out}/map_layers")
+    writer.options(**WRITE_SETTINGS, partitionOverwriteMode="static").partitionBy("layer").text(f"{out}/map_layers")
     write_csv(features.where("geometry IS NULL"), f"{out}/unmapped_areas", ["layer", "survey_id", "area"])
     return features

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.cells import household_key, number_sql
 from kinfold.operators.skew import join_skewed
-from kinfold.plans.records import current_numbers, with_mothers
+from kinfold.plans.records import current_births, current_numbers, with_mothers
 from kinfold.sources.archive import BIRTH_KEY, MEMBER_KEY, Archive
 from kinfold.sources.tables import save_table
 from kinfold.workspace import output_folder
@@ -24,7 +24,7 @@ BIRTH_RULES = {
 def birth_consistency_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every rule that each current birth breaks. Stores the list as `birth_quarantine`."""
     archive = Archive(spark, data_dir)
-    births = current_numbers(archive.births, BIRTH_KEY, "b3", "b4", "b5", "b8", hvidx=F.col("b16"))
+    births = current_births(archive, "b3", "b4", "b5", "b8", hvidx=F.col("b16"))
     births = with_mothers(births, archive, "v008", interviewed=F.lit(True), how="left")
     roster = current_numbers(archive.members, MEMBER_KEY, "hv104", on_roster=F.lit(True))
     roster_keys = archive.births.withColumns({"hhid": household_key(), "hvidx": F.col("b16")})

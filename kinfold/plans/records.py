@@ -1,13 +1,15 @@
 """Current records. A later row with the same key corrects an earlier one; a row with an unusable key never counts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kinfold.functions.cells import numbers, usable
+from kinfold.operators.columns import union_branches
 from kinfold.operators.ordering import last_values
-from kinfold.operators.skew import join_skewed
-from kinfold.sources.archive import BIRTH_KEY, WOMAN_KEY, Archive
+from kinfold.operators.skew import gather_unless_hot, join_skewed
+from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, WOMAN_KEY, Archive
 
 
 def has_usable_key(key: Sequence[str]) -> Column:
@@ -15,18 +17,45 @@ def has_usable_key(key: Sequence[str]) -> Column:
     return usable(*[name for name in key if name != "survey_id"])
 
 
-def current_rows(rows: DataFrame, key: Sequence[str], *cells: Column | str) -> DataFrame:
+def keyed_numbers(rows: DataFrame, key: Sequence[str], *names: str, **derived: Column) -> DataFrame:
+    """The key, `row_id` and some numbers of each row with a usable key. Reading them first keeps shuffles narrow."""
+    cells = [*numbers(*dict.fromkeys(names)), *[cell.alias(name) for name, cell in derived.items()]]
+    return rows.where(has_usable_key(key)).select(*key, "row_id", *cells)
+
+
+def current_rows(rows: DataFrame, key: Sequence[str], *cells: str) -> DataFrame:
     """The key, `row_id` and given cells of each usable key's latest row."""
     return last_values(rows.where(has_usable_key(key)).select(*key, "row_id", *cells), key, "row_id")
 
 
 def current_numbers(rows: DataFrame, key: Sequence[str], *names: str, **derived: Column) -> DataFrame:
-    """Each usable key with the numbers in its latest row. Reading them first keeps the shuffle narrow."""
-    cells = [*numbers(*dict.fromkeys(names)), *[cell.alias(name) for name, cell in derived.items()]]
-    return current_rows(rows, key, *cells).drop("row_id")
+    """Each usable key with the numbers of some cells of its latest row, and any values derived from that row."""
+    return last_values(keyed_numbers(rows, key, *names, **derived), key, "row_id").drop("row_id")
+
+
+def current_births(archive: Archive, *names: str, **derived: Column) -> DataFrame:
+    """`current_numbers` of the births, partitioned by mother so that joining her takes no second shuffle."""
+    births = gather_unless_hot(keyed_numbers(archive.births, BIRTH_KEY, *names, **derived), WOMAN_KEY)
+    return last_values(births, BIRTH_KEY, "row_id").drop("row_id")
+
+
+def births_with_health(archive: Archive, birth_numbers: Sequence[str], answers: Mapping[str, Column]) -> DataFrame:
+    """As `current_births`, with `answers` derived from the child's current health record, null without one.
+
+    Both records are reduced by one aggregate, so there is no join and each row is shuffled once.
+    """
+    births = keyed_numbers(archive.births, BIRTH_KEY, *birth_numbers).withColumnRenamed("row_id", "birth_row")
+    health = keyed_numbers(archive.child_health, HEALTH_KEY, **answers)
+    both = union_branches(births, health.withColumnsRenamed({"hidx": "bidx", "row_id": "health_row"}))
+    orders = {**dict.fromkeys(birth_numbers, "birth_row"), **dict.fromkeys(answers, "health_row")}
+    latest = [F.expr(f"max_by({name}, {order}) AS {name}") for name, order in orders.items()]
+    children = gather_unless_hot(both, WOMAN_KEY).groupBy(*BIRTH_KEY).agg(F.count("birth_row").alias("rows"), *latest)
+    return children.where("rows > 0").drop("rows")
 
 
-def with_mothers(children: DataFrame, archive: Archive, *names: str, how: str = "inner", **derived: Column) -> DataFrame:
+def with_mothers(
+    children: DataFrame, archive: Archive, *names: str, how: str = "inner", **derived: Column
+) -> DataFrame:
     """Attach numbers from the mother's current interview to rows that stem from the births table."""
     mothers = current_numbers(archive.women, WOMAN_KEY, *names, **derived)
     return join_skewed(children, mothers, WOMAN_KEY, how, like=archive.births)
@@ -34,4 +63,4 @@ def with_mothers(children: DataFrame, archive: Archive, *names: str, how: str =
 
 def births_with_mothers(archive: Archive, birth_numbers: Sequence[str], mother_numbers: Sequence[str]) -> DataFrame:
     """Current births whose mother was interviewed, with numbers from both records."""
-    return with_mothers(current_numbers(archive.births, BIRTH_KEY, *birth_numbers), archive, *mother_numbers)
+    return with_mothers(current_births(archive, *birth_numbers), archive, *mother_numbers)

@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from kinfold.sources.filesystem import exists
+
 HOUSEHOLD_KEY = ("survey_id", "hhid")
 MEMBER_KEY = ("survey_id", "hhid", "hvidx")
 WOMAN_KEY = ("survey_id", "caseid")
@@ -124,6 +126,8 @@ class Archive:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, those that arrive later included."""
+        if not exists(self.spark, self.path(table)):
+            raise FileNotFoundError(self.path(table))
         reader = self.spark.readStream.schema(schema_of(table))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

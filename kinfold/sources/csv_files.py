@@ -11,7 +11,7 @@ from kinfold.functions.paths import file_name, plain_path, root_name
 from kinfold.operators.columns import rename_copy
 from kinfold.operators.skew import join_small_side
 from kinfold.session import shuffle_partitions
-from kinfold.sources.filesystem import MARK_SUCCESS
+from kinfold.sources.filesystem import WRITE_SETTINGS, batched_listing
 
 Paths = str | Sequence[str]
 
@@ -22,7 +22,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-WRITE_OPTIONS = {**DIALECT, **MARK_SUCCESS, "encoding": "UTF-8", "lineSep": "\n"}
+WRITE_OPTIONS = {**DIALECT, **WRITE_SETTINGS, "encoding": "UTF-8", "lineSep": "\n"}
 # With a null marker that no cell holds, the reader takes a bare empty field as null and `""` as empty text.
 NO_NULL_MARKER = "\uffff"
 
@@ -43,7 +43,8 @@ def read_csv_text(spark: SparkSession, paths: Paths, sep: str = ",", encoding: s
 def read_stored_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back everything that `write_csv` or `write_per_survey` put below a folder, with declared columns."""
     options = {"nullValue": NO_NULL_MARKER, "lineSep": "\n", "mode": "FAILFAST", "recursiveFileLookup": True}
-    return _reader(spark).schema(schema).options(**options).csv(path)
+    with batched_listing(spark):
+        return _reader(spark).schema(schema).options(**options).csv(path)
 
 
 def source_path() -> Column:

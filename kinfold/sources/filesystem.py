@@ -1,10 +1,37 @@
 """The few questions that jobs ask of the file system, on any store that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
-# Restartable jobs rely on the marker, so writes ask for it even where the cluster has turned it off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# The Hadoop settings of every write.
+WRITE_SETTINGS = {
+    # Restartable jobs rely on the marker, so it is asked for even where the cluster has turned it off.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # On a mounted disk, leave out the hidden checksum files: they double the number of files, and make a
+    # sheet unreadable once someone has edited it. Other file systems are not affected.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Within this block, folders are listed by one task per core instead of one per folder.
+
+    With a folder for every survey, starting the tasks would take far longer than the listing.
+    """
+    before = spark.conf.get(LISTING_TASKS_SETTING)
+    spark.conf.set(LISTING_TASKS_SETTING, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS_SETTING, before)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -12,10 +39,15 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to this folder ran to its end."""
-    file_system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:

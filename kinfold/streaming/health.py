@@ -8,6 +8,7 @@ from kinfold.operators.aggregates import with_ratios
 from kinfold.operators.columns import derive
 from kinfold.operators.ordering import last_values
 from kinfold.operators.routing import split_where
+from kinfold.operators.skew import by_size
 from kinfold.plans.fever.symptoms import MAX_AGE
 from kinfold.plans.records import births_with_mothers, has_usable_key
 from kinfold.sources.archive import HEALTH_KEY, SYMPTOM_COLUMNS, Archive
@@ -21,7 +22,7 @@ MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
 def advances(batch: DataFrame, table: StoredTable, version: int) -> DataFrame:
     """Each key's latest row in a batch if it is newer than the stored one, which comes along as `replaced`."""
     stored = table.read(before=version, only=batch).select(*table.keys, F.struct("*").alias("replaced"))
-    latest = last_values(batch, table.keys, "row_id").join(stored, table.keys, "left")
+    latest = last_values(batch, table.keys, "row_id").join(by_size(stored), table.keys, "left")
     return latest.where("replaced IS NULL OR row_id > replaced.row_id")
 
 
@@ -71,7 +72,7 @@ def live_regional_fever(health: DataFrame, children: DataFrame, folder: str) ->
 
     def apply(batch: DataFrame, version: int) -> None:
         news = derive(
-            advances(batch, contributions, version).join(children, list(HEALTH_KEY), "left"),
+            advances(batch, contributions, version).join(by_size(children), list(HEALTH_KEY), "left"),
             children="if(h22 IN (0, 1) AND millionths IS NOT NULL, 1L, 0L)",
             answered_millionths="if(children = 1, double(millionths), 0)",
             fever_millionths="if(h22 = 1, answered_millionths, 0)",
@@ -130,7 +131,7 @@ def live_load_volume(health: DataFrame, folder: str) -> LiveTable:
     def apply(batch: DataFrame, version: int) -> None:
         seen = near_in_time(receipts, batch, version, "day_start").where("NOT seen_before")
         tallied = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        known = tallied.join(seen.select("row_id", F.lit(True).alias("seen_before")), "row_id", "left")
+        known = tallied.join(by_size(seen.selectExpr("row_id", "true AS seen_before")), "row_id", "left")
         receipts.merge(known.fillna(False, ["seen_before"]), version)
         changes = receipts.changes(version).selectExpr(*day, *[f"{sql} AS {name}" for name, sql in counts.items()])
         volume.merge(add_to_totals(volume, changes, day, version), version)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.columns import union_branches
+from kinfold.operators.skew import by_size
 from kinfold.plans.records import has_usable_key
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, Archive
 from kinfold.sources.tables import StoredTable
@@ -37,10 +38,10 @@ def _pairs_through_history(births: DataFrame, health: DataFrame, path: str) -> L
 
     def apply(batch: DataFrame, version: int) -> None:
         old = near_in_time(arrivals, batch, version, "loaded_at", PAIR_REACH)
-        arrivals.merge(batch.distinct().join(old, ["is_birth", "row_id"], "left_anti"), version)
+        arrivals.merge(batch.distinct().join(by_size(old), ["is_birth", "row_id"], "left_anti"), version)
         new = arrivals.changes(version)
-        with_new_birth = _pair_up(new.where("is_birth"), old.unionByName(new).where("NOT is_birth"))
-        with_old_birth = _pair_up(old.where("is_birth"), new.where("NOT is_birth"))
+        with_new_birth = _pair_up(new.where("is_birth"), by_size(old.unionByName(new).where("NOT is_birth")))
+        with_old_birth = _pair_up(old.where("is_birth"), by_size(new.where("NOT is_birth")))
         pairs.merge(with_new_birth.unionByName(with_old_birth), version)
 
     return by_batch(both, pairs, apply)

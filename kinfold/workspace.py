@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinfold.sources.filesystem import WRITE_SETTINGS
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,5 +44,5 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: later steps read only the columns they need and know the true size."""
     folder = fresh_folder(df.sparkSession)
-    df.write.parquet(folder)
+    df.write.options(**WRITE_SETTINGS).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
