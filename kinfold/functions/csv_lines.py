@@ -15,22 +15,14 @@ VALID_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
 FIELD_AFTER_COMMA = f',"?+((?<="){QUOTED_TEXT}|[^,]*+)"?+'
 
 
-def _commas(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-
-
-def field_count(line: ColumnOrName) -> Column:
-    """The number of fields; null unless each is free of quotes or wholly quoted with inner quotes doubled."""
-    line = as_column(line)
-    outside_quotes = F.regexp_replace(line, '"[^"]*+"', "")
-    return F.when(~line.contains('"'), _commas(line)).when(line.rlike(VALID_LINE), _commas(outside_quotes)) + 1
-
-
 def split_fields(line: ColumnOrName) -> Column:
-    """The fields of a valid line without their outer quotes. Pass those you keep to `unescape`."""
+    """A line's fields without their outer quotes; pass those you keep to `unescape`.
+
+    Null unless every field is either free of quotes, or wholly quoted with its inner quotes doubled.
+    """
     line = as_column(line)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(VALID_LINE), quoted)
 
 
 def unescape(field: Column) -> Column:
@@ -41,7 +33,7 @@ def unescape(field: Column) -> Column:
 def header_names(line: ColumnOrName) -> Column:
     """The column names on a file's first line, less any byte-order mark; null if the line is not valid."""
     line = F.regexp_replace(as_column(line), r"\A\x{FEFF}", "")
-    return F.when(field_count(line).isNotNull(), F.transform(split_fields(line), unescape))
+    return F.transform(split_fields(line), unescape)
 
 
 def position_in_header(header: ColumnOrName, name: Column) -> Column:

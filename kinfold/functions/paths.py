@@ -60,6 +60,11 @@ def record_of(path: ColumnOrName = "path") -> Column:
     return regex_group(path, r"\.([^.]*)\.(?i:csv)\z")
 
 
+def survey_number(name: ColumnOrName) -> Column:
+    """The survey number that a file code or file name starts with; null if there is none."""
+    return regex_group(name, r"\A([0-9]{1,18})\.").cast("bigint")
+
+
 def survey_name(file_code: ColumnOrName = "file_code") -> Column:
     """A file code without its leading survey number, the way older sheets spell it."""
     return F.regexp_replace(as_column(file_code), r"\A[0-9]+\.", "")

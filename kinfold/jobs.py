@@ -13,8 +13,14 @@ from kinfold.plans.demography.weights import approx_distinct_respondents, approx
 from kinfold.plans.dictionary.code_books import decode_value_labels, value_label_table
 from kinfold.plans.dictionary.layout import infer_join_keys, requested_column_layout
 from kinfold.plans.dictionary.variables import label_drift_report, variable_catalog
+from kinfold.plans.extract.export_audit import audit_record_export
 from kinfold.plans.extract.exports import export_records_csv, nested_household_records, sorted_birth_export
-from kinfold.plans.extract.flat import flat_birth_extract, flat_extract_from_files, flat_member_extract
+from kinfold.plans.extract.flat import (
+    dictionary_driven_extract,
+    flat_birth_extract,
+    flat_extract_from_files,
+    flat_member_extract,
+)
 from kinfold.plans.fever.breakdowns import treatment_by_subgroup, treatment_source_mix, treatment_trend_by_country
 from kinfold.plans.fever.manifest import fever_input_manifest
 from kinfold.plans.fever.outcomes import child_fever_outcomes
@@ -45,7 +51,12 @@ from kinfold.plans.models.children import infant_death_risk_model, predict_child
 from kinfold.plans.models.national import predict_national_treatment
 from kinfold.plans.models.question_flags import learn_question_flags
 from kinfold.plans.quality.births import birth_consistency_checks
-from kinfold.plans.quality.links import birth_health_match_report, damaged_key_repair, join_cardinality_audit
+from kinfold.plans.quality.links import (
+    birth_health_match_report,
+    damaged_key_repair,
+    join_cardinality_audit,
+    woman_household_mismatches,
+)
 from kinfold.plans.selection.availability import fever_data_availability
 from kinfold.plans.selection.countries import country_name_mismatches, survey_catalog, survey_country_reconciliation
 from kinfold.plans.selection.eligibility import eligible_surveys, endemic_country_coverage, latest_survey_per_country
@@ -77,12 +88,14 @@ JOBS = {
         requested_column_layout,
         variable_catalog,
         label_drift_report,
+        audit_record_export,
         export_records_csv,
         sorted_birth_export,
         nested_household_records,
         flat_extract_from_files,
         flat_birth_extract,
         flat_member_extract,
+        dictionary_driven_extract,
         treatment_source_mix,
         treatment_by_subgroup,
         treatment_trend_by_country,
@@ -127,6 +140,7 @@ JOBS = {
         join_cardinality_audit,
         birth_health_match_report,
         damaged_key_repair,
+        woman_household_mismatches,
         fever_data_availability,
         country_name_mismatches,
         survey_country_reconciliation,

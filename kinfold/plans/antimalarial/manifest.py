@@ -14,7 +14,7 @@ from kinfold.plans.fever.symptoms import MAX_AGE
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
 from kinfold.sources.listing import DICTIONARY, flag_existing, listed_files
-from kinfold.workspace import checkpoint, output_folder
+from kinfold.workspace import materialize, output_folder
 
 # The first and last place of each part of a file name.
 NAME_PARTS = {"survey_code": (0, 5), "country": (0, 1), "phase": (4, 4), "version": (5, 5)}
@@ -69,7 +69,7 @@ def antimalarial_input_manifest(
     The folders are paths in the archive's listing; GPS files are looked for everywhere unless `gps_dir` is
     given. Writes the CSV `surveys_without_gps`.
     """
-    surveys = checkpoint(match_gps_files(Archive(spark, data_dir).file_listing, records_dir, gps_dir))
+    surveys = materialize(match_gps_files(Archive(spark, data_dir).file_listing, records_dir, gps_dir))
     report_path = f"{output_folder(spark, output_dir)}/surveys_without_gps"
     write_csv(surveys.where("match_kind = 'none'"), report_path, ["source_path", "survey_code"])
     return surveys.select(

@@ -19,7 +19,7 @@ from kinfold.sources.archive import BIRTH_KEY, Archive
 from kinfold.sources.csv_files import write_csv, write_per_survey
 from kinfold.sources.listing import RECORD_FOLDERS
 from kinfold.sources.record_lines import bind_columns, bound_cell, chosen_files, good_lines, lines_of
-from kinfold.workspace import checkpoint, output_folder
+from kinfold.workspace import materialize, output_folder
 
 DRUG_RECORD = "RECML"
 DRUG_LINE_KEY = ("CASEID", "IDXML")
@@ -30,7 +30,7 @@ DRUG_KINDS = {"combination": "full_treat", "antimalarial": "any_treat"}
 
 def drug_files(archive: Archive, folders: Sequence[str] = RECORD_FOLDERS) -> DataFrame:
     """Each survey's file of drugs given, with its header."""
-    return checkpoint(chosen_files(archive.record_lines, [DRUG_RECORD], folders))
+    return materialize(chosen_files(archive.record_lines, [DRUG_RECORD], folders))
 
 
 def drugs_given(archive: Archive, files: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def antimalarial_use_by_child(
     Writes `antimalarial_by_child`, a CSV per survey.
     """
     archive = Archive(spark, data_dir)
-    children = checkpoint(use_by_child(archive, drug_files(archive, folders), max_age).drop("cluster"))
+    children = materialize(use_by_child(archive, drug_files(archive, folders), max_age).drop("cluster"))
     write_per_survey(children, f"{output_folder(spark, output_dir)}/antimalarial_by_child")
     return children
 
@@ -133,7 +133,7 @@ def antimalarial_regional_summary(
     """
     archive, out = Archive(spark, data_dir), output_folder(spark, output_dir)
     files = drug_files(archive, folders)
-    regional = checkpoint(use_by_area(use_by_child(archive, files, max_age)))
+    regional = materialize(use_by_area(use_by_child(archive, files, max_age)))
     write_per_survey(regional, f"{out}/antimalarial_regional")
     write_csv(coverage_report(archive, files, regional), f"{out}/antimalarial_coverage")
     return regional

@@ -9,7 +9,7 @@ from kinfold.operators.skew import join_small_side
 from kinfold.plans.records import current_numbers, has_usable_key
 from kinfold.session import shuffle_partitions
 from kinfold.sources.archive import HOUSEHOLD_KEY, WOMAN_KEY, Archive
-from kinfold.workspace import checkpoint, materialize
+from kinfold.workspace import materialize
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8%, and are all but exact for small counts.
 SKETCH_BITS = 14
@@ -59,7 +59,7 @@ def raking_factors(women: DataFrame, households: DataFrame, passes: int) -> Data
     both = union_branches(women.withColumnRenamed("weight", "start"), households.withColumnRenamed("weight", "households"))
     cells = both.groupBy("survey_id", *MARGINS).agg(F.sum("start").alias("start"), F.sum("households").alias("households"))
     scale = F.sum("start").over(survey) / F.sum("households").over(survey)
-    cells = checkpoint(cells).repartition(shuffle_partitions(cells.sparkSession), "survey_id").withColumn("scale", scale)
+    cells = materialize(cells).repartition(shuffle_partitions(cells.sparkSession), "survey_id").withColumn("scale", scale)
     margins = {name: Window.partitionBy("survey_id", name) for name in MARGINS}
     targets = {f"{name}_target": F.sum("households").over(margin) * F.col("scale") for name, margin in margins.items()}
     cells = cells.withColumns({**targets, "raked": F.col("start")}).where("start IS NOT NULL")
@@ -84,7 +84,7 @@ def rake_survey_weights(spark: SparkSession, data_dir: str, passes: int = 20) ->
         return current_numbers(table, key, **cells).where("weight > 0").dropna()
 
     women = materialize(weighted(archive.women, WOMAN_KEY, "v"))
-    factors = checkpoint(raking_factors(women, weighted(archive.households, HOUSEHOLD_KEY, "hv"), passes))
+    factors = materialize(raking_factors(women, weighted(archive.households, HOUSEHOLD_KEY, "hv"), passes))
     return join_small_side(women, factors, ["survey_id", *MARGINS]).selectExpr(
         *WOMAN_KEY, f"weight / {WEIGHT_SCALE} AS weight", f"weight * factor / {WEIGHT_SCALE} AS raked_weight"
     )

@@ -14,7 +14,7 @@ from kinfold.plans.fever.summaries import CASE_COUNTS, archive_rates
 from kinfold.plans.fever.symptoms import SOURCE_VARIABLES, explode_sources
 from kinfold.plans.selection.countries import placed_surveys
 from kinfold.sources.archive import Archive
-from kinfold.workspace import checkpoint
+from kinfold.workspace import materialize
 
 RESIDENCES = {1: "town", 2: "countryside"}
 WEALTH_FIFTHS = {fifth: str(fifth) for fifth in range(1, 6)}
@@ -30,7 +30,7 @@ def treatment_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     cases = classify_children(archive).where("is_case = 1")
-    patterns = checkpoint(
+    patterns = materialize(
         weighted_counts(cases, ["survey_id", "sources"], "weight", {"weight": "true"}, {"cases": "true"}, WEIGHT_SCALE)
     )
     weight = F.expr(sum_sql("weight", WEIGHT_SCALE))
@@ -71,7 +71,7 @@ def treatment_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how the share of cases with any treatment changed from each survey to the next in a country."""
     archive, rate = Archive(spark, data_dir), "fever_any_treat_prop"
     rates = archive_rates(archive).where(f"{rate} IS NOT NULL").join(placed_surveys(archive), "survey_id")
-    rates = checkpoint(rates.select("survey_id", "iso3", "year_to", rate))
+    rates = materialize(rates.select("survey_id", "iso3", "year_to", rate))
     band = F.struct("year_to", F.shiftright("survey_id", SURVEY_BAND_BITS).alias("run"))
     return derive(
         with_previous(rates, ["iso3"], band, ["year_to", "survey_id"], [rate]),

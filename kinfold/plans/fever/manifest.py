@@ -14,7 +14,7 @@ from kinfold.plans.selection.availability import data_availability
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
 from kinfold.sources.listing import list_for_rows, listed_files
-from kinfold.workspace import checkpoint, output_folder
+from kinfold.workspace import materialize, output_folder
 
 FEVER_RECORDS = ("REC01", "REC21", "REC43")
 
@@ -45,7 +45,7 @@ def fever_input_manifest(
     The three folders are paths in the archive's listing. Writes the CSV `fever_surveys_not_run`.
     """
     archive = Archive(spark, data_dir)
-    runnable, skipped = split_where(checkpoint(screen_health_files(archive, records_dir)), "skipped_for IS NULL")
+    runnable, skipped = split_where(materialize(screen_health_files(archive, records_dir)), "skipped_for IS NULL")
     report_path = f"{output_folder(spark, output_dir)}/fever_surveys_not_run"
     write_csv(skipped, report_path, ["source_path", "file_code", "skipped_for"])
 

@@ -9,7 +9,7 @@ from kinfold.plans.fever.symptoms import MAX_AGE
 from kinfold.plans.selection.availability import file_codes
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import read_stored_csv, store_csv, write_per_survey
-from kinfold.workspace import checkpoint, output_folder
+from kinfold.workspace import materialize, output_folder
 
 # Each weighted count, and the children it takes in.
 CASE_COUNTS = {"fever_count": "is_case = 1", "full_treat_count": "full_treat = 1", "any_treat_count": "any_treat = 1"}
@@ -74,7 +74,7 @@ def cluster_fever_summary(
 
     Children are classified afresh unless `outcomes_dir` names a stored table of them.
     """
-    clusters = checkpoint(cluster_summary(_children(spark, data_dir, outcomes_dir, max_age)))
+    clusters = materialize(cluster_summary(_children(spark, data_dir, outcomes_dir, max_age)))
     write_per_survey(clusters, f"{output_folder(spark, output_dir)}/cluster_fever")
     return clusters
 
@@ -90,7 +90,7 @@ def regional_fever_summary(
 
     Children are classified afresh unless `outcomes_dir` names a stored table of them.
     """
-    regional = checkpoint(regional_summary(_children(spark, data_dir, outcomes_dir, max_age)))
+    regional = materialize(regional_summary(_children(spark, data_dir, outcomes_dir, max_age)))
     write_per_survey(regional, f"{output_folder(spark, output_dir)}/regional_fever")
     return regional
 

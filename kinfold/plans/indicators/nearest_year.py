@@ -13,7 +13,7 @@ from kinfold.plans.indicators.series import observations
 from kinfold.plans.selection.countries import catalog, placed_surveys
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import store_csv, write_csv
-from kinfold.workspace import checkpoint, output_folder
+from kinfold.workspace import materialize, output_folder
 
 # The indicators of the fever study, by file name, in the order of their output columns.
 STUDY_INDICATORS = (
@@ -53,8 +53,8 @@ def attach_indicators(archive: Archive, indicators: Sequence[str] = STUDY_INDICA
 
     Years are matched once per country and end year, however many surveys share them.
     """
-    surveys = checkpoint(placed_surveys(archive).select(*SURVEY_COLUMNS))
-    observed = checkpoint(observations(archive.indicators).where(F.col("indicator").isin(*indicators)))
+    surveys = materialize(placed_surveys(archive).select(*SURVEY_COLUMNS))
+    observed = materialize(observations(archive.indicators).where(F.col("indicator").isin(*indicators)))
     nearest = nearest_observations(surveys.select(*COUNTRY_YEAR).distinct(), observed)
     wide = pivot_with_provenance(nearest, COUNTRY_YEAR, "indicator", "value", "year", indicators)
     return join_small_side(surveys, wide, COUNTRY_YEAR).select(*SURVEY_COLUMNS, *wide.columns[len(COUNTRY_YEAR) :])
@@ -78,8 +78,8 @@ def survey_indicators(
 def indicator_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far from the surveys' years each indicator's nearest values lie, to judge which ones are usable."""
     archive = Archive(spark, data_dir)
-    observed = checkpoint(observations(archive.indicators))
-    country_years = checkpoint(placed_surveys(archive).groupBy(*COUNTRY_YEAR).agg(F.count("*").alias("surveys")))
+    observed = materialize(observations(archive.indicators))
+    country_years = materialize(placed_surveys(archive).groupBy(*COUNTRY_YEAR).agg(F.count("*").alias("surveys")))
     total = country_years.agg(F.sum("surveys")).first()[0] or 0
 
     tallies = {"same_year": "gap = 0", "earlier": "year < year_to", "later": "year > year_to", "over_five_years": "gap > 5"}

@@ -13,7 +13,7 @@ from kinfold.sources.archive import Archive
 from kinfold.sources.listing import RECORD_FOLDERS, listed_files
 from kinfold.sources.record_lines import chosen_files, lines_of, read_for_rows, read_records, stage_records
 from kinfold.sources.tables import StoredTable
-from kinfold.workspace import checkpoint, fresh_folder, output_folder
+from kinfold.workspace import fresh_folder, materialize, output_folder
 
 BIRTH_VARIABLES = ("CASEID", "BIDX", "B3", "B4", "B5", "B8", "B16")
 
@@ -34,7 +34,7 @@ def ingest_record_family(
     """
     path = f"{output_folder(spark, output_dir)}/{record.lower()}"
     lines = only_surveys(Archive(spark, data_dir).record_lines, surveys)
-    files = checkpoint(chosen_files(lines, [record], folders))
+    files = materialize(chosen_files(lines, [record], folders))
     rows, rejected = stage_records(lines, files, {record: variables}, fresh_folder(spark), absent=ABSENT)
 
     StoredTable(spark, f"{path}_rejected", rejected.schema, ["survey_id"]).merge(rejected, clear=files)

@@ -21,7 +21,7 @@ from kinfold.sources.record_lines import (
     lines_of,
 )
 from kinfold.sources.tables import save_table
-from kinfold.workspace import checkpoint, output_folder
+from kinfold.workspace import materialize, output_folder
 
 CHOSEN_FILE = ["survey_id", "record_name"]
 
@@ -77,7 +77,7 @@ def tables_with_data(
     A blank answer is data; a variable that the header lacks, or that is `N/A` throughout, is not.
     """
     lines = lines_of(Archive(spark, data_dir).record_lines, list(variables))
-    files = checkpoint(chosen_files(lines, list(variables), folders))
+    files = materialize(chosen_files(lines, list(variables), folders))
     cells = {f"cell_{i}": bound_cell(i, ABSENT) for i in range(max(len(names) for names in variables.values()))}
     found = groups_with_data(good_lines(lines, bind_columns(files, variables)).withColumns(cells), CHOSEN_FILE, list(cells))
     return files.join(found, CHOSEN_FILE, "left").selectExpr(
@@ -88,7 +88,7 @@ def tables_with_data(
 def variable_fill_profile(spark: SparkSession, data_dir: str, folders: Sequence[str] = RECORD_FOLDERS) -> DataFrame:
     """Profile every column of every record file, to show which questions were really answered."""
     lines = Archive(spark, data_dir).record_lines
-    files = checkpoint(chosen_files(lines, folders=folders))
+    files = materialize(chosen_files(lines, folders=folders))
     columns = (
         files.select(*CHOSEN_FILE, F.posexplode("header").alias("position", "var_name"))
         .groupBy(*CHOSEN_FILE, "var_name")

@@ -13,7 +13,7 @@ from kinfold.plans.fever.summaries import archive_rates
 from kinfold.plans.indicators.nearest_year import attach_indicators
 from kinfold.plans.indicators.series import SERIES, observations
 from kinfold.sources.archive import Archive
-from kinfold.workspace import checkpoint
+from kinfold.workspace import materialize
 
 MODEL_INDICATORS = ("GDPpercap", "UrbanPop", "DPT")
 # `ln` is null unless its argument is above 0.
@@ -59,7 +59,7 @@ def predict_national_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = Archive(spark, data_dir)
     surveys = archive_rates(archive).select("survey_id", OUTCOME).join(attach_indicators(archive, MODEL_INDICATORS), "survey_id")
-    training = checkpoint(surveys.where(" AND ".join(f"{term} IS NOT NULL" for term in [*PREDICTORS, OUTCOME])))
+    training = materialize(surveys.where(" AND ".join(f"{term} IS NOT NULL" for term in [*PREDICTORS, OUTCOME])))
     size, fitted = least_squares(training, PREDICTORS, OUTCOME)
 
     observed = observations(archive.indicators).where(F.col("indicator").isin(*MODEL_INDICATORS))

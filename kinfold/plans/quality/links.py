@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.aggregates import count_by_source
-from kinfold.operators.columns import union_branches
-from kinfold.operators.flatten import Key, RecordTable, check_join_cardinality
+from kinfold.operators.columns import derive, union_branches
+from kinfold.operators.flatten import Key, RecordTable, check_join_cardinality, join_embedded_key
 from kinfold.operators.reconcile import match_report
 from kinfold.operators.routing import route_first_match
-from kinfold.plans.records import has_usable_key
-from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, WOMAN_KEY, Archive
+from kinfold.plans.records import current_numbers, has_usable_key
+from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, HOUSEHOLD_KEY, WOMAN_KEY, Archive
 
 CASEID, HHID = Key("caseid", 15), Key("hhid", 12)
 
@@ -17,6 +17,9 @@ CASEID, HHID = Key("caseid", 15), Key("hhid", 12)
 # what leaving out the child's line would do.
 AUDITED_KEYS = {"women": [CASEID], "child_health": [CASEID, Key("hidx")], "households": [HHID], "members": [HHID]}
 
+# Where a woman lives, as her own interview and her household's give it.
+PLACE_VARIABLES = {"cluster": ("v001", "hv001"), "region": ("v024", "hv024"), "residence": ("v025", "hv025")}
+
 
 def join_cardinality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before flattening, measure per survey how many births each join would leave unmatched or multiply."""
@@ -52,3 +55,19 @@ def damaged_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     found = lost.join(candidates, ["survey_id", "trimmed"], "left").fillna(0, ["candidates"])
     judged = route_first_match(found, {"orphan": "candidates = 0", "repaired": "candidates = 1"}, "ambiguous", "status")
     return judged.selectExpr(*WOMAN_KEY, "birth_rows", "candidates", "status", "if(candidates = 1, fit, NULL) AS repaired_caseid")
+
+
+def woman_household_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the women who have no household, or whose cluster, region or residence differs from their household's.
+
+    Results are grouped by the woman's own codes, so these are the rows that may sit in the wrong place.
+    """
+    archive = Archive(spark, data_dir)
+    women = current_numbers(archive.women, WOMAN_KEY, *[hers for hers, _ in PLACE_VARIABLES.values()])
+    households = current_numbers(archive.households, HOUSEHOLD_KEY, *[its for _, its in PLACE_VARIABLES.values()])
+    tests = {
+        "no_household": "hhid IS NULL",
+        **{f"{place}_differs": f"({hers} != {its}) IS TRUE" for place, (hers, its) in PLACE_VARIABLES.items()},
+    }
+    compared = derive(join_embedded_key(women, households, CASEID, HHID), **tests)
+    return compared.where(" OR ".join(tests)).select(*WOMAN_KEY, *tests)

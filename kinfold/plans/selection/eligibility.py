@@ -11,7 +11,7 @@ from kinfold.plans.selection.availability import HAS_CASES, data_availability, s
 from kinfold.plans.selection.countries import with_country
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import store_csv, write_csv
-from kinfold.workspace import checkpoint, output_folder
+from kinfold.workspace import materialize, output_folder
 
 # The log has a line per file and attempt. These columns are the same on all lines of one download.
 DOWNLOAD_IDENTITY = ["survey_id", "country", "short_code", "survey_years", "info_url", "data_url"]
@@ -60,7 +60,7 @@ def latest_survey_per_country(spark: SparkSession, data_dir: str, output_dir: st
 def endemic_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each endemic country by its best eligible survey: `Post2000`, `Pre2000` or `None`."""
     archive = Archive(spark, data_dir)
-    surveys = checkpoint(select_surveys(archive).select("iso3", "survey_id", "survey_years"))
+    surveys = materialize(select_surveys(archive).select("iso3", "survey_id", "survey_years"))
     endemic = archive.countries.where("endemic").select("iso3", "short_name")
     tiers = {"Post2000": "startswith(survey_years, '2')", "Pre2000": "true"}
     counts = surveys.groupBy("iso3").agg(F.count_distinct("survey_id").alias("surveys"))

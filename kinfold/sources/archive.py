@@ -9,6 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.sources.filesystem import exists
 
+# The table that holds each loaded record type. Other records exist only as raw lines.
+LOADED_RECORDS = {
+    "RECH0": "households",
+    "RECH1": "members",
+    "REC01": "women",
+    "REC21": "births",
+    "REC43": "child_health",
+}
+
 HOUSEHOLD_KEY = ("survey_id", "hhid")
 MEMBER_KEY = ("survey_id", "hhid", "hvidx")
 WOMAN_KEY = ("survey_id", "caseid")

@@ -19,6 +19,7 @@ from kinfold.functions.text import change_case, regex_group
 from kinfold.operators.columns import derive
 from kinfold.operators.routing import first_match
 from kinfold.operators.skew import join_skewed
+from kinfold.sources.filesystem import batched_listing
 
 # Where record files lie, in the order in which the folders are searched.
 RECORD_FOLDERS = ("/data/tables/", "/data/updates/")
@@ -36,7 +37,8 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     The cluster does the listing, and no content is read. Spark passes over files that are empty or whose
     name starts with `.` or `_`.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    with batched_listing(spark):
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     listing = found.select(
         plain_path(F.col("path")).alias("path"),
         F.lit("file").alias("entry_type"),

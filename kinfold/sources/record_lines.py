@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.csv_lines import field_count, header_names, position_in_header, split_fields, unescape
+from kinfold.functions.csv_lines import header_names, position_in_header, split_fields, unescape
 from kinfold.functions.paths import as_folder, record_of
+from kinfold.operators.columns import derive
 from kinfold.operators.routing import route_first_match
 from kinfold.operators.skew import join_small_side
 from kinfold.sources.listing import RECORD_FOLDERS, choose_by_folder
@@ -25,7 +26,7 @@ HEADER_LINE = 1
 # Why a line is not good; the first that fits is given.
 REJECT_REASONS = {
     "no_header": "expected_fields IS NULL",
-    "bad_quotes": "found_fields IS NULL",
+    "bad_quotes": "found_fields = 0",
     "too_few_fields": "found_fields < expected_fields",
     "too_many_fields": "found_fields > expected_fields",
 }
@@ -78,28 +79,27 @@ def bind_columns(files: DataFrame, variables: Sequence[str] | Mapping[str, Seque
 def bound_cell(index: int, absent: str | None = None, blank: str | None = "") -> Column:
     """A line's field for the variable bound at `index`; `absent` if the header lacks it, `blank` if it is empty."""
     field = unescape(F.expr(f"get(fields, get(positions, {index}))"))
-    if blank != "":
-        field = F.when(field == "", F.lit(blank)).otherwise(field)
-    return F.when(F.expr(f"get(positions, {index}) IS NULL"), F.lit(absent)).otherwise(field)
+    cell = F.coalesce(field, F.lit(absent))
+    return cell if blank == "" else F.when(field == "", F.lit(blank)).otherwise(cell)
 
 
 def _with_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     layouts = files.withColumn("expected_fields", F.array_size("header")).drop("header")
-    counted = lines.withColumn("found_fields", field_count("line"))
-    return join_small_side(counted, layouts, FILE_KEY, like=lines)
+    # An invalid line counts 0 fields: a count that could be null would be computed once more, in a null filter.
+    split = derive(lines, fields=split_fields("line"), found_fields="coalesce(array_size(fields), 0)")
+    return join_small_side(split, layouts, FILE_KEY, like=lines)
 
 
 def good_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The good lines of some files, with their `fields` and every column of `files` but the header."""
-    good = _with_files(lines, files).where(f"line_no != {HEADER_LINE} AND found_fields = expected_fields")
-    return good.withColumn("fields", split_fields("line"))
+    return _with_files(lines, files).where(f"line_no != {HEADER_LINE} AND found_fields = expected_fields")
 
 
 def checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every line of some files but their headers, with the `reason` why it is not good, null if it is."""
     body = _with_files(lines, files).where(f"line_no != {HEADER_LINE} OR expected_fields IS NULL")
     checked = route_first_match(body, REJECT_REASONS, name="reason")
-    return checked.withColumn("found_fields", F.expr("if(expected_fields IS NULL, NULL, found_fields)"))
+    return checked.withColumn("found_fields", F.expr("if(expected_fields IS NULL, NULL, nullif(found_fields, 0))"))
 
 
 def read_records(
@@ -132,7 +132,7 @@ def stage_records(
     width = max(len(names) for names in variables.values())
     checked = checked_lines(lines_of(lines, list(variables)), bind_columns(files, variables))
     details = ", ".join(name for name in REJECT_COLUMNS if name not in ("survey_id", "line_no"))
-    parsed = checked.withColumn("fields", F.when(F.isnull("reason"), split_fields("line"))).select(
+    parsed = checked.select(
         F.expr("if(reason IS NULL, concat('record-', record_name), 'rejected') AS part"),
         "survey_id",
         "line_no",
