@@ -1,6 +1,8 @@
 """Comparing Spark's results with DuckDB's and with rows written out in a test."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,3 +55,9 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     """A result equals what a statement gives over the archive in `data_dir`."""
     with connect(data_dir) as database:
         assert_same_table(df.toArrow(), database.sql(sql).to_arrow_table())
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
