@@ -5,15 +5,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kinfold.functions.paths import survey_number
-from kinfold.operators.columns import conform_columns, rename_copy, union_branches
+from kinfold.operators.columns import rename_copy, union_branches
 from kinfold.operators.lookups import lookup_or_default
 from kinfold.operators.ordering import distinct_by, with_position
 from kinfold.operators.skew import join_small_side
 from kinfold.plans.indicators.series import PREAMBLE_LINES
-from kinfold.sources.archive import COLUMN_TYPES, LOADED_RECORDS, TABLE_COLUMNS, Archive, schema_of
+from kinfold.sources.archive import COLUMN_TYPES, LOADED_RECORDS, TABLE_COLUMNS, Archive
 from kinfold.sources.csv_files import read_csv_text, source_path
 from kinfold.sources.listing import DICTIONARY, list_files
 from kinfold.sources.raw_files import read_record_family, read_record_lines, read_wide_csv
@@ -159,7 +158,8 @@ def import_delivery(spark: SparkSession, delivery: Delivery, data_dir: str) -> l
     """Write the archive tables that a delivery fills into `data_dir`, replacing them, and return their names."""
     archive, written = Archive(spark, data_dir), []
     for table, rows in _delivered_tables(archive, delivery):
-        typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema_of(table))]
-        save_table(conform_columns(rows, TABLE_COLUMNS[table], []).select(*typed), archive.path(table))
+        cells = {name: name if name in rows.columns else "NULL" for name in TABLE_COLUMNS[table]}
+        typed = [f"try_cast({cell} AS {COLUMN_TYPES.get(name, 'string')}) AS {name}" for name, cell in cells.items()]
+        save_table(rows.selectExpr(*typed), archive.path(table))
         written.append(table)
     return written

@@ -3,13 +3,16 @@
 import csv
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kinfold.sources.archive import COLUMN_TYPES, TABLE_COLUMNS
+from kinfold.sources.tables import StoredTable
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -30,7 +33,9 @@ def deliver(folder, table: str, rows: list[dict]) -> None:
     schema = pa.schema([(name, ARROW_TYPES[COLUMN_TYPES.get(name, "string")]) for name in TABLE_COLUMNS[table]])
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"part-{len(list(path.iterdir())):03d}.parquet")
+    # Written under a name that Spark ignores, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(rows, schema), path / "_arriving")
+    (path / "_arriving").rename(path / f"part-{len(list(path.iterdir())):03d}.parquet")
 
 
 def write_archive(folder, **tables: list[dict]) -> str:
@@ -45,6 +50,13 @@ def file_lines(survey_id: int, path: str, *lines: str) -> list[dict]:
     return [dict(survey_id=survey_id, path=path, line_no=number, line=line) for number, line in enumerate(lines, start=1)]
 
 
+def put(folder: Path, files: dict[str, str]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def csv_files(folder) -> list[Path]:
     return sorted(Path(folder).rglob("*.csv"))
 
@@ -68,3 +80,17 @@ def session_settings(spark, settings: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(version_folder: str):
+    """Expect the block to be cut short just before a stored table writes the version whose folder has this text."""
+    write = StoredTable._write
+
+    def write_or_stop(table, rows, version, kind):
+        if version_folder in table._folder(version, kind):
+            raise RuntimeError("stopped by the test")
+        write(table, rows, version, kind)
+
+    with patch.object(StoredTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield

@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections import defaultdict
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kinfold.check_sql import check_sql
 from kinfold.sources.archive import TABLE_COLUMNS
 
 
@@ -61,3 +63,16 @@ def physical_plan(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain()
     return printed.getvalue()
+
+
+def stated(data_dir: str, name: str) -> list[dict]:
+    """The rows of one of the library's check statements."""
+    with connect(data_dir) as database:
+        return database.sql(check_sql(name)).to_arrow_table().to_pylist()
+
+
+def grouped(items, key) -> dict:
+    groups = defaultdict(list)
+    for item in items:
+        groups[key(item)].append(item)
+    return dict(groups)

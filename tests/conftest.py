@@ -31,6 +31,11 @@ def odd_dir(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, sample_dir, odd_dir):
+    return sample_dir(0.01) if request.param == "sample" else odd_dir
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Make a DataFrame from a schema and tuples."""

@@ -1,4 +1,3 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,18 +9,11 @@ from kinfold.sources import csv_files as csv_io
 from kinfold.sources import listing, raw_files
 from kinfold.sources.archive import Archive
 from kinfold.sources.tables import StoredTable, save_table
-from tests.archives import csv_files, csv_rows, session_settings
+from tests.archives import csv_files, csv_rows, put, session_settings
 from tests.compare import rows
 from tests.odd_archive import ODD_TEXTS
 
 
-def put(folder: Path, files: dict[str, str]) -> str:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode())
-    return str(folder)
-
-
 def test_csv_is_read_as_text_with_padding_and_source_name(spark, tmp_path):
     put(tmp_path, {"GDP per+cap.csv": 'id;note\r\n  01;"a;""b"""\r\n', "DPT.csv": "id;note\n2;\n"})
     df = csv_io.with_source_name(csv_io.read_csv_text(spark, f"{tmp_path}/*.csv", sep=";"))
