@@ -47,6 +47,7 @@ from kinfold.plans.ingest.profile import (
     tables_with_data,
     variable_fill_profile,
 )
+from kinfold.plans.maps import result_map_layers
 from kinfold.plans.models.children import infant_death_risk_model, predict_child_treatment
 from kinfold.plans.models.national import predict_national_treatment
 from kinfold.plans.models.question_flags import learn_question_flags
@@ -132,6 +133,7 @@ JOBS = {
         header_drift_report,
         tables_with_data,
         variable_fill_profile,
+        result_map_layers,
         predict_child_treatment,
         infant_death_risk_model,
         predict_national_treatment,

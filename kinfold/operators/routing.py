@@ -20,10 +20,10 @@ def split_where(df: DataFrame, condition: Condition) -> tuple[DataFrame, DataFra
 
 def first_match(routes: Mapping[object, Condition], default: object = None) -> Column:
     """The first route whose test holds, else the default."""
-    choice = F
+    choice = F.when(F.lit(False), None)
     for route, test in routes.items():
         choice = choice.when(as_expression(test), route)
-    return choice.otherwise(default) if routes else F.lit(default)
+    return choice.otherwise(default)
 
 
 def route_first_match(

@@ -1,14 +1,15 @@
 """Joins and shuffles that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup table that
-was just reduced to one row per key does not, so lookups go through these joins instead. Nothing here
-broadcasts a table without checking its size, and nothing is broadcast if the session forbids it.
+was just reduced to one row per key does not, so lookups go through these joins instead. No table is
+broadcast without a check of its size, and none at all if the session has turned broadcasts off.
 """
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.names import quote
@@ -22,7 +23,7 @@ BROADCAST_BYTES = 128 * MEGABYTE
 # A table of records is broadcast only if it comes from files no larger than this.
 TINY_INPUT_BYTES = MEGABYTE
 # Input below this size on disk fits one task, however its keys fall.
-SKEW_CHECK_BYTES = 48 * MEGABYTE
+SKEW_CHECK_BYTES = 32 * MEGABYTE
 # Sampled keys per shuffle partition: enough to tell a key that fills a task from one that does not.
 SAMPLE_PER_PARTITION = 400
 # A hot key is cut finer than one task's share, because its pieces are placed by hash.
@@ -30,6 +31,8 @@ PIECES_PER_PARTITION = 4
 
 LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
+_searched: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def input_bytes(df: DataFrame) -> int:
     """The size of everything that a plan reads, as Spark knows it without running anything."""
@@ -55,61 +58,103 @@ def by_size(df: DataFrame) -> DataFrame:
     return df.hint("broadcast" if _is_tiny(df) else "merge")
 
 
+def _find_hot_keys(keys: DataFrame) -> DataFrame | None:
+    partitions, total = shuffle_partitions(keys.sparkSession), max(keys.count(), 1)
+    fraction = min(1.0, SAMPLE_PER_PARTITION * partitions / total)
+    task_share = total * fraction / partitions
+    counts = keys.sample(fraction, seed=0).groupBy(*map(quote, keys.columns)).agg(F.count("*").alias("_rows"))
+    hot = counts.where(F.col("_rows") > math.ceil(task_share / 2))
+    hot = hot.withColumn("_pieces", F.ceil(F.col("_rows") * (PIECES_PER_PARTITION / task_share))).drop("_rows")
+    hot = checkpoint(hot)
+    return None if hot.isEmpty() else hot
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill over half a task, with the number of `_pieces` to cut each into; None if none would.
 
-    There are at most about two per shuffle partition, so the list is safe to broadcast. Shares are
-    estimated from a sample, which decides only where rows are sent.
+    There are at most about two per shuffle partition, so the list is safe to broadcast. Shares are estimated
+    from a sample, which decides only where rows are sent. A DataFrame is searched once for the same keys.
     """
     if df.isStreaming or input_bytes(df) < SKEW_CHECK_BYTES:
         return None
-    df = df.select(*map(quote, keys))
-    partitions, total = shuffle_partitions(df.sparkSession), max(df.count(), 1)
-    fraction = min(1.0, SAMPLE_PER_PARTITION * partitions / total)
-    task_share = total * fraction / partitions
-    counts = df.sample(fraction, seed=0).groupBy(*map(quote, keys)).agg(F.count("*").alias("_rows"))
-    pieces = F.ceil(F.col("_rows") * (PIECES_PER_PARTITION / task_share)).alias("_pieces")
-    hot = checkpoint(counts.where(F.col("_rows") > math.ceil(task_share / 2)).select(*map(quote, keys), pieces))
-    return None if hot.isEmpty() else hot
+    found = _searched.setdefault(df, {})
+    if tuple(keys) not in found:
+        found[tuple(keys)] = _find_hot_keys(df.select(*map(quote, keys)))
+    return found[tuple(keys)]
 
 
-def gather_unless_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gather_unless_hot(df: DataFrame, keys: Sequence[str], like: Sequence[DataFrame] = ()) -> DataFrame:
     """Partition by a parent key, so that grouping by it or by finer keys needs no further shuffle.
 
-    If a key is hot the table is left as it is, and each grouping combines its rows before shuffling them.
+    If a key is hot in `df`, or in the plain tables `like` that it comes from, it is left as it is instead,
+    and each grouping combines its rows before shuffling them.
     """
-    return df.repartition(*map(quote, keys)) if hot_keys(df, keys) is None else df
+    crowded = any(hot_keys(table, keys) is not None for table in like or [df])
+    return df if crowded else df.repartition(*map(quote, keys))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
-    """Join with the rows of each hot key spread over its pieces, and its lookup rows copied to each."""
-    if how not in LEFT_DRIVEN_JOINS:
-        raise ValueError(f"how must be one of {LEFT_DRIVEN_JOINS}, not {how!r}")
+def scatter(df: DataFrame, pieces: str) -> Column:
+    """A number below the column `pieces` that spreads the rows of `df` evenly, even exact copies.
+
+    It follows from a row's content and partition, never from its place, so a task that is run again repeats it.
+    """
+    hashable = [quote(name) for name, kind in df.dtypes if "map<" not in kind]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), pieces)
+
+
+def _salt(spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: DataFrame, salt: str) -> tuple[DataFrame, ...]:
+    """Give each row of a hot key in `spread` one value of `salt`, and repeat those in `copied` for every value.
+
+    Values start at 1; the rows of all other keys get 0.
+    """
     hot_names = [f"_hot_{i}" for i in range(len(on))]
     same_key = F.expr(" AND ".join(f"{quote(key)} <=> {name}" for key, name in zip(on, hot_names)))
 
-    def with_pieces(df: DataFrame) -> DataFrame:
+    def salted(df: DataFrame, value: Column) -> DataFrame:
         known = df.join(F.broadcast(hot.toDF(*hot_names, "_pieces")), same_key, "left")
-        return known.drop(*hot_names).fillna({"_pieces": 1})
+        return known.withColumn(salt, value).drop(*hot_names, "_pieces")
 
-    # The piece follows from the row's content, so a task that is run again sends it to the same place.
-    piece = F.pmod(F.xxhash64(*[quote(name) for name, kind in rows.dtypes if "map<" not in kind]), "_pieces")
-    dealt = with_pieces(rows).withColumn("_piece", piece).drop("_pieces")
-    copied = with_pieces(lookup).withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))")).drop("_pieces")
-    return dealt.join(copied.hint("merge"), [*on, "_piece"], how).drop("_piece")
+    one = F.coalesce(scatter(spread, "_pieces") + 1, F.lit(0))
+    every = F.expr("explode(coalesce(sequence(1, _pieces), array(0)))")
+    return salted(spread, one), salted(copied, every)
 
 
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """Join two large tables, salting only the keys that turn out to be hot in `rows`.
+    """Join a large table to a large lookup with few rows per key, salting the keys that are hot in `rows`.
 
     Hot keys are looked for in `like`, a plain table whose keys fall the same way, if `rows` is costly.
     """
-    if _is_tiny(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    hot = hot_keys(rows if like is None else like, on)
-    return rows.join(lookup.hint("merge"), list(on), how) if hot is None else salted_join(rows, lookup, on, how, hot)
+    if how not in LEFT_DRIVEN_JOINS:
+        raise ValueError(f"how must be one of {LEFT_DRIVEN_JOINS}, not {how!r}")
+    hot = None if _is_tiny(lookup) else hot_keys(rows if like is None else like, on)
+    if hot is None:
+        return rows.join(by_size(lookup), list(on), how)
+    rows, lookup = _salt(rows, lookup, on, hot, "_salt")
+    return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """A left join in which either side may repeat a key without limit. `like` is as in `join_skewed`.
+
+    Each side's hot keys get a salt of their own, so the pairs of one key are made by a grid of tasks.
+    """
+    if _is_tiny(right):
+        return left.join(F.broadcast(right), list(on), "left")
+    hot_left, hot_right, salts = hot_keys(left if like is None else like, on), hot_keys(right, on), []
+    right = right.withColumn("_paired", F.lit(True))
+    if hot_left is not None:
+        salts.append("_left_salt")
+        left, right = _salt(left, right, on, hot_left, "_left_salt")
+    if hot_right is not None:
+        salts.append("_right_salt")
+        right, left = _salt(right, left, on, hot_right.dropna(), "_right_salt")
+    joined = left.join(right.hint("merge"), [*on, *salts], "left")
+    if hot_right is not None:
+        # A key that is hot on the right has a match in some piece, so its copies in empty pieces are spare.
+        joined = joined.where("_paired OR _right_salt = 0")
+    return joined.drop("_paired", *salts)
 
 
 def join_small_side(

@@ -73,10 +73,10 @@ def replace_matched(
     carried = [name for name in source.columns if name in keys or name in fields]
     lookup = first_n_per_group(source, keys, order).select(*map(quote, carried))
     kept = join_skewed(target, lookup, keys, "left_anti").select(*map(quote, target.columns))
-    replacements = shaped_like(target, lookup.join(by_size(distinct_by(target, keys)), list(keys), "left_semi"))
+    replacements = lookup.join(by_size(distinct_by(target, keys)), list(keys), "left_semi")
     if marker:
         kept, replacements = kept.withColumn(marker, F.lit(False)), replacements.withColumn(marker, F.lit(True))
-    return kept.unionByName(replacements)
+    return append_rows(kept, replacements)
 
 
 def append_rows(target: DataFrame, source: DataFrame) -> DataFrame:

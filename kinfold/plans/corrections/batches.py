@@ -8,6 +8,7 @@ from kinfold.operators.columns import union_branches
 from kinfold.operators.lookups import merge_accumulate
 from kinfold.operators.routing import route_first_match, split_where
 from kinfold.plans.records import current_numbers, has_usable_key
+from kinfold.session import side_by_side
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, SOURCE_COLUMNS, SYMPTOM_COLUMNS, Archive, schema_of
 from kinfold.sources.tables import StoredTable
 from kinfold.workspace import materialize, output_folder
@@ -44,8 +45,11 @@ class HealthStore:
         winners = self._judge(keyed, self.records.read(before=version, only=keyed))
         judged = materialize(union_branches(winners, unkeyed.distinct().withColumn("action", F.lit("rejected"))))
 
-        self.quarantine.merge(judged.where("action = 'rejected'"), version)
-        self.records.merge(judged.where("action != 'rejected'"), version)
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.quarantine.merge(judged.where("action = 'rejected'"), version),
+            lambda: self.records.merge(judged.where("action != 'rejected'"), version),
+        )
         counts = {name: f"count_if(action = '{name}')" for name in LOG_COUNTS} | {"superseded": "coalesce(sum(losers), 0)"}
         log = judged.groupBy("survey_id", "batch").agg(*[F.expr(f"{sql} AS {name}") for name, sql in counts.items()])
         self.log.merge(log, version)

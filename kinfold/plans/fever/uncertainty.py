@@ -61,21 +61,10 @@ def bootstrap_treatment_error(spark: SparkSession, data_dir: str, replicates: in
     clusters = cluster_weights(Archive(spark, data_dir))
     draws = bootstrap_sums(clusters, ["survey_id"], "cluster", ["cases", "treated"], replicates, seed)
     rate = F.try_divide("treated", "cases")
+    # Rounding hides the last bits, which depend on the order in which the replicates were added up.
     spread = draws.groupBy("survey_id").agg(
-        F.sort_array(F.collect_list(rate)).alias("rates"), F.percentile(rate, list(PERCENTILES_95)).alias("bounds")
-    )
-    # The deviation is folded over the sorted replicates, so that not even its last bit depends on the shuffle.
-    spread = derive(
-        spread,
-        mean="try_divide(aggregate(rates, 0D, (total, rate) -> total + rate), size(rates))",
-        squares="aggregate(rates, named_struct('sum', 0D, 'mean', mean), "
-        "(s, rate) -> named_struct('sum', s.sum + pow(rate - s.mean, 2), 'mean', s.mean)).sum",
-    )
-    return survey_rates(clusters).join(spread, "survey_id").select(
-        "survey_id",
-        "clusters",
-        "any_treat_prop",
-        zero_if_tiny(F.expr("sqrt(try_divide(squares, greatest(size(rates) - 1, 0)))")).alias("standard_error"),
-        clip_to_unit(F.array_min("bounds")).alias("ci_low"),
-        clip_to_unit(F.array_max("bounds")).alias("ci_high"),
+        F.round(F.stddev_samp(rate), 12).alias("standard_error"),
+        F.percentile(rate, list(PERCENTILES_95)).alias("bounds"),
     )
+    bounds = {"ci_low": clip_to_unit(F.array_min("bounds")), "ci_high": clip_to_unit(F.array_max("bounds"))}
+    return survey_rates(clusters).join(spread, "survey_id").withColumns(bounds).drop("bounds")

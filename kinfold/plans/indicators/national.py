@@ -8,6 +8,7 @@ from kinfold.operators.reshape import unpivot_columns
 from kinfold.plans.fever.outcomes import classify_children
 from kinfold.plans.fever.summaries import NATIONAL_SCHEMA, archive_rates, national_summary, regional_summary
 from kinfold.plans.indicators.nearest_year import STUDY_INDICATORS, SURVEY_INDICATORS_SCHEMA, attach_indicators
+from kinfold.session import side_by_side
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import read_stored_csv, store_csv, write_csv
 from kinfold.workspace import output_folder
@@ -33,14 +34,19 @@ def national_with_indicators(
     Writes the CSVs `national_with_indicators` and `national_without_indicators`.
     """
     archive, out = Archive(spark, data_dir), output_folder(spark, output_dir)
-    if national_dir is None:
-        national_dir = f"{out}/national_fever"
-        write_csv(national_summary(regional_summary(classify_children(archive)), archive.record_spec), national_dir)
-    if indicators_dir is None:
-        indicators_dir = f"{out}/survey_indicators"
-        write_csv(attach_indicators(archive), indicators_dir)
-    national = read_stored_csv(spark, national_dir, NATIONAL_SCHEMA)
-    indicators = read_stored_csv(spark, indicators_dir, SURVEY_INDICATORS_SCHEMA)
+
+    def stored_national() -> DataFrame:
+        if national_dir is not None:
+            return read_stored_csv(spark, national_dir, NATIONAL_SCHEMA)
+        regional = regional_summary(classify_children(archive))
+        return store_csv(national_summary(regional, archive.record_spec), f"{out}/national_fever")
+
+    def stored_indicators() -> DataFrame:
+        if indicators_dir is not None:
+            return read_stored_csv(spark, indicators_dir, SURVEY_INDICATORS_SCHEMA)
+        return store_csv(attach_indicators(archive), f"{out}/survey_indicators")
+
+    national, indicators = side_by_side(spark, stored_national, stored_indicators)
     write_csv(national.join(indicators, "survey_id", "left_anti"), f"{out}/national_without_indicators")
     return store_csv(combine_national(national, indicators), f"{out}/national_with_indicators")
 

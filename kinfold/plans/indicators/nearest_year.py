@@ -9,7 +9,7 @@ from kinfold.operators.nearest import nearest_join
 from kinfold.operators.reshape import pivot_with_provenance
 from kinfold.operators.routing import route_first_match
 from kinfold.operators.skew import join_small_side
-from kinfold.plans.indicators.series import observations
+from kinfold.plans.indicators.series import observations, read_indicator_files
 from kinfold.plans.selection.countries import catalog, placed_surveys
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import store_csv, write_csv
@@ -53,21 +53,28 @@ def attach_indicators(archive: Archive, indicators: Sequence[str] = STUDY_INDICA
 
     Years are matched once per country and end year, however many surveys share them.
     """
-    surveys = materialize(placed_surveys(archive).select(*SURVEY_COLUMNS))
-    observed = materialize(observations(archive.indicators).where(F.col("indicator").isin(*indicators)))
+    surveys = placed_surveys(archive).select(*SURVEY_COLUMNS)
+    observed = observations(archive.indicators).where(F.col("indicator").isin(*indicators))
     nearest = nearest_observations(surveys.select(*COUNTRY_YEAR).distinct(), observed)
     wide = pivot_with_provenance(nearest, COUNTRY_YEAR, "indicator", "value", "year", indicators)
     return join_small_side(surveys, wide, COUNTRY_YEAR).select(*SURVEY_COLUMNS, *wide.columns[len(COUNTRY_YEAR) :])
 
 
 def survey_indicators(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, indicators: Sequence[str] = STUDY_INDICATORS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    indicators: Sequence[str] = STUDY_INDICATORS,
+    indicator_files: str | None = None,
 ) -> DataFrame:
     """Attach to each survey the nearest-year value of each indicator; a tie goes to the earlier year.
 
-    Writes the CSVs `survey_indicators` and `surveys_without_indicators`.
+    Reads the wide CSV files at `indicator_files`, if given, in place of the archive's copy of them. Writes the
+    CSVs `survey_indicators` and `surveys_without_indicators`.
     """
     archive, out = Archive(spark, data_dir), output_folder(spark, output_dir)
+    if indicator_files is not None:
+        archive = archive.with_tables(indicators=read_indicator_files(spark, indicator_files))
     attached = store_csv(attach_indicators(archive, indicators), f"{out}/survey_indicators")
     left_out = catalog(archive).join(attached, "survey_id", "left_anti")
     reasons = {"unknown_country": "iso3 IS NULL", "unreadable_period": "year_to IS NULL"}

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import zero_if_tiny
 from kinfold.operators.reshape import unpivot_columns
 from kinfold.operators.routing import drop_blank_values
-from kinfold.sources.archive import INDICATOR_YEARS, Archive
+from kinfold.sources.archive import INDICATOR_YEARS, TABLE_COLUMNS, Archive
+from kinfold.sources.csv_files import Paths
+from kinfold.sources.raw_files import read_wide_csv
 from kinfold.sources.tables import save_table
 from kinfold.workspace import output_folder
 
@@ -17,6 +19,12 @@ DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 SERIES = ["indicator", "country_code"]
 
 
+def read_indicator_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The data lines of wide indicator files, as in the `indicators` table."""
+    cells = [name for name in TABLE_COLUMNS["indicators"] if name not in ("file_name", "line_no")]
+    return read_wide_csv(spark, paths, cells, PREAMBLE_LINES)
+
+
 def observations(indicators: DataFrame) -> DataFrame:
     """One row per indicator, country and year with a value; of two lines for a country, the first one's.
 

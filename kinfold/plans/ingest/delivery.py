@@ -11,13 +11,13 @@ from kinfold.operators.columns import rename_copy, union_branches
 from kinfold.operators.lookups import lookup_or_default
 from kinfold.operators.ordering import distinct_by, with_position
 from kinfold.operators.skew import join_small_side
-from kinfold.plans.indicators.series import PREAMBLE_LINES
+from kinfold.plans.indicators.series import read_indicator_files
 from kinfold.sources.archive import COLUMN_TYPES, LOADED_RECORDS, TABLE_COLUMNS, Archive
 from kinfold.sources.csv_files import read_csv_text, source_path
+from kinfold.sources.filesystem import WRITE_SETTINGS
 from kinfold.sources.listing import DICTIONARY, list_files
-from kinfold.sources.raw_files import read_record_family, read_record_lines, read_wide_csv
+from kinfold.sources.raw_files import read_record_family, read_record_lines
 from kinfold.sources.record_lines import chosen_files, stage_records
-from kinfold.sources.tables import save_table
 from kinfold.workspace import fresh_folder, materialize
 
 # The column names in each kind of delivered file, and the archive columns that they fill.
@@ -143,8 +143,7 @@ def _delivered_tables(archive: Archive, delivery: Delivery) -> Iterator[tuple[st
     if delivery.dictionary_dir:
         yield "record_spec", _dictionaries(spark, delivery)
     if delivery.indicator_dir:
-        cells = [name for name in TABLE_COLUMNS["indicators"] if name not in ("file_name", "line_no")]
-        yield "indicators", read_wide_csv(spark, delivery.indicator_dir, cells, PREAMBLE_LINES)
+        yield "indicators", read_indicator_files(spark, delivery.indicator_dir)
     if delivery.download_log:
         log = read_sheet(spark, delivery.download_log, delivery.header("downloads", DOWNLOAD_HEADER))
         yield "downloads", log.where("try_cast(survey_id AS BIGINT) IS NOT NULL")
@@ -155,11 +154,14 @@ def _delivered_tables(archive: Archive, delivery: Delivery) -> Iterator[tuple[st
 
 
 def import_delivery(spark: SparkSession, delivery: Delivery, data_dir: str) -> list[str]:
-    """Write the archive tables that a delivery fills into `data_dir`, replacing them, and return their names."""
+    """Write the archive tables that a delivery fills into `data_dir`, and return their names.
+
+    A table that the archive has already is an error: an import never replaces data.
+    """
     archive, written = Archive(spark, data_dir), []
     for table, rows in _delivered_tables(archive, delivery):
         cells = {name: name if name in rows.columns else "NULL" for name in TABLE_COLUMNS[table]}
         typed = [f"try_cast({cell} AS {COLUMN_TYPES.get(name, 'string')}) AS {name}" for name, cell in cells.items()]
-        save_table(rows.selectExpr(*typed), archive.path(table))
+        rows.selectExpr(*typed).write.options(**WRITE_SETTINGS).parquet(archive.path(table))
         written.append(table)
     return written

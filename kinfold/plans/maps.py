@@ -2,20 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.columns import union_branches
 from kinfold.operators.lookups import lookup_merge
 from kinfold.plans.antimalarial.use import drug_files, use_by_area, use_by_child
-from kinfold.plans.fever.outcomes import OUTCOME_COLUMNS, classify_children
+from kinfold.plans.fever.outcomes import classify_children
 from kinfold.plans.fever.summaries import cluster_summary, regional_summary
+from kinfold.session import side_by_side
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
-from kinfold.sources.filesystem import WRITE_SETTINGS
+from kinfold.sources.filesystem import replacing_writer
 from kinfold.sources.listing import RECORD_FOLDERS
 from kinfold.workspace import materialize, output_folder
 
+MAPPED_OUTCOMES = ["survey_id", "region", "cluster", "weight", "young", "is_case", "full_treat", "any_treat"]
+
 
 def point_geometries(points: DataFrame) -> DataFrame:
     """GeoJSON for each cluster with a true position. GPS files put clusters that were not located at 0, 0."""
@@ -26,11 +29,19 @@ def point_geometries(points: DataFrame) -> DataFrame:
 
 def map_layer(name: str, results: DataFrame, shapes: DataFrame, area: str) -> DataFrame:
     """One feature per result row: its figures as JSON `properties`, and its `geometry` if it has a shape."""
-    features = results.select("survey_id", area, F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("properties"))
-    placed = lookup_merge(features, shapes.select("survey_id", area, "geometry").dropna(), ["survey_id", area], ["geometry"], how="left")
+    key = ["survey_id", area]
+    features = results.select(*key, F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("properties"))
+    placed = lookup_merge(features, shapes.select(*key, "geometry").dropna(), key, ["geometry"], how="left")
     return placed.select(F.lit(name).alias("layer"), "survey_id", F.col(area).alias("area"), "geometry", "properties")
 
 
+def write_geojson(features: DataFrame, path: str) -> None:
+    """Write a folder per layer, with one GeoJSON feature on each line of its files."""
+    one_line = F.translate("geometry", "\r\n", "  ")
+    feature = F.format_string('{"type":"Feature","geometry":%s,"properties":%s}', one_line, "properties")
+    replacing_writer(features.select("layer", feature), path).partitionBy("layer").text(path)
+
+
 def publish_map_layers(
     archive: Archive,
     points: DataFrame,
@@ -38,14 +49,12 @@ def publish_map_layers(
     output_dir: str | None = None,
     folders: Sequence[str] = RECORD_FOLDERS,
 ) -> DataFrame:
-    """Publish fever and antimalarial results, by cluster and by region, as four map layers.
-
-    `points` has `survey_id`, `cluster`, `longitude` and `latitude`. `boundaries` has `survey_id`, `region` and
-    `geometry` as GeoJSON. Writes `map_layers`, a folder per layer with one GeoJSON feature on each line, and
-    the CSV `unmapped_areas` of results without a shape. Returns all features, with or without one.
-    """
-    children = materialize(classify_children(archive).select(*OUTCOME_COLUMNS))
-    treated = materialize(use_by_child(archive, drug_files(archive, folders)))
+    """Write the layers to `map_layers` and the results without a shape to `unmapped_areas`; return all features."""
+    children, treated = side_by_side(
+        archive.spark,
+        lambda: materialize(classify_children(archive).select(*MAPPED_OUTCOMES)),
+        lambda: materialize(use_by_child(archive, drug_files(archive, folders)).drop("caseid", "bidx")),
+    )
     points = point_geometries(points)
     features = materialize(
         union_branches(
@@ -55,11 +64,25 @@ def publish_map_layers(
             map_layer("antimalarial_regions", use_by_area(treated, "region"), boundaries, "region"),
         )
     )
-
     out = output_folder(archive.spark, output_dir)
-    one_line = F.translate("geometry", "\r\n", "  ")
-    feature = F.format_string('{"type":"Feature","geometry":%s,"properties":%s}', one_line, "properties")
-    writer = features.where("geometry IS NOT NULL").select("layer", feature).write.mode("overwrite")
-    writer.options(**WRITE_SETTINGS, partitionOverwriteMode="static").partitionBy("layer").text(f"{out}/map_layers")
+    write_geojson(features.where("geometry IS NOT NULL"), f"{out}/map_layers")
     write_csv(features.where("geometry IS NULL"), f"{out}/unmapped_areas", ["layer", "survey_id", "area"])
     return features
+
+
+def result_map_layers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    points: str,
+    boundaries: str,
+    folders: Sequence[str] = RECORD_FOLDERS,
+) -> DataFrame:
+    """Publish fever and antimalarial results, by cluster and by region, as four GeoJSON map layers.
+
+    The settings `points` and `boundaries` name Parquet tables. The first has `survey_id`, `cluster`,
+    `longitude` and `latitude`; the second `survey_id`, `region` and `geometry` as GeoJSON text.
+    """
+    shapes = spark.read.parquet(points), spark.read.parquet(boundaries)
+    return publish_map_layers(Archive(spark, data_dir), *shapes, output_dir, folders)

@@ -1,5 +1,7 @@
 """Learning from past judgements which wordings name a source of full treatment."""
 
+from datetime import datetime, timezone
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +13,7 @@ from kinfold.functions.text import word_set, wording
 from kinfold.plans.flags.judgements import REVIEWED, judgements
 from kinfold.plans.models.logistic import fit_logistic, held_out, training_tallies
 from kinfold.sources.archive import Archive
+from kinfold.sources.filesystem import complete_subfolders
 from kinfold.workspace import output_folder
 
 # Words are hashed to this many features, so the model has the same size for any vocabulary.
@@ -23,13 +26,21 @@ def _with_word_features(rows: DataFrame) -> DataFrame:
     return HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES).transform(words)
 
 
+def _stored_models(spark: SparkSession, folder: str) -> list[str]:
+    """The complete models in a folder, oldest first. A model's coefficients are the last part to be written."""
+    return [f"{folder}/{name}" for name in complete_subfolders(spark, folder, inner="data")]
+
+
 def score_questions(questions: DataFrame, model: LogisticRegressionModel | str) -> DataFrame:
     """Add to rows with a `label` its `probability` of meaning full treatment, and the `predicted` flag.
 
-    `model` is a fitted model, or the folder in which `learn_question_flags` stored one.
+    `model` is a fitted model, or the folder of `learn_question_flags`' models, of which the latest is used.
     """
     if isinstance(model, str):
-        model = LogisticRegressionModel.load(model)
+        stored = _stored_models(questions.sparkSession, model)
+        if not stored:
+            raise FileNotFoundError(f"No model is stored in {model}")
+        model = LogisticRegressionModel.load(stored[-1])
     scored = model.transform(_with_word_features(questions.withColumn("wording", wording("label"))))
     chance = vector_to_array(F.col("probability"))[1]
     return scored.select(*questions.columns, chance.alias("probability"), flag(chance >= 0.5).alias("predicted"))
@@ -38,7 +49,7 @@ def score_questions(questions: DataFrame, model: LogisticRegressionModel | str)
 def learn_question_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the judgements from the words of the labels, in place of the keyword guess, and score the sheet.
 
-    Every fifth survey is held out. Stores `question_flag_model` for `score_questions`.
+    Every fifth survey is held out. Adds the model to `question_flag_models`, for `score_questions`.
     """
     questions = judgements(Archive(spark, data_dir).flag_sheets, REVIEWED).select(
         "row_id",
@@ -50,5 +61,5 @@ def learn_question_flags(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     questions = questions.where(F.isnotnull("survey_id") & wording("label").isNotNull())
     model = fit_logistic(_with_word_features(training_tallies(questions, [wording("label").alias("wording")])), PENALTY)
-    model.write().overwrite().save(f"{output_folder(spark, output_dir)}/question_flag_model")
+    model.save(f"{output_folder(spark, output_dir)}/question_flag_models/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
     return score_questions(questions, model).drop("label")

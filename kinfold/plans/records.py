@@ -35,8 +35,8 @@ def current_numbers(rows: DataFrame, key: Sequence[str], *names: str, **derived:
 
 def current_births(archive: Archive, *names: str, **derived: Column) -> DataFrame:
     """`current_numbers` of the births, partitioned by mother so that joining her takes no second shuffle."""
-    births = gather_unless_hot(keyed_numbers(archive.births, BIRTH_KEY, *names, **derived), WOMAN_KEY)
-    return last_values(births, BIRTH_KEY, "row_id").drop("row_id")
+    births = keyed_numbers(archive.births, BIRTH_KEY, *names, **derived)
+    return last_values(gather_unless_hot(births, WOMAN_KEY, [archive.births]), BIRTH_KEY, "row_id").drop("row_id")
 
 
 def births_with_health(archive: Archive, birth_numbers: Sequence[str], answers: Mapping[str, Column]) -> DataFrame:
@@ -49,7 +49,8 @@ def births_with_health(archive: Archive, birth_numbers: Sequence[str], answers:
     both = union_branches(births, health.withColumnsRenamed({"hidx": "bidx", "row_id": "health_row"}))
     orders = {**dict.fromkeys(birth_numbers, "birth_row"), **dict.fromkeys(answers, "health_row")}
     latest = [F.expr(f"max_by({name}, {order}) AS {name}") for name, order in orders.items()]
-    children = gather_unless_hot(both, WOMAN_KEY).groupBy(*BIRTH_KEY).agg(F.count("birth_row").alias("rows"), *latest)
+    gathered = gather_unless_hot(both, WOMAN_KEY, [archive.births, archive.child_health])
+    children = gathered.groupBy(*BIRTH_KEY).agg(F.count("birth_row").alias("rows"), *latest)
     return children.where("rows > 0").drop("rows")
 
 

@@ -12,6 +12,7 @@ from kinfold.plans.indicators.national import combine_national
 from kinfold.plans.indicators.nearest_year import attach_indicators
 from kinfold.plans.selection.availability import data_availability
 from kinfold.plans.selection.eligibility import DOWNLOAD_IDENTITY, select_surveys
+from kinfold.session import side_by_side
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, INDICATOR_YEARS, SOURCE_COLUMNS, SYMPTOM_COLUMNS, WOMAN_KEY, Archive
 from kinfold.sources.filesystem import is_complete
 from kinfold.sources.tables import save_table
@@ -43,15 +44,19 @@ def fever_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
         path = f"{folder}/{name}"
         return spark.read.parquet(path) if is_complete(spark, path) else save_table(build(), path)
 
-    availability = stage("availability", lambda: data_availability(archive))
-    eligible = stage("eligible_surveys", lambda: select_surveys(archive, availability))
-    questions = stage("review_sheet", lambda: review_sheet(archive, eligible))
-    children = stage("child_outcomes", lambda: classify_children(archive).select(*OUTCOME_COLUMNS))
-    regional = stage("regional_fever", lambda: regional_summary(children))
-    national = stage("national_fever", lambda: national_summary(regional, archive.record_spec))
-    indicators = stage("survey_indicators", lambda: attach_indicators(archive))
-    final = stage("national_with_indicators", lambda: combine_national(national, indicators))
+    def select() -> tuple[DataFrame, ...]:
+        availability = stage("availability", lambda: data_availability(archive))
+        eligible = stage("eligible_surveys", lambda: select_surveys(archive, availability))
+        return availability, eligible, stage("review_sheet", lambda: review_sheet(archive, eligible))
 
+    def summarise() -> tuple[DataFrame, ...]:
+        children = stage("child_outcomes", lambda: classify_children(archive).select(*OUTCOME_COLUMNS))
+        regional = stage("regional_fever", lambda: regional_summary(children))
+        return regional, stage("national_fever", lambda: national_summary(regional, archive.record_spec))
+
+    (availability, eligible, questions), (regional, national), indicators = side_by_side(
+        spark, select, summarise, lambda: stage("survey_indicators", lambda: attach_indicators(archive))
+    )
     outputs = {
         "availability_rows": availability,
         "eligible_rows": eligible,
@@ -59,7 +64,7 @@ def fever_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
         "regional_rows": regional,
         "national_rows": national,
         "indicator_rows": indicators,
-        "final_rows": final,
+        "final_rows": stage("national_with_indicators", lambda: combine_national(national, indicators)),
     }
     counts = count_by_source(["survey_id"], {**outputs, "logged": archive.downloads, "described": archive.record_spec})
     return counts.where("logged > 0 OR described > 0").select("survey_id", *outputs)

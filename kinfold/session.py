@@ -1,9 +1,12 @@
-"""A Spark session with the settings that suit these jobs. Results do not depend on them."""
+"""Starting a Spark session, and sharing one between independent steps."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that suit these jobs. No result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,3 +33,10 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that a small one does not leave the cluster idle, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

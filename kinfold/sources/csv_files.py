@@ -9,20 +9,22 @@ from pyspark.sql.types import StructType
 from kinfold.functions.names import as_column, quote
 from kinfold.functions.paths import file_name, plain_path, root_name
 from kinfold.operators.columns import rename_copy
-from kinfold.operators.skew import join_small_side
+from kinfold.operators.skew import join_small_side, scatter
 from kinfold.session import shuffle_partitions
-from kinfold.sources.filesystem import WRITE_SETTINGS, batched_listing
+from kinfold.sources.filesystem import batched_listing, replacing_writer
 
 Paths = str | Sequence[str]
 
 DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the reader drop NUL characters from cells that also hold a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-WRITE_OPTIONS = {**DIALECT, **WRITE_SETTINGS, "encoding": "UTF-8", "lineSep": "\n"}
+WRITE_OPTIONS = {**DIALECT, "encoding": "UTF-8", "lineSep": "\n"}
 # With a null marker that no cell holds, the reader takes a bare empty field as null and `""` as empty text.
 NO_NULL_MARKER = "\uffff"
 
@@ -73,7 +75,7 @@ def write_csv(
         df = rename_copy(df.select(*map(quote, columns)), columns if isinstance(columns, Mapping) else None)
     if not keep_order:
         df = df.hint("rebalance")
-    df.write.mode("overwrite").options(**WRITE_OPTIONS, nullValue=null).csv(path)
+    replacing_writer(df, path).options(**WRITE_OPTIONS, nullValue=null).csv(path)
 
 
 def store_csv(df: DataFrame, path: str) -> DataFrame:
@@ -100,8 +102,8 @@ def write_per_survey(
     placed = join_small_side(df, oversized, [key], "left").select(
         *map(quote, df.columns),
         as_column(key).alias("survey"),
-        F.pmod(F.xxhash64(*map(quote, df.columns)), "_files").alias("_file"),
+        scatter(df, "_files").alias("_file"),
     )
-    writer = placed.repartition(shuffle_partitions(df.sparkSession), "survey", "_file").drop("_file").write
-    writer.options(**WRITE_OPTIONS, nullValue=null, partitionOverwriteMode="dynamic" if keep_others else "static")
-    writer.mode("overwrite").partitionBy("survey").csv(path)
+    gathered = placed.repartition(shuffle_partitions(df.sparkSession), "survey", "_file").drop("_file")
+    options = {**WRITE_OPTIONS, "nullValue": null, "partitionOverwriteMode": "dynamic" if keep_others else "static"}
+    replacing_writer(gathered, path).options(**options).partitionBy("survey").csv(path)

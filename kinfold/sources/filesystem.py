@@ -1,9 +1,11 @@
 """The few questions that jobs ask of the file system, on any store that Spark can reach."""
 
+import re
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -17,7 +19,13 @@ WRITE_SETTINGS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# The names that Spark gives to data files, partition folders and markers.
+SPARK_MADE_NAME = re.compile(r"part-\d.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+# How many entries of a folder are looked at to tell an earlier output from someone's files.
+ENTRIES_INSPECTED = 50
+
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
 
 
 @contextmanager
@@ -26,12 +34,13 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
 
     With a folder for every survey, starting the tasks would take far longer than the listing.
     """
-    before = spark.conf.get(LISTING_TASKS_SETTING)
-    spark.conf.set(LISTING_TASKS_SETTING, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(LISTING_TASKS_SETTING, before)
+    with _listing_lock:
+        before = spark.conf.get(LISTING_TASKS_SETTING)
+        spark.conf.set(LISTING_TASKS_SETTING, min(int(before), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(LISTING_TASKS_SETTING, before)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -50,7 +59,29 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders directly inside `folder` whose write ran to its end, sorted."""
-    file_system, pattern = _resolve(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or [])
+def complete_subfolders(spark: SparkSession, folder: str, inner: str | None = None) -> list[str]:
+    """The sorted names of the folders in `folder` whose write, or that of their `inner` folder, ran to its end."""
+    ending = f"/{inner}/{SUCCESS_MARKER}" if inner else f"/{SUCCESS_MARKER}"
+    file_system, pattern = _resolve(spark, f"{folder}/*{ending}")
+    markers = [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
+    return sorted(marker.removesuffix(ending).rpartition("/")[2] for marker in markers)
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise unless a path is free or holds an earlier output, so that a mistyped one costs nobody their files."""
+    file_system, resolved = _resolve(spark, folder)
+    if not file_system.exists(resolved):
+        return
+    entries = file_system.listStatusIterator(resolved)
+    for _ in range(ENTRIES_INSPECTED):
+        if not entries.hasNext():
+            return
+        name = entries.next().getPath().getName()
+        if not SPARK_MADE_NAME.fullmatch(name):
+            raise FileExistsError(f"{folder} is not replaced because it holds {name}, which is no job's output")
+
+
+def replacing_writer(df: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that puts `df` in the place of the earlier output in a folder."""
+    require_replaceable(df.sparkSession, folder)
+    return df.write.mode("overwrite").options(**WRITE_SETTINGS, partitionOverwriteMode="static")

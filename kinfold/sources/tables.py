@@ -10,16 +10,14 @@ from kinfold.functions.names import quote
 from kinfold.operators.columns import union_branches
 from kinfold.operators.lookups import semi_filter
 from kinfold.operators.skew import join_skewed
-from kinfold.sources.filesystem import WRITE_SETTINGS, complete_subfolders
+from kinfold.sources.filesystem import complete_subfolders, replacing_writer
 
 FULL, CHANGES = "full", "changes"
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store a result in a folder, replacing what was there, and return a scan of it."""
-    df.write.mode("overwrite").options(**WRITE_SETTINGS, partitionOverwriteMode="static").parquet(
-        path, partitionBy=list(partition_by)
-    )
+    """Store a result in a folder, replacing an earlier one, and return a scan of it."""
+    replacing_writer(df, path).parquet(path, partitionBy=list(partition_by))
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns) if partition_by else stored
 
@@ -107,7 +105,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         marks = ["_cleared"] if kind == CHANGES else []
         stamped = rows.selectExpr(*self._typed(), *marks, f"{version}L AS _version")
-        stamped.write.mode("overwrite").options(**WRITE_SETTINGS).parquet(self._folder(version, kind))
+        folder = self._folder(version, kind)
+        replacing_writer(stamped, folder).parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored_schema = StructType(list(self.schema)).add("_cleared", "boolean").add("_version", "long")

@@ -62,7 +62,7 @@ def test_question_model_is_accurate_and_can_score_later_sheets(spark, sample_dir
     scored = learn_question_flags(spark, sample_dir(0.01), str(tmp_path)).collect()
     assert mean(row.predicted == row.actual for row in scored if row.held_out and row.actual is not None) >= 0.9
     later = frame("label string", ("Fever care:  DISTRICT hospital",), ("NA - Fever care: district hospital",))
-    assert rows(score_questions(later, f"{tmp_path}/question_flag_model"), "label", "predicted") == [
+    assert rows(score_questions(later, f"{tmp_path}/question_flag_models"), "label", "predicted") == [
         ("Fever care:  DISTRICT hospital", 1),
         ("NA - Fever care: district hospital", 0),
     ]

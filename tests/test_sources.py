@@ -1,3 +1,4 @@
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -79,6 +80,12 @@ def test_any_text_survives_a_csv_round_trip(frame, tmp_path_factory, cells):
     assert rows(csv_io.store_csv(df, str(tmp_path_factory.mktemp("csv") / "out"))) == rows(df)
 
 
+def test_every_short_run_of_special_characters_survives(frame, tmp_path):
+    texts = ["".join(run) for length in range(5) for run in product(' ,"\\\n\r#\0a', repeat=length)]
+    df = frame("a string, b string", *zip(texts, texts))
+    assert rows(csv_io.store_csv(df, str(tmp_path))) == rows(df)
+
+
 def test_one_file_per_survey_unless_it_is_oversized(spark, tmp_path):
     df = spark.range(400).selectExpr("if(id < 300, 0, id % 5 + 1) AS survey_id", "id").repartition(4)
     csv_io.write_per_survey(df, str(tmp_path), rows_per_file=40)
@@ -94,6 +101,15 @@ def test_writing_some_surveys_again(frame, tmp_path, keep_others, expected):
     assert [row["v"] for row in csv_rows(tmp_path)] == expected
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    put(tmp_path, {"notes.txt": "mine"})
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        for write in (save_table, csv_io.write_csv):
+            with pytest.raises(FileExistsError, match="notes.txt"):
+                write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_save_table_keeps_column_order_with_partitions(frame, tmp_path):
     stored = save_table(frame("part string, n int", ("01", 1)), str(tmp_path), partition_by=["part"])
     assert rows(stored) == [("01", 1)] and (tmp_path / "part=01").is_dir()
