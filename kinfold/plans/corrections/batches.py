@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import numbers
 from kinfold.operators.columns import union_branches
 from kinfold.operators.lookups import merge_accumulate
+from kinfold.operators.ordering import last_values
 from kinfold.operators.routing import route_first_match, split_where
+from kinfold.operators.skew import by_size
 from kinfold.plans.records import current_numbers, has_usable_key
 from kinfold.session import side_by_side
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, SOURCE_COLUMNS, SYMPTOM_COLUMNS, Archive, schema_of
 from kinfold.sources.tables import StoredTable
-from kinfold.workspace import materialize, output_folder
+from kinfold.workspace import output_folder
 
 ANSWERS = [*SYMPTOM_COLUMNS, *SOURCE_COLUMNS]
 LOG_COUNTS = ["rejected", "superseded", "inserted", "updated", "unchanged"]
@@ -42,28 +44,26 @@ class HealthStore:
         """Merge the rows of one batch: each key's latest row replaces the whole stored row."""
         version = len(self.log.versions())
         keyed, unkeyed = split_where(rows, has_usable_key(HEALTH_KEY))
-        winners = self._judge(keyed, self.records.read(before=version, only=keyed))
-        judged = materialize(union_branches(winners, unkeyed.distinct().withColumn("action", F.lit("rejected"))))
-
         side_by_side(
             rows.sparkSession,
-            lambda: self.quarantine.merge(judged.where("action = 'rejected'"), version),
-            lambda: self.records.merge(judged.where("action != 'rejected'"), version),
+            lambda: self.quarantine.merge(unkeyed.distinct(), version),
+            lambda: self.records.merge(last_values(keyed, HEALTH_KEY, "row_id"), version),
         )
-        counts = {name: f"count_if(action = '{name}')" for name in LOG_COUNTS} | {"superseded": "coalesce(sum(losers), 0)"}
-        log = judged.groupBy("survey_id", "batch").agg(*[F.expr(f"{sql} AS {name}") for name, sql in counts.items()])
-        self.log.merge(log, version)
+        self.log.merge(self._tally(rows, version), version)
 
-    @staticmethod
-    def _judge(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Each key's winning row, with the number of `losers` and its `action` on the stored table."""
-        others = F.struct(*[name for name in rows.columns if name not in HEALTH_KEY])
-        winners = rows.groupBy(*HEALTH_KEY).agg(F.max_by(others, "row_id").alias("winner")).select(*HEALTH_KEY, "winner.*")
-        losers = rows.groupBy(*HEALTH_KEY).agg((F.count_distinct("row_id") - 1).alias("losers")).where("losers > 0")
-        before = stored.select(*HEALTH_KEY, F.struct(*ANSWERS).alias("before"))
-        actions = {"inserted": "before IS NULL", "unchanged": f"before = struct({', '.join(ANSWERS)})"}
-        compared = winners.join(losers, list(HEALTH_KEY), "left").join(before, list(HEALTH_KEY), "left")
-        return route_first_match(compared, actions, "updated", name="action").drop("before")
+    def _tally(self, rows: DataFrame, version: int) -> DataFrame:
+        """Per survey, what became of the distinct rows of the batch that was stored as `version`."""
+        winners, answers = self.records.changes(version), f"struct({', '.join(ANSWERS)})"
+        stored = self.records.read(before=version, only=winners).selectExpr(*HEALTH_KEY, f"{answers} AS before")
+        actions = {"inserted": "before IS NULL", "unchanged": f"before = {answers}"}
+        fates = union_branches(
+            rows.selectExpr("survey_id", "batch", "row_id", "'delivered' AS fate").distinct(),
+            self.quarantine.changes(version).withColumn("fate", F.lit("rejected")),
+            route_first_match(winners.join(by_size(stored), list(HEALTH_KEY), "left"), actions, "updated", "fate"),
+        )
+        counts = {name: f"count_if(fate = '{name}')" for name in LOG_COUNTS}
+        counts["superseded"] = "count_if(fate = 'delivered') - count_if(fate != 'delivered')"
+        return fates.groupBy("survey_id", "batch").agg(*[F.expr(f"{sql} AS {name}") for name, sql in counts.items()])
 
 
 def upsert_health_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -41,10 +41,8 @@ def lines_of(lines: DataFrame, records: Sequence[str]) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file, with its `record_name` and its `header` as a list, null if it has no valid one."""
-    first_line = F.expr(f"if(line_no = {HEADER_LINE}, line, NULL) AS line")
-    # Counting shrinks the lines by hashing first; an aggregate of text alone would sort them all.
-    kinds = lines.select(*FILE_KEY, first_line).groupBy(*FILE_KEY, "line").agg(F.count("line").alias("headers"))
-    files = kinds.groupBy(*FILE_KEY).agg(F.max_by("line", "headers").alias("line"))
+    first_lines = lines.where(f"line_no = {HEADER_LINE}").select(*FILE_KEY, "line")
+    files = lines.select(*FILE_KEY).distinct().join(first_lines, FILE_KEY, "left")
     return files.select(*FILE_KEY, record_of().alias("record_name"), header_names("line").alias("header"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from kinfold.functions.names import quote
 from kinfold.operators.columns import union_branches
 from kinfold.operators.lookups import semi_filter
-from kinfold.operators.skew import join_skewed
+from kinfold.operators.skew import join_small_side
 from kinfold.sources.filesystem import complete_subfolders, replacing_writer
 
 FULL, CHANGES = "full", "changes"
@@ -19,7 +19,7 @@ def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     """Store a result in a folder, replacing an earlier one, and return a scan of it."""
     replacing_writer(df, path).parquet(path, partitionBy=list(partition_by))
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns) if partition_by else stored
+    return stored.select(*map(quote, df.columns)) if partition_by else stored
 
 
 class StoredTable:
@@ -28,7 +28,8 @@ class StoredTable:
     A folder holds either the full table or changes to it, and counts once its write is complete. So a job
     can read the table while it writes the next version, and a stop leaves the last version whole.
     Changes replace all earlier rows with their `keys`, which are never null; without keys they are appended.
-    Writing a version that exists does nothing, which makes replays of a micro-batch harmless.
+    Writing a version that exists does nothing, which makes the replay of a micro-batch harmless.
+    Only one job may write to a table at a time.
     """
 
     def __init__(
@@ -41,7 +42,7 @@ class StoredTable:
         self.fold_after = fold_after
 
     def versions(self) -> dict[int, str]:
-        """The complete versions in order, each with its kind."""
+        """The complete versions in order, each with its kind. One that was folded has both folders and is full."""
         parts = (name.partition("-") for name in complete_subfolders(self.spark, self.path))
         return {int(number): kind for number, _, kind in parts if kind in (FULL, CHANGES)}
 
@@ -50,18 +51,23 @@ class StoredTable:
         return bool(self.versions())
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """What the table holds, or held `before` a version; with `only`, just the keys found in that table."""
-        live = self._live({v: kind for v, kind in self.versions().items() if before is None or v < before})
+        """What the table holds, or held `before` a version; with `only`, just the keys found in that table.
+
+        Only changed keys are grouped. While they fit a broadcast, the rows themselves are filtered, not shuffled.
+        """
+        live = self._live(before)
         if not live:
             return self.spark.range(0).selectExpr(*self._typed("NULL")).limit(0)
-        if len(live) == 1 or not self.keys:
-            rows = self._visible(self._scan(live))
-        else:
-            rows = self._visible(self._apply(self._scan(live[:1]), self._scan(live[1:]), several=len(live) > 2))
-        return rows if only is None else semi_filter(rows, only, self.keys)
+        rows = self._scan(live)
+        if only is not None:
+            rows = semi_filter(rows, only, self.keys)
+        if self.keys and len(live) > 1:
+            changed = self._scan(live[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+            rows = join_small_side(rows, changed, self.keys, "left").where("_version = coalesce(_newest, _version)")
+        return self._visible(rows)
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that one version appended to a table without keys."""
+        """The rows that `merge` stored as one version."""
         return self._visible(self._scan([self._folder(version, CHANGES)]))
 
     def replace(self, rows: DataFrame) -> None:
@@ -71,54 +77,46 @@ class StoredTable:
     def merge(self, rows: DataFrame, version: int | None = None, clear: DataFrame | None = None) -> None:
         """Store changed rows. The keys in `clear` lose their earlier rows even if `rows` has none for them.
 
-        Only the changes are written, until `fold_after` of them have piled up and are folded into a full version.
+        Once `fold_after` versions of changes have piled up, they are folded into a full version.
         """
         versions = self.versions()
         version = max(versions, default=-1) + 1 if version is None else version
         if version in versions:
             return
-        changes = rows.select(*self.schema.names).withColumn("_cleared", F.lit(False))
-        if clear is not None:
+        changes = rows.select(*map(quote, self.schema.names)).withColumn("_cleared", F.lit(False))
+        if clear is not None and versions:
             changes = union_branches(changes, clear.select(*self.keys).distinct().withColumn("_cleared", F.lit(True)))
-        if self.keys and len(self._live(versions)) > self.fold_after:
-            stored = self.read().withColumn("_cleared", F.lit(False))
-            self._write(self._visible(self._apply(stored, changes, several=False)), version, FULL)
-        else:
-            self._write(changes, version, CHANGES)
+        self._write(changes, version, CHANGES)
+        if self.keys and len(self._live()) > self.fold_after:
+            self._write(self.read(), version, FULL)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the current table no longer needs, for whoever looks after the storage."""
-        versions = self.versions()
-        live = set(self._live(versions))
-        return [folder for item in versions.items() if (folder := self._folder(*item)) not in live]
+        """The folders that neither the table nor a replay of its last version needs. Nothing here removes them."""
+        newest = max(self.versions(), default=0)
+        needed = {*self._live(), *self._live(before=newest), self._folder(newest, CHANGES)}
+        folders = [f"{self.path}/{name}" for name in complete_subfolders(self.spark, self.path)]
+        return [folder for folder in folders if folder not in needed]
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:08d}-{kind}"
 
-    def _live(self, versions: dict[int, str]) -> list[str]:
+    def _live(self, before: int | None = None) -> list[str]:
+        versions = {version: kind for version, kind in self.versions().items() if before is None or version < before}
         base = max((version for version, kind in versions.items() if kind == FULL), default=0)
         return [self._folder(version, kind) for version, kind in versions.items() if version >= base]
 
     def _typed(self, value: str | None = None) -> list[str]:
-        return [f"CAST({value or quote(f.name)} AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in self.schema]
+        columns = {quote(field.name): field.dataType.simpleString() for field in self.schema}
+        return [f"CAST({value or name} AS {kind}) AS {name}" for name, kind in columns.items()]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         marks = ["_cleared"] if kind == CHANGES else []
-        stamped = rows.selectExpr(*self._typed(), *marks, f"{version}L AS _version")
         folder = self._folder(version, kind)
-        replacing_writer(stamped, folder).parquet(folder)
+        replacing_writer(rows.selectExpr(*self._typed(), *marks, f"{version}L AS _version"), folder).parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored_schema = StructType(list(self.schema)).add("_cleared", "boolean").add("_version", "long")
         return self.spark.read.schema(stored_schema).parquet(*folders)
 
-    def _apply(self, base: DataFrame, changes: DataFrame, several: bool) -> DataFrame:
-        """The base with the changes in it. Only changed keys are grouped; the base is filtered against them."""
-        changed = changes.select(*self.keys).distinct()
-        if several:
-            newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            changes, changed = join_skewed(changes, newest, newest.columns, "left_semi"), newest.drop("_version")
-        return join_skewed(base, changed, self.keys, "left_anti").unionByName(changes)
-
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("_cleared IS NOT TRUE").select(*self.schema.names)
+        return rows.where("_cleared IS NOT TRUE").select(*map(quote, self.schema.names))

@@ -1,3 +1,6 @@
+from dataclasses import replace
+from unittest.mock import patch
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.text import char_code
 from kinfold.operators import dictionary, flatten, lookups, nearest, reconcile, updates
 from kinfold.operators.flatten import FanOutWarning, Key, RecordTable
-from tests.compare import rows
+from tests.compare import physical_plan, rows
 
 CASEID, HHID = Key("caseid", 7), Key("hhid", 4)
 
@@ -155,7 +158,9 @@ def test_the_wider_key_is_cut_on_either_side_unless_a_width_is_unknown(births, r
     def matches(left, right, *keys):
         return flatten.join_embedded_key(left.rows, right.rows, *keys).dropna().count()
 
-    assert matches(births, roster, CASEID, HHID) == matches(roster, births, HHID, CASEID) == 4
+    assert matches(births, roster, CASEID, HHID) == 4
+    with pytest.warns(FanOutWarning):
+        assert matches(roster, births, HHID, CASEID) == 4
     assert matches(births, roster, CASEID, Key("hhid")) == 0
 
 
@@ -177,11 +182,19 @@ def test_only_clashing_names_are_qualified_on_request(births, health):
     assert flat.columns == ["survey_id", "caseid", "bidx", "h_h22", "again_h22"]
 
 
+def test_records_of_one_level_share_a_shuffle_of_the_master(births, health, roster, as_if_large):
+    others = [replace(table, name=f"{table.name}{copy}") for copy in range(3) for table in (health, roster)]
+    with patch("kinfold.operators.skew.hot_keys", return_value=None):
+        plan = physical_plan(flatten.flatten_records(births, others))
+    assert plan.count("Exchange hashpartitioning") == len(others) + 2
+
+
 def test_flatten_warns_of_fan_out_and_needs_keys(births, roster):
     households = RecordTable("hh", roster.rows, [HHID])
     with pytest.warns(FanOutWarning) as caught:
         flatten.flatten_records(households, [births])
-    assert ["more keys" in str(caught[0].message), "wider" in str(caught[1].message)] == [True, True]
+    risks = [str(warning.message).partition(",")[0] for warning in caught]
+    assert risks == ["b_bidx is a key without a partner", "b_caseid is wider than hh_hhid"]
     with pytest.raises(ValueError, match="at least one key"):
         flatten.flatten_records(births, [RecordTable("r", roster.rows, [])])
 

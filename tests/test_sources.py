@@ -124,7 +124,8 @@ def test_stored_table_replaces_and_clears_keys(spark, frame, tmp_path, fold_afte
     table.merge(frame("k int, v string", (4, "g"), (4, "h")), clear=frame("k int", (2,), (4,)))
     assert rows(table.read()) == [(1, "e"), (3, "d"), (4, "g"), (4, "h")]
     assert rows(table.read(before=2, only=frame("k int", (2,), (4,)))) == [(2, "c"), (4, "f")]
-    assert len(table.superseded_folders()) == (2 if fold_after == 1 else 0)
+    superseded = ["00000000-full", "00000001-changes"] if fold_after == 1 else []
+    assert table.superseded_folders() == [f"{tmp_path}/{name}" for name in superseded]
 
 
 def test_a_replayed_version_is_skipped_and_a_half_written_one_redone(spark, frame, tmp_path):
