@@ -16,7 +16,8 @@ def _texts() -> dict[str, str]:
 
 
 def _uses(name: str) -> list[str]:
-    return [used for line in re.findall(r"^-- uses:(.*)$", _texts()[name], re.MULTILINE) for used in re.findall(r"\w+", line)]
+    lines = re.findall(r"^-- uses:(.*)$", _texts()[name], re.MULTILINE)
+    return re.findall(r"\w+", " ".join(lines))
 
 
 def has_check_sql(name: str) -> bool:

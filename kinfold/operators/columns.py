@@ -71,7 +71,5 @@ def union_branches(*branches: DataFrame) -> DataFrame:
 
 def shaped_like(target: DataFrame, source: DataFrame) -> DataFrame:
     """`source` with the columns and types of `target`: null where it has none, without any extra ones."""
-    present = set(source.columns)
-    return source.select(
-        *[(as_column(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.schema]
-    )
+    cells = {name: as_column(name) if name in source.columns else F.lit(None) for name in target.columns}
+    return source.select(*[cells[field.name].cast(field.dataType).alias(field.name) for field in target.schema])

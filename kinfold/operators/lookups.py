@@ -147,4 +147,5 @@ def carry_forward(
     guessed = fallback(merged)
     guesses = [name for name in guessed.columns if name not in merged.columns]
     unanswered = F.col("_carried").isNull()
-    return guessed.withColumns({name: F.when(unanswered, as_column(name)) for name in guesses}).drop("_order", "_carried")
+    kept = {name: F.when(unanswered, as_column(name)) for name in guesses}
+    return guessed.withColumns(kept).drop("_order", "_carried")

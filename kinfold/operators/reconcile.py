@@ -10,7 +10,9 @@ from kinfold.operators.lookups import JoinKeys, lookup_merge, under_left_keys
 from kinfold.operators.routing import route_first_match
 
 
-def match_report(left: DataFrame, right: DataFrame, on: JoinKeys, names: tuple[str, str] = ("left", "right")) -> DataFrame:
+def match_report(
+    left: DataFrame, right: DataFrame, on: JoinKeys, names: tuple[str, str] = ("left", "right")
+) -> DataFrame:
     """Reconcile two tables both ways, with one row per key that either has.
 
     `<name>_rows` counts the key's rows on each side, and `status` is `matched` or `<name>_only`. Keys

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.cells import holds
 from kinfold.functions.names import ColumnOrName, Condition, as_column, as_expression
+from kinfold.operators.columns import derive
 
 
 def split_where(df: DataFrame, condition: Condition) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +39,9 @@ def drop_blank_values(df: DataFrame, column: ColumnOrName) -> DataFrame:
     return df.where(as_column(column).cast("string") != "")
 
 
-def map_values(df: DataFrame, column: str, mapping: Mapping, default: object = "", name: str | None = None) -> DataFrame:
+def map_values(
+    df: DataFrame, column: str, mapping: Mapping, default: object = "", name: str | None = None
+) -> DataFrame:
     """Recode a column through a lookup list, in place or as `name`; null and unlisted values get the default."""
     codes, values = F.lit(list(mapping)), F.lit([default, *mapping.values()])
     place = F.coalesce(F.array_position(codes, as_column(column)), F.lit(0)).cast("int")
@@ -77,4 +80,4 @@ def classify_by_keywords(
     rule = first_match({place: rule.fits(text, lowered) for place, rule in enumerate(rules)}, len(rules))
     outcomes = [*[rule.labels for rule in rules], default]
     labels = {name: F.get(F.lit([outcome[name] for outcome in outcomes]), "_rule") for name in default}
-    return df.withColumn("_lowered", F.lower(text)).withColumn("_rule", rule).withColumns(labels).drop("_lowered", "_rule")
+    return derive(df, _lowered=F.lower(text), _rule=rule, **labels).drop("_lowered", "_rule")

@@ -37,7 +37,8 @@ def _shareable_words(queries: DataFrame, known: DataFrame, threshold: float) ->
     tokens = union_branches(*sides).selectExpr("known", "id", "size(words) AS size", "explode(words) AS word")
     vocabulary = tokens.groupBy("word").agg(F.count_if("known").alias("uses"), F.count("*").alias("all_uses"))
     shared = join_small_side(tokens, vocabulary.where("uses > 0 AND uses < all_uses").drop("all_uses"), ["word"])
-    sets = shared.groupBy("known", "id", "size").agg(F.expr("sort_array(collect_list(struct(uses, word))).word AS shared"))
+    rarest_first = F.expr("sort_array(collect_list(struct(uses, word))).word AS shared")
+    sets = shared.groupBy("known", "id", "size").agg(rarest_first)
     return sets.where(f"size(shared) / size >= {threshold}")
 
 
@@ -78,7 +79,8 @@ def most_similar(queries: DataFrame, known: DataFrame, threshold: float, short_s
     sets = materialize(_shareable_words(queries, known, threshold))
     asked = sets.where("NOT known").withColumn("profile", digest(F.expr("concat_ws(' ', string(size), shared)")))
     profiles = asked.selectExpr("profile AS id", "size", "shared").distinct()
-    offers = sets.where("known").groupBy("shared").agg(F.expr("min(struct(size, id)) AS best")).select("best.*", "shared")
+    smallest = sets.where("known").groupBy("shared").agg(F.expr("min(struct(size, id)) AS best"))
+    offers = smallest.select("best.*", "shared")
 
     short, long = f"size(shared) <= {short_set}", f"size(shared) > {short_set}"
     candidates = union_branches(

@@ -54,7 +54,7 @@ def _is_tiny(df: DataFrame) -> bool:
 
 
 def by_size(df: DataFrame) -> DataFrame:
-    """Mark the right side of a join to be broadcast if it is tiny, and else to be sorted and merged, which can spill."""
+    """Mark the right side of a join to be broadcast if it is tiny, else to be sorted and merged, which can spill."""
     return df.hint("broadcast" if _is_tiny(df) else "merge")
 
 

@@ -25,7 +25,8 @@ def _transfer(
     keep_unmatched: bool,
 ) -> DataFrame:
     fields = [name for name in fields if name in source.columns and name in target.columns and name not in keys]
-    lookup = first_n_per_group(source, keys, order).select(*map(quote, keys), F.struct(*map(quote, fields)).alias("_new"))
+    new_values = F.struct(*map(quote, fields)).alias("_new")
+    lookup = first_n_per_group(source, keys, order).select(*map(quote, keys), new_values)
     cells = {name: quote(name) for name in target.columns}
     for name in fields:
         cells[name] = f"if(_new IS NULL, {quote(name) if keep_unmatched else 'NULL'}, _new.{quote(name)})"

@@ -59,7 +59,8 @@ def use_by_child(archive: Archive, files: DataFrame, max_age: int = MAX_AGE) ->
     judged = sheet_rows(archive.flag_sheets, DRUGS).select("survey_id").distinct()
     covered = files.select("survey_id").join(judged, "survey_id")
 
-    cases = births_with_health(archive, ["b8"], {"fever": F.expr(FEVER)}).where(F.col("fever") & (F.col("b8") < max_age))
+    children = births_with_health(archive, ["b8"], {"fever": F.expr(FEVER)})
+    cases = children.where(F.col("fever") & (F.col("b8") < max_age))
     cases = join_small_side(cases, covered, ["survey_id"], "left_semi", like=archive.births)
     weighted = with_mothers(cases, archive, "v005", "v024", "v001").where("v005 IS NOT NULL")
     return weighted.join(by_size(drugs_given(archive, files)), list(BIRTH_KEY), "left").select(

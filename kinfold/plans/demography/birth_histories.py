@@ -65,10 +65,12 @@ def birth_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = keyed_numbers(Archive(spark, data_dir).births, BIRTH_KEY, born=number("b3"))
     crowded = hot_keys(rows, WOMAN_KEY) is not None
-    births = last_values(rows if crowded else rows.repartition(*WOMAN_KEY), BIRTH_KEY, "row_id").where("born IS NOT NULL")
+    current = last_values(rows if crowded else rows.repartition(*WOMAN_KEY), BIRTH_KEY, "row_id")
+    births = current.where("born IS NOT NULL")
     if crowded:
         month = [*WOMAN_KEY, "born"]
-        spaced = join_skewed(births, _spacing(births.groupBy(*month).agg(F.count("*").alias("children"))), month, like=rows)
+        months = births.groupBy(*month).agg(F.count("*").alias("children"))
+        spaced = join_skewed(births, _spacing(months), month, like=rows)
     else:
         spaced = _spacing(births.withColumn("children", F.lit(1)))
     return spaced.select(*BIRTH_KEY, "born", "birth_order", "same_month", "months_before", "months_after")

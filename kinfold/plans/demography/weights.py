@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import WEIGHT_SCALE, household_key, number
+from kinfold.operators.aggregates import sum_by
 from kinfold.operators.columns import union_branches
 from kinfold.operators.skew import join_small_side
 from kinfold.plans.records import current_numbers, has_usable_key
@@ -33,7 +34,9 @@ def approx_distinct_respondents(spark: SparkSession, data_dir: str) -> DataFrame
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("survey_id", key), SKETCH_BITS))
 
     surveys = births.groupBy("survey_id").agg(
-        F.count("*").alias("birth_rows"), estimate("caseid").alias("mothers"), estimate(household_key()).alias("households")
+        F.count("*").alias("birth_rows"),
+        estimate("caseid").alias("mothers"),
+        estimate(household_key()).alias("households"),
     )
     overall = surveys.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in surveys.columns[1:]])
     return union_branches(surveys, overall)
@@ -56,10 +59,11 @@ def raking_factors(women: DataFrame, households: DataFrame, passes: int) -> Data
     dozen rows per survey, and every pass reuses one partitioning.
     """
     survey = Window.partitionBy("survey_id")
-    both = union_branches(women.withColumnRenamed("weight", "start"), households.withColumnRenamed("weight", "households"))
-    cells = both.groupBy("survey_id", *MARGINS).agg(F.sum("start").alias("start"), F.sum("households").alias("households"))
+    households = households.withColumnRenamed("weight", "households")
+    both = union_branches(women.withColumnRenamed("weight", "start"), households)
+    cells = materialize(sum_by(both, ["survey_id", *MARGINS], ["start", "households"]))
     scale = F.sum("start").over(survey) / F.sum("households").over(survey)
-    cells = materialize(cells).repartition(shuffle_partitions(cells.sparkSession), "survey_id").withColumn("scale", scale)
+    cells = cells.repartition(shuffle_partitions(cells.sparkSession), "survey_id").withColumn("scale", scale)
     margins = {name: Window.partitionBy("survey_id", name) for name in MARGINS}
     targets = {f"{name}_target": F.sum("households").over(margin) * F.col("scale") for name, margin in margins.items()}
     cells = cells.withColumns({**targets, "raked": F.col("start")}).where("start IS NOT NULL")
@@ -80,7 +84,8 @@ def rake_survey_weights(spark: SparkSession, data_dir: str, passes: int = 20) ->
     archive = Archive(spark, data_dir)
 
     def weighted(table: DataFrame, key: tuple[str, ...], prefix: str) -> DataFrame:
-        cells = {"weight": number(f"{prefix}005").cast("double"), "region": number(f"{prefix}024"), "residence": number(f"{prefix}025")}
+        weight, region, residence = (number(f"{prefix}{code}") for code in ("005", "024", "025"))
+        cells = {"weight": weight.cast("double"), "region": region, "residence": residence}
         return current_numbers(table, key, **cells).where("weight > 0").dropna()
 
     women = materialize(weighted(archive.women, WOMAN_KEY, "v"))

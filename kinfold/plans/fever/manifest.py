@@ -26,8 +26,13 @@ def screen_health_files(archive: Archive, records_dir: str) -> DataFrame:
     )
     reviewed = sheet_rows(archive.flag_sheets, REVIEWED).select("file_code", "sheet").distinct()
     availability = data_availability(archive).select("file_code", "survey_id", "has_fever_data")
-    known = lookup_merge(files.join(reviewed, "file_code", "left"), availability, ["file_code"], ["survey_id"], how="left")
-    reasons = {"no_file_code": "file_code IS NULL", "not_reviewed": "sheet IS NULL", "not_profiled": "survey_id IS NULL"}
+    files = files.join(reviewed, "file_code", "left")
+    known = lookup_merge(files, availability, ["file_code"], ["survey_id"], how="left")
+    reasons = {
+        "no_file_code": "file_code IS NULL",
+        "not_reviewed": "sheet IS NULL",
+        "not_profiled": "survey_id IS NULL",
+    }
     return route_first_match(known, reasons, name="skipped_for")
 
 

@@ -19,8 +19,8 @@ REFRESHED_SCHEMA = (
 def refresh_surveys(table: StoredTable, archive: Archive, affected: DataFrame) -> None:
     """Replace the stored rows of the `affected` surveys. Other surveys are dropped at the scans, before any shuffle."""
     inputs = ("births", "women", "child_health", "flag_sheets")
-    narrowed = archive.with_tables(**{name: semi_filter(archive.table(name), affected, ["survey_id"]) for name in inputs})
-    fresh = regional_summary(classify_children(narrowed))
+    narrowed = {name: semi_filter(archive.table(name), affected, ["survey_id"]) for name in inputs}
+    fresh = regional_summary(classify_children(archive.with_tables(**narrowed)))
     first = table.read().selectExpr("survey_id AS stored_survey", "region AS stored_region", "previous_fever_count")
     rows = fresh.join(first, F.expr("survey_id = stored_survey AND region <=> stored_region"), "left")
     table.merge(rows.withColumn("refreshed", F.lit(True)), clear=affected)

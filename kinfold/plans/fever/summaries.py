@@ -24,11 +24,14 @@ REGIONAL_PROPORTIONS = {
     "young_any_treat_prop": ("any_treat_count", "total_young"),
 }
 NATIONAL_PROPORTIONS = {
-    name: REGIONAL_PROPORTIONS[name] for name in ("fever_full_treat_prop", "fever_any_treat_prop", "fever_occurrence_prop")
+    name: REGIONAL_PROPORTIONS[name]
+    for name in ("fever_full_treat_prop", "fever_any_treat_prop", "fever_occurrence_prop")
 }
 
 REGIONAL_SCHEMA = "survey_id bigint, region int, " + ", ".join(f"{n} double" for n in [*COUNTS, *REGIONAL_PROPORTIONS])
-NATIONAL_SCHEMA = "survey_id bigint, file_code string, " + ", ".join(f"{n} double" for n in [*COUNTS, *NATIONAL_PROPORTIONS])
+NATIONAL_SCHEMA = "survey_id bigint, file_code string, " + ", ".join(
+    f"{n} double" for n in [*COUNTS, *NATIONAL_PROPORTIONS]
+)
 
 
 def cluster_summary(children: DataFrame) -> DataFrame:

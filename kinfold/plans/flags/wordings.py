@@ -18,7 +18,8 @@ def question_label_families(spark: SparkSession, data_dir: str) -> DataFrame:
     Wordings are linked if they have the same words, or the same but for one added word. A family is all
     that chains of links connect, and is named after its least wording.
     """
-    asked = source_questions(Archive(spark, data_dir).record_spec).select("survey_id", wording("label").alias("wording"))
+    questions = source_questions(Archive(spark, data_dir).record_spec)
+    asked = questions.select("survey_id", wording("label").alias("wording"))
     wordings = asked.groupBy("wording").agg(F.count_distinct("survey_id").alias("surveys")).where("wording IS NOT NULL")
     # Wordings with equal words are one node. One without words stands alone, under its own text.
     identity = F.expr("if(size(words) = 0, wording, array_join(words, ' '))")

@@ -18,7 +18,8 @@ OUTCOMES = {"full": "fever_full_treat_prop", "any": "fever_any_treat_prop"}
 
 def combine_national(national: DataFrame, indicators: DataFrame) -> DataFrame:
     """The surveys that are in both tables: first where and when, then the results, then the indicators."""
-    return project(national.join(indicators, "survey_id"), ["country", "survey_id", "short_code", "iso3", "year_to", "*"])
+    both = national.join(indicators, "survey_id")
+    return project(both, ["country", "survey_id", "short_code", "iso3", "year_to", "*"])
 
 
 def national_with_indicators(

@@ -36,7 +36,8 @@ STUDY_INDICATORS = (
 )
 
 SURVEY_COLUMNS = ["country", "survey_id", "year_to", "short_code", "iso3"]
-SURVEY_INDICATORS_SCHEMA = "country string, survey_id bigint, year_to int, short_code string, iso3 string, " + ", ".join(
+SURVEY_SCHEMA = "country string, survey_id bigint, year_to int, short_code string, iso3 string"
+SURVEY_INDICATORS_SCHEMA = f"{SURVEY_SCHEMA}, " + ", ".join(
     f"{name} double, {name}_year_used int" for name in map(str.lower, STUDY_INDICATORS)
 )
 
@@ -78,7 +79,8 @@ def survey_indicators(
     attached = store_csv(attach_indicators(archive, indicators), f"{out}/survey_indicators")
     left_out = catalog(archive).join(attached, "survey_id", "left_anti")
     reasons = {"unknown_country": "iso3 IS NULL", "unreadable_period": "year_to IS NULL"}
-    write_csv(route_first_match(left_out, reasons, "no_observations", name="reason"), f"{out}/surveys_without_indicators")
+    report = route_first_match(left_out, reasons, "no_observations", name="reason")
+    write_csv(report, f"{out}/surveys_without_indicators")
     return attached
 
 
@@ -89,7 +91,12 @@ def indicator_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     country_years = materialize(placed_surveys(archive).groupBy(*COUNTRY_YEAR).agg(F.count("*").alias("surveys")))
     total = country_years.agg(F.sum("surveys")).first()[0] or 0
 
-    tallies = {"same_year": "gap = 0", "earlier": "year < year_to", "later": "year > year_to", "over_five_years": "gap > 5"}
+    tallies = {
+        "same_year": "gap = 0",
+        "earlier": "year < year_to",
+        "later": "year > year_to",
+        "over_five_years": "gap > 5",
+    }
     gaps = (
         nearest_observations(country_years, observed)
         .withColumn("gap", F.expr("abs(year - year_to)"))

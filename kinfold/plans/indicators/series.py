@@ -66,10 +66,11 @@ def indicator_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     next_is_closer = "next_observed - year < year - observed"
     on_line = zero_if_tiny(F.expr("value + (next_value - value) * (year - observed) / (next_observed - observed)"))
+    linear = F.when(F.expr("year = observed"), F.col("value")).when(F.expr("year > observed"), on_line)
     return years.select(
         *SERIES,
         "year",
         F.expr(f"if({next_is_closer}, next_observed, observed) AS year_used"),
         F.expr(f"if({next_is_closer}, next_value, value) AS nearest_value"),
-        F.when(F.expr("year = observed"), F.col("value")).when(F.expr("year > observed"), on_line).alias("linear_value"),
+        linear.alias("linear_value"),
     )

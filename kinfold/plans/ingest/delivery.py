@@ -104,7 +104,8 @@ def _record_tables(archive: Archive, folders: Sequence[str]) -> Iterator[tuple[s
     times = files.join(archive.file_listing, "path").selectExpr("survey_id", "record_name", "modified_at AS loaded_at")
     for record, rows in records.items():
         dated = join_small_side(rows.replace("", None), times.where(F.col("record_name") == record), ["survey_id"])
-        yield LOADED_RECORDS[record], with_position(dated, ["survey_id", "line_no"], "row_id").withColumn("batch", F.lit(0))
+        numbered = with_position(dated, ["survey_id", "line_no"], "row_id")
+        yield LOADED_RECORDS[record], numbered.withColumn("batch", F.lit(0))
 
 
 def _dictionaries(spark: SparkSession, delivery: Delivery) -> DataFrame:
@@ -121,12 +122,15 @@ def _countries(spark: SparkSession, delivery: Delivery) -> DataFrame:
     if delivery.endemic_countries is None:
         return codes.withColumn("endemic", F.lit(False))
     endemic = read_sheet(spark, delivery.endemic_countries, delivery.header("countries", ENDEMIC_HEADER))
-    return lookup_or_default(codes, endemic.withColumn("endemic", F.lit(True)), ["iso3"], ["row_id"], {"endemic": False})
+    endemic = endemic.withColumn("endemic", F.lit(True))
+    return lookup_or_default(codes, endemic, ["iso3"], ["row_id"], {"endemic": False})
 
 
 def _sheets(spark: SparkSession, delivery: Delivery) -> DataFrame:
     header = delivery.header("flag_sheets", SHEET_HEADER)
-    sheets = [read_sheet(spark, path, header).withColumn("sheet", F.lit(name)) for name, path in delivery.sheets.items()]
+    sheets = [
+        read_sheet(spark, path, header).withColumn("sheet", F.lit(name)) for name, path in delivery.sheets.items()
+    ]
     rows = union_branches(*sheets).withColumn("survey_id", survey_number("file_code"))
     return with_position(rows, ["sheet", "row_id"], "row_id")
 

@@ -96,5 +96,6 @@ def append_new_surveys(
 
     stored, lines = table.read(), lines_of(archive.record_lines, ["REC21"])
     new_files = semi_filter(chosen_files(lines, ["REC21"], folders), stored, ["survey_id"], keep_matched=False)
-    table.merge(shaped_like(stored, read_records(lines, new_files, BIRTH_VARIABLES).withColumn("origin", F.lit("file"))))
+    new_births = read_records(lines, new_files, BIRTH_VARIABLES).withColumn("origin", F.lit("file"))
+    table.merge(shaped_like(stored, new_births))
     return table.read()

@@ -79,7 +79,8 @@ def tables_with_data(
     lines = lines_of(Archive(spark, data_dir).record_lines, list(variables))
     files = materialize(chosen_files(lines, list(variables), folders))
     cells = {f"cell_{i}": bound_cell(i, ABSENT) for i in range(max(len(names) for names in variables.values()))}
-    found = groups_with_data(good_lines(lines, bind_columns(files, variables)).withColumns(cells), CHOSEN_FILE, list(cells))
+    answers = good_lines(lines, bind_columns(files, variables)).withColumns(cells)
+    found = groups_with_data(answers, CHOSEN_FILE, list(cells))
     return files.join(found, CHOSEN_FILE, "left").selectExpr(
         *CHOSEN_FILE, "coalesce(rows, 0) AS good_lines", "has_data IS TRUE AS has_data"
     )

@@ -35,7 +35,8 @@ def predict_child_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infant_death_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model the risk of dying before age one, among children born at least a year before the interview."""
-    births = births_with_mothers(Archive(spark, data_dir), ["b0", "b3", "b4", "b5", "b7"], ["v001", "v008", *MOTHER_FACTORS])
+    archive = Archive(spark, data_dir)
+    births = births_with_mothers(archive, ["b0", "b3", "b4", "b5", "b7"], ["v001", "v008", *MOTHER_FACTORS])
     observed = births.where(f"v008 - b3 >= {INFANCY_MONTHS} AND (b5 = 1 OR (b5 = 0 AND b7 IS NOT NULL))")
     died = flag(f"b5 = 0 AND b7 < {INFANCY_MONTHS}")
     return _scored(derive(observed, held_out=held_out("v001"), actual=died), SURVIVAL_FACTORS)

@@ -58,7 +58,8 @@ def predict_national_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     Each country is predicted from the latest value of each indicator, whether or not it was `surveyed`.
     """
     archive = Archive(spark, data_dir)
-    surveys = archive_rates(archive).select("survey_id", OUTCOME).join(attach_indicators(archive, MODEL_INDICATORS), "survey_id")
+    rates = archive_rates(archive).select("survey_id", OUTCOME)
+    surveys = rates.join(attach_indicators(archive, MODEL_INDICATORS), "survey_id")
     training = materialize(surveys.where(" AND ".join(f"{term} IS NOT NULL" for term in [*PREDICTORS, OUTCOME])))
     size, fitted = least_squares(training, PREDICTORS, OUTCOME)
 

@@ -49,12 +49,13 @@ def damaged_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     keys = count_by_source(WOMAN_KEY, {"birth_rows": archive.births, "woman_rows": archive.women})
     keys = keys.where(has_usable_key(WOMAN_KEY)).withColumn("trimmed", F.trim("caseid"))
-    lost = keys.where("birth_rows > 0 AND woman_rows = 0")
-    fitting = keys.where("woman_rows > 0").join(lost.select("survey_id", "trimmed"), ["survey_id", "trimmed"], "left_semi")
-    candidates = fitting.groupBy("survey_id", "trimmed").agg(F.count("*").alias("candidates"), F.min("caseid").alias("fit"))
-    found = lost.join(candidates, ["survey_id", "trimmed"], "left").fillna(0, ["candidates"])
+    lost, unpadded = keys.where("birth_rows > 0 AND woman_rows = 0"), ["survey_id", "trimmed"]
+    fitting = keys.where("woman_rows > 0").join(lost.select(*unpadded), unpadded, "left_semi")
+    candidates = fitting.groupBy(*unpadded).agg(F.count("*").alias("candidates"), F.min("caseid").alias("fit"))
+    found = lost.join(candidates, unpadded, "left").fillna(0, ["candidates"])
     judged = route_first_match(found, {"orphan": "candidates = 0", "repaired": "candidates = 1"}, "ambiguous", "status")
-    return judged.selectExpr(*WOMAN_KEY, "birth_rows", "candidates", "status", "if(candidates = 1, fit, NULL) AS repaired_caseid")
+    repaired = "if(candidates = 1, fit, NULL) AS repaired_caseid"
+    return judged.selectExpr(*WOMAN_KEY, "birth_rows", "candidates", "status", repaired)
 
 
 def woman_household_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def country_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_country_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the download log with the country list: how each survey's code resolves, and which countries are used."""
+    """Reconcile the download log with the country list: how each code resolves, and which countries are used."""
     archive = Archive(spark, data_dir)
     coded = with_country(distinct_by(archive.downloads, ["survey_id", "short_code"]), archive.countries)
     surveys = route_first_match(coded, {"unknown_code": "iso3 IS NULL", "endemic": "endemic"}, "not_endemic", "status")

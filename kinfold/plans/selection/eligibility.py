@@ -9,14 +9,15 @@ from kinfold.operators.routing import route_first_match
 from kinfold.operators.skew import join_skewed
 from kinfold.plans.selection.availability import HAS_CASES, data_availability, stored_availability
 from kinfold.plans.selection.countries import with_country
-from kinfold.sources.archive import Archive
+from kinfold.sources.archive import COLUMN_TYPES, Archive
 from kinfold.sources.csv_files import store_csv, write_csv
 from kinfold.workspace import materialize, output_folder
 
 # The log has a line per file and attempt. These columns are the same on all lines of one download.
 DOWNLOAD_IDENTITY = ["survey_id", "country", "short_code", "survey_years", "info_url", "data_url"]
 
-ELIGIBLE_SCHEMA = "file_code string, country string, survey_years string, survey_id bigint, short_code string, iso3 string"
+ELIGIBLE_COLUMNS = ["file_code", "country", "survey_years", "survey_id", "short_code", "iso3"]
+ELIGIBLE_SCHEMA = ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in ELIGIBLE_COLUMNS)
 
 
 def screen_downloads(archive: Archive, availability: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def screen_downloads(archive: Archive, availability: DataFrame) -> DataFrame:
 def select_surveys(archive: Archive, availability: DataFrame | None = None) -> DataFrame:
     """The eligible downloads. Surveys of all years pass, and one logged under two addresses appears twice."""
     screened = screen_downloads(archive, data_availability(archive) if availability is None else availability)
-    return screened.where("dropped_for IS NULL").select("file_code", "country", "survey_years", "survey_id", "short_code", "iso3")
+    return screened.where("dropped_for IS NULL").select(*ELIGIBLE_COLUMNS)
 
 
 def eligible_surveys(
@@ -45,7 +46,8 @@ def eligible_surveys(
     archive, out = Archive(spark, data_dir), output_folder(spark, output_dir)
     availability = stored_availability(spark, data_dir, out, availability_dir)
     dropped = screen_downloads(archive, availability).where("dropped_for IS NOT NULL")
-    write_csv(distinct_by(dropped, ["survey_id", "country", "short_code", "iso3", "dropped_for"]), f"{out}/dropped_surveys")
+    report = distinct_by(dropped, ["survey_id", "country", "short_code", "iso3", "dropped_for"])
+    write_csv(report, f"{out}/dropped_surveys")
     return store_csv(select_surveys(archive, availability), f"{out}/eligible_surveys")
 
 

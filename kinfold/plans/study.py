@@ -13,7 +13,15 @@ from kinfold.plans.indicators.nearest_year import attach_indicators
 from kinfold.plans.selection.availability import data_availability
 from kinfold.plans.selection.eligibility import DOWNLOAD_IDENTITY, select_surveys
 from kinfold.session import side_by_side
-from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, INDICATOR_YEARS, SOURCE_COLUMNS, SYMPTOM_COLUMNS, WOMAN_KEY, Archive
+from kinfold.sources.archive import (
+    BIRTH_KEY,
+    HEALTH_KEY,
+    INDICATOR_YEARS,
+    SOURCE_COLUMNS,
+    SYMPTOM_COLUMNS,
+    WOMAN_KEY,
+    Archive,
+)
 from kinfold.sources.filesystem import is_complete
 from kinfold.sources.tables import save_table
 from kinfold.workspace import output_folder

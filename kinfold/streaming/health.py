@@ -89,7 +89,8 @@ def live_regional_fever(health: DataFrame, children: DataFrame, folder: str) ->
             answered_weight=f"answered_millionths / {WEIGHT_SCALE}",
             fever_weight=f"fever_millionths / {WEIGHT_SCALE}",
         )
-        totals.merge(with_ratios(regions, {"fever_prop": ("fever_weight", "answered_weight")}), version, clear=withdrawn)
+        regions = with_ratios(regions, {"fever_prop": ("fever_weight", "answered_weight")})
+        totals.merge(regions, version, clear=withdrawn)
 
     answers = health.where(has_usable_key(HEALTH_KEY)).select(*HEALTH_KEY, "row_id", *numbers("h22"))
     return LiveTable(by_batch(answers, totals, apply).writer, lambda: totals.read().drop(*shares[1:]))
@@ -105,9 +106,9 @@ def stream_regional_fever_counts(
     """Keep the weighted share of young children with fever in each region up to date, corrections included."""
     archive = Archive(spark, data_dir)
     young = births_with_mothers(archive, ["b8"], ["v005", "v024"]).where(F.col("b8") < max_age)
-    children = materialize(young.selectExpr("survey_id", "caseid", "bidx AS hidx", "v024 AS region", "v005 AS millionths"))
+    children = young.selectExpr("survey_id", "caseid", "bidx AS hidx", "v024 AS region", "v005 AS millionths")
     health = archive.stream("child_health", files_per_batch)
-    return live_regional_fever(health, children, output_folder(spark, output_dir)).catch_up()
+    return live_regional_fever(health, materialize(children), output_folder(spark, output_dir)).catch_up()
 
 
 def live_load_volume(health: DataFrame, folder: str) -> LiveTable:

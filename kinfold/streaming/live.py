@@ -64,5 +64,6 @@ def near_in_time(table: StoredTable, batch: DataFrame, version: int, column: str
     if first is None:
         return history.limit(0)
     return history.where(
-        f"{column} >= timestamp_micros({first}) - INTERVAL {reach} AND {column} <= timestamp_micros({last}) + INTERVAL {reach}"
+        f"{column} >= timestamp_micros({first}) - INTERVAL {reach} "
+        f"AND {column} <= timestamp_micros({last}) + INTERVAL {reach}"
     )

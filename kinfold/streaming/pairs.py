@@ -47,7 +47,9 @@ def _pairs_through_history(births: DataFrame, health: DataFrame, path: str) -> L
     return by_batch(both, pairs, apply)
 
 
-def live_birth_health_pairs(births: DataFrame, health: DataFrame, folder: str, max_delay: str | None = None) -> LiveTable:
+def live_birth_health_pairs(
+    births: DataFrame, health: DataFrame, folder: str, max_delay: str | None = None
+) -> LiveTable:
     """The table `birth_health_pairs`, from a stream of each.
 
     By default no lateness loses a pair. If the feeds promise a `max_delay`, such as "60 days", Spark's own

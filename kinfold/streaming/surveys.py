@@ -44,7 +44,8 @@ def live_readiness(listing: DataFrame, folder: str) -> LiveTable:
     arrivals = [F.expr(f"min(if(input = '{one.upper()}', modified_at, NULL)) AS {one}") for one in FEVER_INPUTS]
     missing = ", ".join(f"if({one} IS NULL, '{one}', NULL)" for one in FEVER_INPUTS)
     times = ", ".join(FEVER_INPUTS)
-    readiness = files.groupBy("file_code").agg(*arrivals).withColumn("missing_inputs", F.expr(f"array_compact(array({missing}))"))
+    arrived = files.groupBy("file_code").agg(*arrivals)
+    readiness = arrived.withColumn("missing_inputs", F.expr(f"array_compact(array({missing}))"))
     readiness = readiness.selectExpr(
         "file_code",
         "missing_inputs",

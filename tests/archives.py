@@ -47,7 +47,9 @@ def write_archive(folder, **tables: list[dict]) -> str:
 
 def file_lines(survey_id: int, path: str, *lines: str) -> list[dict]:
     """The `record_lines` rows of one file."""
-    return [dict(survey_id=survey_id, path=path, line_no=number, line=line) for number, line in enumerate(lines, start=1)]
+    return [
+        dict(survey_id=survey_id, path=path, line_no=number, line=line) for number, line in enumerate(lines, start=1)
+    ]
 
 
 def put(folder: Path, files: dict[str, str]) -> str:

@@ -12,7 +12,24 @@ from kinfold.sources.archive import INDICATOR_YEARS, SOURCE_COLUMNS
 NAMES = {1: "AAIR61", 2: "BBIR62", 3: "CCIR60", 4: "AAIR61", 5: "DDIR69", 11: "AAIR51", 12: "EEIR7a", -7: "BBIR41"}
 SURVEYS = list(NAMES)
 HOUSEHOLDS = ["   1  1", "   1  2", "1  1", "   2 10", "é 1  1", "😀 3", "N/A", "    "]
-ODD_CELLS = [None, "", " ", "?", "N/A", " 1", "01 ", "1.0", "-1", "+1", "1\n", "\t1", "١", "0000000001", "000000001", "1 1"]
+ODD_CELLS = [
+    None,
+    "",
+    " ",
+    "?",
+    "N/A",
+    " 1",
+    "01 ",
+    "1.0",
+    "-1",
+    "+1",
+    "1\n",
+    "\t1",
+    "١",
+    "0000000001",
+    "000000001",
+    "1 1",
+]
 ODD_KEYS = [None, "", "  ", "N/A", " N/A", "ab", "\t"]
 ODD_TEXTS = ['a,"b"', "back\\slash\\", '""', "two\nlines", "cr\r\nlf", "lone\rreturn", "#1", "naïve 😀", "None", " x "]
 LABELS = [
@@ -64,7 +81,9 @@ class Maker(random.Random):
         return self.choice(ODD_KEYS if self.random() < 0.08 else HOUSEHOLDS)
 
     def caseid(self) -> str | None:
-        return self.choice(ODD_KEYS) if self.random() < 0.08 else self.choice(HOUSEHOLDS) + self.one("  1", "  2", "  1 ")
+        if self.random() < 0.08:
+            return self.choice(ODD_KEYS)
+        return self.choice(HOUSEHOLDS) + self.one("  1", "  2", "  1 ")
 
     def index(self) -> str | None:
         return self.one(*ODD_KEYS, "01", "10", "9") if self.random() < 0.15 else self.one("1", "2", "3")
@@ -95,15 +114,23 @@ def _records(make: Maker) -> dict[str, list[dict]]:
         }
 
     def woman() -> dict:
-        answers = dict(v008=make.cell(1300, 1310), v012=make.cell(20, 30), v106=make.cell(0, 1, 9), v190=make.cell(1, 5, 6))
+        answers = dict(
+            v008=make.cell(1300, 1310), v012=make.cell(20, 30), v106=make.cell(0, 1, 9), v190=make.cell(1, 5, 6)
+        )
         return dict(place("v"), caseid=make.caseid(), v003=make.index(), **answers)
 
     def member() -> dict:
-        answers = dict(hv101=make.choice(ODD_TEXTS), hv104=make.cell(1, 2), hv105=make.cell(3), hv112=make.choice(ODD_TEXTS))
+        answers = dict(
+            hv101=make.choice(ODD_TEXTS), hv104=make.cell(1, 2), hv105=make.cell(3), hv112=make.choice(ODD_TEXTS)
+        )
         return dict(survey_id=make.choice(SURVEYS), hhid=make.hhid(), hvidx=make.index(), **answers)
 
     def birth() -> dict:
-        life = dict(b3=make.cell(1180, 1181, 1200, 1240, 1288, 1299, 1300, 1305), b5=make.cell(1, 1, 0), b7=make.cell(0, 1, 12, 60))
+        life = dict(
+            b3=make.cell(1180, 1181, 1200, 1240, 1288, 1299, 1300, 1305),
+            b5=make.cell(1, 1, 0),
+            b7=make.cell(0, 1, 12, 60),
+        )
         answers = dict(b0=make.cell(0, 1), b4=make.cell(1, 2), b8=make.cell(0, 1, 4, 5), b16=make.cell(0, 1, 2, 7))
         return dict(make.child("bidx"), loaded_at=make.moment(), **life, **answers)
 
@@ -136,7 +163,8 @@ def _file_lines(make: Maker, record: str) -> list[tuple[int, str]]:
         quote_all = make.random() < 0.2
         return ",".join('"' + f.replace('"', '""') + '"' if quote_all or set(f) & set(',"') else f for f in fields)
 
-    names = [name for name in RECORD_VARIABLES[record] if make.random() < 0.9] + make.one([], [], ["x,y"], ["caseid", ""])
+    names = [name for name in RECORD_VARIABLES[record] if make.random() < 0.9]
+    names += make.one([], [], ["x,y"], ["caseid", ""])
     names += make.choices(RECORD_VARIABLES[record], k=make.one(0, 0, 1))
     if make.random() < 0.5:
         make.shuffle(names)
@@ -144,7 +172,9 @@ def _file_lines(make: Maker, record: str) -> list[tuple[int, str]]:
     lines = [(1, header)] if make.random() < 0.95 else [(0, header)]
     for number in make.sample(range(2, 200), make.one(0, 30, 30, 50)):
         line = written([field(name) for name in names])
-        lines.append((number, make.one(*[line] * 40, "", line + ",", line + '"', f'"a"b,{line}', f' "a",{line}', line[:5])))
+        lines.append(
+            (number, make.one(*[line] * 40, "", line + ",", line + '"', f'"a"b,{line}', f' "a",{line}', line[:5]))
+        )
     return lines
 
 
@@ -152,18 +182,30 @@ def _files(make: Maker) -> dict[str, list[dict]]:
     lines, paths = [], {"README", "/data/x.", "/data/.csv", f"/data/{'9' * 19}.AA.REC01.csv", "/data/named/rec43.csv"}
     for survey, name in NAMES.items():
         for record in RECORD_VARIABLES:
-            places = make.one(*[["tables"]] * 5, ["updates"], ["tables", "updates"], ["tables", "tables/old"], ["other"], [])
+            places = make.one(
+                *[["tables"]] * 5, ["updates"], ["tables", "updates"], ["tables", "tables/old"], ["other"], []
+            )
             for folder in places:
                 path = f"/data/{folder}/{survey}.{name}.{record}.{make.one('csv', 'csv', 'CSV')}"
-                lines += [dict(survey_id=survey, path=path, line_no=n, line=text) for n, text in _file_lines(make, record)]
+                lines += [
+                    dict(survey_id=survey, path=path, line_no=n, line=text) for n, text in _file_lines(make, record)
+                ]
                 paths.update(make.one([path], [path], [path], [path, path.lower()], [path.upper()], [path + ".bak"]))
             paths.add(f"/data/named/{make.one(name, name, name.lower())}.{record}.csv")
         for folder in make.sample([survey, survey, f"{survey}/gps", f"0{survey}"], 2):
             shape = f"{name[:2]}GE{name[4]}{make.one('0', '1', '3', '7', '8', 'A')}{make.one('FL', 'fl', '')}"
             paths.add(f"/data/downloads/{folder}/{shape}.{make.one('shp', 'SHP', 'shp.xml')}")
         paths.update(f"/data/specs/{code}.FlatRecordSpec.csv" for code in (name, f"{survey}.{name}"))
-        paths.update(f"/data/downloads/{survey}/{file}" for file in make.sample(["a.zip", "A.ZIP", "É.zip", "AAGE6.shp"], 2))
-        paths.add(make.one(f"/data/tables/{survey}..REC01.csv", f"/data/tables/0{survey}.{name}.REC43.csv", f"/data/tables/{survey}.REC21.csv"))
+        paths.update(
+            f"/data/downloads/{survey}/{file}" for file in make.sample(["a.zip", "A.ZIP", "É.zip", "AAGE6.shp"], 2)
+        )
+        paths.add(
+            make.one(
+                f"/data/tables/{survey}..REC01.csv",
+                f"/data/tables/0{survey}.{name}.REC43.csv",
+                f"/data/tables/{survey}.REC21.csv",
+            )
+        )
 
     def entry(path: str) -> dict:
         kind = make.one(*["file"] * 30, "directory")
@@ -182,7 +224,7 @@ def _descriptions(make: Maker) -> dict[str, list[dict]]:
             file_code=make.one(*[f"{survey}.{NAMES[survey]}"] * 9, "1.AAIR61", ""),
             record_name=record,
             var_name=variable,
-            item_type=make.one("IdItem", "JoinableItem", None) if "ID" in variable else make.one("Item", "iditem", None),
+            item_type=make.one(*(["IdItem", "JoinableItem"] if "ID" in variable else ["Item", "iditem"]), None),
             label=make.choice(LABELS),
             len=make.one(1, 2, 15, None),
             value_labels=make.one(None, [], values, values),
@@ -190,7 +232,7 @@ def _descriptions(make: Maker) -> dict[str, list[dict]]:
 
     def judgement() -> dict:
         survey, sheet = make.choice(SURVEYS[:6]), make.one("reviewed", "reviewed", "earlier", "drugs", "other")
-        variables = ["ML13A", "ML13B", "ML0", "ml13a"] if sheet == "drugs" else ["H32A", "H32B", "H32Z", "h32c", "H32XX"]
+        variables = ("ML13A ML13B ML0 ml13a" if sheet == "drugs" else "H32A H32B H32Z h32c H32XX").split()
         return dict(
             sheet=sheet,
             survey_id=None if sheet == "earlier" else make.one(*[survey] * 9, None),
@@ -220,7 +262,9 @@ def _geography(make: Maker) -> dict[str, list[dict]]:
         return dict(
             survey_id=survey,
             country=make.one("Aland", " aland", "CÉLAND", "", None),
-            survey_years=make.one("2000", " 2008-09 ", "1999-02", "2008-2009", "2005-05", "2003 (draft)", "2008-009", "9" * 10, None),
+            survey_years=make.one(
+                "2000", " 2008-09 ", "1999-02", "2008-2009", "2005-05", "2003 (draft)", "2008-009", "9" * 10, None
+            ),
             short_code=make.one(*["AA"] * 5, "BB", "BB", "NA", "aa", None),
             info_url=make.one("a", None),
             file_name=file,
@@ -232,7 +276,9 @@ def _geography(make: Maker) -> dict[str, list[dict]]:
         odd = ["", "..", "NaN", "Infinity", "1e999", ".5", "5.", "1d", "0x1", " -2.5 ", "+1.2E+3", "0", "1\n"]
         years = make.sample(INDICATOR_YEARS, make.one(1, 4, 12))
         cells = {f"y{year}": make.one(make.choice(odd), *[f"{make.uniform(1, 99):.2f}"] * 2) for year in years}
-        return dict(file_name=file, line_no=number, country_code=make.one("XAA", "XAA", "XBB", "XCA", "xaa", None), **cells)
+        return dict(
+            file_name=file, line_no=number, country_code=make.one("XAA", "XAA", "XBB", "XCA", "xaa", None), **cells
+        )
 
     files = ["GDPpercap.csv", "UrbanPop.csv", "DPT.csv", "DPT", "gdp.csv", "Literacy.CSV", "Roads.csv.csv"]
     return {

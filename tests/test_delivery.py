@@ -16,7 +16,9 @@ DELIVERY = {
     "tables/7.AAIR61.REC01.csv": f"CASEID,V005,V024\n{MOTHER},1,1\n{MOTHER},2000000,1\n",
     "tables/7.AAIR61.REC21.CSV": f"B8,CASEID,BIDX\n1,{MOTHER},1\n3,{MOTHER},2\n9,{MOTHER},3\n",
     "updates/7.AAIR61.REC43.csv": f'CASEID,HIDX,H22,H32A\n"{MOTHER}",1,1,1\n{MOTHER},2,1,\n',
-    "specs/7.AAIR61.FlatRecordSpec.csv": 'FileCode,RecordName,Name,Label,Len\n7.AAIR61,REC43,H32A,"Hospital, public",1\n',
+    "specs/7.AAIR61.FlatRecordSpec.csv": (
+        'FileCode,RecordName,Name,Label,Len\n7.AAIR61,REC43,H32A,"Hospital, public",1\n'
+    ),
     "downloads/7/AAGE61FL.shp": "x",
     "indicators/GDP.csv": "Source,Almanac\n\nName,Code,What,Id,1960,1961\nAland,XAA,GDP,1,5.5,6.5\n",
     "log.csv": "Country,Year,Survey_ID_num,CountryCodeShort\nAland,2008-09,7,AA\nAland,1900,7,AA\n",
@@ -47,7 +49,11 @@ def imported(spark, tmp_path_factory):
 def test_the_import_fills_every_table(spark, imported):
     archive = Archive(spark, imported)
     archive.check(TABLE_COLUMNS)
-    assert rows(archive.births, "row_id", "caseid", "b8", "b4") == [(1, MOTHER, "1", None), (2, MOTHER, "3", None), (3, MOTHER, "9", None)]
+    assert rows(archive.births, "row_id", "caseid", "b8", "b4") == [
+        (1, MOTHER, "1", None),
+        (2, MOTHER, "3", None),
+        (3, MOTHER, "9", None),
+    ]
     assert rows(archive.countries, "short_code", "endemic", "pf_endemic") == [("AA", True, "1"), ("BB", False, None)]
     assert rows(archive.record_spec, "survey_id", "label", "len") == [(7, "Hospital, public", 1)]
     assert rows(archive.flag_sheets, "sheet", "survey_id", "note") == [("reviewed", 7, "two\nlines")]

@@ -109,7 +109,10 @@ def test_a_very_long_line_is_read_whole(check):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.lists(st.text(' ,"\\a\né'), min_size=1), min_size=1), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(
+    st.lists(st.lists(st.text(' ,"\\a\né'), min_size=1), min_size=1),
+    st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
+)
 def test_lines_read_back_as_the_csv_module_wrote_them(check, records, quoting):
     def line(fields):
         buffer = io.StringIO()

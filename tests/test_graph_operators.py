@@ -32,7 +32,9 @@ def test_most_similar_equals_brute_force(frame, threshold, short_set):
         return len(a & b) / len(a | b) if a | b else 0
 
     queries, known = sets("q"), sets("k")
-    sides = [frame("id string, words array<string>", *[(i, sorted(w)) for i, w in side.items()]) for side in (queries, known)]
+    sides = [
+        frame("id string, words array<string>", *[(i, sorted(w)) for i, w in side.items()]) for side in (queries, known)
+    ]
     found = most_similar(*sides, threshold, short_set).collect()
 
     best = {name: max(similarity(words, other) for other in known.values()) for name, words in queries.items()}

@@ -12,9 +12,10 @@ from kinfold.operators.flatten import FanOutWarning
 from kinfold.plans.corrections.batches import HealthStore
 from kinfold.plans.extract.request import ExtractRequest
 from kinfold.plans.maps import publish_map_layers
+from kinfold.plans.selection.availability import data_availability
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
-from tests.archives import csv_files, csv_rows, deliver, file_lines, stopping_at, write_archive
+from tests.archives import csv_files, csv_rows, deliver, file_lines, put, stopping_at, write_archive
 from tests.compare import assert_matches_sql, rows, stated
 
 
@@ -82,7 +83,9 @@ def test_extract_from_request_files(spark, raw_dir, tmp_path):
 
 
 def test_inferred_keys_give_the_same_extract_as_the_standard_ones(spark, sample_dir):
-    flat = JOBS["dictionary_driven_extract"](spark, sample_dir(0.001), exclude=["REC11", "RECML", "RECH0", "RECH1"], min_share=0)
+    flat = JOBS["dictionary_driven_extract"](
+        spark, sample_dir(0.001), exclude=["REC11", "RECML", "RECH0", "RECH1"], min_share=0
+    )
     columns = list(stated(sample_dir(0.001), "flat_extract_from_files")[0])
     assert_matches_sql(flat.select(columns), sample_dir(0.001), check_sql("flat_extract_from_files"))
 
@@ -107,7 +110,11 @@ def test_selection_stages_hand_on_their_files(run, tmp_path):
     run("fever_data_availability")
     run("eligible_surveys", availability_dir=f"{tmp_path}/availability")
     sheet = run("question_flag_sheet", eligible_dir=f"{tmp_path}/eligible_surveys")
-    assert {row["dropped_for"] for row in csv_rows(tmp_path / "dropped_surveys")} == {"unknown_code", "not_endemic", "no_cases"}
+    assert {row["dropped_for"] for row in csv_rows(tmp_path / "dropped_surveys")} == {
+        "unknown_code",
+        "not_endemic",
+        "no_cases",
+    }
     assert len(csv_files(tmp_path / "review_sheet")) == 1
     notes = {int(row["row_id"]): row["note"] for row in csv_rows(tmp_path / "review_sheet")}
     assert notes == {row_id: note or "" for row_id, note in rows(sheet, "row_id", "note")}
@@ -118,7 +125,11 @@ def test_fever_stages_hand_on_their_files(run, tmp_path):
     run("regional_fever_summary", outcomes_dir=f"{tmp_path}/child_outcomes")
     national = run("national_fever_summary", regional_dir=f"{tmp_path}/regional_fever").count()
     attached = run("survey_indicators").count()
-    final = run("national_with_indicators", national_dir=f"{tmp_path}/national_fever", indicators_dir=f"{tmp_path}/survey_indicators")
+    final = run(
+        "national_with_indicators",
+        national_dir=f"{tmp_path}/national_fever",
+        indicators_dir=f"{tmp_path}/survey_indicators",
+    )
     assert len(csv_files(tmp_path / "regional_fever")) == national
     assert len(csv_rows(tmp_path / "national_without_indicators")) == national - final.count()
     assert len(csv_rows(tmp_path / "survey_indicators")) == attached
@@ -132,6 +143,24 @@ def test_stored_files_with_other_columns_are_refused(spark, odd_dir, frame, tmp_
         JOBS["national_fever_summary"](spark, odd_dir, regional_dir=f"{tmp_path}/regional")
 
 
+def test_availability_can_keep_surveys_without_any_sign_of_the_questions(spark, tmp_path):
+    spec = [dict(row_id=n, survey_id=n, file_code=f"{n}.A", record_name="REC43", var_name="HIDX") for n in (1, 2)]
+    archive = Archive(spark, write_archive(tmp_path, record_spec=spec, child_health=[dict(survey_id=2, h22="0")]))
+    assert data_availability(archive).isEmpty()
+    assert rows(data_availability(archive, keep_all=True), "survey_id", "has_health_records") == [(1, 0), (2, 1)]
+
+
+def test_rejected_questions_can_be_left_off_the_sheet(spark, odd_dir):
+    kept = [(row["row_id"],) for row in stated(odd_dir, "question_flag_sheet") if row["any_guess"] != "No"]
+    assert rows(JOBS["question_flag_sheet"](spark, odd_dir, drop_rejected=True), "row_id") == sorted(kept)
+
+
+def test_indicators_can_come_straight_from_their_files(spark, odd_dir, tmp_path):
+    folder = put(tmp_path, {"GDP.csv": "Source,Almanac\n\nName,Code,What,Id,1960\nAland,XAA,GDP,1,5.5\n"})
+    attached = JOBS["survey_indicators"](spark, odd_dir, indicator_files=folder)
+    assert set(rows(attached, "iso3", "gdp", "gdp_year_used")) == {("XAA", 5.5, 1960)}
+
+
 def test_the_age_limit_is_a_setting(spark, odd_dir):
     ages = {(b["survey_id"], b["caseid"], b["bidx"]): b["n_b8"] for b in stated(odd_dir, "current_births")}
     infants = JOBS["child_fever_outcomes"](spark, odd_dir, max_age=1)
@@ -140,7 +169,8 @@ def test_the_age_limit_is_a_setting(spark, odd_dir):
 
 def test_manifests_report_what_they_leave_out(run, tmp_path):
     unplaced = run("antimalarial_input_manifest").where("gps_name = 'N/A'")
-    assert sorted((row["source_path"],) for row in csv_rows(tmp_path / "surveys_without_gps")) == rows(unplaced, "source_path")
+    reported = [(row["source_path"],) for row in csv_rows(tmp_path / "surveys_without_gps")]
+    assert sorted(reported) == rows(unplaced, "source_path")
     listed = {path for (path,) in rows(run("fever_input_manifest"), "source_path")}
     skipped = csv_rows(tmp_path / "fever_surveys_not_run")
     assert skipped and all(row["skipped_for"] and row["source_path"] not in listed for row in skipped)
@@ -185,7 +215,10 @@ def test_refresh_writes_only_the_corrected_surveys(spark, tmp_path):
     before = write_times(tmp_path / "out")
     deliver(data_dir, "child_health", [dict(row_id=9, survey_id=2, caseid="m", hidx="1", h22="1", batch=1)])
     table = JOBS["refresh_changed_surveys"](spark, data_dir, f"{tmp_path}/out")
-    assert rows(table, "survey_id", "fever_count", "previous_fever_count", "refreshed") == [(1, 0, 0, False), (2, 2, 0, True)]
+    assert rows(table, "survey_id", "fever_count", "previous_fever_count", "refreshed") == [
+        (1, 0, 0, False),
+        (2, 2, 0, True),
+    ]
     after = write_times(tmp_path / "out")
     assert before.items() <= after.items()
     assert rows(spark.read.parquet(*map(str, after.keys() - before.keys())).select("survey_id").distinct()) == [(2,)]
@@ -193,9 +226,13 @@ def test_refresh_writes_only_the_corrected_surveys(spark, tmp_path):
 
 def test_loading_a_survey_again_replaces_only_its_rows(spark, tmp_path):
     def load(name: str, files: dict[int, list[str]]):
-        lines = [row for n, body in files.items() for row in file_lines(n, f"/data/tables/{n}.A.RECH3.csv", "HHID", *body)]
+        lines = [
+            row for n, body in files.items() for row in file_lines(n, f"/data/tables/{n}.A.RECH3.csv", "HHID", *body)
+        ]
         data_dir = write_archive(tmp_path / name, record_lines=lines)
-        return rows(JOBS["ingest_record_family"](spark, data_dir, f"{tmp_path}/out", variables=["HHID"]), "survey_id", "hhid")
+        return rows(
+            JOBS["ingest_record_family"](spark, data_dir, f"{tmp_path}/out", variables=["HHID"]), "survey_id", "hhid"
+        )
 
     load("first", {1: ["a", "b"], 2: ["c"], 3: ["d"]})
     assert load("second", {1: ["e"], 3: []}) == [(1, "e"), (2, "c")]
@@ -237,7 +274,9 @@ def test_the_study_writes_nothing_if_an_input_lacks_a_column(spark, tmp_path):
 
 def test_map_layers_are_geojson_and_unplaced_results_are_reported(spark, odd_dir, frame, tmp_path):
     # Coordinates made up for this test.
-    points = frame("survey_id bigint, cluster int, longitude double, latitude double", (1, 1, 3.5, -2.0), (1, 2, 0.0, 0.0))
+    points = frame(
+        "survey_id bigint, cluster int, longitude double, latitude double", (1, 1, 3.5, -2.0), (1, 2, 0.0, 0.0)
+    )
     shape = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
     boundaries = frame("survey_id bigint, region int, geometry string", (1, 1, json.dumps(shape, indent=1)))
     features = publish_map_layers(Archive(spark, odd_dir), points, boundaries, str(tmp_path))

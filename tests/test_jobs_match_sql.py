@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that statement, on sample data and on awkward rows."""
 
+import re
+
 import pytest
 
 from kinfold.check_sql import check_sql, has_check_sql
@@ -24,8 +26,7 @@ JOBS_WITH_LARGE_DATA_PATHS = [
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_the_sample_archive(spark, sample_dir, name):
     result = JOBS[name](spark, sample_dir(0.001))
-    plan = physical_plan(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition") if step in plan]
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", physical_plan(result))
     assert_matches_sql(result, sample_dir(0.001), check_sql(name))
 
 

@@ -21,7 +21,13 @@ def left(frame):
 
 @pytest.fixture(scope="module")
 def right(frame):
-    return frame("code int, n int, name string, v string", (1, 2, "late", "b"), (1, 1, "right", None), (None, 0, "x", "x"), (9, 0, "y", "y"))
+    return frame(
+        "code int, n int, name string, v string",
+        (1, 2, "late", "b"),
+        (1, 1, "right", None),
+        (None, 0, "x", "x"),
+        (9, 0, "y", "y"),
+    )
 
 
 def test_lookup_takes_one_row_and_null_matches_nothing(left, right):
@@ -134,7 +140,12 @@ def births(frame):
 
 @pytest.fixture(scope="module")
 def health(frame):
-    df = frame("survey_id bigint, mother string, hidx string, h22 string", (1, "   1  2", "1", "1"), (1, "   1  2", "2", None), (1, "N/A", "1", "1"))
+    df = frame(
+        "survey_id bigint, mother string, hidx string, h22 string",
+        (1, "   1  2", "1", "1"),
+        (1, "   1  2", "2", None),
+        (1, "N/A", "1", "1"),
+    )
     return RecordTable("h", df, [Key("mother", 7), Key("hidx", 2)], ["h22"])
 
 

@@ -15,11 +15,15 @@ from tests.compare import rows, stated
 
 def area_under_curve(scored) -> float:
     negative = sorted(row.probability for row in scored if row.actual == 0)
-    ranks = [bisect_left(negative, row.probability) + bisect_right(negative, row.probability) for row in scored if row.actual]
+    ranks = [
+        bisect_left(negative, row.probability) + bisect_right(negative, row.probability) for row in scored if row.actual
+    ]
     return mean(ranks) / 2 / len(negative)
 
 
-@pytest.mark.parametrize(("job", "area", "bias"), [(predict_child_treatment, 0.6, 0.03), (infant_death_risk_model, 0.57, 0.01)])
+@pytest.mark.parametrize(
+    ("job", "area", "bias"), [(predict_child_treatment, 0.6, 0.03), (infant_death_risk_model, 0.57, 0.01)]
+)
 def test_child_models_rank_unseen_children_and_are_calibrated(spark, sample_dir, job, area, bias):
     scored = job(spark, sample_dir(0.01)).collect()
     assert area_under_curve([row for row in scored if row.held_out]) >= area
@@ -49,7 +53,9 @@ def test_every_child_observed_for_a_year_is_scored_however_odd(spark, odd_dir):
     assert rows(found, "survey_id", "caseid", "bidx", "actual") == sorted(expected)
 
 
-@pytest.mark.parametrize("training", [[(1, False, 1), (1, False, 1), (2, False, 0), (None, False, 0)], [(1, False, 0)], []])
+@pytest.mark.parametrize(
+    "training", [[(1, False, 1), (1, False, 1), (2, False, 0), (None, False, 0)], [(1, False, 0)], []]
+)
 def test_held_out_outcomes_have_no_influence(frame, training):
     def chances(hidden: int) -> list[float]:
         examples = frame("x int, held_out boolean, actual int", *training, (1, True, hidden), (7, True, hidden))

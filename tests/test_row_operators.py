@@ -16,7 +16,11 @@ def test_project_by_pattern(frame):
 
 def test_rename_copy_swaps_names_and_refuses_unknown_ones(frame):
     df = frame("a int, b int", (1, 2))
-    assert columns.rename_copy(df, {"a": "b", "b": "a"}, {"a": "a._sum"}).first().asDict() == {"b": 1, "a": 2, "a._sum": 1}
+    assert columns.rename_copy(df, {"a": "b", "b": "a"}, {"a": "a._sum"}).first().asDict() == {
+        "b": 1,
+        "a": 2,
+        "a._sum": 1,
+    }
     with pytest.raises(ValueError, match="No such columns"):
         columns.rename_copy(df, {"c": "d"})
 
@@ -154,11 +158,19 @@ def test_pivots(frame):
     wide = reshape.pivot_with_provenance(long, ["k"], "name", "value", "year", ["GDP", "DPT"])
     assert wide.first().asDict() == {"k": 1, "gdp": 2.0, "gdp_year_used": 1999, "dpt": None, "dpt_year_used": None}
 
-    spec = frame("k int, var_name string, label string, row_id int", (1, "A", None, 1), (1, "A", "late", 2), (1, "B", "b", 3), (2, "C", "c", 4))
+    spec = frame(
+        "k int, var_name string, label string, row_id int",
+        (1, "A", None, 1),
+        (1, "A", "late", 2),
+        (1, "B", "b", 3),
+        (2, "C", "c", 4),
+    )
     assert rows(reshape.pivot_labels(spec, "k", ["A", "B"]), "k", "a_label", "b_label") == [(1, None, "b")]
 
 
 @pytest.mark.parametrize(("prefer", "name"), [("element", "inner"), ("parent", "outer")])
 def test_explode_list_settles_name_clashes(frame, prefer, name):
-    df = frame("name string, items array<struct<name: string, n: int>>", ("outer", [{"name": "inner", "n": 5}]), ("none", []))
+    df = frame(
+        "name string, items array<struct<name: string, n: int>>", ("outer", [{"name": "inner", "n": 5}]), ("none", [])
+    )
     assert rows(reshape.explode_list(df, "items", index="place", prefer=prefer)) == [(name, 0, 5)]

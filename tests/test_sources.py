@@ -14,6 +14,8 @@ from tests.archives import csv_files, csv_rows, put, session_settings
 from tests.compare import rows
 from tests.odd_archive import ODD_TEXTS
 
+CELLS = st.none() | st.text(' ,"\\\n\r\t#\0aé\N{ZERO WIDTH NO-BREAK SPACE}', max_size=4)
+
 
 def test_csv_is_read_as_text_with_padding_and_source_name(spark, tmp_path):
     put(tmp_path, {"GDP per+cap.csv": 'id;note\r\n  01;"a;""b"""\r\n', "DPT.csv": "id;note\n2;\n"})
@@ -73,7 +75,7 @@ def test_write_csv_replaces_renames_and_marks_nulls(frame, tmp_path):
 
 
 @settings(max_examples=12, deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.none() | st.text(' ,"\\\n\r\t#\0aé\N{ZERO WIDTH NO-BREAK SPACE}', max_size=4)] * 2), max_size=60))
+@given(st.lists(st.tuples(CELLS, CELLS), max_size=60))
 @example([(text, text) for text in ODD_TEXTS] + [("a", "b"), (None, None), ("", "")])
 def test_any_text_survives_a_csv_round_trip(frame, tmp_path_factory, cells):
     df = frame("a string, b string", *cells)
