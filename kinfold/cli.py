@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from kinfold.jobs import JOBS
@@ -71,6 +72,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """The command line."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("kinfold").setLevel(logging.INFO)
     if args.command == "list":
         for name, job in sorted(JOBS.items()):
             print(f"{name:35} {inspect.getdoc(job).splitlines()[0]}")

@@ -21,7 +21,9 @@ def literal_pattern(text: str) -> str:
 
 def glob_pattern(glob: str) -> str:
     """A regular expression for a glob, in which `*` and `?` stay within one folder level."""
-    return "".join({"*": "[^/]*", "?": "[^/]"}.get(c) or literal_pattern(c) for c in glob)
+    first, *others = ["[^/]".join(map(literal_pattern, part.split("?"))) for part in glob.split("*")]
+    # Every star but the last keeps its shortest match, so that a long name cannot make the search backtrack.
+    return first + "".join(f"(?>[^/]*?{part})" for part in others[:-1]) + "".join(f"[^/]*{end}" for end in others[-1:])
 
 
 def matches_glob(text: ColumnOrName, glob: str) -> Column:

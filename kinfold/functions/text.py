@@ -24,12 +24,12 @@ def change_case(text: ColumnOrName, mode: str) -> Column:
 
 def fold(label: ColumnOrName) -> Column:
     """A label in lower case with single spaces inside and none outside."""
-    return F.trim(F.regexp_replace(change_case(label, "lower"), " +", " "))
+    return F.trim(F.regexp_replace(change_case(label, "lower"), " {2,}", " "))
 
 
-def wording(label: ColumnOrName) -> Column:
-    """The folded label, or null if nothing is left of it."""
-    return F.nullif(fold(label), F.lit(""))
+def is_worded(label: ColumnOrName) -> Column:
+    """Whether anything is left of a label once it is folded."""
+    return F.trim(as_column(label)) != ""
 
 
 def word_set(text: ColumnOrName) -> Column:

@@ -1,8 +1,8 @@
 """Joins and shuffles that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup table that
-was just reduced to one row per key does not, so lookups go through these joins instead. No table is
-broadcast without a check of its size, and none at all if the session has turned broadcasts off.
+was just reduced to one row per key does not, so lookups go through these joins instead. No side is
+broadcast without a check of its size, and none if the session has turned broadcasts off.
 """
 
 import math
@@ -119,6 +119,16 @@ def _salt(spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: DataFram
     return salted(spread, one), salted(copied, every)
 
 
+def _shuffle_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, like: DataFrame | None) -> DataFrame:
+    if how not in LEFT_DRIVEN_JOINS:
+        raise ValueError(f"how must be one of {LEFT_DRIVEN_JOINS}, not {how!r}")
+    hot = hot_keys(rows if like is None else like, on)
+    if hot is None:
+        return rows.join(lookup.hint("merge"), list(on), how)
+    rows, lookup = _salt(rows, lookup, on, hot, "_salt")
+    return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
@@ -126,13 +136,9 @@ def join_skewed(
 
     Hot keys are looked for in `like`, a plain table whose keys fall the same way, if `rows` is costly.
     """
-    if how not in LEFT_DRIVEN_JOINS:
-        raise ValueError(f"how must be one of {LEFT_DRIVEN_JOINS}, not {how!r}")
-    hot = None if _is_tiny(lookup) else hot_keys(rows if like is None else like, on)
-    if hot is None:
-        return rows.join(by_size(lookup), list(on), how)
-    rows, lookup = _salt(rows, lookup, on, hot, "_salt")
-    return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    if _is_tiny(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return _shuffle_join(rows, lookup, on, how, like)
 
 
 def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str], like: DataFrame | None = None) -> DataFrame:
@@ -163,7 +169,7 @@ def join_small_side(
     """Join `rows` to a much smaller table, such as one row per survey or file, without shuffling them.
 
     Such a table still grows with the archive. It is broadcast if its whole input is within Spark's threshold,
-    or else if its measured size shows that it fits; beyond that this is `join_skewed`.
+    or else if its measured size shows that it fits; beyond that it is joined as by `join_skewed`.
     """
     threshold = _broadcast_threshold(side)
     if threshold > 0:
@@ -173,4 +179,4 @@ def join_small_side(
             fits = measured_bytes(side) <= BROADCAST_BYTES
         if fits:
             return rows.join(F.broadcast(side), list(on), how)
-    return join_skewed(rows, side, on, how, like)
+    return _shuffle_join(rows, side, on, how, like)

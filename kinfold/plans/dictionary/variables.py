@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.text import wording
+from kinfold.operators.dictionary import with_wording
 from kinfold.operators.ordering import distinct_by
 from kinfold.sources.archive import SYMPTOM_COLUMNS, Archive
 
@@ -18,7 +18,7 @@ def usual_wordings(wordings: DataFrame) -> DataFrame:
 
     The input has one row per survey, variable and wording.
     """
-    uses = wordings.where("wording IS NOT NULL").groupBy("var_name", "wording").agg(F.count("*").alias("surveys"))
+    uses = wordings.groupBy("var_name", "wording").agg(F.count("*").alias("surveys"))
     return uses.groupBy("var_name").agg(
         F.count("*").alias("wordings"), F.expr("min(struct(-surveys, wording)).wording AS usual_label")
     )
@@ -38,7 +38,7 @@ def variable_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("len").alias("max_len"),
         )
     )
-    usual = usual_wordings(spec.select("survey_id", "var_name", wording("label").alias("wording")).distinct())
+    usual = usual_wordings(with_wording(spec).select("survey_id", "var_name", "wording").distinct())
     return surveys.join(layouts, "var_name").join(usual, "var_name", "left").fillna(0, ["wordings"])
 
 
@@ -48,7 +48,7 @@ def label_drift_report(
     """List the surveys that word a fever or cough question unusually, so that someone can check its meaning."""
     spec = Archive(spark, data_dir).record_spec.where(F.col("var_name").isin(*variables))
     first = distinct_by(spec.select("survey_id", "var_name", "label", "row_id"), ["survey_id", "var_name"], ["row_id"])
-    wordings = first.select("survey_id", "var_name", wording("label").alias("wording"))
+    wordings = with_wording(first)
     # There is one usual wording for each of the given variables, however many surveys there are.
     compared = wordings.join(F.broadcast(usual_wordings(wordings)), "var_name")
     return compared.where("wording != usual_label").select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.paths import survey_name
-from kinfold.functions.text import wording
+from kinfold.operators.dictionary import with_wording
 from kinfold.operators.routing import route_first_match
 from kinfold.plans.fever.symptoms import explode_sources, source_set
 from kinfold.plans.flags.judgements import EARLIER, REVIEWED, judgements
@@ -29,18 +29,15 @@ def flag_sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find wordings that were judged one way in some places and the other way elsewhere, and the first dissent."""
-    rows = judgements(Archive(spark, data_dir).flag_sheets, REVIEWED).select(
-        wording("label").alias("wording"),
-        "row_id",
-        F.expr("stack(2, 'full', full_treat, 'any', any_treat) AS (target, judged)"),
-    )
+    sheet = with_wording(judgements(Archive(spark, data_dir).flag_sheets, REVIEWED))
+    rows = sheet.selectExpr("wording", "row_id", "stack(2, 'full', full_treat, 'any', any_treat) AS (target, judged)")
     tallies = rows.groupBy("wording", "target").agg(
         F.expr("count_if(judged = 1) AS yes_rows"),
         F.expr("count_if(judged = 0) AS no_rows"),
         F.expr("min(if(judged = 1, row_id, NULL)) AS first_yes"),
         F.expr("min(if(judged = 0, row_id, NULL)) AS first_no"),
     )
-    return tallies.where("wording IS NOT NULL AND yes_rows > 0 AND no_rows > 0").selectExpr(
+    return tallies.where("yes_rows > 0 AND no_rows > 0").selectExpr(
         "wording",
         "target",
         "yes_rows",

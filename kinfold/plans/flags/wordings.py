@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.text import digest, word_set, wording
+from kinfold.functions.text import digest, word_set
 from kinfold.operators.components import connected_components
+from kinfold.operators.dictionary import with_wording
 from kinfold.operators.similarity import most_similar, one_word_apart
 from kinfold.operators.skew import join_skewed
 from kinfold.plans.flags.judgements import REVIEWED, judgements, source_questions
@@ -18,9 +19,8 @@ def question_label_families(spark: SparkSession, data_dir: str) -> DataFrame:
     Wordings are linked if they have the same words, or the same but for one added word. A family is all
     that chains of links connect, and is named after its least wording.
     """
-    questions = source_questions(Archive(spark, data_dir).record_spec)
-    asked = questions.select("survey_id", wording("label").alias("wording"))
-    wordings = asked.groupBy("wording").agg(F.count_distinct("survey_id").alias("surveys")).where("wording IS NOT NULL")
+    asked = with_wording(source_questions(Archive(spark, data_dir).record_spec))
+    wordings = asked.groupBy("wording").agg(F.count_distinct("survey_id").alias("surveys"))
     # Wordings with equal words are one node. One without words stands alone, under its own text.
     identity = F.expr("if(size(words) = 0, wording, array_join(words, ' '))")
     wordings = materialize(wordings.withColumn("words", word_set("wording")).withColumn("node", digest(identity)))
@@ -41,9 +41,9 @@ def suggest_flags_from_similar_labels(spark: SparkSession, data_dir: str, thresh
     archive = Archive(spark, data_dir)
     judged = judgements(archive.flag_sheets, REVIEWED).where("full_treat IN (0, 1)").select("label", "full_treat")
     asked = source_questions(archive.record_spec).select("label", F.lit(None).alias("full_treat"))
-    wordings = judged.unionByName(asked).groupBy(wording("label").alias("wording"))
+    wordings = with_wording(judged.unionByName(asked)).groupBy("wording")
     # The commoner judgement, 0 on a tie; null for a wording that was never judged.
-    wordings = wordings.agg(F.expr("int(avg(full_treat) > 0.5) AS suggested_full")).where("wording IS NOT NULL")
+    wordings = wordings.agg(F.expr("int(avg(full_treat) > 0.5) AS suggested_full"))
     wordings = materialize(wordings.withColumns({"id": digest("wording"), "words": word_set("wording")}))
 
     new, known = wordings.where("suggested_full IS NULL"), wordings.where("suggested_full IS NOT NULL")

@@ -18,7 +18,7 @@ from kinfold.sources.filesystem import WRITE_SETTINGS
 from kinfold.sources.listing import DICTIONARY, list_files
 from kinfold.sources.raw_files import read_record_family, read_record_lines
 from kinfold.sources.record_lines import chosen_files, stage_records
-from kinfold.workspace import fresh_folder, materialize
+from kinfold.workspace import materialize, scratch_folder
 
 # The column names in each kind of delivered file, and the archive columns that they fill.
 DICTIONARY_HEADER = {
@@ -100,7 +100,7 @@ def _record_tables(archive: Archive, folders: Sequence[str]) -> Iterator[tuple[s
         for record, table in LOADED_RECORDS.items()
     }
     files = materialize(chosen_files(archive.record_lines, list(variables), folders))
-    records, _ = stage_records(archive.record_lines, files, variables, fresh_folder(archive.spark))
+    records, _ = stage_records(archive.record_lines, files, variables, scratch_folder(archive.spark))
     times = files.join(archive.file_listing, "path").selectExpr("survey_id", "record_name", "modified_at AS loaded_at")
     for record, rows in records.items():
         dated = join_small_side(rows.replace("", None), times.where(F.col("record_name") == record), ["survey_id"])

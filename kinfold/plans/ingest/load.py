@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import ABSENT, number, usable
 from kinfold.operators.columns import shaped_like
 from kinfold.operators.lookups import semi_filter
-from kinfold.plans.extract.flat import Surveys, only_surveys
+from kinfold.plans.scope import Surveys, raw_lines
 from kinfold.sources.archive import Archive
 from kinfold.sources.listing import RECORD_FOLDERS, listed_files
 from kinfold.sources.record_lines import chosen_files, lines_of, read_for_rows, read_records, stage_records
 from kinfold.sources.tables import StoredTable
-from kinfold.workspace import fresh_folder, materialize, output_folder
+from kinfold.workspace import materialize, output_folder, scratch_folder
 
 BIRTH_VARIABLES = ("CASEID", "BIDX", "B3", "B4", "B5", "B8", "B16")
 
@@ -26,16 +26,18 @@ def ingest_record_family(
     variables: Sequence[str] = ("HHID", "HV270", "SH01", "SH02", "SHNOTE"),
     surveys: Surveys = None,
     folders: Sequence[str] = RECORD_FOLDERS,
+    from_disk: bool = False,
 ) -> DataFrame:
     """Load one record type of all surveys into one table: `N/A` where a file lacks a variable, empty if blank.
 
     Keeps the tables `<record>` and `<record>_rejected`, and returns the first. Loading a survey again
-    replaces its rows in both, even with none, and leaves other surveys alone.
+    replaces its rows in both, even with none, and leaves other surveys alone. `from_disk` reads the files in
+    `folders` themselves instead of the archive's copy.
     """
     path = f"{output_folder(spark, output_dir)}/{record.lower()}"
-    lines = only_surveys(Archive(spark, data_dir).record_lines, surveys)
+    lines = raw_lines(Archive(spark, data_dir), surveys, folders if from_disk else ())
     files = materialize(chosen_files(lines, [record], folders))
-    rows, rejected = stage_records(lines, files, {record: variables}, fresh_folder(spark), absent=ABSENT)
+    rows, rejected = stage_records(lines, files, {record: variables}, scratch_folder(spark), absent=ABSENT)
 
     StoredTable(spark, f"{path}_rejected", rejected.schema, ["survey_id"]).merge(rejected, clear=files)
     table = StoredTable(spark, path, rows[record].schema, ["survey_id"])

@@ -95,9 +95,10 @@ def variable_fill_profile(spark: SparkSession, data_dir: str, folders: Sequence[
         .groupBy(*CHOSEN_FILE, "var_name")
         .agg(F.max("position").alias("position"))
     )
+    # A good line always has a field. The outer form spares each one being split again to make sure of that.
     tallies = (
         good_lines(lines, files)
-        .select(*CHOSEN_FILE, F.posexplode("fields").alias("position", "field"))
+        .select(*CHOSEN_FILE, F.posexplode_outer("fields").alias("position", "field"))
         .withColumn("number", number("field"))
         .groupBy(*CHOSEN_FILE, "position")
         .agg(

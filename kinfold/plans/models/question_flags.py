@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import flag
-from kinfold.functions.text import word_set, wording
+from kinfold.functions.text import fold, is_worded, word_set
 from kinfold.plans.flags.judgements import REVIEWED, judgements
 from kinfold.plans.models.logistic import fit_logistic, held_out, training_tallies
 from kinfold.sources.archive import Archive
@@ -41,7 +41,7 @@ def score_questions(questions: DataFrame, model: LogisticRegressionModel | str)
         if not stored:
             raise FileNotFoundError(f"No model is stored in {model}")
         model = LogisticRegressionModel.load(stored[-1])
-    scored = model.transform(_with_word_features(questions.withColumn("wording", wording("label"))))
+    scored = model.transform(_with_word_features(questions.withColumn("wording", fold("label"))))
     chance = vector_to_array(F.col("probability"))[1]
     return scored.select(*questions.columns, chance.alias("probability"), flag(chance >= 0.5).alias("predicted"))
 
@@ -59,7 +59,7 @@ def learn_question_flags(spark: SparkSession, data_dir: str, output_dir: str | N
         F.expr("if(full_treat IN (0, 1), full_treat, NULL) AS actual"),
         "label",
     )
-    questions = questions.where(F.isnotnull("survey_id") & wording("label").isNotNull())
-    model = fit_logistic(_with_word_features(training_tallies(questions, [wording("label").alias("wording")])), PENALTY)
+    questions = questions.where(F.isnotnull("survey_id") & is_worded("label"))
+    model = fit_logistic(_with_word_features(training_tallies(questions, [fold("label").alias("wording")])), PENALTY)
     model.save(f"{output_folder(spark, output_dir)}/question_flag_models/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
     return score_questions(questions, model).drop("label")

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from kinfold.operators.aggregates import count_by_source
 from kinfold.operators.columns import derive, union_branches
 from kinfold.operators.flatten import Key, RecordTable, check_join_cardinality, join_embedded_key
+from kinfold.operators.lookups import semi_filter
 from kinfold.operators.reconcile import match_report
 from kinfold.operators.routing import route_first_match
 from kinfold.plans.records import current_numbers, has_usable_key
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, HOUSEHOLD_KEY, WOMAN_KEY, Archive
+from kinfold.workspace import materialize
 
 CASEID, HHID = Key("caseid", 15), Key("hhid", 12)
 
@@ -46,11 +48,13 @@ def damaged_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A key is `repaired` if exactly one woman fits, `ambiguous` if several do and an `orphan` if none does.
     """
-    archive = Archive(spark, data_dir)
-    keys = count_by_source(WOMAN_KEY, {"birth_rows": archive.births, "woman_rows": archive.women})
-    keys = keys.where(has_usable_key(WOMAN_KEY)).withColumn("trimmed", F.trim("caseid"))
-    lost, unpadded = keys.where("birth_rows > 0 AND woman_rows = 0"), ["survey_id", "trimmed"]
-    fitting = keys.where("woman_rows > 0").join(lost.select(*unpadded), unpadded, "left_semi")
+    archive, unpadded = Archive(spark, data_dir), ["survey_id", "trimmed"]
+    births, women = (table.where(has_usable_key(WOMAN_KEY)) for table in (archive.births, archive.women))
+    keys = count_by_source(WOMAN_KEY, {"birth_rows": births, "woman_rows": women})
+    lost = materialize(keys.where("woman_rows = 0").withColumn("trimmed", F.trim("caseid")))
+
+    women = women.select(*WOMAN_KEY, F.trim("caseid").alias("trimmed"))
+    fitting = semi_filter(women, lost, unpadded).distinct()
     candidates = fitting.groupBy(*unpadded).agg(F.count("*").alias("candidates"), F.min("caseid").alias("fit"))
     found = lost.join(candidates, unpadded, "left").fillna(0, ["candidates"])
     judged = route_first_match(found, {"orphan": "candidates = 0", "repaired": "candidates = 1"}, "ambiguous", "status")

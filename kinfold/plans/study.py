@@ -1,5 +1,6 @@
 """The whole fever study, from the archive's tables to the final table, as one job that can be restarted."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,16 @@ from kinfold.sources.archive import (
     WOMAN_KEY,
     Archive,
 )
+from kinfold.sources.csv_files import write_csv
 from kinfold.sources.filesystem import is_complete
 from kinfold.sources.tables import save_table
 from kinfold.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
+# The stages that people read, which are also written as CSV.
+DELIVERED_STAGES = ("review_sheet", "national_with_indicators")
+
 REQUIRED_COLUMNS = {
     "births": ["row_id", *BIRTH_KEY, "b8"],
     "women": ["row_id", *WOMAN_KEY, "v001", "v005", "v024"],
@@ -46,11 +53,16 @@ def fever_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     archive = Archive(spark, data_dir)
     archive.check(REQUIRED_COLUMNS)
-    folder = f"{output_folder(spark, output_dir)}/study"
+    out = output_folder(spark, output_dir)
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        path = f"{folder}/{name}"
-        return spark.read.parquet(path) if is_complete(spark, path) else save_table(build(), path)
+        path = f"{out}/study/{name}"
+        finished = is_complete(spark, path)
+        logger.info("Stage %s %s", name, "was finished earlier" if finished else "starts")
+        table = spark.read.parquet(path) if finished else save_table(build(), path)
+        if name in DELIVERED_STAGES and not is_complete(spark, f"{out}/{name}"):
+            write_csv(table, f"{out}/{name}")
+        return table
 
     def select() -> tuple[DataFrame, ...]:
         availability = stage("availability", lambda: data_availability(archive))

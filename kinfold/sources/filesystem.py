@@ -85,3 +85,12 @@ def replacing_writer(df: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that puts `df` in the place of the earlier output in a folder."""
     require_replaceable(df.sparkSession, folder)
     return df.write.mode("overwrite").options(**WRITE_SETTINGS, partitionOverwriteMode="static")
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that is removed, with all that is put in it, when the application ends."""
+    file_system, resolved = _resolve(spark, folder)
+    if file_system.exists(resolved):
+        raise FileExistsError(folder)
+    file_system.mkdirs(resolved)
+    file_system.deleteOnExit(resolved)

@@ -15,7 +15,7 @@ from kinfold.functions.paths import (
     plain_path,
     root_name,
 )
-from kinfold.functions.text import change_case, regex_group
+from kinfold.functions.text import change_case
 from kinfold.operators.columns import derive
 from kinfold.operators.routing import first_match
 from kinfold.operators.skew import join_skewed
@@ -27,9 +27,6 @@ RECORD_FOLDERS = ("/data/tables/", "/data/updates/")
 # What stands in place of a record type in the name of a data dictionary.
 DICTIONARY = "FlatRecordSpec"
 
-# `<survey id>.<anything>.<record>.csv`
-RECORD_FILE_NAME = r"(?s)\A(-?[0-9]+)\..*\.([^.]*)\.(?i:csv)\z"
-
 
 def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """One row per file at any depth below `root` whose name fits `glob`, ignoring ASCII case.
@@ -122,11 +119,11 @@ def wanted_records(surveys: DataFrame, records: Sequence[str]) -> DataFrame:
 
 
 def locate_record_files(listing: DataFrame, wanted: DataFrame, folders: Sequence[str] = RECORD_FOLDERS) -> DataFrame:
-    """Find the one listed file for each wanted `survey_id` and `record_name`, ignoring ASCII case."""
+    """Find the one listed file `<survey_id>.*.<record_name>.csv` for each wanted row, ignoring ASCII case."""
     keys = ["_number", "_record"]
-    files = listed_files(listing, "*.csv").select(
-        regex_group(file_name(), RECORD_FILE_NAME, 1).alias("_number"),
-        change_case(regex_group(file_name(), RECORD_FILE_NAME, 2), "ascii_upper").alias("_record"),
+    files = listed_files(listing, "*.*.*.csv").select(
+        F.substring_index(file_name(), ".", 1).alias("_number"),
+        change_case(F.split_part("path", F.lit("."), F.lit(-2)), "ascii_upper").alias("_record"),
         "path",
     )
     in_folder = [matches_glob("path", as_folder(folder) + "*") for folder in folders]

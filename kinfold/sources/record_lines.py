@@ -42,7 +42,8 @@ def lines_of(lines: DataFrame, records: Sequence[str]) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file, with its `record_name` and its `header` as a list, null if it has no valid one."""
     first_lines = lines.where(f"line_no = {HEADER_LINE}").select(*FILE_KEY, "line")
-    files = lines.select(*FILE_KEY).distinct().join(first_lines, FILE_KEY, "left")
+    # A left join would give the same rows, but let Spark move later tests of a file's name down to its every line.
+    files = lines.select(*FILE_KEY).distinct().join(first_lines, FILE_KEY, "full")
     return files.select(*FILE_KEY, record_of().alias("record_name"), header_names("line").alias("header"))
 
 
@@ -83,8 +84,8 @@ def bound_cell(index: int, absent: str | None = None, blank: str | None = "") ->
 
 def _with_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     layouts = files.withColumn("expected_fields", F.array_size("header")).drop("header")
-    # An invalid line counts 0 fields: a count that could be null would be computed once more, in a null filter.
-    split = derive(lines, fields=split_fields("line"), found_fields="coalesce(array_size(fields), 0)")
+    # An invalid line gets no fields rather than null, or Spark would split every line once more to filter out nulls.
+    split = derive(lines, fields=F.coalesce(split_fields("line"), F.array()), found_fields="array_size(fields)")
     return join_small_side(split, layouts, FILE_KEY, like=lines)
 
 

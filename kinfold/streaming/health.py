@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import WEIGHT_SCALE, numbers
-from kinfold.operators.aggregates import with_ratios
-from kinfold.operators.columns import derive
+from kinfold.operators.columns import derive, project
 from kinfold.operators.ordering import last_values
 from kinfold.operators.routing import split_where
 from kinfold.operators.skew import by_size
@@ -18,6 +17,16 @@ from kinfold.workspace import materialize, output_folder
 
 MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
+# Running totals are kept in whole millionths, so that adding and withdrawing a weight leaves no residue.
+SHARE_TYPE = "struct<region: int, millionths: double, fever: int>"
+SHARES_SCHEMA = (
+    f"survey_id bigint, caseid string, hidx string, row_id bigint, share {SHARE_TYPE}, previous_share {SHARE_TYPE}"
+)
+FEVER_TOTALS_SCHEMA = (
+    "survey_id bigint, region int, children bigint, answered_millionths double, fever_millionths double, "
+    "answered_weight double, fever_weight double, fever_prop double"
+)
+
 
 def advances(batch: DataFrame, table: StoredTable, version: int) -> DataFrame:
     """Each key's latest row in a batch if it is newer than the stored one, which comes along as `replaced`."""
@@ -48,52 +57,49 @@ def stream_health_upsert(
     return live_health_records(health, output_folder(spark, output_dir)).catch_up()
 
 
+def _share_changes(shares: DataFrame) -> DataFrame:
+    """What new rows of `fever_shares` add to their regions, and what they take back."""
+    added, withdrawn = (
+        shares.where(f"{share} IS NOT NULL").selectExpr(
+            "survey_id",
+            f"{share}.region",
+            f"{sign}L AS children",
+            f"{sign} * {share}.millionths AS answered_millionths",
+            f"{sign} * {share}.millionths * {share}.fever AS fever_millionths",
+        )
+        for share, sign in (("share", 1), ("previous_share", -1))
+    )
+    return added.unionByName(withdrawn)
+
+
 def live_regional_fever(health: DataFrame, children: DataFrame, folder: str) -> LiveTable:
     """The table `live_regional_fever`, from a stream of health records.
 
     `children` has the health key, `region` and weight in `millionths` of those who may count. What each
-    child now adds is kept in `fever_contributions`, so that a correction can take it back.
+    child now adds is kept in `fever_shares`, so that a correction can take it back.
     """
-    spark = health.sparkSession
-    shares = ["children", "answered_millionths", "fever_millionths"]
-    share_schema = "region int, children bigint, answered_millionths double, fever_millionths double"
-    contributions = StoredTable(
-        spark,
-        f"{folder}/fever_contributions",
-        f"survey_id bigint, caseid string, hidx string, row_id bigint, {share_schema}",
-        HEALTH_KEY,
-    )
-    totals = StoredTable(
-        spark,
-        f"{folder}/live_regional_fever",
-        f"survey_id bigint, {share_schema}, answered_weight double, fever_weight double, fever_prop double",
-        ["survey_id"],
-    )
+    shares = StoredTable(health.sparkSession, f"{folder}/fever_shares", SHARES_SCHEMA, HEALTH_KEY)
+    totals = StoredTable(health.sparkSession, f"{folder}/live_regional_fever", FEVER_TOTALS_SCHEMA, ["survey_id"])
 
     def apply(batch: DataFrame, version: int) -> None:
         news = derive(
-            advances(batch, contributions, version).join(by_size(children), list(HEALTH_KEY), "left"),
-            children="if(h22 IN (0, 1) AND millionths IS NOT NULL, 1L, 0L)",
-            answered_millionths="if(children = 1, double(millionths), 0)",
-            fever_millionths="if(h22 = 1, answered_millionths, 0)",
-        )
-        news = materialize(news)
-        contributions.merge(news, version)
-
-        withdrawn = news.where("replaced.children = 1").selectExpr(
-            "survey_id", "replaced.region", *[f"-replaced.{name} AS {name}" for name in shares]
+            advances(batch, shares, version).join(by_size(children), list(HEALTH_KEY), "left"),
+            share="if(h22 IN (0, 1) AND millionths IS NOT NULL, struct(region, millionths, h22), NULL)",
+            previous_share="replaced.share",
         )
-        changes = news.where("children = 1").select(*withdrawn.columns).unionByName(withdrawn)
+        shares.merge(news, version)
+        changes = _share_changes(shares.changes(version))
         regions = derive(
             add_to_totals(totals, changes, ["survey_id", "region"], version).where("children > 0"),
             answered_weight=f"answered_millionths / {WEIGHT_SCALE}",
             fever_weight=f"fever_millionths / {WEIGHT_SCALE}",
+            fever_prop="try_divide(fever_weight, answered_weight)",
         )
-        regions = with_ratios(regions, {"fever_prop": ("fever_weight", "answered_weight")})
-        totals.merge(regions, version, clear=withdrawn)
+        totals.merge(regions, version, clear=changes)
 
     answers = health.where(has_usable_key(HEALTH_KEY)).select(*HEALTH_KEY, "row_id", *numbers("h22"))
-    return LiveTable(by_batch(answers, totals, apply).writer, lambda: totals.read().drop(*shares[1:]))
+    writer = by_batch(answers, totals, apply).writer
+    return LiveTable(writer, lambda: project(totals.read(), drop=["*_millionths"]))
 
 
 def stream_regional_fever_counts(

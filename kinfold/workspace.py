@@ -1,12 +1,16 @@
 """Where jobs keep outputs and intermediate results: always a folder that every executor can reach."""
 
+import logging
 import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.sources.filesystem import WRITE_SETTINGS
+from kinfold.sources.filesystem import WRITE_SETTINGS, make_temporary_folder
+
+logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,14 +27,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/kinfold-{uuid.uuid4().hex}"
+@cache
+def _scratch_root(spark: SparkSession, shared: str) -> str:
+    folder = f"{shared}/kinfold-scratch-{uuid.uuid4().hex}"
+    make_temporary_folder(spark, folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder for an intermediate result, which lasts as long as the application."""
+    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder a job writes below: the one it was given, else a fresh one."""
-    return str(output_dir).rstrip("/") if output_dir else fresh_folder(spark)
+    """The folder a job writes below: the one it was given, else a new one in the shared folder."""
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    folder = f"{shared_folder(spark)}/kinfold-output-{uuid.uuid4().hex}"
+    logger.info("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -43,6 +58,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: later steps read only the columns they need and know the true size."""
-    folder = fresh_folder(df.sparkSession)
+    folder = scratch_folder(df.sparkSession)
     df.write.options(**WRITE_SETTINGS).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

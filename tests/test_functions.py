@@ -57,7 +57,7 @@ def test_start_year(check):
 
 def test_folding_and_words(check):
     check(text.fold("x"), {"  Clinique   PRIVÉE ": "clinique privée", "a\tb": "a\tb", " ": "", None: None})
-    check(text.wording("x"), {" ": None, "A": "a"})
+    check(text.is_worded("x"), {" ": False, "A": True, None: None})
     check(text.word_set("x"), {"b, a - b2 é a": ["a", "b", "b2", "é"], "--": []})
 
 
@@ -93,6 +93,8 @@ def test_path_parts(check):
     parts = F.struct(paths.folder_of("x"), paths.root_name(paths.file_name("x")), paths.record_of("x"))
     check(parts, {"/a/1.B.REC21.CSV": ("/a/", "1.B.REC21", "REC21"), "README": ("", "README", None)})
     check(paths.matches_glob("x", "/a+/*.c?v"), {"/A+/b.CSV": True, "/a+/b/c.csv": False, "/aa/b.csv": False})
+    check(paths.matches_glob("x", "*.*.*.csv"), {"1..R.csv": True, "1.a.b.R.csv": True, "1.R.csv": False})
+    check(paths.matches_glob("x", "*.*.*.csv"), {"." * 20_000: False})
     check(F.struct(paths.survey_number("x"), paths.survey_name("x")), {"12.3.A": (12, "3.A"), "A": (None, "A")})
 
 

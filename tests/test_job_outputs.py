@@ -68,6 +68,21 @@ def test_flat_extract_writes_extracts_and_reports(spark, raw_dir, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("skip_blank", "expected"), [(False, ["N/A", "N/A"]), (True, ["None"])])
+def test_flat_extract_straight_from_files_on_disk(spark, tmp_path, skip_blank, expected):
+    files = {"5.A.REC21.csv": "CASEID,BIDX\n  1  2,1\n", "5.A.RECH2.csv": "HHID,OTHER\n  1,x\n  1,y\n"}
+    settings = dict(request=REQUEST, folders=[put(tmp_path, files)], from_disk=True, skip_blank=skip_blank)
+    flat = JOBS["flat_extract_from_files"](spark, "no archive", **settings)
+    assert [row.rech2_hv270 for row in flat.collect()] == expected
+
+
+def test_the_birth_extract_takes_any_request_on_loaded_records(spark, odd_dir):
+    births = JOBS["flat_birth_extract"](spark, odd_dir, request=ExtractRequest({"REC21": ["B99"]}), surveys=[2])
+    assert rows(births) == [(2, "N/A")] * Archive(spark, odd_dir).births.where("survey_id = 2").count()
+    with pytest.raises(ValueError, match="RECH2 exist only as raw files"):
+        JOBS["flat_birth_extract"](spark, odd_dir, request=REQUEST)
+
+
 def test_a_household_master_is_warned_about(spark, raw_dir):
     with pytest.warns(FanOutWarning):
         flat = JOBS["flat_extract_from_files"](spark, raw_dir, request=replace(REQUEST, master="RECH2"))

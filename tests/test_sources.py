@@ -149,12 +149,17 @@ def test_archive_names_what_is_missing(spark, odd_dir):
         Archive(spark, f"{odd_dir}/nowhere").stream("births")
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    (file,) = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert workspace.shared_folder(spark).removeprefix("file:") in file
+
+
+def test_a_cluster_must_name_its_shared_folder():
     def session(folder, master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf={workspace.SHARED_FOLDER_SETTING: folder}, sparkContext=context)
 
-    assert workspace.fresh_folder(session("hdfs:///work/", "yarn")).startswith("hdfs:///work/kinfold-")
+    assert workspace.output_folder(session("hdfs:///work/", "yarn"), None).startswith("hdfs:///work/kinfold-")
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            workspace.fresh_folder(session(None, master))
+            workspace.scratch_folder(session(None, master))
