@@ -1,7 +1,8 @@
 """Lookups: joins that attach at most one row, or one list, to each left row and so never multiply it.
 
 `on` lists the key columns that both sides share, or maps left names to right names. Null keys match
-nothing. The right side is reduced to one row per key before the join.
+nothing. The right side is reduced to one row per key before the join. A large left side is also searched for
+hot keys; if it is costly to compute, pass as `like` a plain table whose keys fall the same way.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -32,14 +33,16 @@ def _clashes(left: DataFrame, right: DataFrame, on: JoinKeys, prefer: str) -> li
     return [name for name in right.columns if name in left.columns and name not in on]
 
 
-def _attach(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, prefer: str = "left") -> DataFrame:
+def _attach(
+    left: DataFrame, right: DataFrame, on: JoinKeys, how: str, prefer: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     clashes = _clashes(left, right, on, prefer)
     names = dict.fromkeys([*left.columns, *right.columns])
     if prefer == "left":
         right = right.drop(*clashes)
     else:
         left = left.drop(*clashes)
-    return join_skewed(left, right, list(on), how).select(*map(quote, names))
+    return join_skewed(left, right, list(on), how, like).select(*map(quote, names))
 
 
 def lookup_merge(
@@ -49,12 +52,13 @@ def lookup_merge(
     order: Sequence[ColumnOrName],
     prefer: str = "left",
     how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the first right row of each key. Unmatched rows leave, unless `how` is "left".
 
     Where both sides have a column, the side named by `prefer` keeps it.
     """
-    return _attach(left, distinct_by(under_left_keys(right, on), list(on), order), on, how, prefer)
+    return _attach(left, distinct_by(under_left_keys(right, on), list(on), order), on, how, prefer, like)
 
 
 def lookup_or_default(
@@ -73,6 +77,7 @@ def merge_accumulate(
     order: str,
     prefer: str = "left",
     count: str | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Fold many sparse right rows into each left row: every column takes its first value that is not null.
 
@@ -86,11 +91,10 @@ def merge_accumulate(
         folds.insert(0, F.count_distinct(quote(order)).alias(count))
     folded = sparse.groupBy(*map(quote, on)).agg(*folds)
     theirs = {name: f"_right_{name}" for name in _clashes(left, folded, on, prefer)}
-    merged = _attach(left, rename_copy(folded, theirs), on, "inner")
+    merged = _attach(left, rename_copy(folded, theirs), on, "inner", like=like)
     ranked = {name: (name, other) if prefer == "left" else (other, name) for name, other in theirs.items()}
-    return merged.withColumns({name: F.coalesce(*map(quote, pair)) for name, pair in ranked.items()}).drop(
-        *theirs.values()
-    )
+    settled = {name: F.coalesce(*map(quote, pair)) for name, pair in ranked.items()}
+    return merged.withColumns(settled).drop(*theirs.values())
 
 
 def merge_collect(

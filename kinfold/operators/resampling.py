@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.ordering import number_within
-from kinfold.session import shuffle_partitions
+from kinfold.session import busy_partitions
 
 # Units are packed into blocks of at most this many, which bounds every list that is built here.
 BLOCK_SIZE = 1024
@@ -31,8 +31,7 @@ def bootstrap_sums(
     """
     band = F.expr(f"coalesce(floor({unit} / {block_size}), -1L << 62)")
     slotted = number_within(units, keys, band, [unit]).withColumn("block", F.expr(f"slot DIV {block_size}"))
-    # A fixed number of partitions: by their size alone, these few rows with much work in them would share a task.
-    slotted = slotted.repartition(shuffle_partitions(units.sparkSession), *keys, "block")
+    slotted = slotted.repartition(busy_partitions(units.sparkSession), *keys, "block")
     blocks = slotted.groupBy(*keys, "block").agg(F.sort_array(F.collect_list(F.struct("slot", *values))).alias("units"))
 
     def random_below(limit: str, step: int, *identity: str):

@@ -11,6 +11,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from kinfold.functions.names import quote
 from kinfold.session import shuffle_partitions
@@ -96,10 +97,11 @@ def gather_unless_hot(df: DataFrame, keys: Sequence[str], like: Sequence[DataFra
 def scatter(df: DataFrame, pieces: str) -> Column:
     """A number below the column `pieces` that spreads the rows of `df` evenly, even exact copies.
 
-    It follows from a row's content and partition, never from its place, so a task that is run again repeats it.
+    It follows from a row's partition, text and integers. A task that is run again repeats those, which it
+    need not do for the order of its rows or the last bits of a floating-point sum.
     """
-    hashable = [quote(name) for name, kind in df.dtypes if "map<" not in kind]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), pieces)
+    exact = [quote(field.name) for field in df.schema if isinstance(field.dataType, StringType | IntegralType)]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *exact), pieces)
 
 
 def _salt(spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: DataFrame, salt: str) -> tuple[DataFrame, ...]:

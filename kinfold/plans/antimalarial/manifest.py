@@ -11,6 +11,7 @@ from kinfold.functions.paths import as_folder, file_name, root_name
 from kinfold.functions.text import change_case, char_code, fill_template, slice_code
 from kinfold.operators.nearest import match_exact_then_nearest
 from kinfold.plans.fever.symptoms import MAX_AGE
+from kinfold.plans.scope import listing_of
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
 from kinfold.sources.listing import DICTIONARY, flag_existing, listed_files
@@ -63,13 +64,15 @@ def antimalarial_input_manifest(
     specs_dir: str = "/data/specs/",
     gps_dir: str | None = None,
     max_age: int = MAX_AGE,
+    listing_root: str | None = None,
 ) -> DataFrame:
     """List each survey's record files and dictionary, and its GPS file, matched exactly or by closest version.
 
-    The folders are paths in the archive's listing; GPS files are looked for everywhere unless `gps_dir` is
-    given. Writes the CSV `surveys_without_gps`.
+    The folders are paths in the archive's listing, or below `listing_root` on disk. GPS files are looked for
+    everywhere unless `gps_dir` is given. Writes the CSV `surveys_without_gps`.
     """
-    surveys = materialize(match_gps_files(Archive(spark, data_dir).file_listing, records_dir, gps_dir))
+    listing = listing_of(Archive(spark, data_dir), listing_root)
+    surveys = materialize(match_gps_files(listing, records_dir, gps_dir))
     report_path = f"{output_folder(spark, output_dir)}/surveys_without_gps"
     write_csv(surveys.where("match_kind = 'none'"), report_path, ["source_path", "survey_code"])
     return surveys.select(
@@ -91,9 +94,10 @@ def antimalarial_by_child_manifest(
     specs_dir: str = "/data/specs/",
     gps_dir: str | None = None,
     max_age: int = MAX_AGE,
+    listing_root: str | None = None,
 ) -> DataFrame:
     """List the nine files that the by-child run needs for each survey, and whether they are all there."""
-    listing = Archive(spark, data_dir).file_listing
+    listing = listing_of(Archive(spark, data_dir), listing_root)
     surveys = match_gps_files(listing, records_dir, gps_dir).select("survey_code", "gps_name").distinct()
     name = F.col("input_name")
     folder = F.when(name == DICTIONARY, as_folder(specs_dir)).otherwise(as_folder(records_dir))

@@ -81,4 +81,5 @@ def accumulate_sparse_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     births = current_numbers(archive.births, BIRTH_KEY, "b8")
     answers = archive.child_health.select(*HEALTH_KEY, "row_id", *numbers(*SYMPTOM_COLUMNS))
-    return merge_accumulate(births, [answers], dict(zip(BIRTH_KEY, HEALTH_KEY)), order="row_id", count="deliveries")
+    same_child = dict(zip(BIRTH_KEY, HEALTH_KEY))
+    return merge_accumulate(births, [answers], same_child, order="row_id", count="deliveries", like=archive.births)

@@ -8,7 +8,7 @@ from kinfold.operators.aggregates import sum_by
 from kinfold.operators.columns import union_branches
 from kinfold.operators.skew import join_small_side
 from kinfold.plans.records import current_numbers, has_usable_key
-from kinfold.session import shuffle_partitions
+from kinfold.session import busy_partitions
 from kinfold.sources.archive import HOUSEHOLD_KEY, WOMAN_KEY, Archive
 from kinfold.workspace import materialize
 
@@ -63,7 +63,7 @@ def raking_factors(women: DataFrame, households: DataFrame, passes: int) -> Data
     both = union_branches(women.withColumnRenamed("weight", "start"), households)
     cells = materialize(sum_by(both, ["survey_id", *MARGINS], ["start", "households"]))
     scale = F.sum("start").over(survey) / F.sum("households").over(survey)
-    cells = cells.repartition(shuffle_partitions(cells.sparkSession), "survey_id").withColumn("scale", scale)
+    cells = cells.repartition(busy_partitions(cells.sparkSession), "survey_id").withColumn("scale", scale)
     margins = {name: Window.partitionBy("survey_id", name) for name in MARGINS}
     targets = {f"{name}_target": F.sum("households").over(margin) * F.col("scale") for name, margin in margins.items()}
     cells = cells.withColumns({**targets, "raked": F.col("start")}).where("start IS NOT NULL")

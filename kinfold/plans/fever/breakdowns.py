@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import WEIGHT_SCALE, zero_if_tiny
 from kinfold.operators.aggregates import sum_sql, weighted_counts, with_ratios
 from kinfold.operators.columns import derive
-from kinfold.operators.lookups import lookup_merge
-from kinfold.operators.ordering import with_previous
+from kinfold.operators.ordering import distinct_by, with_previous
 from kinfold.operators.routing import map_values
 from kinfold.plans.fever.outcomes import classify_children
 from kinfold.plans.fever.summaries import CASE_COUNTS, archive_rates
@@ -28,19 +27,19 @@ def treatment_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A child counts under every source it was taken to, so a survey's shares can add up to more than 1.
     """
-    archive = Archive(spark, data_dir)
+    archive, question = Archive(spark, data_dir), ["survey_id", "var_name"]
     cases = classify_children(archive).where("is_case = 1")
     patterns = materialize(
         weighted_counts(cases, ["survey_id", "sources"], "weight", {"weight": "true"}, {"cases": "true"}, WEIGHT_SCALE)
     )
     weight = F.expr(sum_sql("weight", WEIGHT_SCALE))
-    used = explode_sources(patterns).groupBy("survey_id", "var_name")
+    used = explode_sources(patterns).groupBy(*question)
     used = used.agg(F.sum("cases").alias("cases"), weight.alias("weighted_cases"))
     totals = patterns.groupBy("survey_id").agg(weight.alias("all_cases"))
 
     labels = archive.record_spec.where(F.col("var_name").isin(SOURCE_VARIABLES))
-    labels = labels.select("survey_id", "var_name", "label", "row_id")
-    labelled = lookup_merge(used, labels, ["survey_id", "var_name"], ["row_id"], how="left")
+    labels = distinct_by(labels.select(*question, "label", "row_id"), question, ["row_id"])
+    labelled = used.join(labels, question, "left")
     return with_ratios(labelled.join(totals, "survey_id"), {"share": ("weighted_cases", "all_cases")}).select(
         "survey_id",
         "var_name",

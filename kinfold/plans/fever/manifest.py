@@ -1,6 +1,6 @@
 """The inputs and case definition of each survey in the fever run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import ABSENT
@@ -10,10 +10,11 @@ from kinfold.operators.lookups import lookup_merge
 from kinfold.operators.routing import route_first_match, split_where
 from kinfold.plans.fever.symptoms import MAX_AGE
 from kinfold.plans.flags.judgements import REVIEWED, sheet_rows
+from kinfold.plans.scope import listing_of
 from kinfold.plans.selection.availability import data_availability
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
-from kinfold.sources.listing import list_for_rows, listed_files
+from kinfold.sources.listing import DICTIONARY, list_for_rows, listed_files
 from kinfold.workspace import materialize, output_folder
 
 FEVER_RECORDS = ("REC01", "REC21", "REC43")
@@ -44,12 +45,15 @@ def fever_input_manifest(
     specs_dir: str = "/data/specs/",
     downloads_dir: str = "/data/downloads/",
     max_age: int = MAX_AGE,
+    listing_root: str | None = None,
 ) -> DataFrame:
     """List the record files, dictionary, GPS file and case definition of each reviewed survey.
 
-    The three folders are paths in the archive's listing. Writes the CSV `fever_surveys_not_run`.
+    The three folders are paths in the archive's listing, or below `listing_root` on disk.
+    Writes the CSV `fever_surveys_not_run`.
     """
     archive = Archive(spark, data_dir)
+    archive = archive.with_tables(file_listing=listing_of(archive, listing_root))
     runnable, skipped = split_where(materialize(screen_health_files(archive, records_dir)), "skipped_for IS NULL")
     report_path = f"{output_folder(spark, output_dir)}/fever_surveys_not_run"
     write_csv(skipped, report_path, ["source_path", "file_code", "skipped_for"])
@@ -59,18 +63,16 @@ def fever_input_manifest(
     located = list_for_rows(
         runnable.withColumn("gps_dir", gps_dir), "gps_dir", "*.shp", archive.file_listing, "shapefile", first_only=True
     )
-    record_paths = [
-        fill_template("{folder}{code}.{record}.CSV", folder=as_folder(records_dir), code=code, record=record).alias(
-            f"{record.lower()}_path"
-        )
-        for record in FEVER_RECORDS
-    ]
+
+    def input_path(folder: str, ending: str) -> Column:
+        return fill_template("{folder}{code}.{ending}", folder=as_folder(folder), code=code, ending=ending)
+
     return located.select(
         "source_path",
         "file_code",
         F.expr("1 - has_fever_data AS use_ari"),
         F.coalesce("shapefile", F.lit(ABSENT)).alias("shapefile"),
-        *record_paths,
-        fill_template("{folder}{code}.FlatRecordSpec.csv", folder=as_folder(specs_dir), code=code).alias("spec_path"),
+        *[input_path(records_dir, f"{record}.CSV").alias(f"{record.lower()}_path") for record in FEVER_RECORDS],
+        input_path(specs_dir, f"{DICTIONARY}.csv").alias("spec_path"),
         F.lit(max_age).alias("max_age"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.columns import union_branches
-from kinfold.operators.lookups import lookup_merge
+from kinfold.operators.ordering import distinct_by
 from kinfold.plans.antimalarial.use import drug_files, use_by_area, use_by_child
 from kinfold.plans.fever.outcomes import classify_children
 from kinfold.plans.fever.summaries import cluster_summary, regional_summary
@@ -31,7 +31,7 @@ def map_layer(name: str, results: DataFrame, shapes: DataFrame, area: str) -> Da
     """One feature per result row: its figures as JSON `properties`, and its `geometry` if it has a shape."""
     key = ["survey_id", area]
     features = results.select(*key, F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("properties"))
-    placed = lookup_merge(features, shapes.select(*key, "geometry").dropna(), key, ["geometry"], how="left")
+    placed = features.join(distinct_by(shapes.select(*key, "geometry").dropna(), key, ["geometry"]), key, "left")
     return placed.select(F.lit(name).alias("layer"), "survey_id", F.col(area).alias("area"), "geometry", "properties")
 
 

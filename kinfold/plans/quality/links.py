@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.functions.cells import household_key
 from kinfold.operators.aggregates import count_by_source
 from kinfold.operators.columns import derive, union_branches
-from kinfold.operators.flatten import Key, RecordTable, check_join_cardinality, join_embedded_key
+from kinfold.operators.flatten import Key, RecordTable, check_join_cardinality
 from kinfold.operators.lookups import semi_filter
 from kinfold.operators.reconcile import match_report
 from kinfold.operators.routing import route_first_match
+from kinfold.operators.skew import join_skewed
 from kinfold.plans.records import current_numbers, has_usable_key
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, HOUSEHOLD_KEY, WOMAN_KEY, Archive
 from kinfold.workspace import materialize
@@ -68,11 +70,12 @@ def woman_household_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     Results are grouped by the woman's own codes, so these are the rows that may sit in the wrong place.
     """
     archive = Archive(spark, data_dir)
-    women = current_numbers(archive.women, WOMAN_KEY, *[hers for hers, _ in PLACE_VARIABLES.values()])
-    households = current_numbers(archive.households, HOUSEHOLD_KEY, *[its for _, its in PLACE_VARIABLES.values()])
+    her_places, its_places = zip(*PLACE_VARIABLES.values())
+    women = current_numbers(archive.women, WOMAN_KEY, *her_places).withColumn("hhid", household_key())
+    households = current_numbers(archive.households, HOUSEHOLD_KEY, *its_places, found=F.lit(True))
     tests = {
-        "no_household": "hhid IS NULL",
+        "no_household": "found IS NULL",
         **{f"{place}_differs": f"({hers} != {its}) IS TRUE" for place, (hers, its) in PLACE_VARIABLES.items()},
     }
-    compared = derive(join_embedded_key(women, households, CASEID, HHID), **tests)
-    return compared.where(" OR ".join(tests)).select(*WOMAN_KEY, *tests)
+    paired = join_skewed(women, households, HOUSEHOLD_KEY, "left", archive.women.withColumn("hhid", household_key()))
+    return derive(paired, **tests).where(" OR ".join(tests)).select(*WOMAN_KEY, *tests)

@@ -1,4 +1,4 @@
-"""Narrowing a run to some surveys."""
+"""What a run takes in: all surveys or some, from the archive's tables or straight from the files."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.operators.lookups import semi_filter
 from kinfold.sources.archive import Archive
+from kinfold.sources.listing import list_files
 from kinfold.sources.raw_files import read_record_lines
 from kinfold.workspace import materialize
 
@@ -27,3 +28,8 @@ def raw_lines(archive: Archive, surveys: Surveys, csv_folders: Sequence[str] = (
     if not csv_folders:
         return only_surveys(archive.record_lines, surveys)
     return materialize(only_surveys(read_record_lines(archive.spark, csv_folders), surveys))
+
+
+def listing_of(archive: Archive, listing_root: str | None) -> DataFrame:
+    """The files that lie below `listing_root` now if it is given, else the archive's listing."""
+    return archive.file_listing if listing_root is None else list_files(archive.spark, listing_root)

@@ -35,6 +35,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def busy_partitions(spark: SparkSession) -> int:
+    """Partitions for few rows with much work in them, which Spark would put in one task going by their size."""
+    return min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that a small one does not leave the cluster idle, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

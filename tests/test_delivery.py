@@ -68,6 +68,18 @@ def test_the_study_runs_on_the_imported_archive(spark, imported, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/results/national_with_indicators").count() == 1
 
 
+def test_manifests_can_list_the_folders_themselves(spark, imported, tmp_path):
+    root = imported.removesuffix("/archive")
+    folders = dict(records_dir=f"{root}/updates", downloads_dir=f"{root}/downloads", listing_root=root)
+    manifest = JOBS["fever_input_manifest"](spark, imported, **folders)
+    assert rows(manifest, "file_code", "use_ari", "shapefile") == [("7.AAIR61", 0, f"{root}/downloads/7/AAGE61FL.shp")]
+
+    root = put(tmp_path, {"named/aair62.REC43.csv": "x", "gps/7/AAGE61FL.shp": "x", "other/AAGE62FL.shp": "x"})
+    folders = dict(records_dir=f"{root}/named", gps_dir=f"{root}/gps", listing_root=root)
+    found = JOBS["antimalarial_by_child_manifest"](spark, "no archive", **folders).where("present")
+    assert rows(found, "input_name", "gps_name", "runnable") == [("REC43", "AAGE61FL", False)]
+
+
 def test_jobs_are_listed_and_described(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(JOBS)
