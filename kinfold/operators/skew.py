@@ -5,7 +5,6 @@ was just reduced to one row per key does not, so lookups go through these joins
 broadcast without a check of its size, and none if the session has turned broadcasts off.
 """
 
-import math
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
@@ -25,8 +24,8 @@ BROADCAST_BYTES = 128 * MEGABYTE
 TINY_INPUT_BYTES = MEGABYTE
 # Input below this size on disk fits one task, however its keys fall.
 SKEW_CHECK_BYTES = 32 * MEGABYTE
-# Sampled keys per shuffle partition: enough to tell a key that fills a task from one that does not.
-SAMPLE_PER_PARTITION = 400
+# Input sampled per shuffle partition: some thousand rows, enough to tell whether a key would fill a task.
+SAMPLE_BYTES_PER_PARTITION = 32 * 1024
 # A hot key is cut finer than one task's share, because its pieces are placed by hash.
 PIECES_PER_PARTITION = 4
 
@@ -60,20 +59,22 @@ def by_size(df: DataFrame) -> DataFrame:
 
 
 def _find_hot_keys(keys: DataFrame) -> DataFrame | None:
-    partitions, total = shuffle_partitions(keys.sparkSession), max(keys.count(), 1)
-    fraction = min(1.0, SAMPLE_PER_PARTITION * partitions / total)
-    task_share = total * fraction / partitions
-    counts = keys.sample(fraction, seed=0).groupBy(*map(quote, keys.columns)).agg(F.count("*").alias("_rows"))
-    hot = counts.where(F.col("_rows") > math.ceil(task_share / 2))
-    hot = hot.withColumn("_pieces", F.ceil(F.col("_rows") * (PIECES_PER_PARTITION / task_share))).drop("_rows")
-    hot = checkpoint(hot)
-    return None if hot.isEmpty() else hot
+    partitions = shuffle_partitions(keys.sparkSession)
+    sample = keys.sample(min(1.0, SAMPLE_BYTES_PER_PARTITION * partitions / max(input_bytes(keys), 1)), seed=0)
+    counts = checkpoint(sample.groupBy(*map(quote, keys.columns)).agg(F.count("*").alias("_rows")))
+    total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
+    task_share = (total or 0) / partitions
+    limit = max(task_share / 2, 1)
+    if (largest or 0) <= limit:
+        return None
+    pieces = F.ceil(F.col("_rows") * (PIECES_PER_PARTITION / task_share))
+    return counts.where(F.col("_rows") > limit).withColumn("_pieces", pieces).drop("_rows")
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill over half a task, with the number of `_pieces` to cut each into; None if none would.
 
-    There are at most about two per shuffle partition, so the list is safe to broadcast. Shares are estimated
+    There are fewer than two per shuffle partition, so the list is safe to broadcast. Shares are estimated
     from a sample, which decides only where rows are sent. A DataFrame is searched once for the same keys.
     """
     if df.isStreaming or input_bytes(df) < SKEW_CHECK_BYTES:
