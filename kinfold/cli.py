@@ -4,9 +4,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from kinfold.jobs import JOBS
+from kinfold.plans.extract.request import ExtractRequest
 from kinfold.plans.ingest.delivery import Delivery, import_delivery
 from kinfold.session import build_session
 from kinfold.sources.tables import save_table
@@ -37,35 +38,38 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the archive's tables")
         command.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
         command.add_argument("--master", help="the Spark master, if spark-submit does not give one")
-    run.add_argument("--output", help="the folder for the job's outputs and its result; else the result is only shown")
+    run.add_argument("--output", help="the folder for the outputs of a job that writes any")
+    run.add_argument("--result", help="a folder to store the returned table in; without it, its first rows are shown")
     return parser
 
 
-def _checked(parser: argparse.ArgumentParser, target, *arguments, **settings) -> dict:
-    """The settings, once it is known that `target` takes them; better to learn that before Spark starts."""
+def _require_accepted(parser: argparse.ArgumentParser, target: Callable, /, *arguments, **settings) -> None:
+    """Stop unless `target` takes these settings; better to learn that before Spark starts."""
     try:
         inspect.signature(target).bind(*arguments, **settings)
     except TypeError as error:
         parser.error(f"{target.__name__} {error}")
-    return settings
 
 
 def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
-    settings = _checked(parser, job, None, args.data_dir, **dict(args.set))
-    if args.output and "output_dir" in inspect.signature(job).parameters:
-        settings["output_dir"] = args.output
+    settings = dict(args.set, **({"output_dir": args.output} if args.output else {}))
+    _require_accepted(parser, job, None, args.data_dir, **settings)
+    if "request" in settings:
+        settings["request"] = ExtractRequest(settings["request"])
     result = job(build_session(f"kinfold {args.job}", args.master), args.data_dir, **settings)
-    if args.output:
-        result = save_table(result, f"{args.output}/results/{args.job}")
-    result.show()
+    if args.result:
+        save_table(result, args.result)
+    else:
+        result.show()
 
 
 def _describe(name: str) -> None:
     print(inspect.getdoc(JOBS[name]))
     for parameter in inspect.signature(JOBS[name]).parameters.values():
         if parameter.default is not parameter.empty and parameter.name != "output_dir":
-            print(f"  --set {parameter.name}=...  (default: {parameter.default!r})")
+            default = json.dumps(parameter.default, default=lambda request: request.variables)
+            print(f"  --set {parameter.name}=...  (default: {default})")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -82,6 +86,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "run":
         _run(parser, args)
     else:
-        delivery = Delivery(**_checked(parser, Delivery, **dict(args.set)))
+        _require_accepted(parser, Delivery, **dict(args.set))
+        delivery = Delivery(**dict(args.set))
         tables = import_delivery(build_session("kinfold import", args.master), delivery, args.data_dir)
         print(f"Imported {', '.join(tables) or 'nothing'}")

@@ -4,7 +4,7 @@ Short labels share most of their words, so an index from word to labels would pa
 These joins instead derive from each set the few keys on which a partner must agree.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.text import digest
@@ -16,16 +16,24 @@ from kinfold.workspace import materialize
 SHORT_SET = 12
 
 
+def _toggled(key: str, word: str) -> str:
+    """SQL for a set's key with one word put in or taken out."""
+    return f"struct({key}.high ^ xxhash64(1, {word}) AS high, {key}.low ^ xxhash64(2, {word}) AS low)"
+
+
+def set_key(words: str) -> Column:
+    """A 128-bit name for a list of distinct words, given as SQL, that is the same in any order of the words."""
+    return F.expr(f"aggregate({words}, struct(0L AS high, 0L AS low), (key, word) -> {_toggled('key', 'word')})")
+
+
 def one_word_apart(sets: DataFrame) -> DataFrame:
-    """Link each distinct, sorted set of `words` (`a`) to the non-empty sets that lack exactly one of them (`b`).
+    """Link each set (`a`) to the non-empty sets that lack exactly one of its words (`b`).
 
-    A set is named by the `digest` of its words joined with spaces.
+    `sets` has the `words` and their `set_key` as `node`. The work is linear in the number of words.
     """
-    name = digest(F.array_join("words", " "))
-    shortened = sets.where("size(words) > 1").select(name.alias("a"), "words")
-    shortened = shortened.select("a", "words", F.explode("words").alias("word"))
-    shortened = shortened.select("a", digest(F.expr("array_join(array_remove(words, word), ' ')")).alias("b"))
-    return shortened.join(sets.select(name.alias("b")), "b", "left_semi").select("a", "b")
+    shortened = sets.where("size(words) > 1").selectExpr("node AS a", "explode(words) AS word").distinct()
+    links = shortened.selectExpr("a", f"{_toggled('a', 'word')} AS b")
+    return links.join(sets.selectExpr("node AS b"), "b", "left_semi").select("a", "b")
 
 
 def _shareable_words(queries: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
@@ -62,9 +70,11 @@ def _match_by_subsets(queries: DataFrame, known: DataFrame, threshold: float, lo
 def _match_by_rare_words(queries: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
     """Sets that are similar enough must share one of their rarest words (Bayardo, Ma and Srikant, WWW 2007)."""
     rarest = f"explode(slice(shared, 1, size(shared) - int(ceil({threshold} * size)) + 1)) AS word"
-    offers = known.selectExpr("id AS match", "size AS match_size", "shared AS match_shared", rarest)
-    pairs = queries.selectExpr("*", rarest).join(offers, "word")
-    pairs = pairs.where(f"least(size, match_size) / greatest(size, match_size) >= {threshold}")
+    index = known.selectExpr("id AS match", "size AS other", rarest)
+    pairs = queries.selectExpr("id", "size", rarest).join(index, "word")
+    pairs = pairs.where(f"least(size, other) / greatest(size, other) >= {threshold}").select("id", "match").distinct()
+    offers = known.selectExpr("id AS match", "size AS match_size", "shared AS match_shared")
+    pairs = pairs.join(queries, "id").join(offers, "match")
     pairs = pairs.withColumn("overlap", F.expr("size(array_intersect(shared, match_shared))"))
     return pairs.selectExpr("id", "match", "overlap / (size + match_size - overlap) AS similarity")
 

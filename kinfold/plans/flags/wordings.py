@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.text import digest, word_set
 from kinfold.operators.components import connected_components
 from kinfold.operators.dictionary import with_wording
-from kinfold.operators.similarity import most_similar, one_word_apart
+from kinfold.operators.similarity import most_similar, one_word_apart, set_key
 from kinfold.operators.skew import join_skewed
 from kinfold.plans.flags.judgements import REVIEWED, judgements, source_questions
 from kinfold.sources.archive import Archive
@@ -22,10 +22,10 @@ def question_label_families(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = with_wording(source_questions(Archive(spark, data_dir).record_spec))
     wordings = asked.groupBy("wording").agg(F.count_distinct("survey_id").alias("surveys"))
     # Wordings with equal words are one node. One without words stands alone, under its own text.
-    identity = F.expr("if(size(words) = 0, wording, array_join(words, ' '))")
-    wordings = materialize(wordings.withColumn("words", word_set("wording")).withColumn("node", digest(identity)))
+    node = set_key("if(size(words) = 0, array(wording), words)")
+    wordings = materialize(wordings.withColumn("words", word_set("wording")).withColumn("node", node))
 
-    components = connected_components(one_word_apart(wordings.select("words").distinct()))
+    components = connected_components(one_word_apart(wordings))
     members = join_skewed(wordings, components, ["node"], "left")
     members = members.select("wording", "surveys", F.coalesce("component", "node").alias("component"))
     members = materialize(members)

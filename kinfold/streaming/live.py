@@ -27,25 +27,33 @@ class LiveTable:
         return self.read()
 
 
-def _resumable(stream: DataFrame, path: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{path}_progress")
+def by_batch(
+    stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None], mode: str = "append"
+) -> LiveTable:
+    """Hand each micro-batch and its number to `apply`, which brings `table` up to date."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}_progress")
+    return LiveTable(writer.foreachBatch(apply), table.read)
 
 
-def by_batch(stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None]) -> LiveTable:
-    """Hand each micro-batch and its number to `apply`, which brings `table` up to date."""
-    return LiveTable(_resumable(stream, table.path).foreachBatch(apply), table.read)
+def _stored(stream: DataFrame, table: StoredTable, mode: str) -> LiveTable:
+    def store(batch: DataFrame, version: int) -> None:
+        if version in table.versions():
+            # A replay has nothing to add, but Spark commits a batch's state only if its rows are read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.merge(batch, version)
+
+    return by_batch(stream, table, store, mode)
 
 
 def appended(stream: DataFrame, path: str) -> LiveTable:
     """Append every row of a stream to a table, exactly once."""
-    table = StoredTable(stream.sparkSession, path, stream.schema)
-    return by_batch(stream, table, table.merge)
+    return _stored(stream, StoredTable(stream.sparkSession, path, stream.schema), "append")
 
 
 def upserted(aggregate: DataFrame, path: str, keys: Sequence[str]) -> LiveTable:
     """Keep a streaming aggregate in a table, writing only the groups that a micro-batch changed."""
-    table = StoredTable(aggregate.sparkSession, path, aggregate.schema, keys)
-    return LiveTable(_resumable(aggregate, path).outputMode("update").foreachBatch(table.merge), table.read)
+    return _stored(aggregate, StoredTable(aggregate.sparkSession, path, aggregate.schema, keys), "update")
 
 
 def add_to_totals(table: StoredTable, changes: DataFrame, groups: Sequence[str], version: int) -> DataFrame:

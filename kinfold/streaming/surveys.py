@@ -12,16 +12,25 @@ from kinfold.plans.selection.countries import with_country
 from kinfold.plans.selection.eligibility import DOWNLOAD_IDENTITY
 from kinfold.sources.archive import Archive
 from kinfold.sources.listing import DICTIONARY, listed_files
-from kinfold.streaming.live import LiveTable, appended, upserted
+from kinfold.sources.tables import StoredTable
+from kinfold.streaming.live import LiveTable, by_batch, upserted
 from kinfold.workspace import output_folder
 
 FEVER_INPUTS = (DICTIONARY, *FEVER_RECORDS)
 
 
 def live_new_downloads(downloads: DataFrame, countries: DataFrame, folder: str) -> LiveTable:
-    """The table `new_survey_downloads`, from a stream of the download log."""
+    """The table `new_survey_downloads`, from a stream of the download log.
+
+    The table is its own memory. `dropDuplicates` would do too, but sends every repeat through the shuffle.
+    """
     endemic = with_country(downloads.select(*DOWNLOAD_IDENTITY), countries).where("endemic").drop("endemic")
-    return appended(endemic.dropDuplicates(DOWNLOAD_IDENTITY), f"{folder}/new_survey_downloads")
+    announced = StoredTable(endemic.sparkSession, f"{folder}/new_survey_downloads", endemic.schema)
+
+    def apply(batch: DataFrame, version: int) -> None:
+        announced.merge(batch.distinct().subtract(announced.read(before=version)), version)
+
+    return by_batch(endemic, announced, apply)
 
 
 def stream_new_survey_downloads(

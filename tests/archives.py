@@ -85,14 +85,16 @@ def session_settings(spark, settings: dict[str, str]):
 
 
 @contextmanager
-def stopping_at(version_folder: str):
-    """Expect the block to be cut short just before a stored table writes the version whose folder has this text."""
+def stopping_at(version_folder: str, written: bool = False):
+    """Expect the block to be cut short just before, or just after, a stored table writes a certain version."""
     write = StoredTable._write
 
     def write_or_stop(table, rows, version, kind):
-        if version_folder in table._folder(version, kind):
+        stop = version_folder in table._folder(version, kind)
+        if written or not stop:
+            write(table, rows, version, kind)
+        if stop:
             raise RuntimeError("stopped by the test")
-        write(table, rows, version, kind)
 
     with patch.object(StoredTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield

@@ -1,9 +1,7 @@
 """Comparing Spark's results with DuckDB's and with rows written out in a test."""
 
-import io
 import math
 from collections import defaultdict
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -60,9 +58,7 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def stated(data_dir: str, name: str) -> list[dict]:

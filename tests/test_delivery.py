@@ -61,11 +61,17 @@ def test_the_import_fills_every_table(spark, imported):
 
 
 def test_the_study_runs_on_the_imported_archive(spark, imported, tmp_path):
-    main(["run", "national_with_indicators", imported, "--output", str(tmp_path)])
+    main(["run", "national_with_indicators", imported, "--output", str(tmp_path), "--result", f"{tmp_path}/result"])
     (row,) = csv_rows(tmp_path / "national_with_indicators")
     expected = {"year_to": "2009", "total_children": "6.0", "fever_full_treat_prop": "0.5", "gdp": "6.5"}
     assert expected.items() <= row.items()
-    assert spark.read.parquet(f"{tmp_path}/results/national_with_indicators").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 1
+
+
+def test_a_request_on_the_command_line(spark, imported, tmp_path):
+    request = json.dumps({"REC21": ["BIDX"], "REC43": ["H22"]})
+    main(["run", "flat_birth_extract", imported, "--output", str(tmp_path), "--set", f"request={request}"])
+    assert sorted(row["rec43_h22"] for row in csv_rows(tmp_path)) == ["1", "1", "None"]
 
 
 def test_manifests_can_list_the_folders_themselves(spark, imported, tmp_path):

@@ -9,8 +9,9 @@ import pytest
 
 from kinfold.plans.demography.weights import approx_distinct_respondents, approx_weight_quantiles, rake_survey_weights
 from kinfold.plans.fever.uncertainty import bootstrap_treatment_error
-from kinfold.plans.flags.wordings import suggest_flags_from_similar_labels
+from kinfold.plans.flags.wordings import question_label_families, suggest_flags_from_similar_labels
 from kinfold.sources.archive import Archive
+from tests.archives import write_archive
 from tests.compare import grouped, rows, stated
 
 by_survey = itemgetter("survey_id")
@@ -108,3 +109,13 @@ def test_suggestions_come_from_a_most_similar_wording(spark, data_dir):
             votes = [row["n_full"] for row in known[nearest]]
             assert score == best == similarity(wording, nearest)
             assert suggestion == int(votes.count(1) > votes.count(0))
+
+
+def test_very_long_labels_are_compared_whole(spark, tmp_path):
+    long = " ".join(f"word{number}" for number in range(20_000))
+    spec = [dict(survey_id=1, var_name="H32A", label=label) for label in (long, f"{long} more", f"{long} much else")]
+    sheet = [dict(sheet="reviewed", label=long, full_treat="1")]
+    data_dir = write_archive(tmp_path, record_spec=spec, flag_sheets=sheet)
+    assert rows(question_label_families(spark, data_dir), "family_size") == [(1,), (2,), (2,)]
+    scores = rows(suggest_flags_from_similar_labels(spark, data_dir), "similarity")
+    assert scores == [(20_000 / 20_002,), (20_000 / 20_001,)]

@@ -10,13 +10,14 @@ from kinfold.check_sql import check_sql
 from kinfold.jobs import JOBS
 from kinfold.operators.flatten import FanOutWarning
 from kinfold.plans.corrections.batches import HealthStore
-from kinfold.plans.extract.request import ExtractRequest
+from kinfold.plans.extract.request import CASEID, HHID, ExtractRequest
 from kinfold.plans.maps import publish_map_layers
 from kinfold.plans.selection.availability import data_availability
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
+from kinfold.sources.listing import RECORD_FOLDERS
 from tests.archives import csv_files, csv_rows, deliver, file_lines, put, stopping_at, write_archive
-from tests.compare import assert_matches_sql, rows, stated
+from tests.compare import assert_matches_sql, grouped, rows, stated
 
 
 def write_times(folder) -> dict:
@@ -76,6 +77,30 @@ def test_flat_extract_straight_from_files_on_disk(spark, tmp_path, skip_blank, e
     assert [row.rech2_hv270 for row in flat.collect()] == expected
 
 
+def test_files_on_disk_give_the_same_extract_as_their_lines(spark, sample_dir, tmp_path):
+    files = grouped(rows(Archive(spark, sample_dir(0.001)).record_lines, "path", "line_no", "line"), itemgetter(0))
+    put(tmp_path, {path[1:]: "".join(f"{line}\r\n" for *_, line in lines) for path, lines in files.items()})
+    folders = [f"{tmp_path}{folder}" for folder in RECORD_FOLDERS]
+    flat = JOBS["flat_extract_from_files"](spark, "no archive", folders=folders, from_disk=True)
+    assert_matches_sql(flat, sample_dir(0.001), check_sql("flat_extract_from_files"))
+
+
+@pytest.mark.parametrize(
+    ("extract", "expected"),
+    [
+        (ExtractRequest({"RECH1": ["HV105"]}), ["3"]),
+        (ExtractRequest({"RECH1": ["HV105"]}, master="REC01"), ["30"]),
+        (ExtractRequest({"RECH1": ["HV105"]}, overrides={"RECH1": [(CASEID, HHID)]}), ["3", "30"]),
+        (ExtractRequest({"REC21": ["BIDX"]}, master="RECH1"), ["1", "None"]),
+    ],
+)
+def test_the_roster_joins_by_line_number_unless_overridden(spark, tmp_path, extract, expected):
+    family = dict(row_id=1, survey_id=1, hhid="  1", caseid="  1  1", bidx="1", b16="2", v003="1")
+    members = [dict(family, hvidx="1", hv105="30"), dict(family, row_id=2, hvidx="2", hv105="3")]
+    data_dir = write_archive(tmp_path, births=[family], women=[family], members=members)
+    assert [cell for _, cell in rows(JOBS["flat_birth_extract"](spark, data_dir, request=extract))] == expected
+
+
 def test_the_birth_extract_takes_any_request_on_loaded_records(spark, odd_dir):
     births = JOBS["flat_birth_extract"](spark, odd_dir, request=ExtractRequest({"REC21": ["B99"]}), surveys=[2])
     assert rows(births) == [(2, "N/A")] * Archive(spark, odd_dir).births.where("survey_id = 2").count()

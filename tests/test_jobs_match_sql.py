@@ -1,6 +1,7 @@
 """Every job whose result SQL can state is compared with that statement, on sample data and on awkward rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,16 +24,24 @@ JOBS_WITH_LARGE_DATA_PATHS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_archive(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir(0.001))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", physical_plan(result))
-    assert_matches_sql(result, sample_dir(0.001), check_sql(name))
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def comparisons(request, spark, sample_dir, odd_dir):
+    """The outcome for each selected job. Several run at a time, since one alone leaves most cores idle."""
+    data_dir = sample_dir(0.001) if request.param == "sample" else odd_dir
+
+    def compare(name: str) -> None:
+        result = JOBS[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", physical_plan(result))
+        assert_matches_sql(result, data_dir, check_sql(name))
+
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, check_sql(name))
+def test_a_job_gives_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_LARGE_DATA_PATHS)

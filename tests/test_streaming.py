@@ -25,15 +25,20 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_three_deliveries_in_no_order_with_a_stop_in_the_second(spark, tmp_path, name):
+def test_three_deliveries_in_no_order_with_stops_before_and_after_a_write(spark, tmp_path, name):
     tables, (streamed, result_table) = odd_tables(seed=2), STREAMS[name]
     data_dir = write_archive(tmp_path / "data", **{**tables, **{table: tables[table][::3] for table in streamed}})
 
+    def run():
+        return JOBS[name](spark, data_dir, f"{tmp_path}/out", files_per_batch=1)
+
     def deliver_and_run(third: int):
         for table in streamed:
             deliver(data_dir, table, tables[table][third::3])
-        return JOBS[name](spark, data_dir, f"{tmp_path}/out", files_per_batch=1)
+        return run()
 
+    with stopping_at(f"/{result_table}/00000000", written=True):
+        run()
     with stopping_at(f"/{result_table}/00000001"):
         deliver_and_run(1)
     assert_matches_sql(deliver_and_run(2), data_dir, check_sql(name))
