@@ -9,15 +9,19 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from kinfold.functions.names import ColumnOrName, Condition, as_column, quote
 from kinfold.operators.columns import rename_copy, union_branches
 from kinfold.operators.ordering import distinct_by
 from kinfold.operators.routing import first_match
-from kinfold.operators.skew import by_size, join_skewed, join_small_side
+from kinfold.operators.skew import by_size, is_large, join_skewed, join_small_side
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
+# Up to this many values are worth handing to a scan as a list.
+LISTED_VALUES = 1000
+
 
 def under_left_keys(right: DataFrame, on: JoinKeys) -> DataFrame:
     """The right side with its key columns named as on the left."""
@@ -112,10 +116,26 @@ def merge_collect(
     return merged.select(*map(quote, left.columns), F.coalesce(quote(name), F.array()).alias(name))
 
 
+def prune_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join with `wanted`, drop the rows that cannot match it, if that is cheap to tell.
+
+    It is when `wanted` has few values in an integer column. As a list they let Parquet skip row groups unread.
+    """
+    if not is_large(rows) or not isinstance(wanted.schema[column].dataType, IntegralType):
+        return rows
+    values = wanted.select(quote(column)).dropna().distinct().take(LISTED_VALUES + 1)
+    if len(values) > LISTED_VALUES:
+        return rows
+    return rows.where(f"{quote(column)} IN ({', '.join(str(value) for (value,) in values) or 'NULL'})")
+
+
 def semi_filter(left: DataFrame, right: DataFrame, on: JoinKeys, keep_matched: bool = True) -> DataFrame:
     """The left rows whose key is, or with `keep_matched` off is not, in a much smaller table."""
     keys = distinct_by(under_left_keys(right, on), list(on))
-    kept = join_small_side(left, keys, list(on), "left_semi" if keep_matched else "left_anti")
+    if keep_matched:
+        kept = join_small_side(prune_to(left, keys, keys.columns[0]), keys, list(on), "left_semi")
+    else:
+        kept = join_small_side(left, keys, list(on), "left_anti")
     return kept.select(*map(quote, left.columns))
 
 

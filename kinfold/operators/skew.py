@@ -45,6 +45,11 @@ def measured_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
+def is_large(df: DataFrame) -> bool:
+    """Whether a batch plan reads enough to repay a small job that looks at its keys first."""
+    return not df.isStreaming and input_bytes(df) >= SKEW_CHECK_BYTES
+
+
 def _broadcast_threshold(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -77,7 +82,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     There are fewer than two per shuffle partition, so the list is safe to broadcast. Shares are estimated
     from a sample, which decides only where rows are sent. A DataFrame is searched once for the same keys.
     """
-    if df.isStreaming or input_bytes(df) < SKEW_CHECK_BYTES:
+    if not is_large(df):
         return None
     found = _searched.setdefault(df, {})
     if tuple(keys) not in found:

@@ -8,7 +8,7 @@ from kinfold.plans.fever.outcomes import classify_children
 from kinfold.plans.fever.summaries import regional_summary
 from kinfold.sources.archive import Archive
 from kinfold.sources.tables import StoredTable
-from kinfold.workspace import output_folder
+from kinfold.workspace import materialize, output_folder
 
 REFRESHED_SCHEMA = (
     "survey_id bigint, region int, total_young double, fever_count double, full_treat_count double, "
@@ -38,5 +38,6 @@ def refresh_changed_surveys(spark: SparkSession, data_dir: str, output_dir: str
         first_delivery = archive.with_tables(child_health=archive.child_health.where("batch = 0"))
         regional = regional_summary(classify_children(first_delivery))
         table.replace(regional.selectExpr("*", "fever_count AS previous_fever_count", "false AS refreshed"))
-    refresh_surveys(table, archive, archive.child_health.where("batch != 0").select("survey_id"))
+    corrected = archive.child_health.where("batch != 0").select("survey_id").distinct()
+    refresh_surveys(table, archive, materialize(corrected))
     return table.read()

@@ -11,7 +11,7 @@ from kinfold.functions.paths import file_name, plain_path, root_name
 from kinfold.operators.columns import rename_copy
 from kinfold.operators.skew import join_small_side, scatter
 from kinfold.session import shuffle_partitions
-from kinfold.sources.filesystem import batched_listing, replacing_writer
+from kinfold.sources.filesystem import batched_listing, is_unfinished, replacing_writer
 
 Paths = str | Sequence[str]
 
@@ -44,6 +44,8 @@ def read_csv_text(spark: SparkSession, paths: Paths, sep: str = ",", encoding: s
 
 def read_stored_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back everything that `write_csv` or `write_per_survey` put below a folder, with declared columns."""
+    if is_unfinished(spark, path):
+        raise FileNotFoundError(f"The output in {path} is not finished")
     options = {"nullValue": NO_NULL_MARKER, "lineSep": "\n", "mode": "FAILFAST", "recursiveFileLookup": True}
     with batched_listing(spark):
         return _reader(spark).schema(schema).options(**options).csv(path)

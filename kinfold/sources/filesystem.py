@@ -59,6 +59,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def is_unfinished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to this folder is under way or was cut short."""
+    return exists(spark, f"{folder}/_temporary") and not is_complete(spark, folder)
+
+
 def complete_subfolders(spark: SparkSession, folder: str, inner: str | None = None) -> list[str]:
     """The sorted names of the folders in `folder` whose write, or that of their `inner` folder, ran to its end."""
     ending = f"/{inner}/{SUCCESS_MARKER}" if inner else f"/{SUCCESS_MARKER}"

@@ -112,7 +112,11 @@ class StoredTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         marks = ["_cleared"] if kind == CHANGES else []
         folder = self._folder(version, kind)
-        replacing_writer(rows.selectExpr(*self._typed(), *marks, f"{version}L AS _version"), folder).parquet(folder)
+        stamped = rows.selectExpr(*self._typed(), *marks, f"{version}L AS _version")
+        if self.keys:
+            # In order of the leading key, so that a read of a few keys skips most row groups.
+            stamped = stamped.sortWithinPartitions(self.keys[0])
+        replacing_writer(stamped, folder).parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored_schema = StructType(list(self.schema)).add("_cleared", "boolean").add("_version", "long")

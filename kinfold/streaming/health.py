@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.cells import WEIGHT_SCALE, numbers
 from kinfold.operators.columns import derive, project
+from kinfold.operators.lookups import prune_to
 from kinfold.operators.ordering import last_values
 from kinfold.operators.routing import split_where
 from kinfold.operators.skew import by_size
@@ -82,8 +83,9 @@ def live_regional_fever(health: DataFrame, children: DataFrame, folder: str) ->
     totals = StoredTable(health.sparkSession, f"{folder}/live_regional_fever", FEVER_TOTALS_SCHEMA, ["survey_id"])
 
     def apply(batch: DataFrame, version: int) -> None:
+        candidates = prune_to(children, batch, "survey_id")
         news = derive(
-            advances(batch, shares, version).join(by_size(children), list(HEALTH_KEY), "left"),
+            advances(batch, shares, version).join(by_size(candidates), list(HEALTH_KEY), "left"),
             share="if(h22 IN (0, 1) AND millionths IS NOT NULL, struct(region, millionths, h22), NULL)",
             previous_share="replaced.share",
         )

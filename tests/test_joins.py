@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.text import char_code
 from kinfold.operators import dictionary, flatten, lookups, nearest, reconcile, updates
 from kinfold.operators.flatten import FanOutWarning, Key, RecordTable
+from kinfold.workspace import materialize
 from tests.compare import physical_plan, rows
 
 CASEID, HHID = Key("caseid", 7), Key("hhid", 4)
@@ -57,6 +58,13 @@ def test_semi_filter_both_ways(left, right):
     assert rows(lookups.semi_filter(left, right, {"k": "code"}, keep_matched=False), "k") == [(None,), (2,)]
 
 
+@pytest.mark.parametrize("wanted", [0, 3, lookups.LISTED_VALUES + 1])
+def test_few_wanted_keys_reach_the_scan(spark, as_if_large, wanted):
+    kept = lookups.semi_filter(materialize(spark.range(2000)), spark.range(wanted), ["id"])
+    assert kept.count() == wanted
+    assert ("In(id" in physical_plan(kept)) == (wanted == 3)
+
+
 def test_the_best_tier_with_a_fact_wins(frame, left):
     facts = frame("k int, year int", (1, 1999), (1, 2004), (2, 1999))
     labelled = lookups.tier_by_existence(left, facts, ["k"], {"new": "year >= 2000", "old": "true"}, "None")

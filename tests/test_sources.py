@@ -103,6 +103,12 @@ def test_writing_some_surveys_again(frame, tmp_path, keep_others, expected):
     assert [row["v"] for row in csv_rows(tmp_path)] == expected
 
 
+def test_a_half_written_csv_output_is_not_read(spark, tmp_path):
+    folder = put(tmp_path, {"part-0.csv": "n\n1\n", "_temporary/0/part-1.csv": "n\n2\n"})
+    with pytest.raises(FileNotFoundError, match="not finished"):
+        csv_io.read_stored_csv(spark, folder, "n int")
+
+
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     put(tmp_path, {"notes.txt": "mine"})
     for path in (tmp_path, tmp_path / "notes.txt"):
