@@ -1,7 +1,8 @@
 """Join-updates: each returns the table as it is after the change.
 
 `source` may repeat a key; its first row by `order` counts. Fields that either side lacks are ignored.
-If `marker` is named, that column tells which rows found a source row.
+If `marker` is named, that column tells which rows found a source row. The target is shuffled only
+if the source is too large to broadcast.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.names import ColumnOrName, quote
 from kinfold.operators.columns import shaped_like
-from kinfold.operators.ordering import distinct_by, first_n_per_group
-from kinfold.operators.skew import by_size, join_skewed
+from kinfold.operators.ordering import first_n_per_group
+from kinfold.operators.skew import join_small_side
 
 
 def _transfer(
@@ -32,7 +33,7 @@ def _transfer(
         cells[name] = f"if(_new IS NULL, {quote(name) if keep_unmatched else 'NULL'}, _new.{quote(name)})"
     if marker:
         cells[marker] = "_new IS NOT NULL"
-    return join_skewed(target, lookup, keys, "left").selectExpr(*[f"{sql} AS {quote(n)}" for n, sql in cells.items()])
+    return join_small_side(target, lookup, keys, "left").selectExpr(*[f"{sql} AS {quote(n)}" for n, sql in cells.items()])
 
 
 def update_matched(
@@ -73,8 +74,8 @@ def replace_matched(
     """
     carried = [name for name in source.columns if name in keys or name in fields]
     lookup = first_n_per_group(source, keys, order).select(*map(quote, carried))
-    kept = join_skewed(target, lookup, keys, "left_anti").select(*map(quote, target.columns))
-    replacements = lookup.join(by_size(distinct_by(target, keys)), list(keys), "left_semi")
+    kept = join_small_side(target, lookup, keys, "left_anti").select(*map(quote, target.columns))
+    replacements = join_small_side(target.select(*map(quote, keys)), lookup, keys).distinct()
     if marker:
         kept, replacements = kept.withColumn(marker, F.lit(False)), replacements.withColumn(marker, F.lit(True))
     return append_rows(kept, replacements)

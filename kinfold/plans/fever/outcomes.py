@@ -14,7 +14,7 @@ from kinfold.operators.aggregates import any_by
 from kinfold.operators.columns import derive
 from kinfold.operators.skew import join_small_side
 from kinfold.plans.fever.symptoms import FEVER, MAX_AGE, RESPIRATORY_INFECTION, source_bit, source_set
-from kinfold.plans.flags.judgements import REVIEWED, judgements
+from kinfold.plans.flags.judgements import REVIEWED, judgements, with_returned_sheet
 from kinfold.plans.records import births_with_health, with_mothers
 from kinfold.sources.archive import BIRTH_KEY, Archive
 from kinfold.sources.tables import save_table
@@ -54,8 +54,16 @@ def classify_children(archive: Archive, max_age: int = MAX_AGE, mother_numbers:
 
 
 def child_fever_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_age: int = MAX_AGE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_age: int = MAX_AGE,
+    sheet_csv: str | None = None,
 ) -> DataFrame:
-    """Classify every child as young, ill and treated. Stores `child_outcomes` for the summaries to read."""
-    children = classify_children(Archive(spark, data_dir), max_age).select(*OUTCOME_COLUMNS)
+    """Classify every child as young, ill and treated. Stores `child_outcomes` for the summaries to read.
+
+    `sheet_csv` names a filled-in review sheet to use instead of the archive's judgements.
+    """
+    archive = with_returned_sheet(Archive(spark, data_dir), sheet_csv)
+    children = classify_children(archive, max_age).select(*OUTCOME_COLUMNS)
     return save_table(children, f"{output_folder(spark, output_dir)}/child_outcomes")

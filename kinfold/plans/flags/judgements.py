@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import number
+from kinfold.operators.columns import require_columns
+from kinfold.operators.updates import append_rows
+from kinfold.sources.archive import Archive
+from kinfold.sources.csv_files import read_csv_text
 
 # The sheet on sources of care, its earlier edition, and the sheet on antimalarial drugs.
 REVIEWED, EARLIER, DRUGS = "reviewed", "earlier", "drugs"
@@ -25,3 +29,13 @@ def judgements(flag_sheets: DataFrame, *sheets: str) -> DataFrame:
 def source_questions(spec: DataFrame) -> DataFrame:
     """The dictionary rows of questions about sources of care."""
     return spec.where(F.col("var_name").startswith(SOURCE_QUESTION_PREFIX))
+
+
+def with_returned_sheet(archive: Archive, sheet_csv: str | None) -> Archive:
+    """The archive with a filled-in review sheet in place of its own judgements, if the path of one is given."""
+    if sheet_csv is None:
+        return archive
+    sheet = read_csv_text(archive.spark, sheet_csv)
+    require_columns(sheet, ["survey_id", "var_name", "full_treat", "any_treat"])
+    others = archive.flag_sheets.where(F.col("sheet") != REVIEWED)
+    return archive.with_tables(flag_sheets=append_rows(others, sheet.withColumn("sheet", F.lit(REVIEWED))))

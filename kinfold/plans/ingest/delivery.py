@@ -160,7 +160,8 @@ def _delivered_tables(archive: Archive, delivery: Delivery) -> Iterator[tuple[st
 def import_delivery(spark: SparkSession, delivery: Delivery, data_dir: str) -> list[str]:
     """Write the archive tables that a delivery fills into `data_dir`, and return their names.
 
-    A table that the archive has already is an error: an import never replaces data.
+    A table that the archive has already is an error: an import never replaces data. Damaged lines of record
+    files stay in `record_lines` only, where `record_line_quarantine` finds them.
     """
     archive, written = Archive(spark, data_dir), []
     for table, rows in _delivered_tables(archive, delivery):

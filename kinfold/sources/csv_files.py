@@ -26,7 +26,7 @@ DIALECT = {
 }
 WRITE_OPTIONS = {**DIALECT, "encoding": "UTF-8", "lineSep": "\n"}
 # With a null marker that no cell holds, the reader takes a bare empty field as null and `""` as empty text.
-NO_NULL_MARKER = "\uffff"
+NO_NULL_MARKER = "\uffffnull\uffff"
 
 # A survey with more rows than this is written as several files, by several tasks.
 ROWS_PER_FILE = 2_000_000

@@ -7,7 +7,7 @@ import pytest
 from kinfold.cli import main
 from kinfold.jobs import JOBS
 from kinfold.sources.archive import TABLE_COLUMNS, Archive
-from tests.archives import csv_rows, put
+from tests.archives import csv_files, csv_rows, put
 from tests.compare import rows
 
 MOTHER = "           1  2"
@@ -68,6 +68,15 @@ def test_the_study_runs_on_the_imported_archive(spark, imported, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1
 
 
+def test_a_filled_in_sheet_goes_back_into_the_study(spark, imported, tmp_path):
+    JOBS["question_flag_sheet"](spark, imported, str(tmp_path))
+    (file,) = csv_files(tmp_path / "review_sheet")
+    # Saved as a spreadsheet program would, with the last two cells filled: any treatment, but not a full one.
+    file.write_text(file.read_text().replace(",,\n", ",1,0\n"), encoding="utf-8-sig", newline="\r\n")
+    children = JOBS["child_fever_outcomes"](spark, imported, sheet_csv=str(file))
+    assert rows(children, "bidx", "full_treat", "any_treat") == [("1", 0, 1), ("2", 0, 0), ("3", 0, 0)]
+
+
 def test_a_request_on_the_command_line(spark, imported, tmp_path):
     request = json.dumps({"REC21": ["BIDX"], "REC43": ["H22"]})
     main(["run", "flat_birth_extract", imported, "--output", str(tmp_path), "--set", f"request={request}"])
