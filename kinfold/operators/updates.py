@@ -33,7 +33,8 @@ def _transfer(
         cells[name] = f"if(_new IS NULL, {quote(name) if keep_unmatched else 'NULL'}, _new.{quote(name)})"
     if marker:
         cells[marker] = "_new IS NOT NULL"
-    return join_small_side(target, lookup, keys, "left").selectExpr(*[f"{sql} AS {quote(n)}" for n, sql in cells.items()])
+    joined = join_small_side(target, lookup, keys, "left")
+    return joined.selectExpr(*[f"{sql} AS {quote(name)}" for name, sql in cells.items()])
 
 
 def update_matched(

@@ -29,15 +29,22 @@ def refresh_surveys(table: StoredTable, archive: Archive, affected: DataFrame) -
 def refresh_changed_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """After corrections arrive, recompute the regional results of the corrected surveys only.
 
-    Keeps the table `regional_results`, which starts from the first delivery of health records, and returns
-    it. `previous_fever_count` is the figure first stored, so a repeated refresh changes nothing.
+    Keeps the table `regional_results`, which starts from the first delivery of health records, and returns it.
+    `previous_fever_count` is the figure first stored. `corrections_seen` is written last and notes which
+    corrections are in, so a later run takes only the surveys with new ones and a stopped one is redone.
     """
-    archive = Archive(spark, data_dir)
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/regional_results", REFRESHED_SCHEMA, ["survey_id"])
+    archive, out = Archive(spark, data_dir), output_folder(spark, output_dir)
+    table = StoredTable(spark, f"{out}/regional_results", REFRESHED_SCHEMA, ["survey_id"])
     if not table.exists():
         first_delivery = archive.with_tables(child_health=archive.child_health.where("batch = 0"))
         regional = regional_summary(classify_children(first_delivery))
         table.replace(regional.selectExpr("*", "fever_count AS previous_fever_count", "false AS refreshed"))
-    corrected = archive.child_health.where("batch != 0").select("survey_id").distinct()
-    refresh_surveys(table, archive, materialize(corrected))
+
+    corrections = archive.child_health.where("batch != 0").groupBy("survey_id")
+    arrived = corrections.agg(F.count("*").alias("corrections"), F.max("row_id").alias("last_row_id"))
+    seen = StoredTable(spark, f"{out}/corrections_seen", arrived.schema, ["survey_id"])
+    news = materialize(arrived.join(seen.read(), arrived.columns, "left_anti"))
+    if not news.isEmpty():
+        refresh_surveys(table, archive, news)
+        seen.merge(news)
     return table.read()

@@ -1,7 +1,7 @@
 """Tables that Structured Streaming keeps up to date as the archive's files arrive.
 
 Deliveries come months late and out of order, and none may be lost, so no watermark can ever release state.
-What is remembered per survey is small and lives in Spark's state store. What is remembered per record lives
+Aggregates per survey are small and live in Spark's state store. Whatever must be remembered row by row lives
 in Parquet tables, to which each micro-batch adds one version under its own number: a batch that is replayed
 after a stop reads the tables as they were before it and writes only what is still missing.
 """

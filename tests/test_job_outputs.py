@@ -122,12 +122,10 @@ def test_extract_from_request_files(spark, raw_dir, tmp_path):
     assert [row.asDict() for row in flat.collect()] == [{"survey_id": 2, "rec21_bidx": "1", "rech2_hv270": "4"}]
 
 
-def test_inferred_keys_give_the_same_extract_as_the_standard_ones(spark, sample_dir):
-    flat = JOBS["dictionary_driven_extract"](
-        spark, sample_dir(0.001), exclude=["REC11", "RECML", "RECH0", "RECH1"], min_share=0
-    )
-    columns = list(stated(sample_dir(0.001), "flat_extract_from_files")[0])
-    assert_matches_sql(flat.select(columns), sample_dir(0.001), check_sql("flat_extract_from_files"))
+def test_inferred_keys_give_the_same_extract_as_the_standard_ones(spark, data_dir):
+    flat = JOBS["dictionary_driven_extract"](spark, data_dir, exclude=["REC11", "RECML", "RECH0", "RECH1"], min_share=0)
+    columns = list(stated(data_dir, "flat_extract_from_files")[0])
+    assert_matches_sql(flat.select(columns), data_dir, check_sql("flat_extract_from_files"))
 
 
 def test_sorted_export_is_in_order_by_file_name(run, tmp_path):
@@ -262,6 +260,14 @@ def test_refresh_writes_only_the_corrected_surveys(spark, tmp_path):
     after = write_times(tmp_path / "out")
     assert before.items() <= after.items()
     assert rows(spark.read.parquet(*map(str, after.keys() - before.keys())).select("survey_id").distinct()) == [(2,)]
+    JOBS["refresh_changed_surveys"](spark, data_dir, f"{tmp_path}/out")
+    assert write_times(tmp_path / "out") == after
+
+
+def test_a_stopped_refresh_is_finished_by_the_next(run):
+    with stopping_at("corrections_seen"):
+        run("refresh_changed_surveys")
+    run("refresh_changed_surveys")
 
 
 def test_loading_a_survey_again_replaces_only_its_rows(spark, tmp_path):
