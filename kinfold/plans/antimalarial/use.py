@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import WEIGHT_SCALE, flag, is_yes_sql
 from kinfold.operators.aggregates import count_by_source, weighted_counts, with_ratios
 from kinfold.operators.ordering import last_values
-from kinfold.operators.skew import by_size, join_small_side
+from kinfold.operators.skew import by_size
 from kinfold.plans.fever.symptoms import FEVER, MAX_AGE
 from kinfold.plans.flags.judgements import DRUGS, judgements, sheet_rows
 from kinfold.plans.records import births_with_health, with_mothers
+from kinfold.plans.scope import narrowed
 from kinfold.sources.archive import BIRTH_KEY, Archive
 from kinfold.sources.csv_files import write_csv, write_per_survey
 from kinfold.sources.listing import RECORD_FOLDERS
@@ -57,12 +58,10 @@ def drugs_given(archive: Archive, files: DataFrame) -> DataFrame:
 def use_by_child(archive: Archive, files: DataFrame, max_age: int = MAX_AGE) -> DataFrame:
     """One row per weighted young child with fever, in the surveys that have a drug file and judgements of it."""
     judged = sheet_rows(archive.flag_sheets, DRUGS).select("survey_id").distinct()
-    covered = files.select("survey_id").join(judged, "survey_id")
-
-    children = births_with_health(archive, ["b8"], {"fever": F.expr(FEVER)})
+    covered = narrowed(archive, files.join(judged, "survey_id"))
+    children = births_with_health(covered, ["b8"], {"fever": F.expr(FEVER)})
     cases = children.where(F.col("fever") & (F.col("b8") < max_age))
-    cases = join_small_side(cases, covered, ["survey_id"], "left_semi", like=archive.births)
-    weighted = with_mothers(cases, archive, "v005", "v024", "v001").where("v005 IS NOT NULL")
+    weighted = with_mothers(cases, covered, "v005", "v024", "v001").where("v005 IS NOT NULL")
     return weighted.join(by_size(drugs_given(archive, files)), list(BIRTH_KEY), "left").select(
         *BIRTH_KEY,
         F.col("v024").alias("region"),

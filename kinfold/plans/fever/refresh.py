@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.operators.lookups import semi_filter
 from kinfold.plans.fever.outcomes import classify_children
 from kinfold.plans.fever.summaries import regional_summary
+from kinfold.plans.scope import narrowed
 from kinfold.sources.archive import Archive
 from kinfold.sources.tables import StoredTable
 from kinfold.workspace import materialize, output_folder
@@ -18,9 +18,7 @@ REFRESHED_SCHEMA = (
 
 def refresh_surveys(table: StoredTable, archive: Archive, affected: DataFrame) -> None:
     """Replace the stored rows of the `affected` surveys. Other surveys are dropped at the scans, before any shuffle."""
-    inputs = ("births", "women", "child_health", "flag_sheets")
-    narrowed = {name: semi_filter(archive.table(name), affected, ["survey_id"]) for name in inputs}
-    fresh = regional_summary(classify_children(archive.with_tables(**narrowed)))
+    fresh = regional_summary(classify_children(narrowed(archive, affected)))
     first = table.read().selectExpr("survey_id AS stored_survey", "region AS stored_region", "previous_fever_count")
     rows = fresh.join(first, F.expr("survey_id = stored_survey AND region <=> stored_region"), "left")
     table.merge(rows.withColumn("refreshed", F.lit(True)), clear=affected)

@@ -23,6 +23,12 @@ def only_surveys(rows: DataFrame, surveys: Surveys) -> DataFrame:
     return rows.where(F.col("survey_id").isin(list(surveys)))
 
 
+def narrowed(archive: Archive, surveys: Surveys) -> Archive:
+    """The archive with the births, women and health records of some surveys only."""
+    tables = ("births", "women", "child_health")
+    return archive.with_tables(**{name: only_surveys(archive.table(name), surveys) for name in tables})
+
+
 def raw_lines(archive: Archive, surveys: Surveys, csv_folders: Sequence[str] = ()) -> DataFrame:
     """The raw lines of some surveys: from the files in `csv_folders` if any are named, else from the archive."""
     if not csv_folders:

@@ -1,4 +1,4 @@
-"""Jobs that SQL cannot state, against plain Python over the same rows."""
+"""Estimates, calibration and label matching, against plain Python over the same rows."""
 
 import re
 from bisect import bisect_left, bisect_right
