@@ -22,7 +22,7 @@ PENALTY = 0.01
 
 
 def _with_word_features(rows: DataFrame) -> DataFrame:
-    words = rows.withColumn("words", F.coalesce(word_set("wording"), F.array()))
+    words = rows.withColumn("words", F.coalesce(word_set(fold("label")), F.array()))
     return HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES).transform(words)
 
 
@@ -35,15 +35,18 @@ def score_questions(questions: DataFrame, model: LogisticRegressionModel | str)
     """Add to rows with a `label` its `probability` of meaning full treatment, and the `predicted` flag.
 
     `model` is a fitted model, or the folder of `learn_question_flags`' models, of which the latest is used.
+    Each distinct label is scored once.
     """
     if isinstance(model, str):
         stored = _stored_models(questions.sparkSession, model)
         if not stored:
             raise FileNotFoundError(f"No model is stored in {model}")
         model = LogisticRegressionModel.load(stored[-1])
-    scored = model.transform(_with_word_features(questions.withColumn("wording", fold("label"))))
-    chance = vector_to_array(F.col("probability"))[1]
-    return scored.select(*questions.columns, chance.alias("probability"), flag(chance >= 0.5).alias("predicted"))
+    scored = model.transform(_with_word_features(questions.select("label").distinct()))
+    chances = scored.select("label", vector_to_array(F.col("probability"))[1].alias("probability"))
+    return join_small_side(questions, chances, ["label"], "left").select(
+        *questions.columns, "probability", flag("probability >= 0.5").alias("predicted")
+    )
 
 
 def learn_question_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,6 +63,6 @@ def learn_question_flags(spark: SparkSession, data_dir: str, output_dir: str | N
         "label",
     )
     questions = questions.where(F.isnotnull("survey_id") & is_worded("label"))
-    model = fit_logistic(_with_word_features(training_tallies(questions, [fold("label").alias("wording")])), PENALTY)
+    model = fit_logistic(_with_word_features(training_tallies(questions, ["label"])), PENALTY)
     model.save(f"{output_folder(spark, output_dir)}/question_flag_models/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
     return score_questions(questions, model).drop("label")

@@ -75,11 +75,14 @@ def bind_columns(files: DataFrame, variables: Sequence[str] | Mapping[str, Seque
     return files.withColumn("positions", F.transform(wanted, lambda name: position_in_header("header", name)))
 
 
+def _cell(field: Column, absent: str | None, blank: str | None = "") -> Column:
+    cell = F.coalesce(unescape(field), F.lit(absent))
+    return cell if blank == "" else F.when(field == "", F.lit(blank)).otherwise(cell)
+
+
 def bound_cell(index: int, absent: str | None = None, blank: str | None = "") -> Column:
     """A line's field for the variable bound at `index`; `absent` if the header lacks it, `blank` if it is empty."""
-    field = unescape(F.expr(f"get(fields, get(positions, {index}))"))
-    cell = F.coalesce(field, F.lit(absent))
-    return cell if blank == "" else F.when(field == "", F.lit(blank)).otherwise(cell)
+    return _cell(F.expr(f"get(fields, get(positions, {index}))"), absent, blank)
 
 
 def _with_files(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -126,22 +129,25 @@ def stage_records(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Parse several record types in one pass, and return each one's rows and the lines that were set aside.
 
-    The wanted cells are stored at `path`, in a folder per record, so that no line is parsed twice.
+    The wanted cells are stored at `path`, in a folder per record, so that no line is parsed twice. They are
+    stored as one list, which keeps the parsing code small enough to compile however many variables are wanted.
     """
-    width = max(len(names) for names in variables.values())
     checked = checked_lines(lines_of(lines, list(variables)), bind_columns(files, variables))
     details = ", ".join(name for name in REJECT_COLUMNS if name not in ("survey_id", "line_no"))
     parsed = checked.select(
         F.expr("if(reason IS NULL, concat('record-', record_name), 'rejected') AS part"),
         "survey_id",
         "line_no",
-        *[bound_cell(index, absent).alias(f"cell_{index}") for index in range(width)],
+        F.expr("transform(positions, place -> get(fields, place)) AS cells"),
         F.expr(f"if(reason IS NULL, NULL, struct({details})) AS reject"),
     )
     staged = save_table(parsed, path, partition_by=["part"])
 
     def rows_of(record: str) -> DataFrame:
-        cells = [F.col(f"cell_{index}").alias(name.lower()) for index, name in enumerate(variables[record])]
+        cells = [
+            _cell(F.expr(f"get(cells, {index})"), absent).alias(name.lower())
+            for index, name in enumerate(variables[record])
+        ]
         return staged.where(F.col("part") == f"record-{record}").select("survey_id", "line_no", *cells)
 
     rejected = staged.where("part = 'rejected'").select("survey_id", "line_no", "reject.*").select(*REJECT_COLUMNS)
