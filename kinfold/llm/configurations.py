@@ -8,17 +8,20 @@ memory depend on the sequence length only, never on the size of the corpus.
 
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
 # A length's price falls by the factor exp(-LEARNING_RATE) as its count gets covered.
-LEARNING_RATE = 0.1
+LEARNING_RATE = 0.7
 # In one step, a configuration covers at most this share of any length's count.
-STEP = 0.25
+STEP = 0.07
 # Configurations worth this much less than the best are used too, before the next knapsack is solved.
-SLACK = 0.002
+SLACK = 0.05
+# The passes over all counts, and how far prices are corrected after each.
+PASSES, CORRECTION_RATE = 8, 2.5
 # When rounding, configurations with more than this share of free room are given up; each value is tried.
 WASTE_LIMITS = (1.0, 1 / 16, 1 / 64, 1 / 256, 0.0, -1.0)
 
@@ -33,11 +36,10 @@ def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
     return worth, picks
 
 
-def solve_program(counts: np.ndarray) -> dict[Configuration, float]:
-    """How often to use each configuration, in fractions, so that all `counts[length]` are covered."""
-    capacity, lengths = len(counts) - 1, np.arange(len(counts))
-    uncovered, solution = counts.astype(float), Counter()
-    prices = np.where(counts > 0, lengths, 0.0)
+def _cover(counts: np.ndarray, prices: np.ndarray) -> Counter[Configuration]:
+    """Cover all counts in small steps, always by configurations worth nearly the most, whose lengths then get cheaper."""
+    capacity, uncovered, solution = len(counts) - 1, counts.astype(float), Counter()
+    prices = np.where(counts > 0, prices, 0.0)
     while prices.any():
         worth, picks = _knapsack(prices)
         starting_with, good = np.where(prices > 0, prices + worth[::-1], 0), (1 - SLACK) * worth[capacity]
@@ -59,6 +61,23 @@ def solve_program(counts: np.ndarray) -> dict[Configuration, float]:
     return solution
 
 
+def solve_program(counts: np.ndarray) -> Iterator[Counter[Configuration]]:
+    """Ever better solutions: how often to use each configuration, in fractions, to cover all `counts[length]`.
+
+    At the optimum, every configuration in use is worth the same. So after each pass, the prices of the lengths
+    that ended up in cheap configurations are multiplied up, and the next pass attends to them sooner.
+    """
+    prices = np.arange(len(counts)) / (len(counts) - 1)
+    for _ in range(PASSES):
+        solution = _cover(counts, prices)
+        yield solution
+        shortfall = np.zeros(len(counts))
+        for configuration, amount in solution.items():
+            members = list(configuration)
+            np.add.at(shortfall, members, amount * (1 - prices[members].sum()))
+        prices *= np.exp(CORRECTION_RATE * shortfall / np.maximum(counts, 1))
+
+
 def _round(solution: dict[Configuration, float], counts: np.ndarray, waste_limit: float) -> Counter[Configuration]:
     """Use tight configurations a whole number of times, then place the pieces left over by best fit, longest first."""
     capacity, left = len(counts) - 1, counts.tolist()
@@ -97,5 +116,5 @@ def choose_configurations(counts: np.ndarray) -> Counter[Configuration]:
 
     The last index of `counts` is the capacity of a sequence.
     """
-    solution = solve_program(counts)
+    solution = min(solve_program(counts), key=Counter.total)
     return min((_round(solution, counts, limit) for limit in WASTE_LIMITS), key=Counter.total)
