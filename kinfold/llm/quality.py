@@ -1,4 +1,4 @@
-"""Quality filtering: plain rules on a text's words, then a band of perplexities for each language."""
+"""Quality filtering: plain rules on a text's words, then bands of perplexities for each language."""
 
 from collections import Counter
 from dataclasses import dataclass
@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from kinfold.llm.batches import map_texts, utf8
 from kinfold.llm.corpus import read_documents, whole_text
 from kinfold.llm.language_model import LanguageModel, train_language_model
+from kinfold.operators.columns import derive
 from kinfold.operators.skew import join_small_side
 from kinfold.workspace import materialize
 
 SYMBOL_CHARACTERS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Log-perplexities are counted in bins this narrow, which makes their quartiles exact to a bin and repeatable.
+# A text's perplexity is taken per byte and per word: odd characters move the first, odd words the second.
+UNITS = ("byte", "word")
+# Log-perplexities are counted in bins this narrow, relative to their value. So quartiles are exact to a bin and
+# repeatable, and a language has a few thousand bins at most.
 BIN_WIDTH = 0.001
 
 
@@ -23,18 +27,21 @@ class QualityRules:
     """What a kept document must meet.
 
     It has at least `min_words`, and at most `max_repeat_percent` of them lie in windows of `repeat_window` words
-    that occur twice or more in it. Its log-perplexity lies no further than `below` times the interquartile range
-    under its language's lower quartile, as boilerplate and filler do, or `above` times over the upper one, as
-    gibberish does. That range counts as at least `least_range`, so that many copies of one text cannot close
-    the band. A language with fewer than `min_documents` has no reliable quartiles, and so no band.
+    that occur twice or more in it. And both its perplexities lie in its language's bands: boilerplate and filler
+    fall under them, and gibberish lies over them.
+
+    A band reaches `below` and `above` interquartile ranges from the language's median log-perplexity, on a relative
+    scale, with a range of at least `least_range`. For a text under `steady_words` it widens with the chance
+    variation of so short a mean. A language with fewer than `min_documents` has no sound quartiles, and no bands.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    below: float = 1.5
-    above: float = 3.0
-    least_range: float = 0.05
+    below: float = 2.5
+    above: float = 2.5
+    least_range: float = 0.015
+    steady_words: int = 250
     min_documents: int = 8
 
 
@@ -64,38 +71,66 @@ def text_measures(text: Column, repeat_window: int = 8) -> Column:
     return map_texts(lambda texts: [_measure(one, repeat_window) for one in utf8(texts)], result, text)
 
 
-def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The `lower` and `upper` bound of each `lang`, from a histogram of every row's `perplexity`."""
-    bins = scored.groupBy("lang", F.floor(F.log("perplexity") / BIN_WIDTH).alias("bin")).count()
-    language = Window.partitionBy("lang")
-    shares = bins.withColumn("share", F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language))
-    low, high = (F.min(F.when(F.col("share") >= share, F.col("bin"))) * BIN_WIDTH for share in (0.25, 0.75))
-    width = F.greatest(high - low, F.lit(rules.least_range))
-    bands = shares.groupBy("lang").agg(
-        F.exp(low - rules.below * width).alias("lower"),
-        F.exp(high + rules.above * width).alias("upper"),
-        F.sum("count").alias("documents"),
+def _quartiles(scored: DataFrame, min_documents: int) -> DataFrame:
+    """Per `language` and unit, the three quartiles of the logarithm of the log-perplexity. Copies count once."""
+    distinct = scored.select("language", *[f"{unit}_log_perplexity" for unit in UNITS]).distinct().toDF("language", *UNITS)
+    bins = distinct.unpivot("language", list(UNITS), "unit", "value").groupBy(
+        "language", "unit", (F.round(F.log("value") / BIN_WIDTH) * BIN_WIDTH).alias("bin")
+    )
+    group = Window.partitionBy("language", "unit")
+    counted = bins.count().withColumns(
+        {"documents": F.sum("count").over(group), "so_far": F.sum("count").over(group.orderBy("bin"))}
     )
-    return bands.where(F.col("documents") >= rules.min_documents).drop("documents")
+
+    def of_unit(unit: str) -> Column:
+        reached = [f"min(bin) FILTER (WHERE unit = '{unit}' AND 4 * so_far >= {n} * documents)" for n in (1, 2, 3)]
+        return F.array(*map(F.expr, reached)).alias(f"{unit}_quartiles")
+
+    return counted.where(F.col("documents") >= min_documents).groupBy("language").agg(*map(of_unit, UNITS))
 
 
-def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: LanguageModel | None = None) -> DataFrame:
-    """Each row's `doc_id`, measures, whether it is `base_failed` and whether `kept`, and its perplexity and band.
+def _band(unit: str, rules: QualityRules) -> dict[str, Column]:
+    low, median, high = (F.col(f"{unit}_quartiles")[index] for index in range(3))
+    shortness = F.greatest(rules.steady_words / (F.col("n_words") + 1), F.lit(1.0))
+    step = F.greatest(high - low, F.lit(rules.least_range)) * F.sqrt(shortness)
+    return {f"{unit}_lower": F.exp(median - rules.below * step), f"{unit}_upper": F.exp(median + rules.above * step)}
+
+
+def assess_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), model: LanguageModel | None = None
+) -> DataFrame:
+    """Each row's `doc_id`, measures, whether it is `base_failed` and `kept`, and its log-perplexities with their bands.
 
     Without a `model`, one is trained on all of `docs`. Bands come from all documents that pass the plain rules,
     and include their ends. A null or empty text fails for too few words, a null `lang` is a language of its own,
-    and repeated rows count, and are judged, as often as they occur.
+    and repeated rows are each judged.
     """
     model = model or train_language_model(docs)
-    measured = model.score(docs, "doc_id", "lang", text_measures(whole_text(), rules.repeat_window).alias("measures"))
-    failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
-    scored = materialize(measured.select("doc_id", "lang", "measures.*", "perplexity").withColumn("base_failed", failed))
-
-    language = F.struct("lang").alias("language")
-    bands = materialize(perplexity_bands(scored.where("NOT base_failed"), rules).select(language, "lower", "upper"))
-    banded = join_small_side(scored.select("*", language), bands, ["language"], "left")
-    kept = F.expr("NOT base_failed AND coalesce(perplexity BETWEEN lower AND upper, true) AS kept")
-    return banded.select("doc_id", *MEASURES, "base_failed", kept, "perplexity", "lower", "upper")
+    measured = model.score(
+        docs,
+        "doc_id",
+        F.struct("lang").alias("language"),
+        F.octet_length(whole_text()).alias("n_bytes"),
+        text_measures(whole_text(), rules.repeat_window).alias("measures"),
+    )
+    # The end of a text is predicted too, and counts as a byte and as a word.
+    figures = {
+        "base_failed": f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
+        "byte_log_perplexity": "greatest(ln(perplexity), 1e-9)",
+        "word_log_perplexity": "byte_log_perplexity * (n_bytes + 1) / (n_words + 1)",
+    }
+    scored = materialize(derive(measured.select("*", "measures.*").drop("measures"), **figures))
+
+    quartiles = materialize(_quartiles(scored.where("NOT base_failed"), rules.min_documents))
+    bands = {name: bound for unit in UNITS for name, bound in _band(unit, rules).items()}
+    inside = " AND ".join(f"{unit}_log_perplexity BETWEEN {unit}_lower AND {unit}_upper" for unit in UNITS)
+    return join_small_side(scored, quartiles, ["language"], "left").withColumns(bands).select(
+        "doc_id",
+        *MEASURES,
+        "base_failed",
+        F.expr(f"NOT base_failed AND coalesce({inside}, true) AS kept"),
+        *[f"{unit}_{figure}" for unit in UNITS for figure in ("log_perplexity", "lower", "upper")],
+    )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
