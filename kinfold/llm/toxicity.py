@@ -104,9 +104,9 @@ def _vectors(
 def train_toxicity_model(
     examples: DataFrame,
     ngrams: CharacterNgrams = CharacterNgrams(),
-    kept_features: int = 2048,
-    penalty: float = 0.1,
-    max_iterations: int = 40,
+    kept_features: int = 8192,
+    penalty: float = 0.02,
+    max_iterations: int = 50,
 ) -> ToxicityModel:
     """Fit the classifier to all rows of `text` and `label`, 1 being toxic and 0 clean.
 
