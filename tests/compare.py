@@ -2,6 +2,9 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import duckdb
@@ -61,6 +64,30 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+_recording: ContextVar[list[str] | None] = ContextVar("recording", default=None)
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plan of every table that the block writes or checkpoints, in threads that it starts too."""
+    token = _recording.set([])
+    try:
+        yield _recording.get()
+    finally:
+        _recording.reset(token)
+
+
+def recording(action: Callable) -> Callable:
+    """A DataFrame method that first hands its plan to `recorded_plans`."""
+
+    def record(df: DataFrame, *arguments, **settings):
+        if _recording.get() is not None:
+            _recording.get().append(physical_plan(df))
+        return action(df, *arguments, **settings)
+
+    return record
+
+
 def stated(data_dir: str, name: str) -> list[dict]:
     """The rows of one of the library's check statements."""
     with connect(data_dir) as database:

@@ -1,12 +1,17 @@
 import os
+from contextvars import copy_context
+from functools import partial
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kinfold.operators import skew
 from kinfold.session import build_session
 from kinfold.workspace import SHARED_FOLDER_SETTING
 from tests.archives import arrow_table, session_settings, write_archive
+from tests.compare import recording
 from tests.odd_archive import odd_tables
 
 
@@ -24,9 +29,26 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def plan_recorder():
+    """Let `recorded_plans` see every write and checkpoint, those in micro-batches included."""
+    start_batches = DataStreamWriter.foreachBatch
+
+    def in_this_context(writer, apply):
+        return start_batches(writer, partial(copy_context().run, apply))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
+        patch.setattr(DataStreamWriter, "foreachBatch", in_this_context)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the sample archive of a given scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")
 
 
