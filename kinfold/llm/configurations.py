@@ -22,7 +22,8 @@ STEP = 0.07
 SLACK = 0.05
 # The passes over all counts, and how far prices are corrected after each.
 PASSES, CORRECTION_RATE = 8, 2.5
-# When rounding, configurations with more than this share of free room are given up; each value is tried.
+# Rounding gives up configurations with more than this share of free room. Each value is tried; the last gives
+# up all of them, so that the result is never worse than best fit alone.
 WASTE_LIMITS = (1.0, 1 / 16, 1 / 64, 1 / 256, 0.0, -1.0)
 
 
@@ -37,7 +38,7 @@ def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
 
 
 def _cover(counts: np.ndarray, prices: np.ndarray) -> Counter[Configuration]:
-    """Cover all counts in small steps, always by configurations worth nearly the most, whose lengths then get cheaper."""
+    """Cover all counts in small steps, by configurations worth nearly the most, whose lengths then get cheaper."""
     capacity, uncovered, solution = len(counts) - 1, counts.astype(float), Counter()
     prices = np.where(counts > 0, prices, 0.0)
     while prices.any():

@@ -52,6 +52,11 @@ def row_key(*content: str) -> Column:
     return F.struct(F.col("doc_id"), F.hash(*hashed).alias("content")).alias("key")
 
 
+def field_of(df: DataFrame, name: str) -> str:
+    """A column's name and type, as a schema states them."""
+    return f"{name} {df.schema[name].dataType.simpleString()}"
+
+
 def join_back(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents to narrow `decisions` that have one row per `key`; texts are shuffled only if those are many.
 

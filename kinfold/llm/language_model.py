@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.llm.batches import GOLDEN, map_batches, map_texts, run_lengths, run_starts, text_batches, utf8
-from kinfold.llm.corpus import row_key, whole_text
+from kinfold.llm.corpus import field_of, row_key, whole_text
 from kinfold.operators.skew import PIECES_PER_PARTITION, join_small_side
 from kinfold.session import shuffle_partitions
 from kinfold.workspace import materialize
@@ -122,8 +122,10 @@ def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
 def _discounts(counts: DataFrame) -> DataFrame:
     """What is taken from counts of 0, 1, 2 and more; half the count where too few n-grams give no sound estimate."""
     of_counts = [F.count_if(F.col("count") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
-    estimates = {k: F.expr(f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})") for k in (1, 2, 3)}
-    sound = [F.when((value > 0) & (value < k), value).otherwise(k / 2) for k, value in estimates.items()]
+    sound = []
+    for k in (1, 2, 3):
+        estimate = F.expr(f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})")
+        sound.append(F.when((estimate > 0) & (estimate < k), estimate).otherwise(k / 2))
     summary = counts.groupBy("language", "size").agg(*of_counts)
     return summary.select("language", "size", F.array(F.lit(0.0), *sound).alias("discounts"))
 
@@ -131,9 +133,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
 def _smoothed(counts: DataFrame) -> DataFrame:
     """Each n-gram's `own` discounted share of its context, and the share `left` for the next shorter context."""
     alphabet = counts.where("size = 1").groupBy("language").agg(F.collect_list("gram").alias("seen"))
-    unseen = alphabet.selectExpr(
-        "language", f"explode(array_except(sequence(0L, 255L), seen || array({BEGIN}L))) AS gram", "0L AS count", "1 AS size"
-    )
+    others = f"array_except(sequence(0L, 255L), seen || array({BEGIN}L))"
+    unseen = alphabet.selectExpr("language", f"explode({others}) AS gram", "0L AS count", "1 AS size")
     rows = join_small_side(counts.unionByName(unseen), materialize(_discounts(counts)), ["language", "size"])
     # A context has at most 255 rows. They are summed in a fixed order, so that reruns agree to the last bit.
     context = Window.partitionBy("language", "size", F.shiftright("gram", 8)).orderBy("gram")
@@ -171,7 +172,8 @@ def _lookups(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iter
     """One row per text and shard: the hashes that the text wants from it, and how often each counts."""
     for batch in text_batches(batches):
         for row in range(len(batch)):
-            ((language, grams, _),) = _occurrences(batch["text"][row : row + 1], batch["language"][row : row + 1], order)
+            one = batch.slice(row, 1)
+            ((language, grams, _),) = _occurrences(one["text"], one["language"], order)
             hashes, counts = np.unique(_suffix_hashes(language, grams, order), return_counts=True)
             by_shard = np.argsort(_shard(hashes, shards), kind="stable")
             homes = _shard(hashes[by_shard], shards)
@@ -188,11 +190,13 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         starts = run_starts(homes, asks)
         for start, length in zip(starts, run_lengths(starts, len(batch))):
             rows = batch.slice(start, length)
+            listed = rows["hashes"].flatten().to_numpy()
             if not asks[start]:
-                held, hashes, weights = homes[start], *(rows[name][0].values.to_numpy() for name in ("hashes", "weights"))
+                held, hashes, weights = homes[start], listed, rows["weights"].flatten().to_numpy()
             elif homes[start] == held:
-                found = _look_up(hashes, weights, rows["hashes"].flatten().to_numpy()) * rows["counts"].flatten().to_numpy()
-                yield rows["shard"], rows["key"], np.add.reduceat(found, run_starts(pc.list_parent_indices(rows["hashes"]).to_numpy()))
+                found = _look_up(hashes, weights, listed) * rows["counts"].flatten().to_numpy()
+                firsts = run_starts(pc.list_parent_indices(rows["hashes"]).to_numpy())
+                yield rows["shard"], rows["key"], np.add.reduceat(found, firsts)
 
 
 @dataclass(frozen=True)
@@ -232,18 +236,16 @@ class LanguageModel:
 
     def _weigh_at_shards(self, docs: DataFrame, carried: list[Column]) -> DataFrame:
         key = row_key("lang", "text")
-        lookups = map_batches(
-            docs.select(key, whole_text().alias("text"), _language()),
-            partial(_lookups, order=self.order, shards=self.shard_count),
-            f"shard long, key {docs.select(key).schema[0].dataType.simpleString()}, hashes array<long>, counts array<long>",
-        )
+        texts = docs.select(key, whole_text().alias("text"), _language())
+        ask, address = partial(_lookups, order=self.order, shards=self.shard_count), field_of(texts, "key")
+        lookups = map_batches(texts, ask, f"shard long, {address}, hashes array<long>, counts array<long>")
         # Each shard is copied to enough tasks that the lookups fill all partitions evenly.
         copies = math.ceil(PIECES_PER_PARTITION * shuffle_partitions(docs.sparkSession) / self.shard_count)
         both = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).unionByName(
             lookups.withColumn("copy", F.pmod(F.hash("key"), F.lit(copies))), allowMissingColumns=True
         )
         queued = both.repartition("shard", "copy").sortWithinPartitions("shard", F.isnotnull("key"))
-        answers = map_batches(queued, _answers, f"shard long, key {lookups.schema['key'].dataType.simpleString()}, weight long")
+        answers = map_batches(queued, _answers, f"shard long, {address}, weight long")
         totals = answers.distinct().groupBy("key").agg(F.sum("weight").alias("weight"))
         return docs.select(key, *carried).join(totals, "key", "left")
 
@@ -254,6 +256,8 @@ def train_language_model(docs: DataFrame, order: int = 4, shard_entries: int = S
         raise ValueError(f"order must be 1 to {MAX_ORDER}")
     smoothed = _smoothed(_adjusted_counts(docs, order))
     shards = max(math.ceil(smoothed.count() / shard_entries), 1)
-    entries = map_batches(_weights(smoothed, order), partial(_hash_entries, shards=shards), "shard long, hash long, weight int")
-    arrays = entries.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("entries"))
-    return LanguageModel(materialize(arrays.selectExpr("shard", "entries.hash AS hashes", "entries.weight AS weights")), shards, order)
+    hashed = partial(_hash_entries, shards=shards)
+    entries = map_batches(_weights(smoothed, order), hashed, "shard long, hash long, weight int")
+    listed = entries.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("entries"))
+    arrays = listed.selectExpr("shard", "entries.hash AS hashes", "entries.weight AS weights")
+    return LanguageModel(materialize(arrays), shards, order)

@@ -108,7 +108,7 @@ def _diagonals(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     diagonals = hits.groupBy("key", "template", "label", "min_score", "length", F.expr("position - at AS diagonal"))
     firsts = "filter(places, (at, index) -> NOT get(places, index - 1) <=> at - 1)"
     lasts = "filter(places, (at, index) -> NOT get(places, index + 1) <=> at + 1)"
-    run = f"named_struct('start', diagonal + first, 'end', diagonal + last + {GRAM_WORDS}, 'reached', last + {GRAM_WORDS})"
+    run = f"struct(diagonal + first AS start, diagonal + last + {GRAM_WORDS} AS end, last + {GRAM_WORDS} AS reached)"
     return diagonals.agg(F.sort_array(F.collect_set("at")).alias("places")).withColumns(
         {"votes": F.size("places"), "runs": F.expr(f"zip_with({firsts}, {lasts}, (first, last) -> {run})")}
     )
@@ -129,7 +129,8 @@ def _best_chain(runs: Column) -> Column:
     """The most words `matched` by runs that advance in both text and template, and their `start` and `end`."""
 
     def chain(matched: Column, start: Column, run: Column) -> Column:
-        return F.struct(matched.alias("matched"), start.alias("start"), run.end.alias("end"), run.reached.alias("reached"))
+        ends = run.end.alias("end"), run.reached.alias("reached")
+        return F.struct(matched.alias("matched"), start.alias("start"), *ends)
 
     def add(chains: Column, run: Column) -> Column:
         def extended(earlier: Column) -> Column:

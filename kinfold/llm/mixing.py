@@ -45,7 +45,7 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
 
 
 def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each `origin`'s `source_size` and `target`: its weight times a level that rises until all words are shared out."""
+    """Each `origin`'s `source_size` and `target`: its weight times a level that rises until all is shared out."""
     totals = sizes.groupBy("origin").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
     sources = materialize(_weighted(totals, mixture.weights))
     limit, level, stopped = F.col("source_size") * float(mixture.max_epochs), 0.0, None
@@ -71,15 +71,16 @@ def _with_prefix_sums(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     ranged = materialize(rows.repartitionByRange("origin", *order).withColumn("range", F.spark_partition_id()))
     totals = ranged.groupBy("origin", "range").agg(F.sum("expected").alias("total"))
-    through = F.sum("total").over(Window.partitionBy("origin").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = materialize(totals.select("origin", "range", through.cast("decimal(34, 14)").alias("before")))
+    earlier = Window.partitionBy("origin").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.sum("total").over(earlier).cast("decimal(34, 14)")
+    offsets = materialize(totals.select("origin", "range", before.alias("before")))
     in_range = Window.partitionBy("origin", "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     joined = join_small_side(ranged, offsets, ["origin", "range"])
     return joined.withColumn("reached", F.coalesce("before", F.lit(0)) + F.sum("expected").over(in_range))
 
 
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The `copies` of each `key`, which stands for so many equal `rows`. `origin` is the source in a never-null struct."""
+    """The `copies` of each `key`, which stands for so many equal `rows`. `origin` wraps the source and is never null."""
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     narrow = docs.select(row_key("source", "text"), F.struct("source").alias("origin"), size.alias("size"))
     sizes = materialize(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("rows")))

@@ -73,7 +73,7 @@ def text_measures(text: Column, repeat_window: int = 8) -> Column:
 
 def _quartiles(scored: DataFrame, min_documents: int) -> DataFrame:
     """Per `language` and unit, the three quartiles of the logarithm of the log-perplexity. Copies count once."""
-    distinct = scored.select("language", *[f"{unit}_log_perplexity" for unit in UNITS]).distinct().toDF("language", *UNITS)
+    distinct = scored.selectExpr("language", *[f"{unit}_log_perplexity AS {unit}" for unit in UNITS]).distinct()
     bins = distinct.unpivot("language", list(UNITS), "unit", "value").groupBy(
         "language", "unit", (F.round(F.log("value") / BIN_WIDTH) * BIN_WIDTH).alias("bin")
     )

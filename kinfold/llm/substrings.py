@@ -36,7 +36,7 @@ from kinfold.llm.batches import (
     utf8,
     whole_groups,
 )
-from kinfold.llm.corpus import join_back, read_documents, row_key, whole_text, words
+from kinfold.llm.corpus import field_of, join_back, read_documents, row_key, whole_text, words
 from kinfold.operators.skew import join_small_side
 from kinfold.workspace import materialize
 
@@ -88,7 +88,8 @@ def _super_kmers(texts: pa.Array, window: int) -> _SuperKmers:
     # A text that repeats itself keeps its minimiser without end, so runs are cut after `window` windows.
     in_run = counting_up(run_lengths(run_starts(rows, least[firsts]), len(rows)))
     heads = np.flatnonzero(in_run % window == 0)
-    return _SuperKmers(all_words, rows[heads], starts[heads], firsts[heads], run_lengths(heads, len(rows)), least[firsts[heads]])
+    windows = run_lengths(heads, len(rows))
+    return _SuperKmers(all_words, rows[heads], starts[heads], firsts[heads], windows, least[firsts[heads]])
 
 
 def _count_minimisers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
@@ -101,13 +102,15 @@ def _shared_dictionary(texts: DataFrame) -> bytes:
     excerpt = F.substring("text", F.length("text") / 2, EXCERPT_CHARACTERS).cast("binary")
     drawn = texts.select(F.xxhash64("key").alias("lot"), excerpt.alias("excerpt")).orderBy("lot").limit(EXCERPTS)
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, drawn.toArrow()["excerpt"].to_pylist(), k=64, d=6).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, utf8(drawn.toArrow()["excerpt"]), k=64, d=6).as_bytes()
     except zstandard.ZstdError:
+        # There is too little text to learn from.
         return b""
 
 
 def _pack(batches: Iterator[pa.RecordBatch], window: int, dictionary: bytes) -> Iterator[tuple]:
-    compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
+    primer = zstandard.ZstdCompressionDict(dictionary)
+    compress = zstandard.ZstdCompressor(dict_data=primer, write_dict_id=False).compress
     for batch in text_batches(batches):
         found = _super_kmers(batch["text"], window)
         spans = zip(found.firsts.tolist(), (found.firsts + found.windows + window - 1).tolist())
@@ -161,7 +164,8 @@ def _merged(ranges: Column) -> Column:
 
     def add(done: Column, one: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
-        longer = F.array_append(F.slice(done, 1, F.size(done) - 1), last.withField("end", F.greatest(last.end, one.end)))
+        both = last.withField("end", F.greatest(last.end, one.end))
+        longer = F.array_append(F.slice(done, 1, F.size(done) - 1), both)
         return F.when(one.start <= last.end, longer).otherwise(F.array_append(done, one))
 
     return F.aggregate(ranges, F.array().cast("array<struct<start: int, end: int>>"), add)
@@ -170,7 +174,7 @@ def _merged(ranges: Column) -> Column:
 def _repeats(docs: DataFrame, window: int, bucket_size: int) -> DataFrame:
     """The `repeats` of each `key` that has any."""
     texts = docs.select(row_key("text"), whole_text().alias("text"))
-    key, dictionary = f"key {texts.schema['key'].dataType.simpleString()}", _shared_dictionary(texts)
+    key, dictionary = field_of(texts, "key"), _shared_dictionary(texts)
     counts = map_batches(texts.select("text"), partial(_count_minimisers, window=window), "minimiser long, count long")
     parts = counts.groupBy("minimiser").agg(F.ceil(F.sum("count") / bucket_size).alias("parts"))
 

@@ -6,6 +6,7 @@ hold one. A fingerprint lists a text's anchors with their places, so two texts c
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,7 +40,7 @@ class Syncmers:
         """
 
         def of_words(split: Column) -> Column:
-            inner = F.transform(split, lambda word, at: F.hash(word, *[F.get(split, at + skip) for skip in range(1, self.s)]))
+            inner = F.transform(split, lambda _, at: F.hash(*[F.get(split, at + skip) for skip in range(self.s)]))
             whole = F.array(F.struct(F.lit(0).alias("position"), F.hash(split).alias("hash")))
             found = _let(_let(inner, self._closed), lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
             return F.when(F.size(split) > 0, found).otherwise(F.array())
@@ -59,7 +60,7 @@ class Syncmers:
         return F.transform(chosen, lambda at: F.struct(at.alias("position"), F.hash(*run(at)).alias("hash")))
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
@@ -90,9 +91,11 @@ def align_pairs(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     sides = pairs.select("first_id", "second_id").distinct()
     sides = sides.selectExpr("*", "posexplode(array(first_id, second_id)) AS (side, doc_id)")
-    anchors = join_skewed(sides, fingerprints.select("doc_id", "anchors"), ["doc_id"]).selectExpr("*", "inline(anchors)")
-    matched = anchors.groupBy("first_id", "second_id", "hash").agg(
-        F.count("*").alias("uses"), F.expr("min(position) FILTER (WHERE side = 0) AS here"), F.expr("min(position) FILTER (WHERE side = 1) AS there")
+    listed = join_skewed(sides, fingerprints.select("doc_id", "anchors"), ["doc_id"])
+    matched = listed.selectExpr("*", "inline(anchors)").groupBy("first_id", "second_id", "hash").agg(
+        F.count("*").alias("uses"),
+        F.expr("min(position) FILTER (WHERE side = 0) AS here"),
+        F.expr("min(position) FILTER (WHERE side = 1) AS there"),
     )
     unique = matched.withColumn("shift", F.expr("there - here")).where("uses = 2 AND shift IS NOT NULL")
     return unique.groupBy("first_id", "second_id", "shift").agg(
@@ -113,7 +116,9 @@ def _in_stretches(docs: DataFrame) -> DataFrame:
 
     listed = F.from_json(F.lit(json.dumps(starts)), "array<long>")
     steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
-    search = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step) <= F.col("id"), at + step).otherwise(at))
+    search = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step) <= F.col("id"), at + step).otherwise(at)
+    )
     roles = F.when(listed[F.col("stretch")] == F.col("id"), F.lit([False, True])).otherwise(F.lit([False]))
     placed = rows.withColumn("stretch", search).withColumn("lent", F.explode(roles))
     return placed.withColumn("stretch", F.pmod(F.col("stretch") - F.col("lent").cast("int"), F.lit(len(starts))))

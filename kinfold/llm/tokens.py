@@ -9,13 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from kinfold.llm.batches import counting_up, map_batches, text_batches, utf8
-from kinfold.llm.corpus import whole_text
+from kinfold.llm.corpus import field_of, whole_text
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_BYTES = 4
@@ -74,7 +74,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         ranks = _merge_ranks(json.loads(self.tokenizer.to_str()))
-        self.merger = ranks and tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.merger = ranks and Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -126,7 +126,9 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int
         yield batch["doc_id"].take(rows), pieces, starts, ends - starts, ids
 
 
-def token_pieces(docs: DataFrame, capacity: int = 1024, tokenizer_path: str | None = None, end_id: int = 2) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, capacity: int = 1024, tokenizer_path: str | None = None, end_id: int = 2
+) -> DataFrame:
     """Each document's ids and then `end_id`, as rows of `doc_id`, `piece`, `start`, `length` and `ids`.
 
     Only a document longer than `capacity` is cut: its first piece takes the remainder and all others are full.
@@ -139,5 +141,5 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, tokenizer_path: str | No
     return map_batches(
         docs.select("doc_id", whole_text().alias("text")),
         partial(_cut, definition=definition, capacity=capacity, end_id=end_id),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary",
+        f"{field_of(docs, 'doc_id')}, piece int, start long, length long, ids binary",
     )

@@ -122,7 +122,8 @@ def train_toxicity_model(
         return ToxicityModel(ngrams, features[:0], ratios[:0], float(np.log((toxic + 0.5) / (total - toxic + 1.5))))
 
     schema = StructType().add("features", VectorUDT()).add("label", "integer")
-    vectors = materialize(map_batches(examples, partial(_vectors, ngrams=ngrams, features=features, ratios=ratios), schema))
+    scaled = partial(_vectors, ngrams=ngrams, features=features, ratios=ratios)
+    vectors = materialize(map_batches(examples, scaled, schema))
     # Standardising the features would undo their scaling.
     regression = LogisticRegression(
         standardization=False, regParam=penalty / total**0.5, elasticNetParam=0.5, maxIter=max_iterations
