@@ -37,8 +37,8 @@ def numbers(*names: str) -> list[Column]:
 
 
 def is_yes_sql(cell: str) -> str:
-    """SQL for "the cell's number is 1". Its code is short enough for the JVM to compile dozens in one method."""
-    return rf"({cell} RLIKE r'\A *0{{0,8}}1 *\z')"
+    """SQL for "the cell's number is 1". Nearly all cells are one character, and those need no pattern."""
+    return rf"if(octet_length({cell}) = 1, ascii({cell}) = ascii('1'), {cell} RLIKE r'\A *0{{0,8}}1 *\z')"
 
 
 def usable(*names: str) -> Column:

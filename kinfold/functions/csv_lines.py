@@ -12,6 +12,9 @@ from kinfold.functions.names import ColumnOrName, as_column
 QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 FIELD = f'(?:"{QUOTED_TEXT}"|[^",]*+)'
 VALID_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
+# A line that ends inside a quoted field, and one that starts inside such a field and completes its record.
+OPENING_LINE = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
+CLOSING_LINE = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\z'
 FIELD_AFTER_COMMA = f',"?+((?<="){QUOTED_TEXT}|[^,]*+)"?+'
 
 

@@ -6,6 +6,7 @@ hot keys; if it is costly to compute, pass as `like` a plain table whose keys fa
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from heapq import nlargest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from kinfold.operators.skew import by_size, is_large, join_skewed, join_small_si
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
-# Up to this many values are worth handing to a scan as a list.
-LISTED_VALUES = 1000
+# Up to this many values are handed to a scan as a list, and up to this many ranges around them.
+LISTED_VALUES, LISTED_RANGES = 20_000, 64
 
 
 def under_left_keys(right: DataFrame, on: JoinKeys) -> DataFrame:
@@ -102,13 +103,19 @@ def merge_accumulate(
 
 
 def merge_collect(
-    left: DataFrame, right: DataFrame, on: JoinKeys, name: str, order: Sequence[ColumnOrName] = ()
+    left: DataFrame,
+    right: DataFrame,
+    on: JoinKeys,
+    name: str,
+    order: Sequence[ColumnOrName] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach all matching right rows as a list of structs, ascending by `order`; empty if there are none.
 
-    A list is one value, so this is for keys that own few rows by nature, such as a mother her births.
+    A list is one value, so this is for keys that own few rows by nature, such as a mother her births. No list
+    is built for a key that the left side lacks.
     """
-    right = under_left_keys(right, on)
+    right = join_skewed(under_left_keys(right, on), left.select(*map(quote, on)), list(on), "left_semi", like)
     item = F.struct(*[quote(column) for column in right.columns if column not in on]).alias("item")
     entry = F.struct(*[as_column(key).alias(f"key_{i}") for i, key in enumerate(order)], item)
     lists = right.groupBy(*map(quote, on)).agg(F.sort_array(F.collect_list(entry))["item"].alias(name))
@@ -116,17 +123,36 @@ def merge_collect(
     return merged.select(*map(quote, left.columns), F.coalesce(quote(name), F.array()).alias(name))
 
 
-def prune_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Ahead of a join with `wanted`, drop the rows that cannot match it, if that is cheap to tell.
+def scan_filter(wanted: DataFrame, column: str) -> str:
+    """SQL that every value of an integer column of `wanted` meets, and by which Parquet skips what holds none.
 
-    It is when `wanted` has few values in an integer column. As a list they let Parquet skip row groups unread.
+    Ranges between the widest gaps skip files and pages by their bounds, and the list of values skips row groups
+    by their dictionaries. Of too many values to list, low bits are dropped until they are few enough.
     """
+    name = quote(column)
+    for shift in range(0, 64, 4):
+        found = wanted.selectExpr(f"shiftright(bigint({name}), {shift})").dropna().distinct().take(LISTED_VALUES + 1)
+        if len(found) <= LISTED_VALUES:
+            break
+    values = sorted(value for (value,) in found)
+    if not values:
+        return "false"
+    gaps = {at: values[at] - values[at - 1] for at in range(1, len(values)) if values[at] - values[at - 1] > 1}
+    cuts = sorted(nlargest(LISTED_RANGES - 1, gaps, key=gaps.get))
+    ranges = " OR ".join(
+        f"{name} >= {values[first] << shift}L AND {name} <= {(values[end - 1] + 1 << shift) - 1}L"
+        for first, end in zip([0, *cuts], [*cuts, len(values)])
+    )
+    if shift or len(cuts) == len(gaps):
+        return f"({ranges})"
+    return f"({name} IN ({', '.join(f'{value}L' for value in values)}) AND ({ranges}))"
+
+
+def prune_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join with `wanted` on an integer column, let a large scan skip what cannot match."""
     if not is_large(rows) or not isinstance(wanted.schema[column].dataType, IntegralType):
         return rows
-    values = wanted.select(quote(column)).dropna().distinct().take(LISTED_VALUES + 1)
-    if len(values) > LISTED_VALUES:
-        return rows
-    return rows.where(f"{quote(column)} IN ({', '.join(str(value) for (value,) in values) or 'NULL'})")
+    return rows.where(scan_filter(wanted, column))
 
 
 def semi_filter(left: DataFrame, right: DataFrame, on: JoinKeys, keep_matched: bool = True) -> DataFrame:

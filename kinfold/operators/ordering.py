@@ -114,3 +114,14 @@ def with_previous(
     in_band = F.lag("_row").over(Window.partitionBy(*keys, "_band").orderBy(*order))
     joined = banded.withColumn("previous", in_band).join(seams, [*keys, "_band"])
     return joined.select(*df.columns, F.coalesce("previous", "_last").alias("previous"))
+
+
+def carry_last(df: DataFrame, keys: Sequence[str], band: Column, order: Sequence[str], name: str) -> DataFrame:
+    """Fill a column's nulls with the last value before them in the group. `band` is as in `number_within`."""
+    banded = df.withColumn("_band", band)
+    latest = F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias("_last")
+    earlier = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    seams = banded.groupBy(*keys, "_band").agg(latest).withColumn("_last", F.last("_last", True).over(earlier))
+    so_far = Window.partitionBy(*keys, "_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = banded.withColumn(name, F.last(name, True).over(so_far)).join(seams, [*keys, "_band"])
+    return joined.withColumn(name, F.coalesce(name, "_last")).select(*df.columns)

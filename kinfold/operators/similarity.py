@@ -1,19 +1,26 @@
-"""Exact joins between sets of words that are nearly the same.
+"""Joins between sets of words that are nearly the same.
 
 Short labels share most of their words, so an index from word to labels would pair nearly all of them.
 These joins instead derive from each set the few keys on which a partner must agree.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.text import digest
 from kinfold.operators.columns import union_branches
-from kinfold.operators.skew import join_skewed, join_small_side
+from kinfold.operators.skew import join_skewed, join_small_side, left_join_many
 from kinfold.workspace import materialize
 
-# Sets with up to this many shareable words are matched through all their subsets, longer ones by rare words.
-SHORT_SET = 12
+# Sets with up to this many shareable words are matched through all their subsets, longer ones by MinHash.
+SHORT_SET = 8
+# A pair just at the threshold meets in one band with about this chance, and in none with at most the other.
+BAND_COLLISION, MISS_RATE = 1 / 32, 0.01
+# A bucket is paired out if it has no more queries than this, or no more known sets.
+SMALL_SIDE = 16
 
 
 def _toggled(key: str, word: str) -> str:
@@ -67,14 +74,47 @@ def _match_by_subsets(queries: DataFrame, known: DataFrame, threshold: float, lo
     return matched.selectExpr("id", "best.id AS match", "overlap / (size + best.size - overlap) AS similarity")
 
 
-def _match_by_rare_words(queries: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Sets that are similar enough must share one of their rarest words (Bayardo, Ma and Srikant, WWW 2007)."""
-    rarest = f"explode(slice(shared, 1, size(shared) - int(ceil({threshold} * size)) + 1)) AS word"
-    index = known.selectExpr("id AS match", "size AS other", rarest)
-    pairs = queries.selectExpr("id", "size", rarest).join(index, "word")
-    pairs = pairs.where(f"least(size, other) / greatest(size, other) >= {threshold}").select("id", "match").distinct()
+def _narrower_bucket(level: int, rows: int) -> Column:
+    """`bucket` cut up by `rows` more MinHash values of the shared words."""
+    least = [f"array_min(transform(hashes, word -> xxhash64(word, band, {level}, {row})))" for row in range(rows)]
+    return F.expr(f"xxhash64(bucket, {', '.join(least)})")
+
+
+def minhash_candidates(queries: DataFrame, known: DataFrame, threshold: float, short_set: int = 0) -> DataFrame:
+    """The pairs of `id` and `match` that share a MinHash bucket in which some set has over `short_set` words.
+
+    A bucket is paired out once one of its sides is small, so the pairs grow only in step with the sets. Until then
+    it is cut up by further values, and meanwhile each of its queries is offered its smallest known set.
+    """
+    rows = max(width for width in range(1, 9) if width == 1 or threshold**width >= BAND_COLLISION)
+    bands = math.ceil(-math.log(MISS_RATE) / threshold**rows)
+    sides = union_branches(queries.withColumn("known", F.lit(False)), known.withColumn("known", F.lit(True)))
+    entries = sides.selectExpr("id", "size", "known", "transform(shared, word -> xxhash64(word)) AS hashes")
+    entries, pairs = entries.selectExpr("*", f"explode(sequence(1, {bands})) AS band", "0L AS bucket"), []
+    for level in count():
+        entries = materialize(entries.withColumn("bucket", _narrower_bucket(level, rows if level == 0 else level)))
+        buckets = entries.groupBy("bucket").agg(
+            F.expr("least(count_if(known), count_if(NOT known)) AS fewer"),
+            F.expr("max(size(hashes)) AS longest"),
+            F.expr("min(if(known, struct(size, id), NULL)).id AS smallest"),
+        )
+        buckets = materialize(buckets.where(f"fewer > 0 AND longest > {short_set}"))
+        placed = join_skewed(entries, buckets, ["bucket"])
+        settled, crowded = placed.where(f"fewer <= {SMALL_SIDE}"), placed.where(f"fewer > {SMALL_SIDE}")
+        offers = settled.where("known").selectExpr("bucket", "id AS match")
+        pairs.append(left_join_many(settled.where("NOT known").select("bucket", "id"), offers, ["bucket"]))
+        if buckets.where(f"fewer > {SMALL_SIDE}").isEmpty():
+            return union_branches(*pairs).select("id", "match").distinct()
+        pairs.append(crowded.where("NOT known").selectExpr("id", "smallest AS match"))
+        entries = crowded.select(*entries.columns)
+
+
+def _match_by_minhash(queries: DataFrame, known: DataFrame, threshold: float, short_set: int) -> DataFrame:
+    """The exact similarity of the candidates among long sets and those that are large enough to match one."""
+    queries, known = (side.where(f"size(shared) > {threshold * short_set}") for side in (queries, known))
     offers = known.selectExpr("id AS match", "size AS match_size", "shared AS match_shared")
-    pairs = pairs.join(queries, "id").join(offers, "match")
+    pairs = materialize(minhash_candidates(queries, known, threshold, short_set))
+    pairs = join_skewed(join_skewed(pairs, queries, ["id"]), offers, ["match"], like=pairs)
     pairs = pairs.withColumn("overlap", F.expr("size(array_intersect(shared, match_shared))"))
     return pairs.selectExpr("id", "match", "overlap / (size + match_size - overlap) AS similarity")
 
@@ -82,7 +122,8 @@ def _match_by_rare_words(queries: DataFrame, known: DataFrame, threshold: float)
 def most_similar(queries: DataFrame, known: DataFrame, threshold: float, short_set: int = SHORT_SET) -> DataFrame:
     """For each query `id`, the known set (`match`) of the greatest Jaccard `similarity`, if it reaches the threshold.
 
-    Both inputs have a unique `id` and a list of distinct `words`. The result is exact for sets of any size.
+    Both inputs have a unique `id` and a list of distinct `words`. The best match is certain where neither set
+    has over `short_set` words that occur on the other side, and else very likely. Similarities are always exact.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -92,12 +133,10 @@ def most_similar(queries: DataFrame, known: DataFrame, threshold: float, short_s
     smallest = sets.where("known").groupBy("shared").agg(F.expr("min(struct(size, id)) AS best"))
     offers = smallest.select("best.*", "shared")
 
-    short, long = f"size(shared) <= {short_set}", f"size(shared) > {short_set}"
-    candidates = union_branches(
-        _match_by_subsets(profiles.where(short), offers.where(short), threshold, short_set),
-        _match_by_rare_words(profiles.where(long), offers, threshold),
-        _match_by_rare_words(profiles.where(short), offers.where(long), threshold),
-    )
+    short = f"size(shared) <= {short_set}"
+    candidates = _match_by_subsets(profiles.where(short), offers.where(short), threshold, short_set)
+    if not sets.where(f"NOT {short}").isEmpty():
+        candidates = candidates.unionByName(_match_by_minhash(profiles, offers, threshold, short_set))
     best = candidates.where(f"similarity >= {threshold}").groupBy(F.col("id").alias("profile"))
     best = best.agg(F.expr("max(struct(similarity, match)) AS best")).select("profile", "best.*")
     return join_skewed(asked.select("id", "profile"), best, ["profile"]).select("id", "match", "similarity")

@@ -6,21 +6,23 @@ broadcast without a check of its size, and none if the session has turned broadc
 """
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from kinfold.functions.names import quote
-from kinfold.session import shuffle_partitions
+from kinfold.functions.names import as_column, quote
+from kinfold.session import shuffle_partitions, side_by_side
 from kinfold.workspace import checkpoint
 
 MEGABYTE = 1 << 20
 # The most that is broadcast, in measured and uncompressed bytes.
 BROADCAST_BYTES = 128 * MEGABYTE
 # Coded answers shrink some fiftyfold in Parquet, so Spark's own threshold would broadcast millions of records.
-# A table of records is broadcast only if it comes from files no larger than this.
+# A table is broadcast unmeasured only if it comes from files no larger than this.
 TINY_INPUT_BYTES = MEGABYTE
 # Input below this size on disk fits one task, however its keys fall.
 SKEW_CHECK_BYTES = 32 * MEGABYTE
@@ -59,21 +61,38 @@ def _is_tiny(df: DataFrame) -> bool:
 
 
 def by_size(df: DataFrame) -> DataFrame:
-    """Mark the right side of a join to be broadcast if it is tiny, else to be sorted and merged, which can spill."""
-    return df.hint("broadcast" if _is_tiny(df) else "merge")
+    """Mark the right side of a join to be broadcast if it is tiny. Else Spark decides by the rows that remain."""
+    return F.broadcast(df) if _is_tiny(df) else df
 
 
-def _find_hot_keys(keys: DataFrame) -> DataFrame | None:
-    partitions = shuffle_partitions(keys.sparkSession)
-    sample = keys.sample(min(1.0, SAMPLE_BYTES_PER_PARTITION * partitions / max(input_bytes(keys), 1)), seed=0)
-    counts = checkpoint(sample.groupBy(*map(quote, keys.columns)).agg(F.count("*").alias("_rows")))
-    total, largest = counts.agg(F.sum("_rows"), F.max("_rows")).first()
-    task_share = (total or 0) / partitions
+def profile_keys(df: DataFrame, *key_sets: Sequence[str]) -> None:
+    """Look for the hot keys of several sets of columns in one pass over `df`, for `hot_keys` to answer from."""
+    if not is_large(df):
+        return
+    found = _searched.setdefault(df, {})
+    pending = [keys for keys in dict.fromkeys(map(tuple, key_sets)) if keys not in found]
+    if not pending:
+        return
+    names, partitions = list(dict.fromkeys(chain(*pending))), shuffle_partitions(df.sparkSession)
+    share = min(1.0, SAMPLE_BYTES_PER_PARTITION * partitions / max(input_bytes(df), 1))
+    sample = df.select(*map(quote, names)).sample(share, seed=0)
+    by_set = sample.withColumn("_set", F.explode(F.lit(list(range(len(pending)))))).withColumns(
+        {
+            name: F.when(F.col("_set").isin([at for at, keys in enumerate(pending) if name in keys]), as_column(name))
+            for name in names
+        }
+    )
+    counts = checkpoint(by_set.groupBy("_set", *map(quote, names)).agg(F.count("*").alias("_rows")))
+    total, *largest = counts.agg(
+        F.sum("_rows"), *[F.expr(f"max(_rows) FILTER (WHERE _set = {at})") for at in range(len(pending))]
+    ).first()
+    task_share = (total or 0) / len(pending) / partitions
     limit = max(task_share / 2, 1)
-    if (largest or 0) <= limit:
-        return None
-    pieces = F.ceil(F.col("_rows") * (PIECES_PER_PARTITION / task_share))
-    return counts.where(F.col("_rows") > limit).withColumn("_pieces", pieces).drop("_rows")
+    for at, keys in enumerate(pending):
+        found[keys] = None
+        if (largest[at] or 0) > limit:
+            pieces = F.ceil(F.col("_rows") * (PIECES_PER_PARTITION / task_share)).alias("_pieces")
+            found[keys] = counts.where(f"_set = {at} AND _rows > {limit}").select(*map(quote, keys), pieces)
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -82,12 +101,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     There are fewer than two per shuffle partition, so the list is safe to broadcast. Shares are estimated
     from a sample, which decides only where rows are sent. A DataFrame is searched once for the same keys.
     """
-    if not is_large(df):
-        return None
-    found = _searched.setdefault(df, {})
-    if tuple(keys) not in found:
-        found[tuple(keys)] = _find_hot_keys(df.select(*map(quote, keys)))
-    return found[tuple(keys)]
+    profile_keys(df, keys)
+    return _searched.get(df, {}).get(tuple(keys))
 
 
 def gather_unless_hot(df: DataFrame, keys: Sequence[str], like: Sequence[DataFrame] = ()) -> DataFrame:
@@ -132,7 +147,7 @@ def _shuffle_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
         raise ValueError(f"how must be one of {LEFT_DRIVEN_JOINS}, not {how!r}")
     hot = hot_keys(rows if like is None else like, on)
     if hot is None:
-        return rows.join(lookup.hint("merge"), list(on), how)
+        return rows.join(lookup, list(on), how)
     rows, lookup = _salt(rows, lookup, on, hot, "_salt")
     return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
@@ -149,6 +164,13 @@ def join_skewed(
     return _shuffle_join(rows, lookup, on, how, like)
 
 
+def profile_star(left: DataFrame, rights: Sequence[tuple[DataFrame, Sequence[str]]]) -> None:
+    """Ahead of a `left_join_many` to each right side on its keys, search every table once, and all at a time."""
+    shuffled = [(right, on) for right, on in rights if not _is_tiny(right)]
+    searches = [partial(profile_keys, right, on) for right, on in shuffled]
+    side_by_side(left.sparkSession, partial(profile_keys, left, *[on for _, on in shuffled]), *searches)
+
+
 def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """A left join in which either side may repeat a key without limit. `like` is as in `join_skewed`.
 
@@ -164,7 +186,7 @@ def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str], like: D
     if hot_right is not None:
         salts.append("_right_salt")
         right, left = _salt(right, left, on, hot_right.dropna(), "_right_salt")
-    joined = left.join(right.hint("merge"), [*on, *salts], "left")
+    joined = left.join(right.hint("merge") if salts else right, [*on, *salts], "left")
     if hot_right is not None:
         # A key that is hot on the right has a match in some piece, so its copies in empty pieces are spare.
         joined = joined.where("_paired OR _right_salt = 0")
@@ -176,12 +198,11 @@ def join_small_side(
 ) -> DataFrame:
     """Join `rows` to a much smaller table, such as one row per survey or file, without shuffling them.
 
-    Such a table still grows with the archive. It is broadcast if its whole input is within Spark's threshold,
-    or else if its measured size shows that it fits; beyond that it is joined as by `join_skewed`.
+    Such a table still grows with the archive. It is broadcast if its whole input is tiny, or else if the
+    measured size of its own rows shows that it fits; beyond that it is joined as by `join_skewed`.
     """
-    threshold = _broadcast_threshold(side)
-    if threshold > 0:
-        fits = input_bytes(side) <= threshold
+    if _broadcast_threshold(side) > 0:
+        fits = _is_tiny(side)
         if not fits:
             side = checkpoint(side)
             fits = measured_bytes(side) <= BROADCAST_BYTES

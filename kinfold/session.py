@@ -14,11 +14,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Coded answers shrink some fiftyfold in Parquet, so broadcast little by file size and more by measured size.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Checkpoints are working data: let Spark drop them with the DataFrames that hold them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_PARALLEL_STEPS = 32
 
 
 def build_session(
@@ -43,6 +47,6 @@ def busy_partitions(spark: SparkSession) -> int:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that a small one does not leave the cluster idle, and return their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(min(len(steps), MAX_PARALLEL_STEPS)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
