@@ -1,12 +1,14 @@
 """Annual series from the wide indicator files, which have a row per country and a sparse column per year."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import zero_if_tiny
 from kinfold.operators.reshape import unpivot_columns
 from kinfold.operators.routing import drop_blank_values
-from kinfold.sources.archive import INDICATOR_YEARS, TABLE_COLUMNS, Archive
+from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import Paths
 from kinfold.sources.raw_files import read_wide_csv
 from kinfold.sources.tables import save_table
@@ -16,13 +18,16 @@ from kinfold.workspace import output_folder
 PREAMBLE_LINES = 3
 DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 
+LINE_COLUMNS = ("country_name", "country_code", "indicator_name", "indicator_code")
+YEAR_COLUMN = r"y([0-9]{4})"
 SERIES = ["indicator", "country_code"]
 
 
 def read_indicator_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The data lines of wide indicator files, as in the `indicators` table."""
-    cells = [name for name in TABLE_COLUMNS["indicators"] if name not in ("file_name", "line_no")]
-    return read_wide_csv(spark, paths, cells, PREAMBLE_LINES)
+    """The data lines of wide indicator files, as in the `indicators` table, with the years that their headers name."""
+    wide = read_wide_csv(spark, paths, LINE_COLUMNS, skip_lines=PREAMBLE_LINES)
+    years = [F.col(name).alias(f"y{name}") for name in wide.columns if name.isdigit()]
+    return wide.select(F.concat("source_name", F.lit(".csv")).alias("file_name"), "line_no", *LINE_COLUMNS, *years)
 
 
 def observations(indicators: DataFrame) -> DataFrame:
@@ -32,7 +37,7 @@ def observations(indicators: DataFrame) -> DataFrame:
     """
     lines = indicators.where(f"line_no > {PREAMBLE_LINES} AND country_code IS NOT NULL")
     lines = lines.withColumn("indicator", F.regexp_replace("file_name", r"\.csv\z", ""))
-    cells = unpivot_columns(lines, [*SERIES, "line_no", "file_name"], r"y([0-9]{4})", name="year", value="cell")
+    cells = unpivot_columns(lines, [*SERIES, "line_no", "file_name"], YEAR_COLUMN, name="year", value="cell")
     value = F.when(F.col("cell").rlike(DECIMAL), F.col("cell").cast("double"))
     values = drop_blank_values(cells, "cell").withColumn("value", value).where("abs(value) < double('inf')")
     return values.groupBy(*SERIES, F.col("year").cast("int").alias("year")).agg(
@@ -51,18 +56,20 @@ def indicator_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines are not extended before the first observation or after the last.
     """
+    indicators = Archive(spark, data_dir).indicators
+    known_years = [int(name[1:]) for name in indicators.columns if re.fullmatch(YEAR_COLUMN, name)]
     series = Window.partitionBy(*SERIES).orderBy("year")
     # Each observation covers the years up to the next one; the first also covers those before it.
-    spans = observations(Archive(spark, data_dir).indicators).select(
+    spans = observations(indicators).select(
         *SERIES,
         F.col("year").alias("observed"),
         "value",
-        F.when(F.row_number().over(series) == 1, INDICATOR_YEARS.start).otherwise(F.col("year")).alias("first_year"),
+        F.when(F.row_number().over(series) == 1, min(known_years)).otherwise(F.col("year")).alias("first_year"),
         F.lead("year").over(series).alias("next_observed"),
         F.lead("value").over(series).alias("next_value"),
     )
     years = spans.withColumn(
-        "year", F.expr(f"explode(sequence(first_year, coalesce(next_observed, {INDICATOR_YEARS.stop}) - 1))")
+        "year", F.expr(f"explode(sequence(first_year, coalesce(next_observed, {max(known_years) + 1}) - 1))")
     )
     next_is_closer = "next_observed - year < year - observed"
     on_line = zero_if_tiny(F.expr("value + (next_value - value) * (year - observed) / (next_observed - observed)"))

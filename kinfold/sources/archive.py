@@ -28,6 +28,7 @@ HEALTH_KEY = ("survey_id", "caseid", "hidx")
 SYMPTOM_COLUMNS = ("h22", "h31", "h31b", "h31c")
 SOURCE_COLUMNS = tuple(f"h32{letter}" for letter in string.ascii_lowercase)
 
+# The usual year columns of the indicator table. It is read with whichever years it has.
 INDICATOR_YEARS = range(1960, 2015)
 
 # Every column is text unless it is named here.
@@ -36,6 +37,10 @@ COLUMN_TYPES = {
     "survey_id": "bigint",
     "line_no": "bigint",
     "size_bytes": "bigint",
+    "cluster": "bigint",
+    "region": "bigint",
+    "longitude": "double",
+    "latitude": "double",
     "batch": "int",
     "start_pos": "int",
     "len": "int",
@@ -68,6 +73,9 @@ TABLE_COLUMNS = {
         *"file_name line_no country_name country_code indicator_name indicator_code".split(),
         *[f"y{year}" for year in INDICATOR_YEARS],
     ],
+    "variable_request": "record_name var_name len".split(),
+    "cluster_points": "row_id survey_id path cluster longitude latitude".split(),
+    "region_boundaries": "row_id survey_id region geometry".split(),
 }
 
 
@@ -76,12 +84,17 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in TABLE_COLUMNS[table])
 
 
+def file_variables(table: str) -> list[str]:
+    """The variables of a record table, as the headers of its files name them."""
+    return [name.upper() for name in TABLE_COLUMNS[table] if name not in COLUMN_TYPES]
+
+
 def _declared(table: str) -> cached_property:
     return cached_property(lambda archive: archive.spark.read.schema(schema_of(table)).parquet(archive.path(table)))
 
 
 class Archive:
-    """The tables in one folder, as attributes with their declared schemas. Naming one starts no job."""
+    """The tables in one folder, as attributes. All but `indicators` are read with their declared schemas."""
 
     households = _declared("households")
     members = _declared("members")
@@ -94,12 +107,19 @@ class Archive:
     downloads = _declared("downloads")
     file_listing = _declared("file_listing")
     countries = _declared("countries")
-    indicators = _declared("indicators")
+    variable_request = _declared("variable_request")
+    cluster_points = _declared("cluster_points")
+    region_boundaries = _declared("region_boundaries")
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
+    @cached_property
+    def indicators(self) -> DataFrame:
+        """The indicator lines, with a column for every year that any of their files has."""
+        return self.spark.read.option("mergeSchema", True).parquet(self.path("indicators"))
+
     def path(self, table: str) -> str:
         """Where a table lies."""
         return f"{self.data_dir}/{table}.parquet"

@@ -1,6 +1,7 @@
 """CSV at the edges of the archive. Padding, quotes, backslashes and line breaks in cells survive a round trip."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,19 @@ from pyspark.sql.types import StructType
 from kinfold.functions.names import as_column, quote
 from kinfold.functions.paths import file_name, plain_path, root_name
 from kinfold.operators.columns import rename_copy
-from kinfold.operators.skew import join_small_side, scatter
-from kinfold.session import shuffle_partitions
-from kinfold.sources.filesystem import batched_listing, is_unfinished, replacing_writer
+from kinfold.operators.lookups import semi_filter
+from kinfold.operators.skew import hot_keys
+from kinfold.session import shuffle_partitions, side_by_side
+from kinfold.sources.filesystem import (
+    batched_listing,
+    change_endings,
+    entry_names,
+    filling,
+    is_unfinished,
+    replacing_writer,
+)
+from kinfold.sources.tables import save_table, store_by_survey
+from kinfold.workspace import scratch_folder
 
 Paths = str | Sequence[str]
 
@@ -28,9 +39,6 @@ WRITE_OPTIONS = {**DIALECT, "encoding": "UTF-8", "lineSep": "\n"}
 # With a null marker that no cell holds, the reader takes a bare empty field as null and `""` as empty text.
 NO_NULL_MARKER = "\uffffnull\uffff"
 
-# A survey with more rows than this is written as several files, by several tasks.
-ROWS_PER_FILE = 2_000_000
-
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     # A file whose header differs from the expected one is an error; Spark would bind it by position.
@@ -61,6 +69,19 @@ def with_source_name(df: DataFrame, name: str = "source_name") -> DataFrame:
     return df.withColumn(name, root_name(file_name(source_path())))
 
 
+def _write_one_file(df: DataFrame, folder: str, null: str) -> None:
+    """Every task formats its own rows; one then only strings their headerless parts together under the header."""
+    options = {name: str(value) for name, value in {**WRITE_OPTIONS, "nullValue": null}.items()}
+    lines = df.select(F.coalesce(F.to_csv(F.struct("*"), options), F.lit("")).alias("line"))
+    # One more row, without a line, gives an empty table its header. Whichever row comes first carries that.
+    spare = df.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("line"))
+    strung = lines.unionByName(spare).repartition(1).withColumn("first", F.monotonically_increasing_id() == 0)
+    header = F.when(F.col("first"), F.to_csv(F.struct(*map(F.lit, df.columns)), options))
+    text = strung.where("first OR line IS NOT NULL").select(F.concat_ws("\n", header, "line"))
+    replacing_writer(text, folder).text(folder, lineSep="\n")
+    change_endings(df.sparkSession, folder, ".txt", ".csv")
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -68,16 +89,17 @@ def write_csv(
     null: str = "",
     keep_order: bool = False,
 ) -> None:
-    """Replace the CSV output in a folder: one file with a header while the table is small, else several.
+    """Replace the CSV output in a folder: one file with a header, however large the table.
 
     `columns` fixes the columns, and renames them if it is a mapping. With `keep_order` the table's own
-    partitions become the files, so that their names sort in row order.
+    partitions become several files instead, whose names sort in row order.
     """
     if columns is not None:
         df = rename_copy(df.select(*map(quote, columns)), columns if isinstance(columns, Mapping) else None)
-    if not keep_order:
-        df = df.hint("rebalance")
-    replacing_writer(df, path).options(**WRITE_OPTIONS, nullValue=null).csv(path)
+    if keep_order:
+        replacing_writer(df, path).options(**WRITE_OPTIONS, nullValue=null).csv(path)
+    else:
+        _write_one_file(df, path, null)
 
 
 def store_csv(df: DataFrame, path: str) -> DataFrame:
@@ -86,26 +108,41 @@ def store_csv(df: DataFrame, path: str) -> DataFrame:
     return read_stored_csv(df.sparkSession, path, df.schema)
 
 
+def update_report(rows: DataFrame, path: str, surveys: DataFrame | None) -> None:
+    """Replace the rows of some surveys, or with None of all, in a CSV report. It is kept as `<path>_table` too."""
+    write_csv(store_by_survey(rows, f"{path}_table", surveys), path)
+
+
+def _emptied(df: DataFrame, path: str, key: str, surveys: DataFrame) -> list[int]:
+    """Those of the surveys that have a folder from an earlier run but no rows now."""
+    folders = set(entry_names(df.sparkSession, path))
+    if not folders:
+        return []
+    rowless = semi_filter(surveys.select(key).distinct(), df, [key], keep_matched=False)
+    return [survey for (survey,) in rowless.toLocalIterator() if f"survey={survey}" in folders]
+
+
 def write_per_survey(
-    df: DataFrame,
-    path: str,
-    key: str = "survey_id",
-    null: str = "",
-    keep_others: bool = False,
-    rows_per_file: int = ROWS_PER_FILE,
+    df: DataFrame, path: str, key: str = "survey_id", null: str = "", surveys: DataFrame | None = None
 ) -> None:
-    """Write a folder `survey=<id>` for each survey, holding one CSV file with a header and all columns.
+    """Write a folder `survey=<id>` for each survey, holding exactly one CSV file with a header and all columns.
 
-    Only a survey of more than `rows_per_file` rows gets several files. The folder's earlier content is
-    replaced, except that `keep_others` leaves surveys alone that `df` does not have. `df` is read twice.
+    The earlier content is replaced; with `surveys`, a table of ids, only that of those. One of them that has no
+    rows any more keeps just a header. A survey too large for one task is formatted by many, as in `write_csv`.
+    `df` may be read three times.
     """
-    files = F.ceil(F.count("*") / rows_per_file).alias("_files")
-    oversized = df.groupBy(key).agg(files).where("_files > 1")
-    placed = join_small_side(df, oversized, [key], "left").select(
-        *map(quote, df.columns),
-        as_column(key).alias("survey"),
-        scatter(df, "_files").alias("_file"),
-    )
-    gathered = placed.repartition(shuffle_partitions(df.sparkSession), "survey", "_file").drop("_file")
-    options = {**WRITE_OPTIONS, "nullValue": null, "partitionOverwriteMode": "dynamic" if keep_others else "static"}
+    spark, survey, hot = df.sparkSession, as_column(key), hot_keys(df, [key])
+    large = [] if hot is None else [row[key] for row in hot.dropna().collect()]
+    apart = dict.fromkeys([] if surveys is None else _emptied(df, path, key, surveys), df.limit(0))
+    if large:
+        staged = save_table(df.where(survey.isin(large)), scratch_folder(spark), partition_by=[key])
+        apart.update({number: staged.where(survey == number) for number in large})
+        df = df.where(survey.isNull() | ~survey.isin(large))
+
+    gathered = df.withColumn("survey", survey).repartition(shuffle_partitions(spark), "survey")
+    options = {**WRITE_OPTIONS, "nullValue": null, "partitionOverwriteMode": "static" if surveys is None else "dynamic"}
     replacing_writer(gathered, path).options(**options).partitionBy("survey").csv(path)
+    if apart:
+        writes = [partial(_write_one_file, rows, f"{path}/survey={number}", null) for number, rows in apart.items()]
+        with filling(spark, path):
+            side_by_side(spark, *writes)

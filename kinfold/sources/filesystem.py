@@ -5,6 +5,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -19,10 +20,17 @@ WRITE_SETTINGS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# The names that Spark gives to data files, partition folders and markers.
-SPARK_MADE_NAME = re.compile(r"part-\d.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
-# How many entries of a folder are looked at to tell an earlier output from someone's files.
-ENTRIES_INSPECTED = 50
+# Lies in a folder while several writes fill it.
+UNFINISHED_MARKER = "_unfinished"
+# Followed by a digest, names the settings that a folder's table was made with.
+SETTINGS_MARKER = "_settings-"
+
+# The names of partition folders, and of the data files and markers that Spark and the jobs put in an output.
+PARTITION_NAME = re.compile(r"\w+=.*")
+OUTPUT_NAME = re.compile(
+    r"part-\d+-[0-9a-f-]{36}.*|_temporary|\.spark-staging-.*|\..*\.crc"
+    f"|{SUCCESS_MARKER}|{UNFINISHED_MARKER}|{SETTINGS_MARKER}[0-9a-f]+"
+)
 
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.Lock()
@@ -44,8 +52,11 @@ def batched_listing(spark: SparkSession) -> Iterator[None]:
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    file_system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
+    return file_system, hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -61,9 +72,57 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def is_unfinished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to this folder is under way or was cut short."""
+    if exists(spark, f"{folder}/{UNFINISHED_MARKER}"):
+        return True
     return exists(spark, f"{folder}/_temporary") and not is_complete(spark, folder)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark takes it to have."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Put an empty file at a path."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.create(resolved, True).close()
+
+
+@contextmanager
+def filling(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark a folder as unfinished unless and until this block has run to its end."""
+    touch(spark, f"{folder}/{UNFINISHED_MARKER}")
+    yield
+    file_system, marker = _resolve(spark, f"{folder}/{UNFINISHED_MARKER}")
+    file_system.delete(marker, False)
+
+
+def _levels(spark: SparkSession, folder: str) -> Iterator[list[str]]:
+    """The paths one level deeper each time, all fetched in one call; a file stands for itself on every level."""
+    file_system, paths = _resolve(spark, folder)
+    if not file_system.exists(paths):
+        return
+    while True:
+        paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(paths))
+        joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        yield list(filter(None, joined.split("\0")))
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    return sorted(path.rpartition("/")[2] for path in next(_levels(spark, folder), []))
+
+
+def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the data files that were just written to a folder another ending."""
+    for name in entry_names(spark, folder):
+        if name.endswith(old):
+            file_system, source = _resolve(spark, f"{folder}/{name}")
+            if not file_system.rename(source, _resolve(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
+                raise OSError(f"{folder}/{name} could not be renamed")
+
+
 def complete_subfolders(spark: SparkSession, folder: str, inner: str | None = None) -> list[str]:
     """The sorted names of the folders in `folder` whose write, or that of their `inner` folder, ran to its end."""
     ending = f"/{inner}/{SUCCESS_MARKER}" if inner else f"/{SUCCESS_MARKER}"
@@ -74,16 +133,18 @@ def complete_subfolders(spark: SparkSession, folder: str, inner: str | None = No
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Raise unless a path is free or holds an earlier output, so that a mistyped one costs nobody their files."""
-    file_system, resolved = _resolve(spark, folder)
-    if not file_system.exists(resolved):
-        return
-    entries = file_system.listStatusIterator(resolved)
-    for _ in range(ENTRIES_INSPECTED):
-        if not entries.hasNext():
+    above = set()
+    for level in _levels(spark, folder):
+        names = {path: path.rpartition("/")[2] for path in level}
+        if above:
+            names = {path: name for path, name in names.items() if path in above or path.rpartition("/")[0] in above}
+        partitions = {path for path, name in names.items() if PARTITION_NAME.fullmatch(name) and path not in above}
+        for path, name in names.items():
+            if path not in partitions and not OUTPUT_NAME.fullmatch(name):
+                raise FileExistsError(f"{folder} is not replaced because it holds {path}, which is no job's output")
+        if not partitions:
             return
-        name = entries.next().getPath().getName()
-        if not SPARK_MADE_NAME.fullmatch(name):
-            raise FileExistsError(f"{folder} is not replaced because it holds {name}, which is no job's output")
+        above = partitions
 
 
 def replacing_writer(df: DataFrame, folder: str) -> DataFrameWriter:

@@ -1,7 +1,11 @@
 """Folder listings as tables: making one, and finding files in one by joins instead of a probe per row."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,33 +20,56 @@ from kinfold.functions.paths import (
     root_name,
 )
 from kinfold.functions.text import change_case
-from kinfold.operators.columns import derive
+from kinfold.operators.columns import derive, union_branches
 from kinfold.operators.routing import first_match
 from kinfold.operators.skew import join_skewed
-from kinfold.sources.filesystem import batched_listing
+from kinfold.session import busy_partitions
+from kinfold.sources.filesystem import qualified
+from kinfold.workspace import materialize
 
 # Where record files lie, in the order in which the folders are searched.
 RECORD_FOLDERS = ("/data/tables/", "/data/updates/")
+# Where the dictionaries lie, and the folder that has a subfolder of downloads for each survey.
+SPECS_FOLDER, DOWNLOADS_FOLDER = "/data/specs/", "/data/downloads/"
 
 # What stands in place of a record type in the name of a data dictionary.
 DICTIONARY = "FlatRecordSpec"
 
 
-def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """One row per file at any depth below `root` whose name fits `glob`, ignoring ASCII case.
+def _entries(folders: DataFrame) -> DataFrame:
+    """What lies directly in each folder `uri`, as the tasks find it by asking the store for file status."""
 
-    The cluster does the listing, and no content is read. Spark passes over files that are empty or whose
-    name starts with `.` or `_`.
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            store, folder = fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@"))
+            found = store.get_file_info(fs.FileSelector(folder))
+            yield pa.record_batch(
+                {
+                    "uri": pa.array([f"{uri.rstrip('/')}/{entry.base_name}" for entry in found], pa.string()),
+                    "entry_type": pa.array([entry.type.name.lower() for entry in found], pa.string()),
+                    "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
+                    "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
+                }
+            )
+
+    return folders.mapInArrow(list_folders, "uri string, entry_type string, size_bytes bigint, modified_at timestamp")
+
+
+def list_files(spark: SparkSession, roots: str | Sequence[str], glob: str = "*") -> DataFrame:
+    """One row per file at any depth below some folders whose name fits `glob`, ignoring ASCII case.
+
+    Empty and hidden files count. The folders of each level are dealt out over the cluster, and no file is opened.
     """
-    with batched_listing(spark):
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    listing = found.select(
-        plain_path(F.col("path")).alias("path"),
-        F.lit("file").alias("entry_type"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-    return with_path_parts(listed_files(listing, glob))
+    uris = [qualified(spark, root) for root in ([roots] if isinstance(roots, str) else roots)]
+    folders, levels = spark.range(1, numPartitions=1).select(F.explode(F.lit(uris)).alias("uri")), []
+    while True:
+        levels.append(materialize(_entries(folders)))
+        folders = levels[-1].where("entry_type = 'directory'").select("uri")
+        if folders.isEmpty():
+            break
+        folders = folders.repartition(busy_partitions(spark), "uri")
+    listing = union_branches(*levels).select(plain_path(F.col("uri")).alias("path"), "*").drop("uri")
+    return with_path_parts(listed_files(listing, glob).distinct())
 
 
 def listed_files(listing: DataFrame, glob: str = "*", folder: str | None = None) -> DataFrame:

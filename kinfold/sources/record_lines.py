@@ -31,6 +31,9 @@ REJECT_REASONS = {
     "too_many_fields": "found_fields > expected_fields",
 }
 REJECT_COLUMNS = ["survey_id", "path", "line_no", "line", "reason", "expected_fields", "found_fields"]
+REJECT_SCHEMA = (
+    "survey_id bigint, path string, line_no bigint, line string, reason string, expected_fields int, found_fields int"
+)
 
 
 def lines_of(lines: DataFrame, records: Sequence[str]) -> DataFrame:
@@ -41,9 +44,9 @@ def lines_of(lines: DataFrame, records: Sequence[str]) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file, with its `record_name` and its `header` as a list, null if it has no valid one."""
-    first_lines = lines.where(f"line_no = {HEADER_LINE}").select(*FILE_KEY, "line")
-    # A left join would give the same rows, but let Spark move later tests of a file's name down to its every line.
-    files = lines.select(*FILE_KEY).distinct().join(first_lines, FILE_KEY, "full")
+    firsts = lines.selectExpr(*FILE_KEY, f"if(line_no = {HEADER_LINE}, line, NULL) AS line").distinct()
+    # The path comes out of the aggregate, or Spark would move later tests of a file's name down to its every line.
+    files = firsts.groupBy(*FILE_KEY).agg(F.max(F.struct("line", "path")).alias("file")).select("survey_id", "file.*")
     return files.select(*FILE_KEY, record_of().alias("record_name"), header_names("line").alias("header"))
 
 
@@ -71,7 +74,7 @@ def bind_columns(files: DataFrame, variables: Sequence[str] | Mapping[str, Seque
         lists = F.array(*[F.lit(list(names)) for names in variables.values()])
         wanted = F.try_element_at(F.map_from_arrays(F.lit(list(variables)), lists), "record_name")
     else:
-        wanted = F.lit(list(variables))
+        wanted = F.lit(list(variables)).cast("array<string>")
     return files.withColumn("positions", F.transform(wanted, lambda name: position_in_header("header", name)))
 
 

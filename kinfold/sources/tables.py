@@ -1,18 +1,23 @@
 """Parquet tables that jobs store, read back and keep up to date."""
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from kinfold.functions.names import quote
 from kinfold.operators.columns import union_branches
-from kinfold.operators.lookups import semi_filter
-from kinfold.operators.skew import join_small_side
-from kinfold.sources.filesystem import complete_subfolders, replacing_writer
+from kinfold.operators.lookups import scan_filter
+from kinfold.operators.skew import is_large, join_small_side
+from kinfold.sources.filesystem import entry_names, is_complete, replacing_writer
 
 FULL, CHANGES = "full", "changes"
+FOLDER_NAME = re.compile(rf"([0-9]+)-(?:{FULL}|{CHANGES}|since-([0-9]+))")
+# Small pages let a read of a few keys skip nearly all other rows.
+PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
 
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -22,6 +27,14 @@ def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     return stored.select(*map(quote, df.columns)) if partition_by else stored
 
 
+class _Folder(NamedTuple):
+    """A folder that holds the versions from `first` to `last`."""
+
+    first: int
+    last: int
+    path: str
+
+
 class StoredTable:
     """A table that is changed by adding numbered Parquet folders, never by rewriting one.
 
@@ -30,41 +43,47 @@ class StoredTable:
     Changes replace all earlier rows with their `keys`, which are never null; without keys they are appended.
     Writing a version that exists does nothing, which makes the replay of a micro-batch harmless.
     Only one job may write to a table at a time.
+
+    Rows are stored in order of their `part`, an integer given as SQL, so that Parquet skips the parts that a
+    read does not ask for. By default it is the first key, cut into 256 by the second.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = (), fold_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        fold_after: int = 16,
+        part: str | None = None,
     ):
+        if fold_after < 2:
+            raise ValueError("fold_after must be at least 2")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.fold_after = fold_after
+        self.part = part or self._part_of_keys()
 
-    def versions(self) -> dict[int, str]:
-        """The complete versions in order, each with its kind. One that was folded has both folders and is full."""
-        parts = (name.partition("-") for name in complete_subfolders(self.spark, self.path))
-        return {int(number): kind for number, _, kind in parts if kind in (FULL, CHANGES)}
+    def next_version(self) -> int:
+        """The number after that of the last complete version."""
+        return max((folder.last + 1 for folder in self._live()), default=0)
 
     def exists(self) -> bool:
         """Whether any version has been stored."""
-        return bool(self.versions())
+        return self.next_version() > 0
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """What the table holds, or held `before` a version; with `only`, just the keys found in that table.
+        """What the table holds, or held `before` a version.
 
+        With `only`, just the keys found in that table; without keys, at least the rows that share a part with it.
         Only changed keys are grouped. While they fit a broadcast, the rows themselves are filtered, not shuffled.
         """
         live = self._live(before)
         if not live:
             return self.spark.range(0).selectExpr(*self._typed("NULL")).limit(0)
-        rows = self._scan(live)
-        if only is not None:
-            rows = semi_filter(rows, only, self.keys)
-        if self.keys and len(live) > 1:
-            changed = self._scan(live[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-            rows = join_small_side(rows, changed, self.keys, "left").where("_version = coalesce(_newest, _version)")
-        return self._visible(rows)
+        return self._visible(self._newest([folder.path for folder in live], only))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that `merge` stored as one version."""
@@ -72,55 +91,102 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, max(self.versions(), default=-1) + 1, FULL)
+        version = self.next_version()
+        self._write(rows.withColumns({"_cleared": F.lit(False), "_version": F.lit(version)}), version, FULL)
 
     def merge(self, rows: DataFrame, version: int | None = None, clear: DataFrame | None = None) -> None:
         """Store changed rows. The keys in `clear` lose their earlier rows even if `rows` has none for them.
 
-        Once `fold_after` versions of changes have piled up, they are folded into a full version.
+        Whenever the last `fold_after` folders of changes hold equally many versions, they are folded into one. So
+        both the folders to read and the times that a row is rewritten grow only with the logarithm of the versions.
         """
-        versions = self.versions()
-        version = max(versions, default=-1) + 1 if version is None else version
-        if version in versions:
-            return
-        changes = rows.select(*map(quote, self.schema.names)).withColumn("_cleared", F.lit(False))
-        if clear is not None and versions:
-            changes = union_branches(changes, clear.select(*self.keys).distinct().withColumn("_cleared", F.lit(True)))
-        self._write(changes, version, CHANGES)
-        if self.keys and len(self._live()) > self.fold_after:
-            self._write(self.read(), version, FULL)
+        upcoming = self.next_version()
+        version = upcoming if version is None else version
+        if version >= upcoming:
+            changes = rows.select(*map(quote, self.schema.names)).withColumn("_cleared", F.lit(False))
+            if clear is not None and upcoming:
+                cleared = clear.select(*self.keys).distinct().withColumn("_cleared", F.lit(True))
+                changes = union_branches(changes, cleared)
+            self._write(changes.withColumn("_version", F.lit(version)), version, CHANGES)
+        while version + 1 >= self.fold_after and (pile := self._pile()):
+            folded = self._newest([folder.path for folder in pile])
+            folded = folded.repartitionByRange("_part", F.hash(*self.schema.names))
+            self._write(folded, pile[-1].last, f"since-{pile[0].first:08d}")
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the table nor a replay of its last version needs. Nothing here removes them."""
-        newest = max(self.versions(), default=0)
-        needed = {*self._live(), *self._live(before=newest), self._folder(newest, CHANGES)}
-        folders = [f"{self.path}/{name}" for name in complete_subfolders(self.spark, self.path)]
-        return [folder for folder in folders if folder not in needed]
+        newest = self.next_version() - 1
+        needed = {folder.path for folder in [*self._live(), *self._live(before=newest)]}
+        return [one.path for one in self._folders() if one.path not in needed and one.last < newest]
+
+    def _part_of_keys(self) -> str:
+        typed = [f"CAST({quote(key)} AS {self.schema[key].dataType.simpleString()})" for key in self.keys]
+        if not typed:
+            return "0"
+        if not isinstance(self.schema[self.keys[0]].dataType, IntegralType):
+            return f"xxhash64({typed[0]})"
+        return f"shiftleft(bigint({typed[0]}), 8) | pmod(hash({typed[1]}), 256)" if typed[1:] else typed[0]
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:08d}-{kind}"
 
-    def _live(self, before: int | None = None) -> list[str]:
-        versions = {version: kind for version, kind in self.versions().items() if before is None or version < before}
-        base = max((version for version, kind in versions.items() if kind == FULL), default=0)
-        return [self._folder(version, kind) for version, kind in versions.items() if version >= base]
+    def _folders(self) -> list[_Folder]:
+        names = filter(None, map(FOLDER_NAME.fullmatch, entry_names(self.spark, self.path)))
+        return [
+            _Folder(0 if name[0].endswith(FULL) else int(name[2] or name[1]), int(name[1]), f"{self.path}/{name[0]}")
+            for name in names
+        ]
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        """The fewest complete folders that hold all versions, oldest first."""
+        live = []
+        for folder in sorted(self._folders(), key=lambda folder: (-folder.last, folder.first)):
+            if (before is None or folder.last < before) and is_complete(self.spark, folder.path):
+                live.insert(0, folder)
+                before = folder.first
+        return live
+
+    def _pile(self) -> list[_Folder]:
+        last = [folder for folder in self._live() if not folder.path.endswith(FULL)][-self.fold_after :]
+        alike = len({folder.last - folder.first for folder in last}) == 1
+        return last if alike and len(last) == self.fold_after else []
 
     def _typed(self, value: str | None = None) -> list[str]:
         columns = {quote(field.name): field.dataType.simpleString() for field in self.schema}
         return [f"CAST({value or name} AS {kind}) AS {name}" for name, kind in columns.items()]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        marks = ["_cleared"] if kind == CHANGES else []
         folder = self._folder(version, kind)
-        stamped = rows.selectExpr(*self._typed(), *marks, f"{version}L AS _version")
-        if self.keys:
-            # In order of the leading key, so that a read of a few keys skips most row groups.
-            stamped = stamped.sortWithinPartitions(self.keys[0])
-        replacing_writer(stamped, folder).parquet(folder)
+        typed = rows.selectExpr(*self._typed(), "_cleared", "bigint(_version) AS _version")
+        ordered = typed.withColumn("_part", F.expr(f"bigint({self.part})")).sortWithinPartitions("_part")
+        replacing_writer(ordered, folder).options(**PAGE_ROWS).parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        stored_schema = StructType(list(self.schema)).add("_cleared", "boolean").add("_version", "long")
-        return self.spark.read.schema(stored_schema).parquet(*folders)
+        stored = StructType(list(self.schema)).add("_cleared", "boolean").add("_version", "long").add("_part", "long")
+        return self.spark.read.schema(stored).parquet(*folders)
+
+    def _newest(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        """The rows of each key's last version in some folders."""
+        rows, wanted = self._scan(folders), "true"
+        if only is not None and is_large(rows):
+            wanted = f"_part IS NULL OR {scan_filter(only.selectExpr(f'{self.part} AS _part'), '_part')}"
+        rows = rows.where(wanted)
+        if self.keys and only is not None:
+            rows = join_small_side(rows, only.select(*self.keys).distinct(), self.keys, "left_semi")
+        if self.keys and len(folders) > 1:
+            changed = self._scan(folders[1:]).where(wanted).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+            rows = join_small_side(rows, changed, self.keys, "left").where("_version = coalesce(_newest, _version)")
+        return rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("_cleared IS NOT TRUE").select(*map(quote, self.schema.names))
+
+
+def store_by_survey(rows: DataFrame, path: str, surveys: DataFrame | None) -> DataFrame:
+    """Make `rows` all that a `StoredTable` holds of some surveys, or with None of any, and return the whole table."""
+    table = StoredTable(rows.sparkSession, path, rows.schema, ["survey_id"])
+    if surveys is None:
+        table.replace(rows)
+    else:
+        table.merge(rows, clear=surveys)
+    return table.read()
