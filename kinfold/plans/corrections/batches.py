@@ -12,8 +12,8 @@ from kinfold.operators.skew import by_size
 from kinfold.plans.records import current_numbers, has_usable_key
 from kinfold.session import side_by_side
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, SOURCE_COLUMNS, SYMPTOM_COLUMNS, Archive, schema_of
-from kinfold.sources.tables import StoredTable
-from kinfold.workspace import output_folder
+from kinfold.sources.tables import StoredTable, save_table
+from kinfold.workspace import output_folder, scratch_folder
 
 ANSWERS = [*SYMPTOM_COLUMNS, *SOURCE_COLUMNS]
 LOG_COUNTS = ["rejected", "superseded", "inserted", "updated", "unchanged"]
@@ -42,7 +42,7 @@ class HealthStore:
 
     def apply(self, rows: DataFrame) -> None:
         """Merge the rows of one batch: each key's latest row replaces the whole stored row."""
-        version = len(self.log.versions())
+        version = self.log.next_version()
         keyed, unkeyed = split_where(rows, has_usable_key(HEALTH_KEY))
         side_by_side(
             rows.sparkSession,
@@ -70,8 +70,11 @@ def upsert_health_batches(spark: SparkSession, data_dir: str, output_dir: str |
     """Merge the deliveries of health records one after another into a `HealthStore`, and log what each changed."""
     health = Archive(spark, data_dir).child_health
     store = HealthStore(spark, output_folder(spark, output_dir))
-    for batch in store.pending_batches(health):
-        store.apply(health.where(F.col("batch") == batch))
+    pending = store.pending_batches(health)
+    # Staged in a folder per batch, so that applying one reads none of the others.
+    staged = save_table(health.where(F.col("batch").isin(pending)), scratch_folder(spark), partition_by=["batch"])
+    for batch in pending:
+        store.apply(staged.where(F.col("batch") == batch))
     so_far = Window.partitionBy("survey_id").orderBy("batch")
     return store.log.read().withColumn("stored_rows", F.sum("inserted").over(so_far))
 

@@ -5,6 +5,7 @@ counts. None of the three adds a key, and applying a delivery a second time chan
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,25 @@ CORRECTED_FIELDS = ("h22", "h31")
 def apply_delivery(
     health: DataFrame, path: str, change: Callable[..., DataFrame], batch: int, fields: Sequence[str]
 ) -> DataFrame:
-    """Apply one batch to the table at `path` with a join-update, and return what the table then holds."""
+    """Apply one batch to the table at `path` with a join-update, and return what the table then holds.
+
+    Only the keys that this batch or the one before it matched are written anew, unless every row changes.
+    """
+    unstored = sorted((set(fields) & set(health.columns)) - set(STORED_COLUMNS))
+    if unstored:
+        raise ValueError(f"The table holds no {', '.join(unstored)}; it has {', '.join(STORED_COLUMNS)}")
     first_delivery = health.where("batch = 0").select(*STORED_COLUMNS).distinct().withColumn("matched", F.lit(False))
-    table = StoredTable(health.sparkSession, path, first_delivery.schema)
-    if not table.exists():
-        table.replace(first_delivery)
     delivery = health.where((F.col("batch") == batch) & has_usable_key(HEALTH_KEY)).select(*STORED_COLUMNS)
-    table.replace(change(table.read(), delivery, HEALTH_KEY, fields, order=["row_id"], marker="matched"))
+    corrected = partial(change, source=delivery, keys=HEALTH_KEY, fields=fields, order=["row_id"], marker="matched")
+
+    table = StoredTable(health.sparkSession, path, first_delivery.schema, HEALTH_KEY)
+    if not table.exists():
+        table.replace(corrected(first_delivery))
+    elif change is overwrite_from_lookup:
+        table.replace(corrected(table.read()))
+    else:
+        touched = delivery.select(*HEALTH_KEY).unionByName(table.read().where("matched").select(*HEALTH_KEY))
+        table.merge(corrected(table.read(only=touched)))
     return table.read()
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.cells import WEIGHT_SCALE, numbers
 from kinfold.operators.columns import derive, project
-from kinfold.operators.lookups import prune_to
 from kinfold.operators.ordering import last_values
 from kinfold.operators.routing import split_where
 from kinfold.operators.skew import by_size
@@ -13,8 +12,8 @@ from kinfold.plans.fever.symptoms import MAX_AGE
 from kinfold.plans.records import births_with_mothers, has_usable_key
 from kinfold.sources.archive import HEALTH_KEY, SYMPTOM_COLUMNS, Archive
 from kinfold.sources.tables import StoredTable
-from kinfold.streaming.live import LiveTable, add_to_totals, by_batch, near_in_time
-from kinfold.workspace import materialize, output_folder
+from kinfold.streaming.live import LiveTable, add_to_totals, by_batch, period_part
+from kinfold.workspace import output_folder, scratch_folder
 
 MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
@@ -81,9 +80,11 @@ def live_regional_fever(health: DataFrame, children: DataFrame, folder: str) ->
     """
     shares = StoredTable(health.sparkSession, f"{folder}/fever_shares", SHARES_SCHEMA, HEALTH_KEY)
     totals = StoredTable(health.sparkSession, f"{folder}/live_regional_fever", FEVER_TOTALS_SCHEMA, ["survey_id"])
+    eligible = StoredTable(health.sparkSession, scratch_folder(health.sparkSession), children.schema, HEALTH_KEY)
+    eligible.replace(children)
 
     def apply(batch: DataFrame, version: int) -> None:
-        candidates = prune_to(children, batch, "survey_id")
+        candidates = eligible.read(only=batch)
         news = derive(
             advances(batch, shares, version).join(by_size(candidates), list(HEALTH_KEY), "left"),
             share="if(h22 IN (0, 1) AND millionths IS NOT NULL, struct(region, millionths, h22), NULL)",
@@ -116,7 +117,7 @@ def stream_regional_fever_counts(
     young = births_with_mothers(archive, ["b8"], ["v005", "v024"]).where(F.col("b8") < max_age)
     children = young.selectExpr("survey_id", "caseid", "bidx AS hidx", "v024 AS region", "v005 AS millionths")
     health = archive.stream("child_health", files_per_batch)
-    return live_regional_fever(health, materialize(children), output_folder(spark, output_dir)).catch_up()
+    return live_regional_fever(health, children, output_folder(spark, output_dir)).catch_up()
 
 
 def live_load_volume(health: DataFrame, folder: str) -> LiveTable:
@@ -127,7 +128,8 @@ def live_load_volume(health: DataFrame, folder: str) -> LiveTable:
     rows = health.withColumn("unusable", ~has_usable_key(HEALTH_KEY))
     rows = rows.selectExpr("row_id", "survey_id", f"{midnight} AS day_start", "batch > 0 AS correction", "unusable")
     receipt_schema = rows.selectExpr("*", "1L AS copies", "true AS seen_before").schema
-    receipts = StoredTable(spark, f"{folder}/load_receipts", receipt_schema)
+    by_day = period_part(f"unix_micros(day_start) DIV {MICROSECONDS_PER_DAY}")
+    receipts = StoredTable(spark, f"{folder}/load_receipts", receipt_schema, part=by_day)
     counts = {
         "received": "copies",
         "distinct_rows": "bigint(NOT seen_before)",
@@ -138,7 +140,7 @@ def live_load_volume(health: DataFrame, folder: str) -> LiveTable:
     volume = StoredTable(spark, f"{folder}/daily_load_volume", volume_schema, day)
 
     def apply(batch: DataFrame, version: int) -> None:
-        seen = near_in_time(receipts, batch, version, "day_start").where("NOT seen_before")
+        seen = receipts.read(before=version, only=batch).where("NOT seen_before")
         tallied = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
         known = tallied.join(by_size(seen.selectExpr("row_id", "true AS seen_before")), "row_id", "left")
         receipts.merge(known.fillna(False, ["seen_before"]), version)

@@ -37,7 +37,7 @@ def by_batch(
 
 def _stored(stream: DataFrame, table: StoredTable, mode: str) -> LiveTable:
     def store(batch: DataFrame, version: int) -> None:
-        if version in table.versions():
+        if version < table.next_version():
             # A replay has nothing to add, but Spark commits a batch's state only if its rows are read.
             batch.write.format("noop").mode("append").save()
         else:
@@ -63,15 +63,6 @@ def add_to_totals(table: StoredTable, changes: DataFrame, groups: Sequence[str],
     return before.unionByName(changes).groupBy(*groups).agg(*sums)
 
 
-def near_in_time(table: StoredTable, batch: DataFrame, version: int, column: str, reach: str = "0 HOURS") -> DataFrame:
-    """The rows stored before a batch that lie within `reach` of its times. Parquet statistics skip the rest."""
-    history = table.read(before=version)
-    if version == 0:
-        return history
-    first, last = batch.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    if first is None:
-        return history.limit(0)
-    return history.where(
-        f"{column} >= timestamp_micros({first}) - INTERVAL {reach} "
-        f"AND {column} <= timestamp_micros({last}) + INTERVAL {reach}"
-    )
+def period_part(period: str) -> str:
+    """SQL for the `part` of a history that is looked up by survey within a numbered period, such as a day."""
+    return f"shiftleft(bigint({period}), 32) | (survey_id & {2**32 - 1})"

@@ -4,24 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.columns import union_branches
-from kinfold.operators.skew import by_size
+from kinfold.operators.skew import by_size, left_join_many
 from kinfold.plans.records import has_usable_key
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, Archive
 from kinfold.sources.tables import StoredTable
-from kinfold.streaming.live import LiveTable, appended, by_batch, near_in_time
-from kinfold.workspace import output_folder
+from kinfold.streaming.live import LiveTable, appended, by_batch, period_part
+from kinfold.workspace import materialize, output_folder
 
 # A birth and a health record belong to one load if their load times are no further apart than this.
-PAIR_REACH = "168 HOURS"
+PAIR_HOURS = 168
+# Load times in periods of that length, so that a row's partners lie in its own period or the next on either side.
+WEEK = f"unix_seconds(loaded_at) DIV {PAIR_HOURS * 3600}"
+
+
+def _same_load(birth: str, health: str) -> str:
+    reach = f"INTERVAL {PAIR_HOURS} HOURS"
+    return f"{health} >= {birth} - {reach} AND {health} <= {birth} + {reach}"
 
 
 def _pair_up(births: DataFrame, health: DataFrame) -> DataFrame:
     same_child = " AND ".join(f"birth.{name} = health.{name}" for name in BIRTH_KEY)
-    same_load = (
-        f"health.loaded_at >= birth.loaded_at - INTERVAL {PAIR_REACH} "
-        f"AND health.loaded_at <= birth.loaded_at + INTERVAL {PAIR_REACH}"
-    )
-    return births.alias("birth").join(health.alias("health"), F.expr(f"{same_child} AND {same_load}")).selectExpr(
+    paired = F.expr(f"{same_child} AND {_same_load('birth.loaded_at', 'health.loaded_at')}")
+    return births.alias("birth").join(health.alias("health"), paired).selectExpr(
         "birth.row_id AS birth_row_id",
         "health.row_id AS health_row_id",
         *[f"birth.{name}" for name in [*BIRTH_KEY, "b8"]],
@@ -30,18 +34,33 @@ def _pair_up(births: DataFrame, health: DataFrame) -> DataFrame:
     )
 
 
+def _in_weeks_around(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("week", F.expr("explode(sequence(week - 1, week + 1))"))
+
+
+def pair_by_week(births: DataFrame, health: DataFrame) -> DataFrame:
+    """Pair stored rows. Only neighbouring weeks meet, and a child that is hot in a week is split over many tasks."""
+    key = [*BIRTH_KEY, "week"]
+    births = _in_weeks_around(births.selectExpr(*key, "row_id AS birth_row_id", "loaded_at AS birth_at", "b8"))
+    health = health.selectExpr(*key, "row_id AS health_row_id", "loaded_at AS health_at", "h22", "h31")
+    return left_join_many(births, health, key).where(_same_load("birth_at", "health_at"))
+
+
 def _pairs_through_history(births: DataFrame, health: DataFrame, path: str) -> LiveTable:
-    """Join each batch's new rows to each other and to the stored rows that are close enough in time."""
+    """Join each batch's new rows to each other and to the stored rows of their surveys and neighbouring weeks."""
     both = union_branches(births.withColumn("is_birth", F.lit(True)), health.withColumn("is_birth", F.lit(False)))
-    arrivals = StoredTable(both.sparkSession, f"{path}_arrivals", both.schema)
+    both = both.withColumn("week", F.expr(WEEK))
+    arrivals = StoredTable(both.sparkSession, f"{path}_arrivals", both.schema, part=period_part("week"))
     pairs = StoredTable(both.sparkSession, path, _pair_up(births, health).schema)
 
     def apply(batch: DataFrame, version: int) -> None:
-        old = near_in_time(arrivals, batch, version, "loaded_at", PAIR_REACH)
+        old = arrivals.read(before=version, only=_in_weeks_around(batch))
+        if version > 0:
+            old = materialize(old)
         arrivals.merge(batch.distinct().join(by_size(old), ["is_birth", "row_id"], "left_anti"), version)
         new = arrivals.changes(version)
-        with_new_birth = _pair_up(new.where("is_birth"), by_size(old.unionByName(new).where("NOT is_birth")))
-        with_old_birth = _pair_up(old.where("is_birth"), by_size(new.where("NOT is_birth")))
+        with_new_birth = pair_by_week(new.where("is_birth"), old.unionByName(new).where("NOT is_birth"))
+        with_old_birth = pair_by_week(old.where("is_birth"), new.where("NOT is_birth"))
         pairs.merge(with_new_birth.unionByName(with_old_birth), version)
 
     return by_batch(both, pairs, apply)

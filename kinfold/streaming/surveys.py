@@ -22,13 +22,14 @@ FEVER_INPUTS = (DICTIONARY, *FEVER_RECORDS)
 def live_new_downloads(downloads: DataFrame, countries: DataFrame, folder: str) -> LiveTable:
     """The table `new_survey_downloads`, from a stream of the download log.
 
-    The table is its own memory. `dropDuplicates` would do too, but sends every repeat through the shuffle.
+    The table is its own memory, of which a batch reads its own surveys. `dropDuplicates` would do too, but sends
+    every repeat through the shuffle.
     """
     endemic = with_country(downloads.select(*DOWNLOAD_IDENTITY), countries).where("endemic").drop("endemic")
-    announced = StoredTable(endemic.sparkSession, f"{folder}/new_survey_downloads", endemic.schema)
+    announced = StoredTable(endemic.sparkSession, f"{folder}/new_survey_downloads", endemic.schema, part="survey_id")
 
     def apply(batch: DataFrame, version: int) -> None:
-        announced.merge(batch.distinct().subtract(announced.read(before=version)), version)
+        announced.merge(batch.distinct().subtract(announced.read(before=version, only=batch)), version)
 
     return by_batch(endemic, announced, apply)
 
