@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (describe, run):
         command.add_argument("job", choices=JOBS, metavar="job", help="a name from `kinfold list`")
     for command in (run, load):
-        command.add_argument("data_dir", help="the folder of the archive's tables")
+        command.add_argument("data_dir", help="the folder of the archive's tables, or of the job's own input")
         command.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
         command.add_argument("--master", help="the Spark master, if spark-submit does not give one")
     run.add_argument("--output", help="the folder for the outputs of a job that writes any")
@@ -56,7 +56,8 @@ def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
     settings = dict(args.set, **({"output_dir": args.output} if args.output else {}))
     _require_accepted(parser, job, None, args.data_dir, **settings)
     if "request" in settings:
-        settings["request"] = ExtractRequest(settings["request"])
+        request = settings["request"] if "variables" in settings["request"] else {"variables": settings["request"]}
+        settings["request"] = ExtractRequest.from_settings(**request)
     result = job(build_session(f"kinfold {args.job}", args.master), args.data_dir, **settings)
     if args.result:
         save_table(result, args.result)

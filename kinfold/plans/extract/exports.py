@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import household_key, number
 from kinfold.operators.lookups import merge_collect
 from kinfold.operators.ordering import SortKey, with_position
+from kinfold.operators.skew import join_skewed
 from kinfold.plans.records import current_births, current_numbers
 from kinfold.sources.archive import BIRTH_KEY, HOUSEHOLD_KEY, WOMAN_KEY, Archive
 from kinfold.sources.csv_files import read_stored_csv, write_csv, write_per_survey
 from kinfold.sources.tables import save_table
-from kinfold.workspace import output_folder
+from kinfold.workspace import materialize, output_folder
 
 
 def export_records_csv(
@@ -48,6 +49,10 @@ def nested_household_records(spark: SparkSession, data_dir: str, output_dir: str
     women = current_numbers(archive.women, WOMAN_KEY, age=number("v012"))
     households = current_numbers(archive.households, HOUSEHOLD_KEY, region=number("hv024"))
 
-    mothers = merge_collect(women, births, WOMAN_KEY, "births", order=[F.isnull(number("bidx")), number("bidx")])
-    nested = merge_collect(households, mothers.withColumn("hhid", household_key()), HOUSEHOLD_KEY, "women")
+    by_household = archive.women.withColumn("hhid", household_key())
+    women = women.withColumn("hhid", household_key())
+    housed = materialize(join_skewed(women, households, HOUSEHOLD_KEY, "left_semi", like=by_household))
+    birth_order = [F.isnull(number("bidx")), number("bidx")]
+    mothers = merge_collect(housed, births, WOMAN_KEY, "births", birth_order, like=archive.births)
+    nested = merge_collect(households, mothers, HOUSEHOLD_KEY, "women", like=housed)
     return save_table(nested, f"{output_folder(spark, output_dir)}/nested_households")

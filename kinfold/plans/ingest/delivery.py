@@ -1,23 +1,33 @@
 """Building an archive from a delivery of plain CSV files, so that every other job can run on it."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.paths import survey_number
 from kinfold.operators.columns import rename_copy, union_branches
 from kinfold.operators.lookups import lookup_or_default
-from kinfold.operators.ordering import distinct_by, with_position
+from kinfold.operators.ordering import with_position
+from kinfold.operators.routing import route_first_match
 from kinfold.operators.skew import join_small_side
 from kinfold.plans.indicators.series import read_indicator_files
-from kinfold.sources.archive import COLUMN_TYPES, LOADED_RECORDS, TABLE_COLUMNS, Archive
+from kinfold.sources.archive import COLUMN_TYPES, LOADED_RECORDS, TABLE_COLUMNS, Archive, file_variables
 from kinfold.sources.csv_files import read_csv_text, source_path
-from kinfold.sources.filesystem import WRITE_SETTINGS
+from kinfold.sources.filesystem import WRITE_SETTINGS, exists
 from kinfold.sources.listing import DICTIONARY, list_files
-from kinfold.sources.raw_files import read_record_family, read_record_lines
-from kinfold.sources.record_lines import chosen_files, stage_records
+from kinfold.sources.raw_files import read_delivered_lines
+from kinfold.sources.record_lines import (
+    REJECT_COLUMNS,
+    REJECT_SCHEMA,
+    bind_columns,
+    bound_cell,
+    checked_lines,
+    chosen_files,
+    file_headers,
+    stage_records,
+)
 from kinfold.workspace import materialize, scratch_folder
 
 # The column names in each kind of delivered file, and the archive columns that they fill.
@@ -32,6 +42,7 @@ DICTIONARY_HEADER = {
     "Start": "start_pos",
     "Len": "len",
     "Occurrences": "occurrences",
+    "FMETYPE": "field_type",
 }
 SHEET_HEADER = {
     **DICTIONARY_HEADER,
@@ -59,6 +70,11 @@ COUNTRY_HEADER = {
 }
 ENDEMIC_HEADER = {"id": "iso3"}
 
+# The columns without which a dictionary row describes nothing.
+DICTIONARY_KEY = ("file_code", "record_name", "var_name")
+# The table of all delivered rows that an import could not use, each with its `reason`.
+REJECTED_TABLE = "import_rejects"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -85,88 +101,147 @@ class Delivery:
         return {**{old: new for old, new in usual.items() if new not in own.values()}, **own}
 
 
-def read_sheet(spark: SparkSession, path: str, header: Mapping[str, str]) -> DataFrame:
+def _lacking(path: str, missing: Sequence[str], header: Mapping[str, str]) -> ValueError:
+    delivered = {new: old for old, new in header.items()}
+    return ValueError(f"{path} lacks the column {', '.join(f'{delivered[name]} ({name})' for name in missing)}")
+
+
+def read_sheet(spark: SparkSession, path: str, header: Mapping[str, str], required: Sequence[str]) -> DataFrame:
     """Read a CSV file under archive column names, with a `row_id` in file order. Such names may be there already."""
     sheet = read_csv_text(spark, path)
     placed = sheet.withColumn("_place", F.struct(source_path(), F.monotonically_increasing_id()))
     renamed = rename_copy(placed, {old: new for old, new in header.items() if old in sheet.columns})
+    missing = [name for name in required if name not in renamed.columns]
+    if missing:
+        raise _lacking(path, missing, header)
     return with_position(renamed, ["_place"], "row_id").drop("_place")
 
 
-def _record_tables(archive: Archive, folders: Sequence[str]) -> Iterator[tuple[str, DataFrame]]:
-    """The record tables from the imported lines. Each file counts as a first delivery, loaded when it was written."""
-    variables = {
-        record: [name.upper() for name in TABLE_COLUMNS[table] if name not in COLUMN_TYPES]
-        for record, table in LOADED_RECORDS.items()
-    }
-    files = materialize(chosen_files(archive.record_lines, list(variables), folders))
-    records, _ = stage_records(archive.record_lines, files, variables, scratch_folder(archive.spark))
-    times = files.join(archive.file_listing, "path").selectExpr("survey_id", "record_name", "modified_at AS loaded_at")
-    for record, rows in records.items():
-        dated = join_small_side(rows.replace("", None), times.where(F.col("record_name") == record), ["survey_id"])
-        numbered = with_position(dated, ["survey_id", "line_no"], "row_id")
-        yield LOADED_RECORDS[record], numbered.withColumn("batch", F.lit(0))
-
-
-def _dictionaries(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    header = delivery.header("record_spec", DICTIONARY_HEADER)
-    rows = read_record_family(spark, delivery.dictionary_dir, list(header)).where(F.col("record_name") == DICTIONARY)
-    named = rename_copy(rows.drop("record_name"), {old.lower(): new for old, new in header.items()})
-    described = named.dropna(subset=["file_code", "record_name", "var_name"])
-    return with_position(described, ["survey_id", "path", "line_no"], "row_id")
-
-
-def _countries(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    codes = read_sheet(spark, delivery.country_codes, delivery.header("countries", COUNTRY_HEADER))
-    codes = distinct_by(codes.dropna(subset=["iso3"]), ["iso3"], ["row_id"])
-    if delivery.endemic_countries is None:
-        return codes.withColumn("endemic", F.lit(False))
-    endemic = read_sheet(spark, delivery.endemic_countries, delivery.header("countries", ENDEMIC_HEADER))
-    endemic = endemic.withColumn("endemic", F.lit(True))
-    return lookup_or_default(codes, endemic, ["iso3"], ["row_id"], {"endemic": False})
-
-
-def _sheets(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    header = delivery.header("flag_sheets", SHEET_HEADER)
-    sheets = [
-        read_sheet(spark, path, header).withColumn("sheet", F.lit(name)) for name, path in delivery.sheets.items()
-    ]
-    rows = union_branches(*sheets).withColumn("survey_id", survey_number("file_code"))
-    return with_position(rows, ["sheet", "row_id"], "row_id")
-
-
-def _delivered_tables(archive: Archive, delivery: Delivery) -> Iterator[tuple[str, DataFrame]]:
-    """Each table that the delivery fills. Later ones read the earlier ones from the archive."""
-    spark = archive.spark
-    listed = [folder for folder in [*delivery.record_dirs, delivery.dictionary_dir, *delivery.listed_dirs] if folder]
-    if listed:
-        yield "file_listing", union_branches(*[list_files(spark, folder) for folder in listed]).distinct()
-    if delivery.record_dirs:
-        yield "record_lines", read_record_lines(spark, delivery.record_dirs)
-        yield from _record_tables(archive, delivery.record_dirs)
-    if delivery.dictionary_dir:
-        yield "record_spec", _dictionaries(spark, delivery)
-    if delivery.indicator_dir:
-        yield "indicators", read_indicator_files(spark, delivery.indicator_dir)
-    if delivery.download_log:
-        log = read_sheet(spark, delivery.download_log, delivery.header("downloads", DOWNLOAD_HEADER))
-        yield "downloads", log.where("try_cast(survey_id AS BIGINT) IS NOT NULL")
-    if delivery.country_codes:
-        yield "countries", _countries(spark, delivery)
-    if delivery.sheets:
-        yield "flag_sheets", _sheets(spark, delivery)
+def read_dictionaries(lines: DataFrame, files: DataFrame, header: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """The usable rows of some dictionary files under archive column names, and the rejected lines.
+
+    A file that lacks one of the key columns is an error.
+    """
+    layouts = bind_columns(files.drop("record_name"), list(header))
+    lacks = [f"nvl2(positions[{list(header.values()).index(name)}], NULL, '{name}')" for name in DICTIONARY_KEY]
+    missing = F.array_compact(F.array(*map(F.expr, lacks)))
+    unfit = layouts.select("path", missing.alias("missing")).where("size(missing) > 0").orderBy("path").first()
+    if unfit:
+        raise _lacking(unfit.path, unfit.missing, header)
+    cells = {name: bound_cell(at, blank=None) for at, name in enumerate(header.values())}
+    keyless = " OR ".join(f"{name} IS NULL" for name in DICTIONARY_KEY)
+    rows = checked_lines(lines, layouts).withColumns(cells)
+    rows = rows.withColumn("reason", F.expr(f"coalesce(reason, if({keyless}, 'empty_key', NULL))"))
+    return rows.where("reason IS NULL"), rows.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
+
+
+def conformed(rows: DataFrame, table: str) -> DataFrame:
+    """Rows with the columns and types of an archive table; those that they lack are null."""
+    cells = {name: name if name in rows.columns else "NULL" for name in TABLE_COLUMNS[table]}
+    typed = [f"try_cast({cell} AS {COLUMN_TYPES.get(name, 'string')}) AS {name}" for name, cell in cells.items()]
+    return rows.selectExpr(*typed)
+
+
+class _Import:
+    """The `tables` that a delivery fills and the rows `rejected` on the way, all checked but not yet written."""
+
+    def __init__(self, spark: SparkSession, delivery: Delivery):
+        self.spark, self.delivery = spark, delivery
+        self.tables: dict[str, DataFrame] = {}
+        self.rejected = [spark.createDataFrame([], REJECT_SCHEMA).limit(0)]
+        listed = list(filter(None, [*delivery.record_dirs, delivery.dictionary_dir, *delivery.listed_dirs]))
+        if delivery.download_log:
+            self._add_downloads(delivery.download_log)
+        if delivery.country_codes:
+            self._add_countries(delivery.country_codes, delivery.endemic_countries)
+        if delivery.sheets:
+            self._add_sheets(delivery.sheets)
+        if delivery.dictionary_dir:
+            self._add_dictionaries(delivery.dictionary_dir)
+        if delivery.indicator_dir:
+            self.tables["indicators"] = read_indicator_files(spark, delivery.indicator_dir)
+        if listed:
+            self._add("file_listing", list_files(spark, listed))
+        if delivery.record_dirs:
+            self._add_records(delivery.record_dirs)
+
+    def _add(self, table: str, rows: DataFrame) -> None:
+        self.tables[table] = conformed(rows, table)
+
+    def _sifted(self, sheet: DataFrame, path: str, **faults: str) -> DataFrame:
+        """A sheet's rows without any of the faults. The others are rejected as JSON, counting the header as row 1."""
+        checked = route_first_match(sheet.withColumn("line", F.to_json(F.struct("*"))), faults, name="reason")
+        located = checked.select(F.lit(path).alias("path"), F.expr("row_id + 1 AS line_no"), "line", "reason")
+        self.rejected.append(located.where("reason IS NOT NULL"))
+        return checked.where("reason IS NULL").drop("line", "reason")
+
+    def _survey_lines(self, folders: str | Sequence[str]) -> DataFrame:
+        lines = read_delivered_lines(self.spark, folders)
+        self.rejected.append(lines.where("survey_id IS NULL").withColumn("reason", F.lit("unknown_file_name")))
+        return lines.where("survey_id IS NOT NULL")
+
+    def _add_downloads(self, path: str) -> None:
+        header = self.delivery.header("downloads", DOWNLOAD_HEADER)
+        log = read_sheet(self.spark, path, header, ["survey_id", "country", "short_code", "survey_years"])
+        self._add("downloads", self._sifted(log, path, no_survey_number="try_cast(survey_id AS BIGINT) IS NULL"))
+
+    def _country_sheet(self, path: str, usual: Mapping[str, str], *required: str) -> DataFrame:
+        sheet = read_sheet(self.spark, path, self.delivery.header("countries", usual), required)
+        sheet = sheet.withColumn("first_row", F.min("row_id").over(Window.partitionBy("iso3")))
+        return self._sifted(sheet, path, empty_key="iso3 IS NULL", repeated_key="row_id > first_row")
+
+    def _add_countries(self, codes_path: str, endemic_path: str | None) -> None:
+        codes = self._country_sheet(codes_path, COUNTRY_HEADER, "iso3", "short_code")
+        if endemic_path is None:
+            self._add("countries", codes.withColumn("endemic", F.lit(False)))
+            return
+        listed = self._country_sheet(endemic_path, ENDEMIC_HEADER, "iso3").drop("endemic")
+        known = listed.join(codes.selectExpr("iso3", "true AS endemic"), "iso3", "left")
+        endemic = self._sifted(known, endemic_path, unknown_country="endemic IS NULL")
+        self._add("countries", lookup_or_default(codes, endemic, ["iso3"], ["row_id"], {"endemic": False}))
+
+    def _add_sheets(self, paths: Mapping[str, str]) -> None:
+        header = self.delivery.header("flag_sheets", SHEET_HEADER)
+        required = ["file_code", "var_name", "full_treat", "any_treat"]
+        sheets = {name: read_sheet(self.spark, path, header, required) for name, path in paths.items()}
+        rows = union_branches(*[sheet.withColumn("sheet", F.lit(name)) for name, sheet in sheets.items()])
+        rows = rows.withColumn("survey_id", survey_number("file_code"))
+        self._add("flag_sheets", with_position(rows, ["sheet", "row_id"], "row_id"))
+
+    def _add_dictionaries(self, folder: str) -> None:
+        lines = self._survey_lines(folder)
+        files = materialize(file_headers(lines).where(F.col("record_name") == DICTIONARY))
+        rows, rejected = read_dictionaries(lines, files, self.delivery.header("record_spec", DICTIONARY_HEADER))
+        self.rejected.append(rejected)
+        self._add("record_spec", with_position(rows, ["survey_id", "path", "line_no"], "row_id"))
+
+    def _add_records(self, folders: Sequence[str]) -> None:
+        """The lines and the record tables. Each file counts as a first delivery, loaded when it was written."""
+        lines = self._survey_lines(folders)
+        self._add("record_lines", lines)
+        variables = {record: file_variables(table) for record, table in LOADED_RECORDS.items()}
+        files = materialize(chosen_files(lines, list(variables), folders))
+        records, rejected = stage_records(lines, files, variables, scratch_folder(self.spark))
+        self.rejected.append(rejected)
+        times = files.join(self.tables["file_listing"], "path", "left")
+        times = times.selectExpr("survey_id", "record_name", "modified_at AS loaded_at", "0 AS batch")
+        for record, rows in records.items():
+            dated = join_small_side(rows.replace("", None), times.where(F.col("record_name") == record), ["survey_id"])
+            self._add(LOADED_RECORDS[record], with_position(dated, ["survey_id", "line_no"], "row_id"))
 
 
 def import_delivery(spark: SparkSession, delivery: Delivery, data_dir: str) -> list[str]:
     """Write the archive tables that a delivery fills into `data_dir`, and return their names.
 
-    A table that the archive has already is an error: an import never replaces data. Damaged lines of record
-    files stay in `record_lines` only, where `record_line_quarantine` finds them.
+    Nothing is written if a file lacks a key column, or if the archive has one of the tables already: an import
+    never replaces data. Every row that is left out is added to the table `import_rejects`, with its reason.
     """
-    archive, written = Archive(spark, data_dir), []
-    for table, rows in _delivered_tables(archive, delivery):
-        cells = {name: name if name in rows.columns else "NULL" for name in TABLE_COLUMNS[table]}
-        typed = [f"try_cast({cell} AS {COLUMN_TYPES.get(name, 'string')}) AS {name}" for name, cell in cells.items()]
-        rows.selectExpr(*typed).write.options(**WRITE_SETTINGS).parquet(archive.path(table))
-        written.append(table)
-    return written
+    archive, prepared = Archive(spark, data_dir), _Import(spark, delivery)
+    taken = [table for table in prepared.tables if exists(spark, archive.path(table))]
+    if taken:
+        raise FileExistsError(f"The archive at {data_dir} already has {', '.join(taken)}")
+    for table, rows in prepared.tables.items():
+        rows.write.options(**WRITE_SETTINGS).parquet(archive.path(table))
+    rejected = union_branches(*prepared.rejected).select(*REJECT_COLUMNS)
+    rejected.write.options(**WRITE_SETTINGS).mode("append").parquet(archive.path(REJECTED_TABLE))
+    return list(prepared.tables)

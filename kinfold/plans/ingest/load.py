@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import ABSENT, number, usable
 from kinfold.operators.columns import shaped_like
 from kinfold.operators.lookups import semi_filter
-from kinfold.plans.scope import Surveys, raw_lines
+from kinfold.plans.extract.flat import file_report
+from kinfold.plans.scope import Surveys, raw_lines, survey_table
+from kinfold.session import side_by_side
 from kinfold.sources.archive import Archive
+from kinfold.sources.csv_files import update_report
 from kinfold.sources.listing import RECORD_FOLDERS, listed_files
-from kinfold.sources.record_lines import chosen_files, lines_of, read_for_rows, read_records, stage_records
-from kinfold.sources.tables import StoredTable
+from kinfold.sources.record_lines import (
+    chosen_files,
+    file_choices,
+    lines_of,
+    read_for_rows,
+    read_records,
+    stage_records,
+)
+from kinfold.sources.tables import StoredTable, store_by_survey
 from kinfold.workspace import materialize, output_folder, scratch_folder
 
 BIRTH_VARIABLES = ("CASEID", "BIDX", "B3", "B4", "B5", "B8", "B16")
@@ -30,19 +40,24 @@ def ingest_record_family(
 ) -> DataFrame:
     """Load one record type of all surveys into one table: `N/A` where a file lacks a variable, empty if blank.
 
-    Keeps the tables `<record>` and `<record>_rejected`, and returns the first. Loading a survey again
-    replaces its rows in both, even with none, and leaves other surveys alone. `from_disk` reads the files in
-    `folders` themselves instead of the archive's copy.
+    Keeps the tables `<record>` and `<record>_rejected` and the CSV `<record>_unresolved`, and returns the first.
+    A run covers the given `surveys`, or else all that have any file. It replaces their rows in all three, even
+    with none, and leaves other surveys alone. `from_disk` reads the files in `folders` themselves instead of the
+    archive's copy.
     """
     path = f"{output_folder(spark, output_dir)}/{record.lower()}"
     lines = raw_lines(Archive(spark, data_dir), surveys, folders if from_disk else ())
-    files = materialize(chosen_files(lines, [record], folders))
+    covered = materialize(survey_table(spark, lines if surveys is None else surveys).distinct())
+    choices = materialize(file_choices(lines, [record], folders))
+    files = choices.where("hits = 1")
     rows, rejected = stage_records(lines, files, {record: variables}, scratch_folder(spark), absent=ABSENT)
-
-    StoredTable(spark, f"{path}_rejected", rejected.schema, ["survey_id"]).merge(rejected, clear=files)
-    table = StoredTable(spark, path, rows[record].schema, ["survey_id"])
-    table.merge(rows[record], clear=files)
-    return table.read()
+    stored, *_ = side_by_side(
+        spark,
+        lambda: store_by_survey(rows[record], path, covered),
+        lambda: store_by_survey(rejected, f"{path}_rejected", covered),
+        lambda: update_report(file_report(choices, [record], covered), f"{path}_unresolved", covered),
+    )
+    return stored
 
 
 def read_listed_records(

@@ -1,18 +1,34 @@
 """What a run takes in: all surveys or some, from the archive's tables or straight from the files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.operators.aggregates import count_by_source
+from kinfold.operators.columns import shaped_like
 from kinfold.operators.lookups import semi_filter
-from kinfold.sources.archive import Archive
+from kinfold.sources.archive import LOADED_RECORDS, Archive, file_variables
 from kinfold.sources.listing import list_files
 from kinfold.sources.raw_files import read_record_lines
-from kinfold.workspace import materialize
+from kinfold.sources.record_lines import chosen_files, stage_records
+from kinfold.workspace import materialize, scratch_folder
 
 Surveys = Sequence[int] | DataFrame | None
 
+# The tables that the studies of children read.
+CHILD_TABLES = ("births", "women", "child_health")
+
+
+def survey_table(spark: SparkSession, surveys: Surveys) -> DataFrame | None:
+    """Chosen surveys as a table of their `survey_id`; None stands for all."""
+    if surveys is None:
+        return None
+    if isinstance(surveys, DataFrame):
+        return surveys.select("survey_id").dropna()
+    ids = F.explode(F.lit(list(surveys)).cast("array<bigint>"))
+    return spark.range(1, numPartitions=1).select(ids.alias("survey_id"))
+
 
 def only_surveys(rows: DataFrame, surveys: Surveys) -> DataFrame:
     """The rows of the surveys given as ids or as a table with `survey_id`; all rows for None."""
@@ -25,15 +41,40 @@ def only_surveys(rows: DataFrame, surveys: Surveys) -> DataFrame:
 
 def narrowed(archive: Archive, surveys: Surveys) -> Archive:
     """The archive with the births, women and health records of some surveys only."""
-    tables = ("births", "women", "child_health")
-    return archive.with_tables(**{name: only_surveys(archive.table(name), surveys) for name in tables})
+    return archive.with_tables(**{name: only_surveys(archive.table(name), surveys) for name in CHILD_TABLES})
+
+
+def with_raw_records(archive: Archive, surveys: DataFrame, folders: Sequence[str]) -> tuple[Archive, DataFrame]:
+    """As `narrowed`, but a survey without loaded births has the good lines of its chosen files as its records.
+
+    Also returns `surveys` with each one's `origin`: `table` or `file`.
+    """
+    loaded = archive.births.select("survey_id").distinct().withColumn("origin", F.lit("table"))
+    origins = materialize(surveys.join(loaded, "survey_id", "left").fillna("file", ["origin"]))
+    variables = {record: file_variables(table) for record, table in LOADED_RECORDS.items() if table in CHILD_TABLES}
+    lines = only_surveys(archive.record_lines, origins.where("origin = 'file'"))
+    files = materialize(chosen_files(lines, list(variables), folders))
+    raw, _ = stage_records(lines, files, variables, scratch_folder(archive.spark))
+
+    view, tables = narrowed(archive, origins.where("origin = 'table'")), {}
+    for record, rows in raw.items():
+        table = view.table(LOADED_RECORDS[record])
+        tables[LOADED_RECORDS[record]] = table.union(shaped_like(table, rows.withColumnRenamed("line_no", "row_id")))
+    return view.with_tables(**tables), origins
+
+
+def coverage_report(inputs: Mapping[str, DataFrame], results: DataFrame) -> DataFrame:
+    """Per survey in any of the named inputs, whether it was `summarised`, and the inputs that it `lacks`."""
+    lacking = ", ".join(f"if({name} = 0, '{name}', NULL)" for name in inputs)
+    counts = count_by_source(["survey_id"], {**inputs, "results": results})
+    return counts.selectExpr("survey_id", "results > 0 AS summarised", f"concat_ws(' ', {lacking}) AS lacks")
 
 
 def raw_lines(archive: Archive, surveys: Surveys, csv_folders: Sequence[str] = ()) -> DataFrame:
     """The raw lines of some surveys: from the files in `csv_folders` if any are named, else from the archive."""
     if not csv_folders:
         return only_surveys(archive.record_lines, surveys)
-    return materialize(only_surveys(read_record_lines(archive.spark, csv_folders), surveys))
+    return only_surveys(read_record_lines(archive.spark, csv_folders), surveys)
 
 
 def listing_of(archive: Archive, listing_root: str | None) -> DataFrame:
