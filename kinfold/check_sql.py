@@ -15,8 +15,8 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _uses(name: str) -> list[str]:
-    lines = re.findall(r"^-- uses:(.*)$", _texts()[name], re.MULTILINE)
+def _uses(text: str) -> list[str]:
+    lines = re.findall(r"^-- uses:(.*)$", text, re.MULTILINE)
     return re.findall(r"\w+", " ".join(lines))
 
 
@@ -25,13 +25,14 @@ def has_check_sql(name: str) -> bool:
     return name in _texts()
 
 
-def check_sql(name: str) -> str:
-    """One self-contained statement for a result, with everything that it uses as common table expressions."""
+def check_sql(name: str, text: str | None = None) -> str:
+    """One self-contained statement for a file's result, or for `text`, with all it uses as common table expressions."""
+    texts = _texts() if text is None else {**_texts(), name: text}
     graph, pending = {}, [name]
     while pending:
         current = pending.pop()
         if current not in graph:
-            graph[current] = _uses(current)
+            graph[current] = _uses(texts[current])
             pending.extend(graph[current])
-    tables = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in TopologicalSorter(graph).static_order())
+    tables = ",\n".join(f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(graph).static_order())
     return f"WITH {tables}\nSELECT * FROM {name}"

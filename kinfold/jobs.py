@@ -1,6 +1,8 @@
 """Every job by name, for the command line and for schedulers."""
 
+from kinfold.plans.antimalarial.analysis import antimalarial_child_analysis
 from kinfold.plans.antimalarial.manifest import antimalarial_by_child_manifest, antimalarial_input_manifest
+from kinfold.plans.antimalarial.study import antimalarial_study_run
 from kinfold.plans.antimalarial.use import antimalarial_regional_summary, antimalarial_use_by_child
 from kinfold.plans.corrections.batches import accumulate_sparse_answers, upsert_health_batches
 from kinfold.plans.corrections.join_updates import (
@@ -20,9 +22,11 @@ from kinfold.plans.extract.flat import (
     flat_birth_extract,
     flat_extract_from_files,
     flat_member_extract,
+    requested_variable_extract,
 )
 from kinfold.plans.fever.breakdowns import treatment_by_subgroup, treatment_source_mix, treatment_trend_by_country
 from kinfold.plans.fever.manifest import fever_input_manifest
+from kinfold.plans.fever.manifest_run import fever_run_from_manifest
 from kinfold.plans.fever.outcomes import child_fever_outcomes
 from kinfold.plans.fever.refresh import refresh_changed_surveys
 from kinfold.plans.fever.summaries import cluster_fever_summary, national_fever_summary, regional_fever_summary
@@ -32,6 +36,8 @@ from kinfold.plans.files.inventory import file_inventory, missing_download_files
 from kinfold.plans.flags.audit import flag_consistency_report, flag_sheet_changes, unreviewed_questions_in_use
 from kinfold.plans.flags.sheet import keyword_guess_accuracy, question_flag_sheet
 from kinfold.plans.flags.wordings import question_label_families, suggest_flags_from_similar_labels
+from kinfold.plans.geography.clusters import cluster_boundary_check, cluster_locations
+from kinfold.plans.geography.maps import survey_map_layers
 from kinfold.plans.indicators.national import indicator_treatment_correlation, national_with_indicators
 from kinfold.plans.indicators.nearest_year import indicator_gap_report, survey_indicators
 from kinfold.plans.indicators.series import indicator_observations, indicator_series_filled
@@ -47,7 +53,7 @@ from kinfold.plans.ingest.profile import (
     tables_with_data,
     variable_fill_profile,
 )
-from kinfold.plans.maps import result_map_layers
+from kinfold.plans.ingest.survey_files import import_survey_files
 from kinfold.plans.models.children import infant_death_risk_model, predict_child_treatment
 from kinfold.plans.models.national import predict_national_treatment
 from kinfold.plans.models.question_flags import learn_question_flags
@@ -61,7 +67,7 @@ from kinfold.plans.quality.links import (
 from kinfold.plans.selection.availability import fever_data_availability
 from kinfold.plans.selection.countries import country_name_mismatches, survey_catalog, survey_country_reconciliation
 from kinfold.plans.selection.eligibility import eligible_surveys, endemic_country_coverage, latest_survey_per_country
-from kinfold.plans.study import fever_study_run
+from kinfold.plans.study import apply_returned_sheet, fever_study_run
 from kinfold.streaming.health import stream_daily_load_volume, stream_health_upsert, stream_regional_fever_counts
 from kinfold.streaming.pairs import stream_birth_health_pairs
 from kinfold.streaming.surveys import stream_fever_availability, stream_new_survey_downloads, stream_survey_readiness
@@ -133,7 +139,15 @@ JOBS = {
         header_drift_report,
         tables_with_data,
         variable_fill_profile,
-        result_map_layers,
+        import_survey_files,
+        survey_map_layers,
+        requested_variable_extract,
+        cluster_locations,
+        cluster_boundary_check,
+        fever_run_from_manifest,
+        apply_returned_sheet,
+        antimalarial_study_run,
+        antimalarial_child_analysis,
         predict_child_treatment,
         infant_death_risk_model,
         predict_national_treatment,

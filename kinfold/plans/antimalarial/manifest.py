@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.paths import as_folder, file_name, root_name
-from kinfold.functions.text import change_case, char_code, fill_template, slice_code
+from kinfold.functions.text import change_case, char_code, fill_template, regex_group, slice_code
 from kinfold.operators.nearest import match_exact_then_nearest
 from kinfold.plans.fever.symptoms import MAX_AGE
 from kinfold.plans.scope import listing_of
+from kinfold.plans.selection.availability import file_codes
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
-from kinfold.sources.listing import DICTIONARY, flag_existing, listed_files
+from kinfold.sources.listing import DICTIONARY, SPECS_FOLDER, flag_existing, listed_files
 from kinfold.workspace import materialize, output_folder
 
-# The first and last place of each part of a file name.
-NAME_PARTS = {"survey_code": (0, 5), "country": (0, 1), "phase": (4, 4), "version": (5, 5)}
+# Where the copies of record files lie that are named by survey code alone.
+NAMED_FOLDER = "/data/named/"
+CODE_LENGTH = 6
+# The first and last place of each part of a code.
+NAME_PARTS = {"country": (0, 1), "phase": (4, 4), "version": (5, 5)}
 # Versions this far apart, as `9` and `A` are, belong to different surveys within a phase.
 VERSION_GAP_LIMIT = 8
 
@@ -39,15 +43,30 @@ def _run_settings(max_age: int) -> list[Column]:
     return [F.lit(max_age).alias("max_age"), F.lit(0).alias("use_ari")]
 
 
-def match_gps_files(listing: DataFrame, records_dir: str, gps_dir: str | None = None) -> DataFrame:
-    """Each health record file in a folder, with its survey code and the closest GPS file at any depth of `gps_dir`."""
-    surveys = listed_files(listing, "*REC43.csv", records_dir).select(F.col("path").alias("source_path"))
+def survey_codes(spec: DataFrame) -> DataFrame:
+    """Each survey's `survey_code`: what follows the first dot of its file code, if that is six characters."""
+    code = change_case(regex_group("file_code", r"(?s)\.(.*)"), "upper").alias("survey_code")
+    return file_codes(spec).select("survey_id", code).where(F.length("survey_code") == CODE_LENGTH)
+
+
+def named_surveys(listing: DataFrame, records_dir: str) -> DataFrame:
+    """The `source_path` of each health record file in a folder, with the `survey_code` that its name starts with."""
+    code = F.left(change_case(file_name(), "upper"), F.lit(CODE_LENGTH)).alias("survey_code")
+    return listed_files(listing, "*REC43.csv", records_dir).select(F.col("path").alias("source_path"), code)
+
+
+def gps_files(listing: DataFrame, gps_dir: str | None = None) -> DataFrame:
+    """The `path` and `gps_name` of the GPS files with a full code, anywhere or at any depth of `gps_dir`."""
     shapes = listed_files(listing, "??????*.shp")
     if gps_dir is not None:
         shapes = shapes.where(F.col("path").startswith(as_folder(gps_dir)))
-    shapes = shapes.select(change_case(root_name(file_name()), "upper").alias("gps_name"))
+    return shapes.select("path", change_case(root_name(file_name()), "upper").alias("gps_name"))
+
+
+def match_gps_names(surveys: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Add to each `survey_code` the closest `gps_name` of its country and phase, its `distance` and `match_kind`."""
     return match_exact_then_nearest(
-        _with_name_parts(surveys, change_case(file_name("source_path"), "upper")),
+        _with_name_parts(surveys, F.col("survey_code")),
         _with_name_parts(shapes, F.col("gps_name")),
         block=["country", "phase"],
         position="version",
@@ -56,12 +75,17 @@ def match_gps_files(listing: DataFrame, records_dir: str, gps_dir: str | None =
     )
 
 
+def match_gps_files(listing: DataFrame, records_dir: str, gps_dir: str | None = None) -> DataFrame:
+    """Each health record file in a folder, with its survey code and the closest GPS file."""
+    return match_gps_names(named_surveys(listing, records_dir), gps_files(listing, gps_dir))
+
+
 def antimalarial_input_manifest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    records_dir: str = "/data/named/",
-    specs_dir: str = "/data/specs/",
+    records_dir: str = NAMED_FOLDER,
+    specs_dir: str = SPECS_FOLDER,
     gps_dir: str | None = None,
     max_age: int = MAX_AGE,
     listing_root: str | None = None,
@@ -90,8 +114,8 @@ def antimalarial_input_manifest(
 def antimalarial_by_child_manifest(
     spark: SparkSession,
     data_dir: str,
-    records_dir: str = "/data/named/",
-    specs_dir: str = "/data/specs/",
+    records_dir: str = NAMED_FOLDER,
+    specs_dir: str = SPECS_FOLDER,
     gps_dir: str | None = None,
     max_age: int = MAX_AGE,
     listing_root: str | None = None,

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import WEIGHT_SCALE, flag, is_yes_sql
-from kinfold.operators.aggregates import count_by_source, weighted_counts, with_ratios
+from kinfold.operators.aggregates import weighted_counts, with_ratios
 from kinfold.operators.ordering import last_values
 from kinfold.operators.skew import by_size
 from kinfold.plans.fever.symptoms import FEVER, MAX_AGE
-from kinfold.plans.flags.judgements import DRUGS, judgements, sheet_rows
+from kinfold.plans.flags.judgements import DRUGS, judged_surveys, judgements, with_returned_sheet
 from kinfold.plans.records import births_with_health, with_mothers
-from kinfold.plans.scope import narrowed
+from kinfold.plans.scope import CHILD_TABLES, coverage_report, narrowed
 from kinfold.sources.archive import BIRTH_KEY, Archive
 from kinfold.sources.csv_files import write_csv, write_per_survey
 from kinfold.sources.listing import RECORD_FOLDERS
@@ -57,8 +57,7 @@ def drugs_given(archive: Archive, files: DataFrame) -> DataFrame:
 
 def use_by_child(archive: Archive, files: DataFrame, max_age: int = MAX_AGE) -> DataFrame:
     """One row per weighted young child with fever, in the surveys that have a drug file and judgements of it."""
-    judged = sheet_rows(archive.flag_sheets, DRUGS).select("survey_id").distinct()
-    covered = narrowed(archive, files.join(judged, "survey_id"))
+    covered = narrowed(archive, files.join(judged_surveys(archive, DRUGS), "survey_id"))
     children = births_with_health(covered, ["b8"], {"fever": F.expr(FEVER)})
     cases = children.where(F.col("fever") & (F.col("b8") < max_age))
     weighted = with_mothers(cases, covered, "v005", "v024", "v001").where("v005 IS NOT NULL")
@@ -72,8 +71,8 @@ def use_by_child(archive: Archive, files: DataFrame, max_age: int = MAX_AGE) ->
     )
 
 
-def use_by_area(children: DataFrame, area: str = "region") -> DataFrame:
-    """Weighted use per region or cluster. `combination_share` is among the children who took any antimalarial."""
+def use_by_area(children: DataFrame, area: str | None = "region") -> DataFrame:
+    """Weighted use per region, cluster or, with None, survey. `combination_share` is among those given any drug."""
     counts = {
         "fever_count": "true",
         "antimalarial_count": "took_antimalarial = 1",
@@ -85,36 +84,25 @@ def use_by_area(children: DataFrame, area: str = "region") -> DataFrame:
         "combination_prop": ("combination_count", "fever_count"),
         "combination_share": ("both_count", "antimalarial_count"),
     }
-    areas = weighted_counts(children, ["survey_id", area], "weight", counts, {"children": "true"}, WEIGHT_SCALE)
+    keys = ["survey_id", area] if area else ["survey_id"]
+    areas = weighted_counts(children, keys, "weight", counts, {"children": "true"}, WEIGHT_SCALE)
     return with_ratios(areas, ratios).drop("both_count")
 
 
-def coverage_report(archive: Archive, files: DataFrame, regional: DataFrame) -> DataFrame:
-    """Per survey, whether it was `summarised`, and the inputs that it `lacks`."""
-    inputs = {
-        "births": archive.births,
-        "women": archive.women,
-        "child_health": archive.child_health,
-        "drug_file": files,
-        "drug_flags": sheet_rows(archive.flag_sheets, DRUGS).where("survey_id IS NOT NULL"),
-    }
-    lacking = ", ".join(f"if({name} = 0, '{name}', NULL)" for name in inputs)
-    counts = count_by_source(["survey_id"], {**inputs, "regions": regional})
-    return counts.selectExpr("survey_id", "regions > 0 AS summarised", f"concat_ws(' ', {lacking}) AS lacks")
-
-
 def antimalarial_use_by_child(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     max_age: int = MAX_AGE,
     folders: Sequence[str] = RECORD_FOLDERS,
+    drug_sheet_csv: str | None = None,
 ) -> DataFrame:
     """Say for each young child with fever whether a combination therapy or any antimalarial was given.
 
-    Writes `antimalarial_by_child`, a CSV per survey.
+    Writes `antimalarial_by_child`, a CSV per survey. `drug_sheet_csv` names a drug sheet to use, as in every
+    antimalarial job, in place of the archive's.
     """
-    archive = Archive(spark, data_dir)
+    archive = with_returned_sheet(Archive(spark, data_dir), drug_sheet_csv, DRUGS)
     children = materialize(use_by_child(archive, drug_files(archive, folders), max_age).drop("cluster"))
     write_per_survey(children, f"{output_folder(spark, output_dir)}/antimalarial_by_child")
     return children
@@ -126,14 +114,17 @@ def antimalarial_regional_summary(
     output_dir: str | None = None,
     max_age: int = MAX_AGE,
     folders: Sequence[str] = RECORD_FOLDERS,
+    drug_sheet_csv: str | None = None,
 ) -> DataFrame:
     """Weighted antimalarial and combination-therapy use per survey and region.
 
     Writes `antimalarial_regional`, a CSV per survey, and the CSV `antimalarial_coverage`.
     """
-    archive, out = Archive(spark, data_dir), output_folder(spark, output_dir)
-    files = drug_files(archive, folders)
+    archive = with_returned_sheet(Archive(spark, data_dir), drug_sheet_csv, DRUGS)
+    files, out = drug_files(archive, folders), output_folder(spark, output_dir)
     regional = materialize(use_by_area(use_by_child(archive, files, max_age)))
     write_per_survey(regional, f"{out}/antimalarial_regional")
-    write_csv(coverage_report(archive, files, regional), f"{out}/antimalarial_coverage")
+    inputs = {name: archive.table(name) for name in CHILD_TABLES}
+    inputs.update(drug_file=files, drug_flags=judged_surveys(archive, DRUGS))
+    write_csv(coverage_report(inputs, regional), f"{out}/antimalarial_coverage")
     return regional

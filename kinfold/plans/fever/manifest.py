@@ -14,20 +14,20 @@ from kinfold.plans.scope import listing_of
 from kinfold.plans.selection.availability import data_availability
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
-from kinfold.sources.listing import DICTIONARY, list_for_rows, listed_files
+from kinfold.sources.listing import DICTIONARY, DOWNLOADS_FOLDER, SPECS_FOLDER, list_for_rows, listed_files
 from kinfold.workspace import materialize, output_folder
 
 FEVER_RECORDS = ("REC01", "REC21", "REC43")
 
 
-def screen_health_files(archive: Archive, records_dir: str) -> DataFrame:
+def screen_health_files(archive: Archive, records_dir: str, availability: DataFrame) -> DataFrame:
     """The health record files in a folder, each with its file code and `skipped_for` if it cannot be run."""
     files = listed_files(archive.file_listing, "*REC43.csv", records_dir).select(
         F.col("path").alias("source_path"), regex_group(file_name(), rf"\A{FILE_CODE_PATTERN}", 0).alias("file_code")
     )
     reviewed = sheet_rows(archive.flag_sheets, REVIEWED).select("file_code", "sheet").distinct()
-    availability = data_availability(archive).select("file_code", "survey_id", "has_fever_data")
-    files = files.join(reviewed, "file_code", "left")
+    availability = availability.select("file_code", "survey_id", "has_fever_data")
+    files = files.withColumn("folder", F.lit(as_folder(records_dir))).join(reviewed, "file_code", "left")
     known = lookup_merge(files, availability, ["file_code"], ["survey_id"], how="left")
     reasons = {
         "no_file_code": "file_code IS NULL",
@@ -37,13 +37,39 @@ def screen_health_files(archive: Archive, records_dir: str) -> DataFrame:
     return route_first_match(known, reasons, name="skipped_for")
 
 
+def manifest_rows(
+    runnable: DataFrame,
+    listing: DataFrame,
+    specs_dir: str = SPECS_FOLDER,
+    downloads_dir: str = DOWNLOADS_FOLDER,
+    max_age: int = MAX_AGE,
+) -> DataFrame:
+    """The manifest of the screened files that can be run."""
+    code = F.col("file_code")
+    gps_dir = fill_template("{folder}{number}", folder=as_folder(downloads_dir), number=F.substring_index(code, ".", 1))
+    located = list_for_rows(runnable.withColumn("gps", gps_dir), "gps", "*.shp", listing, "shapefile", first_only=True)
+
+    def input_path(folder: Column | str, ending: str) -> Column:
+        return fill_template("{folder}{code}.{ending}", folder=folder, code=code, ending=ending)
+
+    return located.select(
+        "source_path",
+        "file_code",
+        F.expr("1 - has_fever_data AS use_ari"),
+        F.coalesce("shapefile", F.lit(ABSENT)).alias("shapefile"),
+        *[input_path(F.col("folder"), f"{record}.CSV").alias(f"{record.lower()}_path") for record in FEVER_RECORDS],
+        input_path(as_folder(specs_dir), f"{DICTIONARY}.csv").alias("spec_path"),
+        F.lit(max_age).alias("max_age"),
+    )
+
+
 def fever_input_manifest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     records_dir: str = "/data/tables/",
-    specs_dir: str = "/data/specs/",
-    downloads_dir: str = "/data/downloads/",
+    specs_dir: str = SPECS_FOLDER,
+    downloads_dir: str = DOWNLOADS_FOLDER,
     max_age: int = MAX_AGE,
     listing_root: str | None = None,
 ) -> DataFrame:
@@ -54,25 +80,8 @@ def fever_input_manifest(
     """
     archive = Archive(spark, data_dir)
     archive = archive.with_tables(file_listing=listing_of(archive, listing_root))
-    runnable, skipped = split_where(materialize(screen_health_files(archive, records_dir)), "skipped_for IS NULL")
+    screened = materialize(screen_health_files(archive, records_dir, data_availability(archive)))
+    runnable, skipped = split_where(screened, "skipped_for IS NULL")
     report_path = f"{output_folder(spark, output_dir)}/fever_surveys_not_run"
     write_csv(skipped, report_path, ["source_path", "file_code", "skipped_for"])
-
-    code = F.col("file_code")
-    gps_dir = fill_template("{folder}{number}", folder=as_folder(downloads_dir), number=F.substring_index(code, ".", 1))
-    located = list_for_rows(
-        runnable.withColumn("gps_dir", gps_dir), "gps_dir", "*.shp", archive.file_listing, "shapefile", first_only=True
-    )
-
-    def input_path(folder: str, ending: str) -> Column:
-        return fill_template("{folder}{code}.{ending}", folder=as_folder(folder), code=code, ending=ending)
-
-    return located.select(
-        "source_path",
-        "file_code",
-        F.expr("1 - has_fever_data AS use_ari"),
-        F.coalesce("shapefile", F.lit(ABSENT)).alias("shapefile"),
-        *[input_path(records_dir, f"{record}.CSV").alias(f"{record.lower()}_path") for record in FEVER_RECORDS],
-        input_path(specs_dir, f"{DICTIONARY}.csv").alias("spec_path"),
-        F.lit(max_age).alias("max_age"),
-    )
+    return manifest_rows(runnable, archive.file_listing, specs_dir, downloads_dir, max_age)

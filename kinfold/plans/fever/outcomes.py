@@ -14,8 +14,9 @@ from kinfold.operators.aggregates import any_by
 from kinfold.operators.columns import derive
 from kinfold.operators.skew import join_small_side
 from kinfold.plans.fever.symptoms import FEVER, MAX_AGE, RESPIRATORY_INFECTION, source_bit, source_set
-from kinfold.plans.flags.judgements import REVIEWED, judgements, with_returned_sheet
+from kinfold.plans.flags.judgements import REVIEWED, judged_surveys, judgements, with_returned_sheet
 from kinfold.plans.records import births_with_health, with_mothers
+from kinfold.plans.scope import narrowed
 from kinfold.sources.archive import BIRTH_KEY, Archive
 from kinfold.sources.tables import save_table
 from kinfold.workspace import output_folder
@@ -35,14 +36,16 @@ def survey_rules(archive: Archive) -> DataFrame:
 
 
 def classify_children(archive: Archive, max_age: int = MAX_AGE, mother_numbers: Sequence[str] = ()) -> DataFrame:
-    """One row per current birth with a weighted mother in a reviewed survey.
+    """One row per current birth with a weighted mother in a reviewed survey. Others leave before any shuffle.
 
     Besides `OUTCOME_COLUMNS` it has the age `b8`, the set of `sources` used, and the `mother_numbers`.
     """
     answers = {"fever": F.expr(FEVER), "ari": F.expr(RESPIRATORY_INFECTION), "sources": source_set()}
+    rules = survey_rules(archive)
+    archive = narrowed(archive, judged_surveys(archive, REVIEWED))
     children = births_with_health(archive, ["b8"], answers)
     weighted = with_mothers(children, archive, "v005", "v024", "v001", *mother_numbers).where("v005 IS NOT NULL")
-    ruled = join_small_side(weighted, survey_rules(archive), ["survey_id"], like=archive.births)
+    ruled = join_small_side(weighted, rules, ["survey_id"], like=archive.births)
     return derive(
         ruled.withColumnsRenamed({"v024": "region", "v001": "cluster"}),
         weight=f"v005 / {WEIGHT_SCALE}",

@@ -39,9 +39,9 @@ def cluster_summary(children: DataFrame) -> DataFrame:
     return weighted_counts(children, ["survey_id", "cluster"], "weight", CASE_COUNTS, HEAD_COUNTS, WEIGHT_SCALE)
 
 
-def regional_summary(children: DataFrame) -> DataFrame:
-    """Weighted counts and proportions per region; children without one form a region of their own."""
-    counts = weighted_counts(children, ["survey_id", "region"], "weight", COUNTS, scale=WEIGHT_SCALE)
+def regional_summary(children: DataFrame, *carried: str) -> DataFrame:
+    """Weighted counts and proportions per region, and any columns `carried`; children without a region form one."""
+    counts = weighted_counts(children, ["survey_id", "region", *carried], "weight", COUNTS, scale=WEIGHT_SCALE)
     return with_ratios(counts, REGIONAL_PROPORTIONS)
 
 

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import number
-from kinfold.operators.columns import require_columns
+from kinfold.operators.columns import require_columns, shaped_like
 from kinfold.operators.updates import append_rows
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import read_csv_text
+from kinfold.workspace import materialize
 
 # The sheet on sources of care, its earlier edition, and the sheet on antimalarial drugs.
 REVIEWED, EARLIER, DRUGS = "reviewed", "earlier", "drugs"
+JUDGEMENT_COLUMNS = ("survey_id", "var_name", "full_treat", "any_treat")
 
 # How the names of all questions about sources of care begin.
 SOURCE_QUESTION_PREFIX = "H32"
@@ -31,11 +33,31 @@ def source_questions(spec: DataFrame) -> DataFrame:
     return spec.where(F.col("var_name").startswith(SOURCE_QUESTION_PREFIX))
 
 
-def with_returned_sheet(archive: Archive, sheet_csv: str | None) -> Archive:
-    """The archive with a filled-in review sheet in place of its own judgements, if the path of one is given."""
+def judged_surveys(archive: Archive, sheet: str) -> DataFrame:
+    """Each `survey_id` that has a row in a sheet."""
+    return sheet_rows(archive.flag_sheets, sheet).select("survey_id").dropna().distinct()
+
+
+def sheet_digest(archive: Archive, sheet: str) -> int:
+    """A number that changes with a sheet's judgements, but not with their order, their notes or repeats of them."""
+    judged = judgements(archive.flag_sheets, sheet).select(*JUDGEMENT_COLUMNS).distinct()
+    return judged.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def with_sheet(archive: Archive, rows: DataFrame, sheet: str) -> Archive:
+    """The archive with other rows in the place of one of its sheets."""
+    others = archive.flag_sheets.where(F.col("sheet") != sheet)
+    return archive.with_tables(flag_sheets=append_rows(others, rows.withColumn("sheet", F.lit(sheet))))
+
+
+def with_returned_sheet(archive: Archive, sheet_csv: str | None, sheet: str = REVIEWED) -> Archive:
+    """The archive with a filled-in sheet in place of its own judgements, if the path of one is given."""
     if sheet_csv is None:
         return archive
-    sheet = read_csv_text(archive.spark, sheet_csv)
-    require_columns(sheet, ["survey_id", "var_name", "full_treat", "any_treat"])
-    others = archive.flag_sheets.where(F.col("sheet") != REVIEWED)
-    return archive.with_tables(flag_sheets=append_rows(others, sheet.withColumn("sheet", F.lit(REVIEWED))))
+    rows = read_csv_text(archive.spark, sheet_csv)
+    require_columns(rows, JUDGEMENT_COLUMNS)
+    if "file_code" not in rows.columns:
+        codes = archive.record_spec.groupBy("survey_id").agg(F.min_by("file_code", "row_id").alias("file_code"))
+        rows = rows.join(codes, "survey_id", "left")
+    # Stored at once, since the file may lie in an output folder that the job goes on to replace.
+    return with_sheet(archive, materialize(shaped_like(archive.flag_sheets, rows)), sheet)

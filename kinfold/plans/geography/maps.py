@@ -6,32 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.columns import union_branches
-from kinfold.operators.ordering import distinct_by
 from kinfold.plans.antimalarial.use import drug_files, use_by_area, use_by_child
 from kinfold.plans.fever.outcomes import classify_children
 from kinfold.plans.fever.summaries import cluster_summary, regional_summary
+from kinfold.plans.geography.clusters import (
+    ANTIMALARIAL_STUDY,
+    COORDINATES,
+    FEVER_STUDY,
+    locate_clusters,
+    region_shapes,
+)
 from kinfold.session import side_by_side
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import write_csv
 from kinfold.sources.filesystem import replacing_writer
-from kinfold.sources.listing import RECORD_FOLDERS
+from kinfold.sources.listing import DOWNLOADS_FOLDER, RECORD_FOLDERS
 from kinfold.workspace import materialize, output_folder
 
 MAPPED_OUTCOMES = ["survey_id", "region", "cluster", "weight", "young", "is_case", "full_treat", "any_treat"]
 
 
-def point_geometries(points: DataFrame) -> DataFrame:
-    """GeoJSON for each cluster with a true position. GPS files put clusters that were not located at 0, 0."""
-    located = points.where("abs(longitude) <= 180 AND abs(latitude) <= 90 AND (longitude != 0 OR latitude != 0)")
-    geometry = F.to_json(F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")))
-    return located.select("survey_id", "cluster", geometry.alias("geometry"))
+def point_geometries(located: DataFrame, study: str) -> DataFrame:
+    """GeoJSON for each cluster that a study could locate."""
+    geometry = F.to_json(F.struct(F.lit("Point").alias("type"), F.array(*COORDINATES).alias("coordinates")))
+    points = located.where(F.col("study") == study).dropna(subset=COORDINATES)
+    return points.select("survey_id", "cluster", geometry.alias("geometry"))
 
 
 def map_layer(name: str, results: DataFrame, shapes: DataFrame, area: str) -> DataFrame:
     """One feature per result row: its figures as JSON `properties`, and its `geometry` if it has a shape."""
     key = ["survey_id", area]
     features = results.select(*key, F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("properties"))
-    placed = features.join(distinct_by(shapes.select(*key, "geometry").dropna(), key, ["geometry"]), key, "left")
+    placed = features.join(shapes, key, "left")
     return placed.select(F.lit(name).alias("layer"), "survey_id", F.col(area).alias("area"), "geometry", "properties")
 
 
@@ -42,47 +48,35 @@ def write_geojson(features: DataFrame, path: str) -> None:
     replacing_writer(features.select("layer", feature), path).partitionBy("layer").text(path)
 
 
-def publish_map_layers(
-    archive: Archive,
-    points: DataFrame,
-    boundaries: DataFrame,
+def survey_map_layers(
+    spark: SparkSession,
+    data_dir: str,
     output_dir: str | None = None,
     folders: Sequence[str] = RECORD_FOLDERS,
+    downloads_dir: str = DOWNLOADS_FOLDER,
 ) -> DataFrame:
-    """Write the layers to `map_layers` and the results without a shape to `unmapped_areas`; return all features."""
-    children, treated = side_by_side(
-        archive.spark,
+    """Publish fever and antimalarial results, by cluster and by region, as four GeoJSON map layers.
+
+    Each study takes its points from the GPS file that it matches to the survey. Writes the layers to `map_layers`
+    and the results without a shape to the CSV `unmapped_areas`, and returns all features.
+    """
+    archive, out = Archive(spark, data_dir), output_folder(spark, output_dir)
+    children, treated, located, shapes = side_by_side(
+        spark,
         lambda: materialize(classify_children(archive).select(*MAPPED_OUTCOMES)),
         lambda: materialize(use_by_child(archive, drug_files(archive, folders)).drop("caseid", "bidx")),
+        lambda: materialize(locate_clusters(archive, downloads_dir)),
+        lambda: materialize(region_shapes(archive)),
     )
-    points = point_geometries(points)
+    fever_points, drug_points = (point_geometries(located, study) for study in (FEVER_STUDY, ANTIMALARIAL_STUDY))
     features = materialize(
         union_branches(
-            map_layer("fever_clusters", cluster_summary(children), points, "cluster"),
-            map_layer("fever_regions", regional_summary(children), boundaries, "region"),
-            map_layer("antimalarial_clusters", use_by_area(treated, "cluster"), points, "cluster"),
-            map_layer("antimalarial_regions", use_by_area(treated, "region"), boundaries, "region"),
+            map_layer("fever_clusters", cluster_summary(children), fever_points, "cluster"),
+            map_layer("fever_regions", regional_summary(children), shapes, "region"),
+            map_layer("antimalarial_clusters", use_by_area(treated, "cluster"), drug_points, "cluster"),
+            map_layer("antimalarial_regions", use_by_area(treated, "region"), shapes, "region"),
         )
     )
-    out = output_folder(archive.spark, output_dir)
     write_geojson(features.where("geometry IS NOT NULL"), f"{out}/map_layers")
     write_csv(features.where("geometry IS NULL"), f"{out}/unmapped_areas", ["layer", "survey_id", "area"])
     return features
-
-
-def result_map_layers(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    points: str,
-    boundaries: str,
-    folders: Sequence[str] = RECORD_FOLDERS,
-) -> DataFrame:
-    """Publish fever and antimalarial results, by cluster and by region, as four GeoJSON map layers.
-
-    The settings `points` and `boundaries` name Parquet tables. The first has `survey_id`, `cluster`,
-    `longitude` and `latitude`; the second `survey_id`, `region` and `geometry` as GeoJSON text.
-    """
-    shapes = spark.read.parquet(points), spark.read.parquet(boundaries)
-    return publish_map_layers(Archive(spark, data_dir), *shapes, output_dir, folders)

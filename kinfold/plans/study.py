@@ -1,37 +1,30 @@
 """The whole fever study, from the archive's tables to the final table, as one job that can be restarted."""
 
-import logging
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kinfold.functions.paths import survey_name
 from kinfold.operators.aggregates import count_by_source
+from kinfold.operators.routing import route_first_match
 from kinfold.plans.fever.outcomes import OUTCOME_COLUMNS, classify_children
 from kinfold.plans.fever.summaries import national_summary, regional_summary
+from kinfold.plans.fever.symptoms import MAX_AGE
+from kinfold.plans.flags.judgements import EARLIER, REVIEWED, sheet_digest, sheet_rows, with_returned_sheet, with_sheet
 from kinfold.plans.flags.sheet import QUESTION_COLUMNS, review_sheet
 from kinfold.plans.indicators.national import combine_national
 from kinfold.plans.indicators.nearest_year import attach_indicators
-from kinfold.plans.selection.availability import data_availability
+from kinfold.plans.selection.availability import data_availability, file_codes
 from kinfold.plans.selection.eligibility import DOWNLOAD_IDENTITY, select_surveys
+from kinfold.plans.stages import Stages
 from kinfold.session import side_by_side
-from kinfold.sources.archive import (
-    BIRTH_KEY,
-    HEALTH_KEY,
-    INDICATOR_YEARS,
-    SOURCE_COLUMNS,
-    SYMPTOM_COLUMNS,
-    WOMAN_KEY,
-    Archive,
-)
+from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, SOURCE_COLUMNS, SYMPTOM_COLUMNS, WOMAN_KEY, Archive
 from kinfold.sources.csv_files import write_csv
 from kinfold.sources.filesystem import is_complete
-from kinfold.sources.tables import save_table
-from kinfold.workspace import output_folder
+from kinfold.workspace import materialize, output_folder
 
-logger = logging.getLogger(__name__)
-
-# The stages that people read, which are also written as CSV.
-DELIVERED_STAGES = ("review_sheet", "national_with_indicators")
+CHILDREN, NATIONAL = "study/child_outcomes", "study/national_fever"
 
 REQUIRED_COLUMNS = {
     "births": ["row_id", *BIRTH_KEY, "b8"],
@@ -41,50 +34,99 @@ REQUIRED_COLUMNS = {
     "record_spec": QUESTION_COLUMNS,
     "downloads": ["row_id", *DOWNLOAD_IDENTITY],
     "countries": ["iso3", "short_code", "endemic"],
-    "indicators": ["file_name", "line_no", "country_code", *[f"y{year}" for year in INDICATOR_YEARS]],
+    "indicators": ["file_name", "line_no", "country_code"],
 }
 
 
-def fever_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stages(archive: Archive, folder: str, max_age: int) -> dict[str, DataFrame]:
+    """Bring every stage of the study in a folder up to date, and return the stored tables."""
+    archive.check(REQUIRED_COLUMNS)
+    stages = Stages(archive.spark, folder)
+    judged = stages.depending_on(sheet_digest(archive, REVIEWED), max_age)
+
+    def select() -> dict[str, DataFrame]:
+        availability = stages.table("study/availability", lambda: data_availability(archive))
+        eligible = stages.table("study/eligible_surveys", lambda: select_surveys(archive, availability))
+        questions = stages.table("study/review_sheet", lambda: review_sheet(archive, eligible))
+        stages.output("review_sheet", partial(write_csv, questions))
+        return {"availability": availability, "eligible": eligible, "question": questions}
+
+    def summarise() -> dict[str, DataFrame]:
+        children = judged.table(CHILDREN, lambda: classify_children(archive, max_age).select(*OUTCOME_COLUMNS))
+        regional = judged.table("study/regional_fever", lambda: regional_summary(children))
+        national = judged.table(NATIONAL, lambda: national_summary(regional, archive.record_spec))
+        return {"regional": regional, "national": national}
+
+    attach = partial(stages.table, "study/survey_indicators", lambda: attach_indicators(archive))
+    selected, results, indicators = side_by_side(archive.spark, select, summarise, attach)
+    final = judged.table("study/national_with_indicators", lambda: combine_national(results["national"], indicators))
+    judged.output("national_with_indicators", partial(write_csv, final))
+    return {**selected, **results, "indicator": indicators, "final": final}
+
+
+def fever_study_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sheet_csv: str | None = None,
+    max_age: int = MAX_AGE,
+) -> DataFrame:
     """Run every stage of the fever study, and count the rows that each survey has in each stage's output.
 
-    Each stage is stored as a table below `study`, and later stages read what was stored. Run again with the
-    same `output_dir`, it skips the stages whose write ended and redoes any other; use a new one for new data.
+    Each stage is stored as a table below `study`, and later stages read what was stored. `sheet_csv` names a
+    filled-in review sheet. Run again with the same `output_dir`, it redoes only unfinished stages and those that
+    a changed sheet or age limit bears on; use a new one for new data.
     """
-    archive = Archive(spark, data_dir)
-    archive.check(REQUIRED_COLUMNS)
-    out = output_folder(spark, output_dir)
-
-    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        path = f"{out}/study/{name}"
-        finished = is_complete(spark, path)
-        logger.info("Stage %s %s", name, "was finished earlier" if finished else "starts")
-        table = spark.read.parquet(path) if finished else save_table(build(), path)
-        if name in DELIVERED_STAGES and not is_complete(spark, f"{out}/{name}"):
-            write_csv(table, f"{out}/{name}")
-        return table
-
-    def select() -> tuple[DataFrame, ...]:
-        availability = stage("availability", lambda: data_availability(archive))
-        eligible = stage("eligible_surveys", lambda: select_surveys(archive, availability))
-        return availability, eligible, stage("review_sheet", lambda: review_sheet(archive, eligible))
-
-    def summarise() -> tuple[DataFrame, ...]:
-        children = stage("child_outcomes", lambda: classify_children(archive).select(*OUTCOME_COLUMNS))
-        regional = stage("regional_fever", lambda: regional_summary(children))
-        return regional, stage("national_fever", lambda: national_summary(regional, archive.record_spec))
-
-    (availability, eligible, questions), (regional, national), indicators = side_by_side(
-        spark, select, summarise, lambda: stage("survey_indicators", lambda: attach_indicators(archive))
-    )
-    outputs = {
-        "availability_rows": availability,
-        "eligible_rows": eligible,
-        "question_rows": questions,
-        "regional_rows": regional,
-        "national_rows": national,
-        "indicator_rows": indicators,
-        "final_rows": stage("national_with_indicators", lambda: combine_national(national, indicators)),
-    }
+    archive = with_returned_sheet(Archive(spark, data_dir), sheet_csv)
+    tables = run_stages(archive, output_folder(spark, output_dir), max_age)
+    outputs = {f"{name}_rows": table for name, table in tables.items()}
     counts = count_by_source(["survey_id"], {**outputs, "logged": archive.downloads, "described": archive.record_spec})
     return counts.where("logged > 0 OR described > 0").select("survey_id", *outputs)
+
+
+def with_earlier_answers(archive: Archive) -> Archive:
+    """The archive as it is before the review: every survey is judged by the earlier sheet's rows for its name."""
+    names = file_codes(archive.record_spec).withColumn("file_code", survey_name())
+    earlier = sheet_rows(archive.flag_sheets, EARLIER).drop("survey_id")
+    return with_sheet(archive, earlier.join(names, "file_code"), REVIEWED)
+
+
+def _outcomes(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """A stored study's treatment rates and its treated children, in columns named after the run."""
+    props = [f"fever_{kind}_treat_prop AS {run}_{kind}_prop" for kind in ("full", "any")]
+    rates = spark.read.parquet(f"{folder}/{NATIONAL}").selectExpr("survey_id", f"true AS in_{run}", *props)
+    children = spark.read.parquet(f"{folder}/{CHILDREN}").selectExpr(*BIRTH_KEY, f"2 * full_treat + any_treat AS {run}")
+    return rates, children.where(f"{run} > 0")
+
+
+def apply_returned_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sheet_csv: str | None = None,
+    max_age: int = MAX_AGE,
+) -> DataFrame:
+    """Feed the filled-in review sheet into a finished fever study, and show how each survey's treatment rates moved.
+
+    The sheet is `sheet_csv`, or else the archive's. Only the stages that depend on it are redone. If `output_dir`
+    holds no finished study, one is first run on the answers of the earlier sheet.
+    """
+    archive, out = with_returned_sheet(Archive(spark, data_dir), sheet_csv), output_folder(spark, output_dir)
+    if not all(is_complete(spark, f"{out}/{stage}") for stage in (CHILDREN, NATIONAL)):
+        run_stages(with_earlier_answers(archive), out, max_age)
+    old_rates, old_children = map(materialize, _outcomes(spark, out, "old"))
+    final = run_stages(archive, out, max_age)["final"].selectExpr("survey_id", "true AS published")
+    new_rates, new_children = _outcomes(spark, out, "new")
+
+    moved = old_children.join(new_children, list(BIRTH_KEY), "full").where("old IS DISTINCT FROM new")
+    surveys = old_rates.join(new_rates, "survey_id", "full")
+    surveys = surveys.join(moved.groupBy("survey_id").count(), "survey_id", "left").join(final, "survey_id", "left")
+    statuses = {"added": "in_old IS NULL", "dropped": "in_new IS NULL", "changed": "count > 0"}
+    return route_first_match(surveys, statuses, "same", name="status").select(
+        "survey_id",
+        "status",
+        F.expr("if(in_old AND in_new, coalesce(count, 0), NULL) AS reclassified"),
+        *old_rates.columns[2:],
+        *new_rates.columns[2:],
+        F.isnotnull("published").alias("published"),
+    )
