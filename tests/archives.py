@@ -18,6 +18,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
     COLUMN_TYPES["value_labels"]: pa.list_(pa.struct([("code", pa.string()), ("meaning", pa.string())])),
@@ -98,3 +99,18 @@ def stopping_at(version_folder: str, written: bool = False):
 
     with patch.object(StoredTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def counted_reads(spark):
+    """Gives a function that tells how many rows Spark's tasks have read from files since the block began."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+
+    def count() -> int:
+        context.listenerBus().waitUntilEmpty()
+        stages = range(first, context.dagScheduler().nextStageId())
+        known = [stage for stage in stages if spark.sparkContext.statusTracker().getStageInfo(stage)]
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+    yield count

@@ -1,6 +1,7 @@
 """Comparing Spark's results with DuckDB's and with rows written out in a test."""
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,6 +15,11 @@ from pyspark.sql import DataFrame
 from kinfold.check_sql import check_sql
 from kinfold.sources.archive import TABLE_COLUMNS
 
+# Steps that do not scale: all pairs, Python row by row, and a window or aggregate that needs all rows in one task.
+UNSOUND = "CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition, ENSURE_REQUIREMENTS"
+
+_recording: ContextVar[list[str] | None] = ContextVar("recording", default=None)
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the archive's tables as views."""
@@ -64,9 +70,6 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-_recording: ContextVar[list[str] | None] = ContextVar("recording", default=None)
-
-
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """The physical plan of every table that the block writes or checkpoints, in threads that it starts too."""
@@ -88,6 +91,15 @@ def recording(action: Callable) -> Callable:
     return record
 
 
+def run_with_sound_plans(job: Callable[..., DataFrame], *arguments, **settings) -> DataFrame:
+    """Run a job, and check that neither its result nor anything that it writes on the way has an `UNSOUND` step."""
+    with recorded_plans() as plans:
+        result = job(*arguments, **settings)
+    found = re.findall(UNSOUND, "\n".join([*plans, physical_plan(result)]))
+    assert not found, found
+    return result
+
+
 def stated(data_dir: str, name: str) -> list[dict]:
     """The rows of one of the library's check statements."""
     with connect(data_dir) as database:

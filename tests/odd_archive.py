@@ -4,6 +4,7 @@ Keys come from small pools, so that repeats, ties and near misses are common, an
 survey holds about a third of all records.
 """
 
+import json
 import random
 from datetime import datetime, timedelta, timezone
 
@@ -288,6 +289,30 @@ def _geography(make: Maker) -> dict[str, list[dict]]:
     }
 
 
+def _shapes(make: Maker, listing: list[dict]) -> dict[str, list[dict]]:
+    """Points and polygons on a coarse grid, so that many points lie on edges and corners."""
+    paths = [entry["path"] for entry in listing if entry["path"].lower().endswith(".shp")]
+
+    def point() -> dict:
+        place = {name: make.one(*range(-1, 6), *range(4), 1.5, 2.5, None, 200) for name in ("longitude", "latitude")}
+        return dict(survey_id=1, path=make.choice(paths), cluster=make.one(1, 2, 5, 10, 5000, None), **place)
+
+    def polygon() -> list:
+        square, hole = [[0, 0], [4, 0], [4, 4], [0, 4], [0, 0]], [[1, 1], [3, 1], [3, 3], [1, 3], [1, 1]]
+        notched, diamond = [[0, 0], [5, 0], [2, 2], [5, 5], [0, 4], [0, 0]], [[2, -1], [5, 2], [2, 5], [-1, 2], [2, -1]]
+        return [ring[:: make.one(1, -1)] for ring in make.one([square, hole], [notched], [diamond], [hole])]
+
+    def boundary() -> dict:
+        shapes = [("Polygon", polygon())] * 5 + [("MultiPolygon", [polygon(), polygon()]), ("Point", [1, 1])]
+        kind, rings = make.choice(shapes)
+        text = json.dumps({"type": kind, "coordinates": rings}, indent=make.one(None, 1))
+        geometry = make.one(*[text] * 12, text[:-1], "", None)
+        return dict(survey_id=make.choice(SURVEYS), region=make.one(1, 2, 3, 4, None), geometry=geometry)
+
+    return {"cluster_points": make.table(120, point), "region_boundaries": make.table(70, boundary)}
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     make = Maker(seed)
-    return {**_records(make), **_files(make), **_descriptions(make), **_geography(make)}
+    tables = {**_records(make), **_files(make), **_descriptions(make), **_geography(make)}
+    return {**tables, **_shapes(make, tables["file_listing"])}

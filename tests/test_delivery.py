@@ -6,6 +6,8 @@ import pytest
 
 from kinfold.cli import main
 from kinfold.jobs import JOBS
+from kinfold.plans.ingest.delivery import Delivery, import_delivery
+from kinfold.plans.ingest.survey_files import SurveyStore
 from kinfold.sources.archive import TABLE_COLUMNS, Archive
 from tests.archives import csv_files, csv_rows, put
 from tests.compare import rows
@@ -17,11 +19,13 @@ DELIVERY = {
     "tables/7.AAIR61.REC21.CSV": f"B8,CASEID,BIDX\n1,{MOTHER},1\n3,{MOTHER},2\n9,{MOTHER},3\n",
     "updates/7.AAIR61.REC43.csv": f'CASEID,HIDX,H22,H32A\n"{MOTHER}",1,1,1\n{MOTHER},2,1,\n',
     "specs/7.AAIR61.FlatRecordSpec.csv": (
-        'FileCode,RecordName,Name,Label,Len\n7.AAIR61,REC43,H32A,"Hospital, public",1\n'
+        'FileCode,RecordName,Name,Label,Len,FMETYPE\n7.AAIR61,REC43,H32A,"Hospital,\npublic",1,int\n'
+        "7.AAIR61,REC43,,nameless,1,int\ncut\n"
     ),
+    "tables/7.AAIR61.RECH1.csv": f"HHID,HVIDX,HV105\n{MOTHER[:-3]},3,three\n{MOTHER[:-3]},9,nine\n",
     "downloads/7/AAGE61FL.shp": "x",
-    "indicators/GDP.csv": "Source,Almanac\n\nName,Code,What,Id,1960,1961\nAland,XAA,GDP,1,5.5,6.5\n",
-    "log.csv": "Country,Year,Survey_ID_num,CountryCodeShort\nAland,2008-09,7,AA\nAland,1900,7,AA\n",
+    "indicators/GDP.csv": "Source,Almanac\n\nName,Code,What,Id,2000,2016\nAland,XAA,GDP,1,5.5,6.5\n",
+    "log.csv": "Country,Year,Survey_ID_num,CountryCodeShort\nAland,2008-09,7,AA\nAland,1900,7,AA\nAland,2001,?,AA\n",
     "codes.csv": "Shortname,ISO3,Short\nAland,XAA,AA\nBland,XBB,BB\n",
     "endemic.csv": "id,name,pf_endemic\nXAA,Aland,1\n",
     "flags.csv": 'FileCode,Name,OUTPUT_CountAsTreatmentSought,Any_Treat,Note\n7.AAIR61,H32A,1,1,"two\nlines"\n',
@@ -48,16 +52,55 @@ def imported(spark, tmp_path_factory):
 
 def test_the_import_fills_every_table(spark, imported):
     archive = Archive(spark, imported)
-    archive.check(TABLE_COLUMNS)
+    undelivered = {"variable_request", "cluster_points", "region_boundaries"}
+    archive.check({table: TABLE_COLUMNS[table][:6] for table in TABLE_COLUMNS.keys() - undelivered})
     assert rows(archive.births, "row_id", "caseid", "b8", "b4") == [
         (1, MOTHER, "1", None),
         (2, MOTHER, "3", None),
         (3, MOTHER, "9", None),
     ]
     assert rows(archive.countries, "short_code", "endemic", "pf_endemic") == [("AA", True, "1"), ("BB", False, None)]
-    assert rows(archive.record_spec, "survey_id", "label", "len") == [(7, "Hospital, public", 1)]
+    assert rows(archive.record_spec, "survey_id", "label", "len", "field_type") == [(7, "Hospital,\npublic", 1, "int")]
     assert rows(archive.flag_sheets, "sheet", "survey_id", "note") == [("reviewed", 7, "two\nlines")]
-    assert archive.file_listing.count() == 5
+    assert archive.file_listing.count() == 6
+
+
+def test_every_dropped_row_is_reported(spark, imported):
+    rejected = spark.read.parquet(f"{imported}/import_rejects.parquet")
+    assert rows(rejected, "reason", "line_no") == [("empty_key", 4), ("no_survey_number", 4), ("too_few_fields", 5)]
+
+
+def test_a_missing_key_column_stops_the_import_by_name_before_anything_is_written(spark, imported, tmp_path):
+    root = imported.removesuffix("/archive")
+    delivery = Delivery(record_dirs=[f"{root}/tables"], country_codes=f"{root}/codes.csv")
+    with pytest.raises(ValueError, match="codes.csv lacks the column CountryCodeShort"):
+        import_delivery(spark, delivery, f"{tmp_path}/archive")
+    assert not (tmp_path / "archive").exists()
+
+
+def test_survey_files_are_kept_whole_and_replaced_survey_by_survey(spark, tmp_path):
+    def load(name: str, files: dict[str, str]) -> list[tuple]:
+        return rows(JOBS["import_survey_files"](spark, put(tmp_path / name, files), f"{tmp_path}/store"))
+
+    with pytest.raises(ValueError, match="lacks the column RecordName"):
+        load("unfit", {"1.A.FlatRecordSpec.csv": "FileCode,Name\n", "1.A.RECH3.csv": "HHID\nh\n"})
+    assert not (tmp_path / "store").exists()
+
+    first = {
+        "1.A.RECH3.csv": 'HHID,NOTE\nh1,"é\n""x"""\ncut\nh2,\n',
+        "1.A.FlatRecordSpec.csv": "FileCode,RecordName,Name,FMETYPE\n1.A,RECH3,NOTE,text\n1.A,RECH3,NOTE,int\n",
+        "2.B.RECH2.csv": "HHID\nold\n",
+        "Copy of 2.B.RECH2.csv": "HHID\n",
+    }
+    kept = [(1, "RECH3", "HHID", None, 2, 0, 4), (1, "RECH3", "NOTE", "text", 2, 1, 5)]
+    assert load("first", first) == [*kept, (2, "RECH2", "HHID", None, 1, 0, 3)]
+    second = {"2.B.RECH3.csv": "SH01\n", "2.B.RECH2.csv": "HHID\n", "2.C.RECH2.csv": "HHID\n"}
+    assert load("second", second) == [*kept, (2, "RECH3", "SH01", None, 0, 0, 0)]
+    assert rows(SurveyStore(spark, f"{tmp_path}/store").rejected.read(), "survey_id", "reason") == [
+        (None, "unknown_file_name"),
+        (1, "too_few_fields"),
+        *[(2, "ambiguous_file")] * 2,
+    ]
 
 
 def test_the_study_runs_on_the_imported_archive(spark, imported, tmp_path):
@@ -83,13 +126,26 @@ def test_a_request_on_the_command_line(spark, imported, tmp_path):
     assert sorted(row["rec43_h22"] for row in csv_rows(tmp_path)) == ["1", "1", "None"]
 
 
+def test_a_master_extra_keys_and_overrides_on_the_command_line(spark, imported, tmp_path):
+    request = {"variables": {"REC21": ["BIDX"]}, "master": "REC01", "extra_keys": {"REC01": ["V024"]}}
+    main(["run", "flat_birth_extract", imported, "--output", f"{tmp_path}/a", f"--set=request={json.dumps(request)}"])
+    assert [row["rec21_bidx"] for row in csv_rows(tmp_path / "a")] == ["1", "1"]
+
+    put(tmp_path, {"wanted.txt": "Name,RecordName,Len\nHV105,RECH1,2\n"})
+    overrides = json.dumps({"RECH1": [["CASEID", "HHID"], ["B8", "HVIDX"]]})
+    settings = [f"--set=variables_csv={tmp_path}/wanted.txt", f"--set=overrides={overrides}"]
+    settings.append(f"--set=folders={json.dumps([imported.removesuffix('archive')])}")
+    main(["run", "dictionary_driven_extract", imported, "--output", f"{tmp_path}/b", *settings])
+    assert sorted(row["rech1_hv105"] for row in csv_rows(tmp_path / "b" / "flat_extract")) == ["None", "nine", "three"]
+
+
 def test_manifests_can_list_the_folders_themselves(spark, imported, tmp_path):
     root = imported.removesuffix("/archive")
     folders = dict(records_dir=f"{root}/updates", downloads_dir=f"{root}/downloads", listing_root=root)
     manifest = JOBS["fever_input_manifest"](spark, imported, **folders)
     assert rows(manifest, "file_code", "use_ari", "shapefile") == [("7.AAIR61", 0, f"{root}/downloads/7/AAGE61FL.shp")]
 
-    root = put(tmp_path, {"named/aair62.REC43.csv": "x", "gps/7/AAGE61FL.shp": "x", "other/AAGE62FL.shp": "x"})
+    root = put(tmp_path, {"named/aair62.REC43.csv": "", "gps/7/AAGE61FL.shp": "x", "other/AAGE62FL.shp": "x"})
     folders = dict(records_dir=f"{root}/named", gps_dir=f"{root}/gps", listing_root=root)
     found = JOBS["antimalarial_by_child_manifest"](spark, "no archive", **folders).where("present")
     assert rows(found, "input_name", "gps_name", "runnable") == [("REC43", "AAGE61FL", False)]

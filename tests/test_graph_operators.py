@@ -6,7 +6,7 @@ import pytest
 
 from kinfold.operators.components import connected_components
 from kinfold.operators.resampling import bootstrap_sums
-from kinfold.operators.similarity import most_similar
+from kinfold.operators.similarity import minhash_candidates, most_similar
 from tests.compare import rows
 
 
@@ -20,7 +20,7 @@ def test_components_of_a_long_chain_a_star_and_odd_links(frame):
     assert sorted(members.values(), key=min) == [set(range(151)), set(range(1000, 1100)), {2000, 2001}]
 
 
-@pytest.mark.parametrize(("threshold", "short_set"), [(0.5, 12), (0.5, 4), (0.7, 1)])
+@pytest.mark.parametrize(("threshold", "short_set"), [(0.5, 15), (0.5, 4), (0.7, 1)])
 def test_most_similar_equals_brute_force(frame, threshold, short_set):
     source = random.Random(short_set)
 
@@ -38,8 +38,25 @@ def test_most_similar_equals_brute_force(frame, threshold, short_set):
     found = most_similar(*sides, threshold, short_set).collect()
 
     best = {name: max(similarity(words, other) for other in known.values()) for name, words in queries.items()}
-    assert {row.id: row.similarity for row in found} == {name: top for name, top in best.items() if top >= threshold}
-    assert all(row.similarity == similarity(queries[row.id], known[row.match]) for row in found)
+    recall = sum(row.similarity == best[row.id] for row in found) / sum(top >= threshold for top in best.values())
+    assert recall >= (1 if short_set == 15 else 0.95)
+    assert all(threshold <= row.similarity == similarity(queries[row.id], known[row.match]) for row in found)
+
+
+@pytest.mark.parametrize("common_words", [0, 11])
+def test_candidates_among_long_sets_grow_in_step_with_the_sets_and_hold_the_best_matches(frame, common_words):
+    source, words = random.Random(0), [f"w{number}" for number in range(300)]
+
+    def candidates(count: int) -> int:
+        known = [words[:common_words] + source.sample(words[common_words:], 16 - common_words) for _ in range(count)]
+        queries = [list({*one[:-2], *source.sample(words, 2)}) for one in known]
+        sides = [[(at, len(one), one) for at, one in enumerate(side)] for side in (queries, known)]
+        pairs = minhash_candidates(*[frame("id int, size int, shared array<string>", *side) for side in sides], 0.5)
+        total, planted = pairs.selectExpr("count(*)", "count_if(id = match)").first()
+        assert planted >= 0.95 * count
+        return total
+
+    assert candidates(1000) < 2.9 * candidates(500)
 
 
 @pytest.mark.parametrize("block_size", [7, 1024])

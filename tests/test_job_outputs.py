@@ -1,6 +1,5 @@
 """What jobs leave in their output folders, and what running them again does."""
 
-import json
 from dataclasses import replace
 from operator import itemgetter
 
@@ -10,14 +9,16 @@ from kinfold.check_sql import check_sql
 from kinfold.jobs import JOBS
 from kinfold.operators.flatten import FanOutWarning
 from kinfold.plans.corrections.batches import HealthStore
+from kinfold.plans.extract.flat import MORTALITY_REQUEST
 from kinfold.plans.extract.request import CASEID, HHID, ExtractRequest
-from kinfold.plans.maps import publish_map_layers
 from kinfold.plans.selection.availability import data_availability
-from kinfold.sources.archive import Archive
+from kinfold.sources.archive import LOADED_RECORDS, Archive
 from kinfold.sources.csv_files import write_csv
 from kinfold.sources.listing import RECORD_FOLDERS
+from kinfold.sources.record_lines import REJECT_SCHEMA
+from kinfold.sources.tables import StoredTable
 from tests.archives import csv_files, csv_rows, deliver, file_lines, put, stopping_at, write_archive
-from tests.compare import assert_matches_sql, grouped, rows, stated
+from tests.compare import assert_matches_sql, grouped, recorded_plans, rows, stated
 
 
 def write_times(folder) -> dict:
@@ -57,10 +58,11 @@ def test_flat_extract_writes_extracts_and_reports(spark, raw_dir, tmp_path):
     JOBS["flat_extract_from_files"](spark, raw_dir, str(tmp_path), REQUEST)
     unresolved = sorted(tuple(row.values()) for row in csv_rows(tmp_path / "unresolved_record_files"))
     assert unresolved == [("1", "RECH2", "missing", "0"), ("2", "REC43", "ambiguous", "2")]
-    assert rows(spark.read.parquet(f"{tmp_path}/rejected_lines"), "line", "reason") == [("cut", "too_few_fields")]
 
     JOBS["flat_extract_from_files"](spark, raw_dir, str(tmp_path), REQUEST, surveys=[2, 3])
-    assert len(csv_rows(tmp_path / "unresolved_record_files")) == 4
+    assert sorted(row["survey_id"] for row in csv_rows(tmp_path / "unresolved_record_files")) == [*"12333"]
+    rejected = StoredTable(spark, f"{tmp_path}/rejected_lines", REJECT_SCHEMA, ["survey_id"]).read()
+    assert rows(rejected, "survey_id", "line", "reason") == [(1, "cut", "too_few_fields")]
     assert len(csv_files(tmp_path / "flat_extract")) == 2
     assert sorted(tuple(row.values()) for row in csv_rows(tmp_path / "flat_extract")) == [
         ("1", "           1  2", "1", "", "N/A", "None"),
@@ -69,6 +71,27 @@ def test_flat_extract_writes_extracts_and_reports(spark, raw_dir, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("name", ["flat_extract_from_files", "flat_birth_extract"])
+def test_a_survey_that_is_now_empty_or_ambiguous_loses_its_extract_and_others_keep_theirs(spark, tmp_path, name):
+    def archive(folder: str, *files: tuple[int, str, int]) -> str:
+        births = [dict(survey_id=n, caseid="m", bidx="1") for n, code, size in files if size and code == "A"]
+        paths = {(n, f"/data/tables/{n}.{code}.REC21.csv"): ["m,1"] * size for n, code, size in files}
+        lines = [row for file, body in paths.items() for row in file_lines(*file, "CASEID,BIDX", *body)]
+        return write_archive(tmp_path / folder, births=births, record_lines=lines)
+
+    request, out = ExtractRequest({"REC21": ["BIDX"]}), f"{tmp_path}/out"
+    JOBS[name](spark, archive("first", (1, "A", 1), (2, "A", 1), (3, "A", 1)), out, request)
+    JOBS[name](spark, archive("second", (2, "A", 0), (3, "B", 1), (3, "C", 1)), out, request, surveys=[2, 3])
+    assert [row["survey_id"] for row in csv_rows(out) if "rec21_bidx" in row] == ["1"]
+
+
+def test_a_large_extract_searches_each_table_for_hot_keys_once(spark, odd_dir, as_if_large):
+    tables = {record: Archive(spark, odd_dir).table(table) for record, table in LOADED_RECORDS.items()}
+    with recorded_plans() as searches:
+        MORTALITY_REQUEST.flatten(tables)
+    assert len(searches) == len(tables)
+
+
 @pytest.mark.parametrize(("skip_blank", "expected"), [(False, ["N/A", "N/A"]), (True, ["None"])])
 def test_flat_extract_straight_from_files_on_disk(spark, tmp_path, skip_blank, expected):
     files = {"5.A.REC21.csv": "CASEID,BIDX\n  1  2,1\n", "5.A.RECH2.csv": "HHID,OTHER\n  1,x\n  1,y\n"}
@@ -123,11 +146,23 @@ def test_extract_from_request_files(spark, raw_dir, tmp_path):
 
 
 def test_inferred_keys_give_the_same_extract_as_the_standard_ones(spark, data_dir):
-    flat = JOBS["dictionary_driven_extract"](spark, data_dir, exclude=["REC11", "RECML", "RECH0", "RECH1"], min_share=0)
+    flat = JOBS["dictionary_driven_extract"](spark, data_dir, exclude=["REC11", "RECML", "RECH0", "RECH1"])
     columns = list(stated(data_dir, "flat_extract_from_files")[0])
     assert_matches_sql(flat.select(columns), data_dir, check_sql("flat_extract_from_files"))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("dictionary_driven_extract", "record_spec"), ("requested_variable_extract", "variable_request")],
+)
+def test_an_extract_has_every_variable_however_few_surveys_know_it(spark, sample_dir, name, table):
+    wanted = rows(Archive(spark, sample_dir(0.001)).table(table), "record_name", "var_name")
+    flat = JOBS[name](spark, sample_dir(0.001))
+    assert sorted(flat.columns[1:]) == sorted({f"{record}_{variable}".lower() for record, variable in wanted})
+    masters = {tuple(row.values())[:3] for row in stated(sample_dir(0.001), "flat_extract_from_files")}
+    assert set(rows(flat, "survey_id", "rec21_caseid", "rec21_bidx")) == masters
+
+
 def test_sorted_export_is_in_order_by_file_name(run, tmp_path):
     births = run("sorted_birth_export").count()
     assert [int(row["position"]) for row in csv_rows(tmp_path)] == list(range(1, births + 1))
@@ -194,9 +229,9 @@ def test_rejected_questions_can_be_left_off_the_sheet(spark, odd_dir):
 
 
 def test_indicators_can_come_straight_from_their_files(spark, odd_dir, tmp_path):
-    folder = put(tmp_path, {"GDP.csv": "Source,Almanac\n\nName,Code,What,Id,1960\nAland,XAA,GDP,1,5.5\n"})
+    folder = put(tmp_path, {"GDP.csv": "Source,Almanac\n\nName,Code,What,Id,2020\nAland,XAA,GDP,1,5.5\n"})
     attached = JOBS["survey_indicators"](spark, odd_dir, indicator_files=folder)
-    assert set(rows(attached, "iso3", "gdp", "gdp_year_used")) == {("XAA", 5.5, 1960)}
+    assert set(rows(attached, "iso3", "gdp", "gdp_year_used")) == {("XAA", 5.5, 2020)}
 
 
 def test_the_age_limit_is_a_setting(spark, odd_dir):
@@ -284,6 +319,23 @@ def test_loading_a_survey_again_replaces_only_its_rows(spark, tmp_path):
     assert load("second", {1: ["e"], 3: []}) == [(1, "e"), (2, "c")]
 
 
+def test_a_survey_whose_file_became_ambiguous_or_went_missing_loses_its_rows(spark, tmp_path):
+    def load(name: str, *files: str):
+        lines = [row for file in files for row in file_lines(int(file[0]), f"/data/tables/{file}.csv", "HHID", "h")]
+        data_dir = write_archive(tmp_path / name, record_lines=lines)
+        return JOBS["ingest_record_family"](spark, data_dir, f"{tmp_path}/out")
+
+    load("first", "1.A.RECH3", "2.A.RECH3", "3.A.RECH3")
+    assert rows(load("second", "1.A.RECH3", "1.B.RECH3", "2.A.RECH2"), "survey_id") == [(3,)]
+    reported = [(row["survey_id"], row["status"]) for row in csv_rows(tmp_path / "out")]
+    assert sorted(reported) == [("1", "ambiguous"), ("2", "missing")]
+
+
+def test_a_field_that_the_corrected_table_lacks_is_refused(spark, odd_dir):
+    with pytest.raises(ValueError, match="holds no h31c"):
+        JOBS["update_matched_answers"](spark, odd_dir, fields=["h31c"])
+
+
 def test_batches_resume_after_a_stop_and_are_applied_once(spark, run, odd_dir, tmp_path):
     with stopping_at("health_batch_log/00000001"):
         run("upsert_health_batches")
@@ -316,23 +368,3 @@ def test_the_study_writes_nothing_if_an_input_lacks_a_column(spark, tmp_path):
     with pytest.raises(ValueError, match="women lacks caseid"):
         JOBS["fever_study_run"](spark, data_dir, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
-
-
-def test_map_layers_are_geojson_and_unplaced_results_are_reported(spark, odd_dir, frame, tmp_path):
-    # Coordinates made up for this test.
-    points = frame(
-        "survey_id bigint, cluster int, longitude double, latitude double", (1, 1, 3.5, -2.0), (1, 2, 0.0, 0.0)
-    )
-    shape = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
-    boundaries = frame("survey_id bigint, region int, geometry string", (1, 1, json.dumps(shape, indent=1)))
-    features = publish_map_layers(Archive(spark, odd_dir), points, boundaries, str(tmp_path))
-
-    def layer(name: str) -> list[dict]:
-        files = (tmp_path / "map_layers" / f"layer={name}").glob("part-*")
-        return [json.loads(line) for file in files for line in file.read_text().splitlines()]
-
-    (point,), (region,) = layer("fever_clusters"), layer("fever_regions")
-    (figures,) = [row for row in stated(odd_dir, "cluster_fever_summary") if row["survey_id"] == row["cluster"] == 1]
-    assert point["geometry"] == {"type": "Point", "coordinates": [3.5, -2.0]} and region["geometry"] == shape
-    assert point["properties"] == pytest.approx(figures)
-    assert len(csv_rows(tmp_path / "unmapped_areas")) == features.where("geometry IS NULL").count() > 0

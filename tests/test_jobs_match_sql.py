@@ -1,14 +1,14 @@
 """Every job whose result SQL can state is compared with that statement, on sample data and on awkward rows."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from kinfold.check_sql import check_sql, has_check_sql
 from kinfold.jobs import JOBS
+from kinfold.plans.fever import outcomes
 from tests.archives import session_settings
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, run_with_sound_plans
 
 STATED_JOBS = [name for name in JOBS if has_check_sql(name)]
 
@@ -17,7 +17,9 @@ JOBS_WITH_LARGE_DATA_PATHS = [
     "birth_intervals",
     "birth_consistency_checks",
     "flat_birth_extract",
+    "export_records_csv",
     "ingest_record_family",
+    "nested_household_records",
     "refresh_changed_surveys",
     "replace_matched_rows",
     "stream_new_survey_downloads",
@@ -31,9 +33,7 @@ def comparisons(request, spark, sample_dir, odd_dir):
     data_dir = sample_dir(0.001) if request.param == "sample" else odd_dir
 
     def compare(name: str) -> None:
-        result = JOBS[name](spark, data_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", physical_plan(result))
-        assert_matches_sql(result, data_dir, check_sql(name))
+        assert_matches_sql(run_with_sound_plans(JOBS[name], spark, data_dir), data_dir, check_sql(name))
 
     selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
     with ThreadPoolExecutor(4) as pool:
@@ -50,6 +50,13 @@ def test_with_hot_keys_and_without_broadcasts(spark, odd_dir, as_if_large, name)
     assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, check_sql(name))
 
 
+def test_a_cross_join_deep_inside_a_job_fails_the_plan_check(spark, odd_dir, monkeypatch):
+    rules = outcomes.survey_rules
+    monkeypatch.setattr(outcomes, "survey_rules", lambda archive: rules(archive).crossJoin(spark.range(1)))
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        run_with_sound_plans(JOBS["regional_fever_summary"], spark, odd_dir)
+
+
 def test_days_are_utc_days_in_any_session(spark, odd_dir):
     name = "stream_daily_load_volume"
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):

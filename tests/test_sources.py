@@ -1,3 +1,5 @@
+import csv
+import uuid
 from itertools import product
 from types import SimpleNamespace
 
@@ -6,12 +8,15 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from kinfold import workspace
+from kinfold.operators import lookups, skew
 from kinfold.sources import csv_files as csv_io
 from kinfold.sources import listing, raw_files
 from kinfold.sources.archive import Archive
+from kinfold.sources.filesystem import require_replaceable
 from kinfold.sources.tables import StoredTable, save_table
-from tests.archives import csv_files, csv_rows, put, session_settings
-from tests.compare import rows
+from kinfold.workspace import materialize
+from tests.archives import counted_reads, csv_files, csv_rows, put, session_settings
+from tests.compare import recorded_plans, rows
 from tests.odd_archive import ODD_TEXTS
 
 CELLS = st.none() | st.text(' ,"\\\n\r\t#\0aé\N{ZERO WIDTH NO-BREAK SPACE}', max_size=4)
@@ -43,14 +48,50 @@ def test_lines_keep_their_order_across_splits(spark, tmp_path):
     lines = [str(number) for number in range(3000)]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = rows(raw_files.read_lines(spark, put(tmp_path, {"a.csv": "\n".join(lines)})), "line_no", "line")
+    assert found == list(enumerate(lines, start=1))
+
+
+def test_a_quoted_line_break_gives_one_whole_record_also_across_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_files, "BAND_LINES", 3)
+    notes = ["first\nghost,row\nlast", "\n", ',\n,"\n\n', "cr\r\nlf", "lone\rreturn", "plain", "long\n" * 90]
+    records = [(f"h{at}", *pair) for at, pair in enumerate(product(notes, repeat=2))]
+    with (tmp_path / "1.A.RECH3.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("HHID", "A", "B"), *records])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        family = raw_files.read_record_family(spark, str(tmp_path), ["HHID", "A", "B"])
+    assert [row[1:] for row in rows(family, "line_no", "hhid", "a", "b")] == records
+
+
+def test_a_stray_quote_damages_no_other_line(spark, tmp_path):
+    # Lines damaged on purpose for this test.
+    lines = ['a,"cut', "b,whole", 'c,"two\nlines"', 'd,stray"', 'e,"cut', '"f",quoted', 'g,stray"', 'h,"cut', "i,whole"]
+    found = rows(raw_files.read_lines(spark, put(tmp_path, {"a.csv": "\n".join(lines)})), "line_no", "line")
     assert [line for _, line in found] == lines
-    assert found[0][0] == 1 and len(dict(found)) == len(lines) < found[-1][0]
 
 
-def test_wide_files_are_read_after_their_preamble(spark, tmp_path):
-    folder = put(tmp_path, {"GDP.csv": '"Source","Almanac"\n\nName,Code,1960\n"Aland, Upper",XAB,1.5,\nShort\n'})
-    wide = raw_files.read_wide_csv(spark, folder, ["name", "code", "y1960"])
-    assert rows(wide) == [("GDP.csv", 4, "Aland, Upper", "XAB", "1.5"), ("GDP.csv", 5, "Short", None, None)]
+def test_wide_files_take_their_years_from_their_own_headers(spark, tmp_path):
+    files = {
+        "GDP.csv": '"Source","Almanac"\n\nName,Code,1960\n"Aland, Upper",XAB,1.5,\nShort\n',
+        "DPT.CSV": 'Source\n\nName,Code,2000,"2020",\nAland,XAA,7,8,\n',
+    }
+    wide = raw_files.read_wide_csv(spark, put(tmp_path, files), ["name", "code"])
+    assert wide.columns == ["source_name", "line_no", "name", "code", "1960", "2000", "2020"]
+    assert rows(wide) == [
+        ("DPT", 4, "Aland", "XAA", None, "7", "8"),
+        ("GDP", 4, "Aland, Upper", "XAB", "1.5", None, None),
+        ("GDP", 5, "Short", None, None, None, None),
+    ]
+    with pytest.raises(ValueError, match="Late.csv has no column"):
+        raw_files.read_wide_csv(spark, put(tmp_path, {"Late.csv": "Source\n\n\nName,Code,1960\n"}), ["name", "code"])
+
+
+def test_empty_and_hidden_files_are_listed(spark, tmp_path):
+    root = put(tmp_path, {"empty.csv": "", "_old 1%/.hidden": "x", "_mark#?": ""})
+    assert rows(listing.list_files(spark, root), "path", "size_bytes") == [
+        (f"{root}/_mark#?", 0),
+        (f"{root}/_old 1%/.hidden", 1),
+        (f"{root}/empty.csv", 0),
+    ]
 
 
 def test_listing_and_finding_files(spark, frame, tmp_path):
@@ -88,21 +129,40 @@ def test_every_short_run_of_special_characters_survives(frame, tmp_path):
     assert rows(csv_io.store_csv(df, str(tmp_path))) == rows(df)
 
 
-def test_one_file_per_survey_unless_it_is_oversized(spark, tmp_path):
+def test_a_table_of_any_size_is_one_file(spark, tmp_path):
+    for size in (0, 200_000):
+        df = spark.range(size, numPartitions=6).selectExpr("id", "sha2(string(id), 256) AS x")
+        csv_io.write_csv(df, str(tmp_path))
+        (file,) = csv_files(tmp_path)
+        header, *lines = file.read_text().splitlines()
+        assert header == "id,x" and sorted(int(line.split(",")[0]) for line in lines) == list(range(size))
+
+
+def test_a_hot_survey_is_one_file_too_and_is_formatted_before_it_is_gathered(spark, tmp_path, as_if_large):
     df = spark.range(400).selectExpr("if(id < 300, 0, id % 5 + 1) AS survey_id", "id").repartition(4)
-    csv_io.write_per_survey(df, str(tmp_path), rows_per_file=40)
-    assert [len(csv_files(tmp_path / f"survey={survey}")) for survey in range(1, 6)] == [1] * 5
-    assert len(csv_files(tmp_path / "survey=0")) > 2
+    with recorded_plans() as plans:
+        csv_io.write_per_survey(df, str(tmp_path))
+    assert [len(csv_files(tmp_path / f"survey={survey}")) for survey in range(6)] == [1] * 6
+    assert "to_csv(" in plans[-1].partition("Exchange SinglePartition")[2]
     assert rows(csv_io.read_stored_csv(spark, str(tmp_path), df.schema)) == rows(df)
 
 
-@pytest.mark.parametrize(("keep_others", "expected"), [(True, ["new", "old"]), (False, ["new"])])
-def test_writing_some_surveys_again(frame, tmp_path, keep_others, expected):
+@pytest.mark.parametrize(("surveys", "expected"), [([1], ["new", "old"]), ([1, 2, 3], ["new"]), (None, ["new"])])
+def test_writing_some_surveys_again_replaces_exactly_those(frame, tmp_path, surveys, expected):
+    chosen = surveys and frame("survey_id int", *zip(surveys))
     csv_io.write_per_survey(frame("survey_id int, v string", (1, "old"), (2, "old")), str(tmp_path))
-    csv_io.write_per_survey(frame("survey_id int, v string", (1, "new")), str(tmp_path), keep_others=keep_others)
+    csv_io.write_per_survey(frame("survey_id int, v string", (1, "new")), str(tmp_path), surveys=chosen)
     assert [row["v"] for row in csv_rows(tmp_path)] == expected
 
 
+@pytest.mark.parametrize("stray", ["notes.txt", "a=b.txt", "part-1 of my notes", "survey=599/notes.txt", "old/x"])
+def test_one_stray_file_among_many_survey_folders_always_stops_an_overwrite(spark, tmp_path, stray):
+    put(tmp_path, {f"survey={survey}/part-00000-{uuid.uuid4()}.c000.csv": "n\n" for survey in range(600)})
+    require_replaceable(spark, str(tmp_path))
+    with pytest.raises(FileExistsError, match=stray.removesuffix("/x")):
+        require_replaceable(spark, put(tmp_path, {stray: "mine"}))
+
+
 def test_a_half_written_csv_output_is_not_read(spark, tmp_path):
     folder = put(tmp_path, {"part-0.csv": "n\n1\n", "_temporary/0/part-1.csv": "n\n2\n"})
     with pytest.raises(FileNotFoundError, match="not finished"):
@@ -123,7 +183,7 @@ def test_save_table_keeps_column_order_with_partitions(frame, tmp_path):
     assert rows(stored) == [("01", 1)] and (tmp_path / "part=01").is_dir()
 
 
-@pytest.mark.parametrize("fold_after", [1, 16])
+@pytest.mark.parametrize("fold_after", [2, 16])
 def test_stored_table_replaces_and_clears_keys(spark, frame, tmp_path, fold_after):
     table = StoredTable(spark, str(tmp_path), "k int, v string", ["k"], fold_after)
     assert rows(table.read()) == []
@@ -132,10 +192,36 @@ def test_stored_table_replaces_and_clears_keys(spark, frame, tmp_path, fold_afte
     table.merge(frame("k int, v string", (4, "g"), (4, "h")), clear=frame("k int", (2,), (4,)))
     assert rows(table.read()) == [(1, "e"), (3, "d"), (4, "g"), (4, "h")]
     assert rows(table.read(before=2, only=frame("k int", (2,), (4,)))) == [(2, "c"), (4, "f")]
-    superseded = ["00000000-full", "00000001-changes"] if fold_after == 1 else []
+    table.merge(frame("k int, v string", (3, "i")))
+    assert rows(table.read()) == [(1, "e"), (3, "i"), (4, "g"), (4, "h")]
+    superseded = ["00000001-changes", "00000002-changes"] if fold_after == 2 else []
     assert table.superseded_folders() == [f"{tmp_path}/{name}" for name in superseded]
 
 
+def test_a_table_without_keys_is_folded_too(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id long", fold_after=2)
+    for number in range(7):
+        table.merge(spark.range(number, number + 1))
+    assert rows(table.read()) == [(number,) for number in range(7)]
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {
+        "00000003-since-00000000",
+        "00000005-since-00000004",
+        "00000006-changes",
+    }
+
+
+@pytest.mark.parametrize("listed", [lookups.LISTED_VALUES, 500])
+def test_reading_thousands_of_keys_skips_the_rest_of_the_table(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr(lookups, "LISTED_VALUES", listed)
+    monkeypatch.setattr(skew, "SKEW_CHECK_BYTES", 0)
+    table = StoredTable(spark, str(tmp_path), "id long", ["id"])
+    table.replace(spark.range(-200_000, 200_000))
+    wanted = spark.range(-150_000, -148_000).union(spark.range(190_000, 191_000))
+    with counted_reads(spark) as reads:
+        assert len(table.read(only=materialize(wanted)).collect()) == 3000
+    assert 3000 < reads() < 40_000
+
+
 def test_a_replayed_version_is_skipped_and_a_half_written_one_redone(spark, frame, tmp_path):
     table = StoredTable(spark, str(tmp_path), "n int")
     table.merge(frame("n int", (1,)), version=0)

@@ -1,15 +1,17 @@
 """Streams give the batch answer however their input is cut up, ordered or interrupted."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from kinfold.check_sql import check_sql
 from kinfold.jobs import JOBS
+from kinfold.operators import skew
 from kinfold.sources.archive import Archive
+from kinfold.streaming.pairs import WEEK, pair_by_week
 from kinfold.streaming.surveys import live_fever_availability
-from tests.archives import deliver, stopping_at, write_archive
-from tests.compare import assert_matches_sql, rows
+from tests.archives import counted_reads, deliver, stopping_at, write_archive
+from tests.compare import assert_matches_sql, physical_plan, rows
 from tests.odd_archive import odd_tables
 
 # Each job, the tables that it reads as streams, and the table that it writes last in a micro-batch.
@@ -44,6 +46,31 @@ def test_three_deliveries_in_no_order_with_stops_before_and_after_a_write(spark,
     assert_matches_sql(deliver_and_run(2), data_dir, check_sql(name))
 
 
+@pytest.mark.parametrize("name", ["stream_health_upsert", "stream_birth_health_pairs", "stream_daily_load_volume"])
+def test_a_batch_with_a_late_row_reads_only_its_own_part_of_a_long_history(spark, tmp_path, monkeypatch, name):
+    def row(number: int, row_id: int) -> dict:
+        loaded_at = datetime(2015, 6, 1, tzinfo=timezone.utc) + timedelta(days=number // 200)
+        return dict(row_id=row_id, survey_id=number // 50, caseid=str(number), bidx="1", hidx="1", loaded_at=loaded_at)
+
+    history = [row(number, number) for number in range(150_000)]
+    data_dir = write_archive(tmp_path / "data", child_health=history, births=history[:10])
+    JOBS[name](spark, data_dir, f"{tmp_path}/out")
+    deliver(data_dir, "child_health", [row(5, 200_000), row(149_999, 200_001), history[7]])
+    monkeypatch.setattr(skew, "SKEW_CHECK_BYTES", 500_000)
+    with counted_reads(spark) as reads:
+        result = JOBS[name](spark, data_dir, f"{tmp_path}/out")
+    assert 0 < reads() < len(history) / 5
+    assert_matches_sql(result.where("survey_id = 0"), data_dir, f"{check_sql(name)} WHERE survey_id = 0")
+
+
+def test_a_hot_child_is_paired_by_many_tasks_and_only_within_neighbouring_weeks(spark, as_if_large):
+    cells = ["1 AS survey_id", "'m' AS caseid", "'1' AS bidx", "'' AS b8", "'' AS h22", "'' AS h31"]
+    arrivals = spark.range(200).selectExpr("id AS row_id", *cells, "timestamp_seconds(id % 2 * 9999999) AS loaded_at")
+    pairs = pair_by_week(*[arrivals.selectExpr("*", f"{WEEK} AS week")] * 2)
+    assert all(key in physical_plan(pairs) for key in ("week", "_left_salt", "_right_salt"))
+    assert pairs.count() == 2 * 100 * 100
+
+
 def test_a_correction_can_withdraw_a_whole_survey(spark, tmp_path):
     child = dict(survey_id=1, caseid="m", bidx="1", hidx="1")
     tables = dict(births=[dict(child, row_id=1, b8="2")], women=[dict(child, row_id=1, v005="500000")])
