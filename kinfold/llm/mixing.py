@@ -80,7 +80,7 @@ def _with_prefix_sums(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The `copies` of each `key`, which stands for so many equal `rows`. `origin` wraps the source and is never null."""
+    """The `copies` of each `key`, which stands for so many equal `rows`. `origin` is the source, never null."""
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     narrow = docs.select(row_key("source", "text"), F.struct("source").alias("origin"), size.alias("size"))
     sizes = materialize(narrow.groupBy(*narrow.columns).agg(F.count("*").alias("rows")))

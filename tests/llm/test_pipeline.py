@@ -24,7 +24,8 @@ def write_corpus(folder, texts: list[str | None], toxic: list[int]) -> str:
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     labelled = [prose(at, 80) + "grumpwad" * (at >= 100) for at in range(130)]
     long_text, leak = prose(500, 3000), prose(501, 50)
-    planted = [prose(502, 80) + "grumpwad", labelled[0], long_text, long_text + "more", f"{leak}password=hunter22", None]
+    insult = prose(502, 80) + "grumpwad"
+    planted = [insult, labelled[0], long_text, long_text + "more", f"{leak}password=hunter22", None]
     data_dir = write_corpus(tmp_path, labelled + planted, [0] * 100 + [1] * 30)
 
     docs, results = spark.read.parquet(f"{data_dir}/documents.parquet"), []

@@ -20,7 +20,8 @@ def grams(text: str | None) -> list[bytes]:
 
 def plain_model(texts):
     """Interpolated modified Kneser-Ney as a recursion, the way textbooks state it."""
-    counts, discounts, followers = {ORDER: Counter(gram for text in texts for gram in grams(text))}, {}, defaultdict(list)
+    counts = {ORDER: Counter(gram for text in texts for gram in grams(text))}
+    discounts, followers = {}, defaultdict(list)
     for size in range(ORDER, 0, -1):
         n, counts[size - 1] = Counter(counts[size].values()), Counter()
         for k in (1, 2, 3):

@@ -1,12 +1,14 @@
 import random
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 
+from kinfold.check_sql import check_sql
 from kinfold.llm import substrings
-from kinfold.llm.substrings import remove_repeated_passages
-from tests.compare import rows
+from kinfold.llm.substrings import remove_repeated_passages, repeated_passage_report
+from tests.compare import assert_same_table, rows
 from tests.llm.texts import nulls_first, numbered, odd_rows, prose, split
 
 
@@ -34,6 +36,14 @@ def test_removal_equals_brute_force_however_small_the_buckets(documents, window,
     assert nulls_first(found) == plain_removal(corpus, window)
 
 
+def test_the_report_gives_what_its_sql_states(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir(0.01)}/documents.parquet").create_view("documents")
+        expected = database.sql(check_sql("repeated_passage_report")).to_arrow_table()
+    assert any(expected["n_removed"].to_pylist())
+    assert_same_table(repeated_passage_report(spark, sample_dir(0.01)).toArrow(), expected)
+
+
 def test_the_rest_keeps_its_layout_and_columns_also_when_nothing_is_broadcast(documents, as_if_large):
     docs = documents(*numbered(" é\n\na b  c\td\n", "a b c", "left  alone\n", None))
     cleaned = remove_repeated_passages(docs, window=3)
