@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType, StructType
 from kinfold.functions.names import quote
 from kinfold.operators.columns import union_branches
 from kinfold.operators.lookups import scan_filter
-from kinfold.operators.skew import is_large, join_small_side
+from kinfold.operators.skew import join_small_side
 from kinfold.sources.filesystem import entry_names, is_complete, replacing_writer
 
 FULL, CHANGES = "full", "changes"
@@ -82,7 +82,7 @@ class StoredTable:
         """
         live = self._live(before)
         if not live:
-            return self.spark.range(0).selectExpr(*self._typed("NULL")).limit(0)
+            return self.spark.range(1).selectExpr(*self._typed("NULL")).limit(0)
         return self._visible(self._newest([folder.path for folder in live], only))
 
     def changes(self, version: int) -> DataFrame:
@@ -168,7 +168,7 @@ class StoredTable:
     def _newest(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
         """The rows of each key's last version in some folders."""
         rows, wanted = self._scan(folders), "true"
-        if only is not None and is_large(rows):
+        if only is not None:
             wanted = f"_part IS NULL OR {scan_filter(only.selectExpr(f'{self.part} AS _part'), '_part')}"
         rows = rows.where(wanted)
         if self.keys and only is not None:

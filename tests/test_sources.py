@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from kinfold import workspace
-from kinfold.operators import lookups, skew
+from kinfold.operators import lookups
 from kinfold.sources import csv_files as csv_io
 from kinfold.sources import listing, raw_files
 from kinfold.sources.archive import Archive
@@ -213,7 +213,6 @@ def test_a_table_without_keys_is_folded_too(spark, tmp_path):
 @pytest.mark.parametrize("listed", [lookups.LISTED_VALUES, 500])
 def test_reading_thousands_of_keys_skips_the_rest_of_the_table(spark, tmp_path, monkeypatch, listed):
     monkeypatch.setattr(lookups, "LISTED_VALUES", listed)
-    monkeypatch.setattr(skew, "SKEW_CHECK_BYTES", 0)
     table = StoredTable(spark, str(tmp_path), "id long", ["id"])
     table.replace(spark.range(-200_000, 200_000))
     wanted = spark.range(-150_000, -148_000).union(spark.range(190_000, 191_000))

@@ -6,7 +6,6 @@ import pytest
 
 from kinfold.check_sql import check_sql
 from kinfold.jobs import JOBS
-from kinfold.operators import skew
 from kinfold.sources.archive import Archive
 from kinfold.streaming.pairs import WEEK, pair_by_week
 from kinfold.streaming.surveys import live_fever_availability
@@ -47,7 +46,7 @@ def test_three_deliveries_in_no_order_with_stops_before_and_after_a_write(spark,
 
 
 @pytest.mark.parametrize("name", ["stream_health_upsert", "stream_birth_health_pairs", "stream_daily_load_volume"])
-def test_a_batch_with_a_late_row_reads_only_its_own_part_of_a_long_history(spark, tmp_path, monkeypatch, name):
+def test_a_batch_with_a_late_row_reads_only_its_own_part_of_a_long_history(spark, tmp_path, name):
     def row(number: int, row_id: int) -> dict:
         loaded_at = datetime(2015, 6, 1, tzinfo=timezone.utc) + timedelta(days=number // 200)
         return dict(row_id=row_id, survey_id=number // 50, caseid=str(number), bidx="1", hidx="1", loaded_at=loaded_at)
@@ -56,7 +55,6 @@ def test_a_batch_with_a_late_row_reads_only_its_own_part_of_a_long_history(spark
     data_dir = write_archive(tmp_path / "data", child_health=history, births=history[:10])
     JOBS[name](spark, data_dir, f"{tmp_path}/out")
     deliver(data_dir, "child_health", [row(5, 200_000), row(149_999, 200_001), history[7]])
-    monkeypatch.setattr(skew, "SKEW_CHECK_BYTES", 500_000)
     with counted_reads(spark) as reads:
         result = JOBS[name](spark, data_dir, f"{tmp_path}/out")
     assert 0 < reads() < len(history) / 5
