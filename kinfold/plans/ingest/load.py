@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import ABSENT, number, usable
 from kinfold.operators.columns import shaped_like
 from kinfold.operators.lookups import semi_filter
-from kinfold.plans.extract.flat import file_report
 from kinfold.plans.scope import Surveys, raw_lines, survey_table
 from kinfold.session import side_by_side
 from kinfold.sources.archive import Archive
 from kinfold.sources.csv_files import update_report
-from kinfold.sources.listing import RECORD_FOLDERS, listed_files
+from kinfold.sources.listing import RECORD_FOLDERS, file_report, listed_files
 from kinfold.sources.record_lines import (
     chosen_files,
     file_choices,
