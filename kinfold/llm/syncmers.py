@@ -5,21 +5,15 @@ on the k words alone, so an edit cannot change the anchors that it does not touc
 hold one. A fingerprint lists a text's anchors with their places, so two texts can be both compared and aligned.
 """
 
-import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.corpus import read_table, whole_text, words
+from kinfold.functions.names import as_column, quote
+from kinfold.llm.corpus import whole_text, words
 from kinfold.operators.skew import join_skewed
-from kinfold.session import shuffle_partitions
-
-# Stands in for a null id, so that such rows come first.
-FIRST_ID = -(2**63)
-# Neighbours are found within stretches of ids: up to so many per partition, of this many documents or more on average.
-STRETCHES_PER_PARTITION, LEAST_STRETCH = 32, 32
 
 
 @dataclass(frozen=True)
@@ -103,54 +97,17 @@ def align_pairs(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _in_stretches(docs: DataFrame) -> DataFrame:
-    """Number the `stretch` of ids that each document is in, and lend each stretch's first one to the stretch before.
-
-    Stretches start at the least id and at ids drawn by hash, so they are even however the ids are spread. The last
-    stretch comes before the first. That lets every document meet its successor in a single shuffle of the texts.
-    """
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(FIRST_ID)).alias("id"), whole_text().alias("text"))
-    drawn = rows.select("id").where(F.hash("id") % LEAST_STRETCH == 0).orderBy(F.xxhash64("id"))
-    drawn = drawn.limit(STRETCHES_PER_PARTITION * shuffle_partitions(docs.sparkSession))
-    starts = sorted({row[0] for row in drawn.union(rows.agg(F.coalesce(F.min("id"), F.lit(0)))).collect()})
-
-    listed = F.from_json(F.lit(json.dumps(starts)), "array<long>")
-    steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
-    search = F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step) <= F.col("id"), at + step).otherwise(at)
-    )
-    roles = F.when(listed[F.col("stretch")] == F.col("id"), F.lit([False, True])).otherwise(F.lit([False]))
-    placed = rows.withColumn("stretch", search).withColumn("lent", F.explode(roles))
-    return placed.withColumn("stretch", F.pmod(F.col("stretch") - F.col("lent").cast("int"), F.lit(len(starts))))
-
-
-def splice_sensitivity(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Show how well fingerprints tell a half-rewritten text from an unrelated one, to choose a likeness threshold by.
+def compare_texts(rows: DataFrame, others: Sequence[str], syncmers: Syncmers = Syncmers()) -> DataFrame:
+    """Fingerprint each row's `text` and the texts in its `others` columns, such as revisions or suspected sources.
 
-    Each text has its last half, rounded down, replaced by as much of the start of the next text by `doc_id` as
-    there is; the first follows the last, and a lone document itself. Null ids come first and equal ids go by their
-    texts. The result has both fingerprints, `near_edited` and `near_next`.
+    Adds `fingerprint`, and for each other column `<name>_fingerprint` and its likeness to the text, `near_<name>`.
+    Null texts are empty, and repeated rows are each compared.
     """
-    in_order = Window.partitionBy("stretch").orderBy("lent", "id", "text")
-    # A set number of partitions: by their size alone, Spark would merge them into too few tasks for this much work.
-    stretches = _in_stretches(docs).repartition(shuffle_partitions(docs.sparkSession), "stretch")
-    paired = fingerprint_documents(stretches.withColumn("next_text", F.lead("text").over(in_order)), syncmers)
-    paired = paired.withColumn("next_anchors", F.lead("anchors").over(in_order)).where("NOT lent")
-    edited = paired.withColumn("n_chars", F.length("text")).withColumn(
-        "edited", F.expr("left(text, n_chars - shiftright(n_chars, 1)) || left(next_text, shiftright(n_chars, 1))")
-    )
-    own, spliced = F.col("anchors"), F.col("edited_anchors")
-    return edited.withColumn("edited_anchors", syncmers.anchors(F.col("edited"))).select(
-        "doc_id",
-        F.col("n_chars").cast("long"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint_text(own).alias("fingerprint"),
-        fingerprint_text(spliced).alias("edited_fingerprint"),
-        likeness(own, spliced).alias("near_edited"),
-        likeness(own, F.col("next_anchors")).alias("near_next"),
-    )
-
-
-def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document, and compare it with a half-rewritten version of itself and with the next one."""
-    return splice_sensitivity(read_table(spark, data_dir, "documents"))
+    anchors = [syncmers.anchors(F.coalesce(as_column(name), F.lit(""))) for name in ["text", *others]]
+    found = rows.select(F.struct("*").alias("row"), F.array(*anchors).alias("anchors"))
+    own, *theirs = (F.col("anchors")[place] for place in range(len(anchors)))
+    row = F.col("row").withField("fingerprint", fingerprint_text(own))
+    for name, other in zip(others, theirs):
+        row = row.withField(quote(f"{name}_fingerprint"), fingerprint_text(other))
+        row = row.withField(quote(f"near_{name}"), likeness(own, other))
+    return found.select(row.alias("row")).select("row.*")

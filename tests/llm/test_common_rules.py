@@ -13,7 +13,7 @@ from kinfold.llm.quality import assess_quality, quality_report
 from kinfold.llm.secret_scan import find_secrets, secret_report
 from kinfold.llm.simhash import near_duplicate_groups, near_duplicate_report
 from kinfold.llm.substrings import remove_repeated_passages, repeated_passage_report
-from kinfold.llm.syncmers import fingerprint_report, splice_sensitivity
+from kinfold.llm.syncmers import fingerprint_documents
 from kinfold.llm.toxicity import drop_toxic, train_toxicity_model
 from tests.compare import recorded_plans, rows
 
@@ -24,6 +24,10 @@ def classify(docs):
     return drop_toxic(docs, train_toxicity_model(docs.selectExpr("text", "1 AS label")))
 
 
+def fingerprint_report(spark, data_dir):
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -31,11 +35,11 @@ def classify(docs):
         classify,
         find_licenses,
         find_secrets,
+        fingerprint_documents,
         mix_sources,
         near_duplicate_groups,
         pack_documents,
         remove_repeated_passages,
-        splice_sensitivity,
     ],
 )
 def test_an_empty_table_gives_an_empty_result(documents, operator):

@@ -1,11 +1,11 @@
-import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from kinfold.llm.syncmers import Syncmers, align_pairs, fingerprint_documents, splice_sensitivity
+from kinfold.llm.syncmers import Syncmers, align_pairs, compare_texts, fingerprint_documents
 from tests.compare import rows
-from tests.llm.texts import nulls_first, numbered, odd_rows, prose, sha256, split
+from tests.llm.texts import nulls_first, numbered, odd_rows, prose, split
 
 
 @pytest.mark.parametrize(("k", "s"), [(8, 2), (5, 1), (3, 2)])
@@ -35,24 +35,12 @@ def test_a_passage_keeps_its_anchors_in_any_context_and_is_located(frame, docume
     assert rows(aligned) == [(0, 1, 17, len(anchors), anchors[0].position, anchors[-1].position)]
 
 
-@pytest.mark.parametrize("count", [0, 400])
-def test_each_text_is_spliced_with_its_successor(documents, count):
-    source = random.Random(0)
-    scattered = [(source.getrandbits(64) - 2**63, prose(1000 + at, 80), "en", "") for at in range(count)]
-    corpus = nulls_first((row[0], row[1] or "") for row in odd_rows() + scattered)
-    expected = []
-    for (doc_id, text), (_, following) in zip(corpus, corpus[1:] + corpus[:1]):
-        half = len(text) // 2
-        expected.append((doc_id, len(text), sha256(text[: len(text) - half] + following[:half])))
-
-    found = splice_sensitivity(documents(*odd_rows(), *scattered)).collect()
-    assert nulls_first(row[:3] for row in found) == nulls_first(expected)
-    for row in found:
-        own, edited = ({anchor.partition(":")[2] for anchor in text.split(",")} for text in row[3:5])
-        assert row.near_edited == pytest.approx(len(own & edited) / len(own | edited))
-    assert sum(row.near_edited > 0.1 and row.near_next == 0 for row in found) >= count + 12
-
-
-def test_a_lone_document_follows_itself(documents):
-    (row,) = splice_sensitivity(documents(*numbered("ab😀de"))).collect()
-    assert (row.edited_sha256, row.near_next) == (sha256("ab😀ab"), 1)
+def test_likeness_is_the_share_of_common_anchors_also_for_odd_rows(documents):
+    versions = {"same": F.col("text"), "half": F.expr("left(text, length(text) DIV 2)"), "other": F.lit(prose(0, 99))}
+    compared = compare_texts(documents(*odd_rows()).withColumns(versions), list(versions)).collect()
+    assert nulls_first(row[:4] for row in compared) == nulls_first(odd_rows())
+    for row in compared:
+        own, half = (set(re.findall(r":(\w+)", text)) or {None} for text in (row.fingerprint, row.half_fingerprint))
+        assert (row.near_same, row.near_other, row.same_fingerprint, row.key) == (1, 0, row.fingerprint, "mine")
+        assert row.near_half == pytest.approx(len(own & half) / len(own | half))
+        assert len(set(split(row.text))) < 100 or 0.3 < row.near_half < 0.7
