@@ -5,17 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.paths import survey_name
 from kinfold.operators.aggregates import count_by_source
 from kinfold.operators.routing import route_first_match
 from kinfold.plans.fever.outcomes import OUTCOME_COLUMNS, classify_children
 from kinfold.plans.fever.summaries import national_summary, regional_summary
 from kinfold.plans.fever.symptoms import MAX_AGE
-from kinfold.plans.flags.judgements import EARLIER, REVIEWED, sheet_digest, sheet_rows, with_returned_sheet, with_sheet
+from kinfold.plans.flags.judgements import REVIEWED, sheet_digest, with_returned_sheet
 from kinfold.plans.flags.sheet import QUESTION_COLUMNS, review_sheet
 from kinfold.plans.indicators.national import combine_national
 from kinfold.plans.indicators.nearest_year import attach_indicators
-from kinfold.plans.selection.availability import data_availability, file_codes
+from kinfold.plans.selection.availability import data_availability
 from kinfold.plans.selection.eligibility import DOWNLOAD_IDENTITY, select_surveys
 from kinfold.plans.stages import Stages
 from kinfold.session import side_by_side
@@ -84,13 +83,6 @@ def fever_study_run(
     return counts.where("logged > 0 OR described > 0").select("survey_id", *outputs)
 
 
-def with_earlier_answers(archive: Archive) -> Archive:
-    """The archive as it is before the review: every survey is judged by the earlier sheet's rows for its name."""
-    names = file_codes(archive.record_spec).withColumn("file_code", survey_name())
-    earlier = sheet_rows(archive.flag_sheets, EARLIER).drop("survey_id")
-    return with_sheet(archive, earlier.join(names, "file_code"), REVIEWED)
-
-
 def _outcomes(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame, DataFrame]:
     """A stored study's treatment rates and its treated children, in columns named after the run."""
     props = [f"fever_{kind}_treat_prop AS {run}_{kind}_prop" for kind in ("full", "any")]
@@ -100,23 +92,19 @@ def _outcomes(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame, Da
 
 
 def apply_returned_sheet(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    sheet_csv: str | None = None,
-    max_age: int = MAX_AGE,
+    spark: SparkSession, data_dir: str, output_dir: str, sheet_csv: str | None = None, max_age: int = MAX_AGE
 ) -> DataFrame:
     """Feed the filled-in review sheet into a finished fever study, and show how each survey's treatment rates moved.
 
-    The sheet is `sheet_csv`, or else the archive's. Only the stages that depend on it are redone. If `output_dir`
-    holds no finished study, one is first run on the answers of the earlier sheet.
+    The study is in `output_dir`, and the sheet is `sheet_csv` or else the archive's. Only the stages that depend
+    on the sheet and the age limit are redone, and only if those have changed.
     """
-    archive, out = with_returned_sheet(Archive(spark, data_dir), sheet_csv), output_folder(spark, output_dir)
-    if not all(is_complete(spark, f"{out}/{stage}") for stage in (CHILDREN, NATIONAL)):
-        run_stages(with_earlier_answers(archive), out, max_age)
-    old_rates, old_children = map(materialize, _outcomes(spark, out, "old"))
-    final = run_stages(archive, out, max_age)["final"].selectExpr("survey_id", "true AS published")
-    new_rates, new_children = _outcomes(spark, out, "new")
+    archive = with_returned_sheet(Archive(spark, data_dir), sheet_csv)
+    if not all(is_complete(spark, f"{output_dir}/{stage}") for stage in (CHILDREN, NATIONAL)):
+        raise FileNotFoundError(f"{output_dir} holds no finished study; run fever_study_run first")
+    old_rates, old_children = map(materialize, _outcomes(spark, output_dir, "old"))
+    final = run_stages(archive, output_dir, max_age)["final"].selectExpr("survey_id", "true AS published")
+    new_rates, new_children = _outcomes(spark, output_dir, "new")
 
     moved = old_children.join(new_children, list(BIRTH_KEY), "full").where("old IS DISTINCT FROM new")
     surveys = old_rates.join(new_rates, "survey_id", "full")

@@ -32,7 +32,6 @@ def twins(tmp_path_factory):
     files = [(1, "RECML"), *[(2, record) for record in RECORDS]]
     paths = [f"/data/tables/{code}.REC43.csv" for code in CODES.values()] + ["/data/downloads/2/BBGE63FL.shp"]
     paths += [f"/data/named/{code}.REC43.csv" for code in ("AAIR61", "CCIR61", "ZZIR61")]
-    earlier = [dict(sheet="earlier", file_code="AAIR61", var_name="H32B", full_treat="0", any_treat="1")]
     return write_archive(
         tmp_path_factory.mktemp("twins"),
         women=loaded("REC01"),
@@ -40,7 +39,7 @@ def twins(tmp_path_factory):
         child_health=loaded("REC43"),
         record_lines=[row for n, r in files for row in file_lines(n, f"/data/tables/{CODES[n]}.{r}.csv", *RECORDS[r])],
         record_spec=[dict(row_id=n, survey_id=n, file_code=code, var_name="H22") for n, code in CODES.items()],
-        flag_sheets=judged("reviewed", "H32", 1, 2, 3) + judged("drugs", "ML13", 1, 2) + earlier,
+        flag_sheets=judged("reviewed", "H32", 1, 2, 3) + judged("drugs", "ML13", 1, 2),
         file_listing=[dict(path=path, entry_type="file") for path in paths],
         downloads=[dict(row_id=1, survey_id=1, short_code="AA", survey_years="2010")],
         countries=[dict(iso3="XAA", short_code="AA", endemic=True)],
@@ -99,8 +98,11 @@ def test_a_returned_sheet_redoes_exactly_the_stages_that_depend_on_it(spark, twi
 
     with pytest.raises(ValueError, match="any_treat"):
         apply("survey_id,var_name,full_treat\n")
+    with pytest.raises(FileNotFoundError, match="no finished study"):
+        apply(f"{SHEET_HEADER}1,H32B,0,1\n")
     assert not (tmp_path / "study").exists()
 
+    JOBS["fever_study_run"](spark, twins, str(tmp_path), sheet_csv=f"{tmp_path}/sheet.txt")
     assert apply()[0] == [(1, "changed", 1, 0, 0.5, 0.5, 1, True)]
     assert apply() == ([(1, "same", 0, 0.5, 1, 0.5, 1, True)], set())
     dependent = {"child_outcomes", "regional_fever", "national_fever", "national_with_indicators"}
