@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from kinfold.llm.corpus import lower_ascii, read_documents, row_key, whole_text, words
 
-# A word of a notice: digits, lower-case letters and anything beyond ASCII.
-NOTICE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word of a notice: letters, digits and anything beyond ASCII. The other characters are listed singly, because
+# Java looks those up in a table, whereas it tests ranges one after another.
+NOTICE_WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 GRAM_WORDS = 3
 # The most words that all templates may have together, since they are broadcast.
 MAX_TEMPLATE_WORDS = 1_000_000
@@ -172,8 +173,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, ma
     spans = _verified(_merge_neighbours(_diagonals(docs, templates), max_drift), max_drift)
     notice = F.struct("start", "end", "label", "score", "exact")
     found = spans.groupBy("key").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
-    # Lower-casing changes no word's ends, so words are counted without it.
-    n_words = F.regexp_count(whole_text(), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
+    n_words = F.regexp_count(whole_text(), F.lit(NOTICE_WORD)).cast("long")
     counted = docs.select(row_key("text"), n_words.alias("n_words")).join(found, "key", "left")
     return counted.select("key.doc_id", "n_words", F.coalesce("notices", F.array()).alias("notices"))
 
