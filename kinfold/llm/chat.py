@@ -99,24 +99,30 @@ def format_conversations(
     """Turn rows of `conv_id`, `turn`, `role` and `text` into `formatted` text with the `loss_spans` to train on.
 
     There is one row per `conv_id` and `segment`, a range of `turns_per_segment` turn numbers, so that an endless
-    conversation is formatted by many tasks; its segments in order are its whole text. Adjacent turns of one role
-    share a block within a segment. Spans count code points, end exclusive, and cover only the escaped texts.
+    conversation is formatted by many tasks; its segments in order are its whole text, and segment 0 is `complete`
+    if there is no other. Adjacent turns of one role share a block within a segment. Spans count code points, end
+    exclusive, and cover only the escaped texts.
 
     A null role or text is empty. Rows without a turn number come last, ties are ordered by role and then text,
     and repeated rows are repeated turns. Rows without a `conv_id` are one conversation.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN))
     turn = F.struct(number.alias("turn"), F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
-    segments = turns.select(
-        "conv_id", F.call_function("div", number, F.lit(turns_per_segment)).alias("segment"), turn.alias("turn")
+    own_segment = F.call_function("div", number, F.lit(turns_per_segment))
+    numbered = turns.select("conv_id", turn.alias("turn"), own_segment.alias("own"))
+    # Turns of other segments leave a mark in segment 0, which so learns whether it is the whole conversation.
+    segments = numbered.withColumn("segment", F.expr("explode(array_distinct(array(own, 0L)))"))
+    collected = segments.groupBy("conv_id", "segment").agg(
+        F.expr("sort_array(collect_list(if(own = segment, turn, NULL))) AS turns"),
+        F.expr("bool_and(own = 0) AS complete"),
     )
-    collected = segments.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     escaped = F.transform(
         "turns", lambda one: F.struct(template.escape(one.role).alias("role"), template.escape(one.text).alias("text"))
     )
-    return collected.withColumn("parts", _parts(_merge_roles(escaped), template)).select(
+    return collected.where("size(turns) > 0").withColumn("parts", _parts(_merge_roles(escaped), template)).select(
         "conv_id",
         "segment",
+        "complete",
         F.expr("array_join(transform(parts, part -> concat(part.before, part.text, part.after)), '') AS formatted"),
         _loss_spans(F.col("parts")).alias("loss_spans"),
     )
@@ -144,7 +150,8 @@ def read_trained_text(formatted: Column, spans: Column, template: ChatTemplate =
 def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted segments back, and count and hash each conversation's turns and trained text, for an audit.
 
-    SHA-256 cannot be computed in parts, so this step, unlike the formatting, holds a conversation in one row.
+    Complete segments are hashed where they are. SHA-256 cannot be computed in parts, so this step, unlike the
+    formatting, gathers the text of a longer conversation in one row.
     """
     parsed = segments.withColumn("turns", read_turns(F.col("formatted"), template))
     read = parsed.withColumns(
@@ -155,7 +162,8 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
     )
 
     def digest(column: str) -> Column:
-        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("segment", column)))[column], ""), 256)
+        parts = f"sort_array(collect_list(if(complete, NULL, struct(segment, {column})))).{column}"
+        return F.expr(f"coalesce(max(if(complete, sha2({column}, 256), NULL)), sha2(array_join({parts}, ''), 256))")
 
     return read.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
