@@ -1,10 +1,14 @@
 """Whole studies on hand-worked surveys: 1 is loaded, 2 has the same records as raw files only, and 3 has none."""
 
+from operator import itemgetter
+
 import pytest
 
 from kinfold.jobs import JOBS
+from kinfold.sources.archive import LOADED_RECORDS
 from tests.archives import csv_files, csv_rows, file_lines, put, write_archive
-from tests.compare import rows, run_with_sound_plans
+from tests.compare import grouped, rows, run_with_sound_plans, stated
+from tests.odd_archive import odd_tables
 
 # One mother of weight 2 in region 4, with children of 1, 3 and 7 years. The young ones had a fever; the first went
 # to source A and took drug A, the second went to source B and took drug B.
@@ -109,3 +113,31 @@ def test_a_returned_sheet_redoes_exactly_the_stages_that_depend_on_it(spark, twi
     assert apply(f"{SHEET_HEADER}3,H32A,1,1\n") == ([(1, "dropped", None, 0.5, 1, None, None, False)], dependent)
     assert csv_rows(tmp_path / "national_with_indicators") == []
     assert apply(f"{SHEET_HEADER}1,H32B,1,1\n")[0] == [(1, "added", None, None, None, 0.5, 0.5, True)]
+
+
+def test_awkward_raw_surveys_give_what_the_sql_states_once_they_are_loaded(spark, tmp_path):
+    tables, unloaded = odd_tables(seed=6), (2, 3, 4, 11)
+    tables["births"] = [row for row in tables["births"] if row["survey_id"] not in unloaded]
+    raw_dir = write_archive(tmp_path / "raw", **tables)
+    lines = [line for line in stated(raw_dir, "good_lines") if line["chosen"] and line["survey_id"] in unloaded]
+    for record, table in LOADED_RECORDS.items():
+        tables[table] = [row for row in tables[table] if row["survey_id"] not in unloaded] + [
+            dict(line, row_id=line["line_no"], **{name.lower(): cell for name, cell in line["cells"] if name.isupper()})
+            for line in lines
+            if line["record_name"] == record
+        ]
+    loaded_dir = write_archive(tmp_path / "loaded", **tables)
+
+    fever = JOBS["fever_run_from_manifest"](spark, raw_dir).collect()
+    assert {row.origin for row in fever} == {"file", "table"}
+    regions = [tuple(row.values()) for row in stated(loaded_dir, "regional_fever_summary")]
+    assert {row[:2]: row[5:] for row in fever} == {
+        row[:2]: pytest.approx(row[2:]) for row in regions if row[0] in {run.survey_id for run in fever}
+    }
+
+    study = JOBS["antimalarial_study_run"](spark, raw_dir).where("status IN ('summarised', 'no_cases')").collect()
+    children = grouped(stated(loaded_dir, "antimalarial_use_by_child"), itemgetter("survey_id"))
+    assert any(row.children and row.survey_id in unloaded for row in study)
+    for row in study:
+        treated = [child["weight"] * child["took_antimalarial"] for child in children.get(row.survey_id, [])]
+        assert (row.children or 0, row.antimalarial_count or 0) == (len(treated), pytest.approx(sum(treated)))
