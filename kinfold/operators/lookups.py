@@ -20,8 +20,11 @@ from kinfold.operators.skew import by_size, is_large, join_skewed, join_small_si
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
-# Up to this many values are handed to a scan as a list, and up to this many ranges around them.
-LISTED_VALUES, LISTED_RANGES = 20_000, 64
+# Up to this many values are handed to a scan as a list, and up to this many ranges around them. With many more
+# ranges, the filter's code grows too long for the JVM to compile.
+LISTED_VALUES, LISTED_RANGES = 20_000, 12
+# The values that are worth listing to a table that may not be in their order.
+FEW_VALUES = 1000
 
 
 def under_left_keys(right: DataFrame, on: JoinKeys) -> DataFrame:
@@ -149,10 +152,16 @@ def scan_filter(wanted: DataFrame, column: str) -> str:
 
 
 def prune_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Ahead of a join with `wanted` on an integer column, let a large scan skip what cannot match."""
+    """Ahead of a join with `wanted` on an integer column, let a large scan skip what cannot match.
+
+    That is tried only for few values. Many would leave most of the table, and every row would pay for the test.
+    """
     if not is_large(rows) or not isinstance(wanted.schema[column].dataType, IntegralType):
         return rows
-    return rows.where(scan_filter(wanted, column))
+    values = wanted.select(quote(column)).dropna().distinct().take(FEW_VALUES + 1)
+    if len(values) > FEW_VALUES:
+        return rows
+    return rows.where(f"{quote(column)} IN ({', '.join(str(value) for (value,) in values) or 'NULL'})")
 
 
 def semi_filter(left: DataFrame, right: DataFrame, on: JoinKeys, keep_matched: bool = True) -> DataFrame:

@@ -199,11 +199,12 @@ def join_small_side(
     """Join `rows` to a much smaller table, such as one row per survey or file, without shuffling them.
 
     Such a table still grows with the archive. It is broadcast if its whole input is tiny, or else if the
-    measured size of its own rows shows that it fits; beyond that it is joined as by `join_skewed`.
+    measured size of its own rows shows that it fits; beyond that it is joined as by `join_skewed`. So it is too
+    if `rows` are so few that shuffling them costs less than measuring.
     """
     if _broadcast_threshold(side) > 0:
         fits = _is_tiny(side)
-        if not fits:
+        if not fits and is_large(rows):
             side = checkpoint(side)
             fits = measured_bytes(side) <= BROADCAST_BYTES
         if fits:

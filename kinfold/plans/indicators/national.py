@@ -48,8 +48,12 @@ def national_with_indicators(
         return store_csv(attach_indicators(archive), f"{out}/survey_indicators")
 
     national, indicators = side_by_side(spark, stored_national, stored_indicators)
-    write_csv(national.join(indicators, "survey_id", "left_anti"), f"{out}/national_without_indicators")
-    return store_csv(combine_national(national, indicators), f"{out}/national_with_indicators")
+    final, _ = side_by_side(
+        spark,
+        lambda: store_csv(combine_national(national, indicators), f"{out}/national_with_indicators"),
+        lambda: write_csv(national.join(indicators, "survey_id", "left_anti"), f"{out}/national_without_indicators"),
+    )
+    return final
 
 
 def indicator_treatment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from kinfold.operators.routing import route_first_match
 from kinfold.operators.skew import join_skewed
 from kinfold.plans.selection.availability import HAS_CASES, data_availability, stored_availability
 from kinfold.plans.selection.countries import with_country
+from kinfold.session import side_by_side
 from kinfold.sources.archive import COLUMN_TYPES, Archive
 from kinfold.sources.csv_files import store_csv, write_csv
 from kinfold.workspace import materialize, output_folder
@@ -47,8 +48,12 @@ def eligible_surveys(
     availability = stored_availability(spark, data_dir, out, availability_dir)
     dropped = screen_downloads(archive, availability).where("dropped_for IS NOT NULL")
     report = distinct_by(dropped, ["survey_id", "country", "short_code", "iso3", "dropped_for"])
-    write_csv(report, f"{out}/dropped_surveys")
-    return store_csv(select_surveys(archive, availability), f"{out}/eligible_surveys")
+    eligible, _ = side_by_side(
+        spark,
+        lambda: store_csv(select_surveys(archive, availability), f"{out}/eligible_surveys"),
+        lambda: write_csv(report, f"{out}/dropped_surveys"),
+    )
+    return eligible
 
 
 def latest_survey_per_country(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

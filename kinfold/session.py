@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Checkpoints are working data: let Spark drop them with the DataFrames that hold them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles more classes than Spark keeps by default, and every isolated session compiles its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every Column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -59,9 +59,17 @@ def test_semi_filter_both_ways(left, right):
     assert rows(lookups.semi_filter(left, right, {"k": "code"}, keep_matched=False), "k") == [(None,), (2,)]
 
 
+@pytest.mark.parametrize("wanted", [0, 3, lookups.FEW_VALUES + 1])
+def test_few_wanted_keys_reach_the_scan(spark, as_if_large, wanted):
+    kept = lookups.semi_filter(materialize(spark.range(2000)), spark.range(wanted), ["id"])
+    assert kept.count() == wanted
+    assert ("In(id" in physical_plan(kept)) == (wanted == 3)
+
+
 @pytest.mark.parametrize("wanted", [0, 3, 2000, lookups.LISTED_VALUES + 1])
-def test_any_number_of_wanted_keys_reaches_the_scan(spark, as_if_large, wanted):
-    kept = lookups.semi_filter(materialize(spark.range(50_000)), spark.range(0, 2 * wanted, 2), ["id"])
+def test_a_scan_filter_takes_any_number_of_values(spark, wanted):
+    values = spark.range(0, 2 * wanted, 2)
+    kept = materialize(spark.range(50_000)).where(lookups.scan_filter(values, "id")).join(values, "id")
     assert kept.count() == wanted
     assert bool(re.search(r"PushedFilters: .*(In|GreaterThanOrEqual)\(id", physical_plan(kept))) == (wanted > 0)
 
