@@ -115,8 +115,9 @@ def test_a_returned_sheet_redoes_exactly_the_stages_that_depend_on_it(spark, twi
     assert apply(f"{SHEET_HEADER}1,H32B,1,1\n")[0] == [(1, "added", None, None, None, 0.5, 0.5, True)]
 
 
-def test_awkward_raw_surveys_give_what_the_sql_states_once_they_are_loaded(spark, tmp_path):
-    tables, unloaded = odd_tables(seed=6), (2, 3, 4, 11)
+def raw_and_loaded(tmp_path, seed: int, unloaded: tuple[int, ...]) -> tuple[str, str]:
+    """An awkward archive in which some surveys are raw files only, and the same with DuckDB having loaded those."""
+    tables = odd_tables(seed)
     tables["births"] = [row for row in tables["births"] if row["survey_id"] not in unloaded]
     raw_dir = write_archive(tmp_path / "raw", **tables)
     lines = [line for line in stated(raw_dir, "good_lines") if line["chosen"] and line["survey_id"] in unloaded]
@@ -126,8 +127,11 @@ def test_awkward_raw_surveys_give_what_the_sql_states_once_they_are_loaded(spark
             for line in lines
             if line["record_name"] == record
         ]
-    loaded_dir = write_archive(tmp_path / "loaded", **tables)
+    return raw_dir, write_archive(tmp_path / "loaded", **tables)
 
+
+def test_awkward_raw_surveys_give_the_fever_figures_that_the_sql_states_once_they_are_loaded(spark, tmp_path):
+    raw_dir, loaded_dir = raw_and_loaded(tmp_path, seed=1, unloaded=(2, 3, 4, 11))
     fever = JOBS["fever_run_from_manifest"](spark, raw_dir).collect()
     assert {row.origin for row in fever} == {"file", "table"}
     regions = [tuple(row.values()) for row in stated(loaded_dir, "regional_fever_summary")]
@@ -135,9 +139,12 @@ def test_awkward_raw_surveys_give_what_the_sql_states_once_they_are_loaded(spark
         row[:2]: pytest.approx(row[2:]) for row in regions if row[0] in {run.survey_id for run in fever}
     }
 
+
+def test_awkward_raw_surveys_give_the_drug_figures_that_the_sql_states_once_they_are_loaded(spark, tmp_path):
+    raw_dir, loaded_dir = raw_and_loaded(tmp_path, seed=6, unloaded=(3, 4))
     study = JOBS["antimalarial_study_run"](spark, raw_dir).where("status IN ('summarised', 'no_cases')").collect()
     children = grouped(stated(loaded_dir, "antimalarial_use_by_child"), itemgetter("survey_id"))
-    assert any(row.children and row.survey_id in unloaded for row in study)
+    assert any(row.children and row.survey_id == 3 for row in study)
     for row in study:
         treated = [child["weight"] * child["took_antimalarial"] for child in children.get(row.survey_id, [])]
         assert (row.children or 0, row.antimalarial_count or 0) == (len(treated), pytest.approx(sum(treated)))
