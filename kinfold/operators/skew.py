@@ -24,6 +24,8 @@ BROADCAST_BYTES = 128 * MEGABYTE
 # Coded answers shrink some fiftyfold in Parquet, so Spark's own threshold would broadcast millions of records.
 # A table is broadcast unmeasured only if it comes from files no larger than this.
 TINY_INPUT_BYTES = MEGABYTE
+# Spark's estimate of a table may fall by this factor once a later step has dropped the columns it does not need.
+ESTIMATE_MARGIN = 4
 # Input below this size on disk fits one task, however its keys fall.
 SKEW_CHECK_BYTES = 32 * MEGABYTE
 # Input sampled per shuffle partition: some thousand rows, enough to tell whether a key would fill a task.
@@ -60,9 +62,22 @@ def _is_tiny(df: DataFrame) -> bool:
     return input_bytes(df) <= min(TINY_INPUT_BYTES, _broadcast_threshold(df))
 
 
+def _only_looks_small(df: DataFrame) -> bool:
+    """Whether Spark might broadcast a table that is not tiny, going by a share of its compressed files."""
+    if df.isStreaming or _is_tiny(df):
+        return False
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= ESTIMATE_MARGIN * _broadcast_threshold(df)
+
+
 def by_size(df: DataFrame) -> DataFrame:
-    """Mark the right side of a join to be broadcast if it is tiny. Else Spark decides by the rows that remain."""
-    return F.broadcast(df) if _is_tiny(df) else df
+    """Mark the right side of a join to be broadcast if it is tiny, and to be shuffled if it only looks small.
+
+    Else Spark decides by the rows that remain.
+    """
+    if _is_tiny(df):
+        return F.broadcast(df)
+    return df.hint("merge") if _only_looks_small(df) else df
 
 
 def profile_keys(df: DataFrame, *key_sets: Sequence[str]) -> None:
@@ -147,7 +162,8 @@ def _shuffle_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: st
         raise ValueError(f"how must be one of {LEFT_DRIVEN_JOINS}, not {how!r}")
     hot = hot_keys(rows if like is None else like, on)
     if hot is None:
-        return rows.join(lookup, list(on), how)
+        misjudged = _only_looks_small(lookup) or (how == "inner" and _only_looks_small(rows))
+        return rows.join(lookup.hint("merge") if misjudged else lookup, list(on), how)
     rows, lookup = _salt(rows, lookup, on, hot, "_salt")
     return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
@@ -186,7 +202,7 @@ def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str], like: D
     if hot_right is not None:
         salts.append("_right_salt")
         right, left = _salt(right, left, on, hot_right.dropna(), "_right_salt")
-    joined = left.join(right.hint("merge") if salts else right, [*on, *salts], "left")
+    joined = left.join(right.hint("merge") if salts else by_size(right), [*on, *salts], "left")
     if hot_right is not None:
         # A key that is hot on the right has a match in some piece, so its copies in empty pieces are spare.
         joined = joined.where("_paired OR _right_salt = 0")

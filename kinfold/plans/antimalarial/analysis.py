@@ -46,6 +46,7 @@ def antimalarial_child_analysis(
     archive = with_returned_sheet(Archive(spark, data_dir), drug_sheet_csv, DRUGS)
     files = materialize(chosen_files(archive.record_lines, [DRUG_RECORD, *RAW_VARIABLES], folders))
     is_drug_file = F.col("record_name") == DRUG_RECORD
+    cluster = ["survey_id", "cluster"]
 
     def feverish_children() -> DataFrame:
         births = current_rows(archive.births, BIRTH_KEY, "b4", "b8", "b16")
@@ -53,11 +54,15 @@ def antimalarial_child_analysis(
         treated = use_by_child(archive, files.where(is_drug_file), max_age)
         return materialize(treated.join(by_size(births), list(BIRTH_KEY)).withColumn("hhid", household_key()))
 
+    def cluster_places() -> DataFrame:
+        located = locate_clusters(archive).where(F.col("study") == ANTIMALARIAL_STUDY)
+        return materialize(located.select(*cluster, *COORDINATES))
+
     children, (lines, _), places = side_by_side(
         spark,
         feverish_children,
         lambda: stage_records(archive.record_lines, files.where(~is_drug_file), RAW_VARIABLES, scratch_folder(spark)),
-        lambda: locate_clusters(archive).where(F.col("study") == ANTIMALARIAL_STUDY),
+        cluster_places,
     )
     raw = {record: rows.withColumnRenamed("line_no", "row_id") for record, rows in lines.items()}
     lookups = [
@@ -68,8 +73,7 @@ def antimalarial_child_analysis(
         (HOUSEHOLD_KEY, current_numbers(raw["RECH3"], HOUSEHOLD_KEY, moved_hv270=number("hv270"))),
         (MEMBER_KEY, current_numbers(archive.members, MEMBER_KEY, "hv103")),
     ]
-    cluster = ["survey_id", "cluster"]
-    table = join_small_side(children, places.select(*cluster, *COORDINATES), cluster, "left")
+    table = join_small_side(children, places, cluster, "left")
     for key, lookup in lookups:
         table = join_skewed(table, lookup, key, "left", like=children)
     table = materialize(table.withColumn("wealth", F.coalesce("hv270", "moved_hv270")).select(*ANALYSIS_COLUMNS))
