@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.csv_lines import unescape
 from kinfold.operators.ordering import distinct_by
-from kinfold.operators.skew import join_small_side
+from kinfold.operators.skew import by_size, join_growing_side
 from kinfold.plans.ingest.delivery import DICTIONARY_HEADER, conformed, read_dictionaries
 from kinfold.session import side_by_side
 from kinfold.sources.archive import schema_of
@@ -38,17 +38,19 @@ class SurveyStore:
         """Replace all that is stored of the surveys that the lines belong to. A rejected row's `owner` is its survey,
         or its file if that names none.
         """
-        headers = materialize(file_headers(lines).dropna(subset=RECORD))
+        delivered = materialize(file_headers(lines))
+        headers = delivered.dropna(subset=RECORD)
         files = materialize(choose_by_folder(headers, RECORD, [F.lit(True)]).where("hits = 1").drop("hits"))
         is_dictionary = F.col("record_name") == DICTIONARY
         dictionaries, unusable = read_dictionaries(lines, files.where(is_dictionary), dictionary_header)
 
         checked = checked_lines(lines, files.where(~is_dictionary))
         records = checked.where("reason IS NULL").withColumn("fields", F.transform("fields", unescape))
-        unread = join_small_side(lines, files.select("path"), ["path"], "left_anti")
-        unread = join_small_side(unread, headers.selectExpr("path", "'ambiguous_file' AS reason"), ["path"], "left")
+        why = "if(survey_id IS NULL OR record_name IS NULL, 'unknown_file_name', 'ambiguous_file') AS reason"
+        skipped = delivered.join(by_size(files.select("path")), "path", "left_anti").selectExpr("path", why)
+        unread = join_growing_side(lines, materialize(skipped), ["path"])
         rejected = checked.where("reason IS NOT NULL")
-        for more in (unusable, unread.fillna("unknown_file_name", ["reason"])):
+        for more in (unusable, unread):
             rejected = rejected.unionByName(more, allowMissingColumns=True)
 
         owner = F.expr("coalesce(string(survey_id), path)")
@@ -76,7 +78,7 @@ class SurveyStore:
         columns = self.files.read().select(*RECORD, F.posexplode("header").alias("place", "var_name"))
         columns = columns.groupBy(*variable).agg(F.max("place").alias("place"))
         types = distinct_by(self.dictionaries.read(), variable, ["row_id"]).select(*variable, "field_type")
-        described = columns.join(types, variable, "left").join(counted, [*RECORD, "place"], "left")
+        described = columns.join(by_size(types), variable, "left").join(by_size(counted), [*RECORD, "place"], "left")
         return described.fillna(0, list(figures)).select(*variable, "field_type", *figures)
 
 

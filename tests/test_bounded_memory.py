@@ -8,8 +8,9 @@ import pytest
 from kinfold.check_sql import check_sql, has_check_sql
 from kinfold.jobs import JOBS
 from kinfold.operators import skew
-from tests.archives import session_settings, write_archive
-from tests.compare import assert_matches_sql, physical_plan, recorded_plans
+from kinfold.sources import raw_files
+from tests.archives import put, session_settings, write_archive
+from tests.compare import assert_matches_sql, physical_plan, recorded_plans, rows
 from tests.odd_archive import odd_tables
 
 RECORD_BROADCAST = r"BroadcastHashJoin \[[^\]]*(?:caseid|hhid)"
@@ -48,3 +49,34 @@ def checked_plans(spark, name: str, data_dir: str) -> str:
 
 def test_records_are_not_broadcast_because_their_files_are_small(spark, even_dir, looking_small):
     assert not re.findall(RECORD_BROADCAST, checked_plans(spark, "antimalarial_child_analysis", even_dir))
+
+
+def test_many_files_are_read_without_a_scan_and_give_the_same_lines(spark, tmp_path, monkeypatch):
+    # The damaged lines and bytes are made up for the test.
+    files = {
+        "1.a.REC01.csv": '\ufeffA,B\r\n1,"two\r\nlines"\r\n\r\n2,a line longer than two splits together\r\n3,é',
+        "deep er/2.a+%20b.REC01.CSV": 'A,B\n1,stray"quo\n\n\n2,x\n',
+        **dict.fromkeys(["_hidden/3.csv", ".4.csv", "_5.csv", "6.txt"], "A\n"),
+        "empty.csv": "",
+    }
+    folder = put(tmp_path, files)
+    (tmp_path / "latin.csv").write_bytes(b"A\ncaf\xe9\n")
+
+    def lines() -> list[tuple]:
+        return rows(raw_files.read_lines(spark, folder).selectExpr("path", "source_name", "line_no", "hex(line)"))
+
+    scanned = lines()
+    for name, value in dict(MOST_SCANNED_FILES=2, SPLIT_BYTES=16, OPEN_COST_BYTES=0).items():
+        monkeypatch.setattr(raw_files, name, value)
+    with recorded_plans() as plans:
+        assert lines() == scanned and len(scanned) == 12
+    assert "FileScan text" not in "".join(plans)
+
+
+def test_an_import_broadcasts_no_table_of_files_or_variables_unmeasured(spark, tmp_path, looking_small):
+    dictionary = "FileCode,RecordName,Name,FMETYPE\n1.a,REC01,A,text\n"
+    folder = put(tmp_path, {"1.a.REC01.csv": 'A\n"x\ny"\n', "1.a.FlatRecordSpec.csv": dictionary})
+    with recorded_plans() as plans:
+        account = JOBS["import_survey_files"](spark, folder)
+    assert "BroadcastHashJoin" not in "".join([*plans, physical_plan(account)])
+    assert rows(account) == [(1, "REC01", "A", "text", 1, 1, 3)]
