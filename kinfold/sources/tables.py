@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType, StructType
 from kinfold.functions.names import quote
 from kinfold.operators.columns import union_branches
 from kinfold.operators.lookups import scan_filter
-from kinfold.operators.skew import join_small_side
+from kinfold.operators.skew import join_growing_side
 from kinfold.sources.filesystem import entry_names, is_complete, replacing_writer
 
 FULL, CHANGES = "full", "changes"
@@ -172,10 +172,10 @@ class StoredTable:
             wanted = f"_part IS NULL OR {scan_filter(only.selectExpr(f'{self.part} AS _part'), '_part')}"
         rows = rows.where(wanted)
         if self.keys and only is not None:
-            rows = join_small_side(rows, only.select(*self.keys).distinct(), self.keys, "left_semi")
+            rows = join_growing_side(rows, only.select(*self.keys).distinct(), self.keys, "left_semi")
         if self.keys and len(folders) > 1:
             changed = self._scan(folders[1:]).where(wanted).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-            rows = join_small_side(rows, changed, self.keys, "left").where("_version = coalesce(_newest, _version)")
+            rows = join_growing_side(rows, changed, self.keys, "left").where("_version = coalesce(_newest, _version)")
         return rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:

@@ -80,3 +80,9 @@ def test_an_import_broadcasts_no_table_of_files_or_variables_unmeasured(spark, t
         account = JOBS["import_survey_files"](spark, folder)
     assert "BroadcastHashJoin" not in "".join([*plans, physical_plan(account)])
     assert rows(account) == [(1, "REC01", "A", "text", 1, 1, 3)]
+
+
+def test_the_keys_of_a_large_micro_batch_are_not_broadcast(spark, even_dir, looking_small, monkeypatch):
+    monkeypatch.setattr(skew, "SKEW_CHECK_BYTES", 0)
+    monkeypatch.setattr(skew, "GROWING_SIDE_BYTES", 100)
+    assert not re.findall(RECORD_BROADCAST, checked_plans(spark, "stream_regional_fever_counts", even_dir))
