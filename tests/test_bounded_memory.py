@@ -1,5 +1,7 @@
 """Neither a broadcast nor the share of one task grows with the archive."""
 
+import csv
+import gzip
 import re
 from itertools import product
 
@@ -8,8 +10,9 @@ import pytest
 from kinfold.check_sql import check_sql, has_check_sql
 from kinfold.jobs import JOBS
 from kinfold.operators import skew
+from kinfold.plans.extract.request import ExtractRequest
 from kinfold.sources import raw_files
-from tests.archives import put, session_settings, write_archive
+from tests.archives import file_lines, put, session_settings, write_archive
 from tests.compare import assert_matches_sql, physical_plan, recorded_plans, rows
 from tests.odd_archive import odd_tables
 
@@ -86,3 +89,22 @@ def test_the_keys_of_a_large_micro_batch_are_not_broadcast(spark, even_dir, look
     monkeypatch.setattr(skew, "SKEW_CHECK_BYTES", 0)
     monkeypatch.setattr(skew, "GROWING_SIDE_BYTES", 100)
     assert not re.findall(RECORD_BROADCAST, checked_plans(spark, "stream_regional_fever_counts", even_dir))
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_wide_extract_is_joined_and_sorted_packed_and_written_compressed(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    lines = file_lines(1, "/data/tables/1.A.REC21.csv", "CASEID,BIDX", "a  1,1", "b  1,1")
+    lines += file_lines(1, "/data/tables/1.A.REC11.csv", "X002,CASEID,X000", '"say """"no"""", twice",a  1,')
+    wanted = ExtractRequest({"REC21": ["CASEID"], "REC11": [f"X{number:03}" for number in range(300)]})
+    data_dir = write_archive(tmp_path / "archive", record_lines=lines)
+    with recorded_plans() as plans:
+        flat = JOBS["flat_extract_from_files"](spark, data_dir, str(tmp_path), wanted)
+    expected = [("a  1", "", "N/A", 'say ""no"", twice', *["N/A"] * 297), ("b  1", *["None"] * 300)]
+    assert rows(flat) == [(1, *row) for row in expected]
+    assert not any(re.search(r"(?s)(Sort |Exchange hashpartitioning).*rec11_x0", plan) for plan in plans)
+    (path,) = (tmp_path / "flat_extract").rglob("*.csv.gz")
+    with gzip.open(path, "rt", newline="") as file:
+        header, *written = csv.reader(file)
+    assert header == flat.columns and sorted(written) == [["1", *row] for row in expected]
