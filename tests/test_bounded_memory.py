@@ -4,6 +4,7 @@ import csv
 import gzip
 import re
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,8 @@ from tests.archives import file_lines, put, session_settings, write_archive
 from tests.compare import assert_matches_sql, physical_plan, recorded_plans, rows
 from tests.odd_archive import odd_tables
 
+# More than the shuffle partitions of the session.
+TASKS = 12
 RECORD_BROADCAST = r"BroadcastHashJoin \[[^\]]*(?:caseid|hhid)"
 
 
@@ -40,6 +43,22 @@ def looking_small(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def small_tasks(even_dir, as_if_large, monkeypatch):
+    """A function that makes the given table need `TASKS` tasks."""
+
+    def size_by(table: str) -> None:
+        stored = sum(path.stat().st_size for path in Path(even_dir, f"{table}.parquet").iterdir())
+        monkeypatch.setattr(skew, "TASK_INPUT_BYTES", stored // TASKS)
+
+    return size_by
+
+
+def shuffles(plans: str, key: str) -> list[int]:
+    """The number of tasks of every shuffle by a key."""
+    return [int(tasks) for tasks in re.findall(rf"Exchange hashpartitioning\(.*{key}.*, ([0-9]+)\), ", plans)]
+
+
 def checked_plans(spark, name: str, data_dir: str) -> str:
     """All plans of a job, whose result is compared with its SQL if it has any."""
     with recorded_plans() as plans:
@@ -108,3 +127,12 @@ def test_a_wide_extract_is_joined_and_sorted_packed_and_written_compressed(spark
     with gzip.open(path, "rt", newline="") as file:
         header, *written = csv.reader(file)
     assert header == flat.columns and sorted(written) == [["1", *row] for row in expected]
+
+
+def test_a_large_extract_shuffles_each_table_once(spark, even_dir, small_tasks):
+    small_tasks("births")
+    plans = checked_plans(spark, "flat_birth_extract", even_dir)
+    by_family = shuffles(plans, "_family")
+    assert len([tasks for tasks in by_family if tasks >= TASKS]) == 5
+    assert not re.findall(r"hashpartitioning\(survey_id.*_key", plans)
+    assert spark.conf.get(skew.ALL_KEYS_SETTING) == "true"
