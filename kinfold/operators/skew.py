@@ -153,14 +153,17 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return _searched.get(df, {}).get(tuple(keys))
 
 
-def gather_unless_hot(df: DataFrame, keys: Sequence[str], like: Sequence[DataFrame] = ()) -> DataFrame:
+def gather_unless_hot(
+    df: DataFrame, keys: Sequence[str], like: Sequence[DataFrame] = (), tasks: int | None = None
+) -> DataFrame:
     """Partition by a parent key, so that grouping by it or by finer keys needs no further shuffle.
 
     If a key is hot in `df`, or in the plain tables `like` that it comes from, it is left as it is instead,
-    and each grouping combines its rows before shuffling them.
+    and each grouping combines its rows before shuffling them. Without a number of `tasks`, Spark chooses one.
     """
-    crowded = any(hot_keys(table, keys) is not None for table in like or [df])
-    return df if crowded else df.repartition(*map(quote, keys))
+    if any(hot_keys(table, keys) is not None for table in like or [df]):
+        return df
+    return in_tasks(df, tasks, keys) if tasks else df.repartition(*map(quote, keys))
 
 
 def scatter(df: DataFrame, pieces: str) -> Column:
@@ -205,7 +208,12 @@ def _shuffle_join(
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join a large table to a large lookup with few rows per key, salting the keys that are hot in `rows`.
 
@@ -213,7 +221,7 @@ def join_skewed(
     """
     if _is_tiny(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _shuffle_join(rows, lookup, on, how, like)
+    return _shuffle_join(rows, lookup, on, how, like, tasks)
 
 
 def profile_star(left: DataFrame, rights: Sequence[tuple[DataFrame, Sequence[str]]], *shared: Sequence[str]) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.cells import number
 from kinfold.operators.ordering import last_values
-from kinfold.operators.skew import hot_keys, join_skewed
+from kinfold.operators.skew import gather_unless_hot, hot_keys, join_skewed, task_count
 from kinfold.plans.records import births_with_mothers, keyed_numbers
 from kinfold.sources.archive import BIRTH_KEY, WOMAN_KEY, Archive
 
@@ -64,13 +64,13 @@ def birth_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     mother's distinct months of birth instead, and are joined back.
     """
     rows = keyed_numbers(Archive(spark, data_dir).births, BIRTH_KEY, born=number("b3"))
-    crowded = hot_keys(rows, WOMAN_KEY) is not None
-    current = last_values(rows if crowded else rows.repartition(*WOMAN_KEY), BIRTH_KEY, "row_id")
+    crowded, tasks = hot_keys(rows, WOMAN_KEY) is not None, task_count(rows)
+    current = last_values(gather_unless_hot(rows, WOMAN_KEY, tasks=tasks), BIRTH_KEY, "row_id")
     births = current.where("born IS NOT NULL")
     if crowded:
         month = [*WOMAN_KEY, "born"]
         months = births.groupBy(*month).agg(F.count("*").alias("children"))
-        spaced = join_skewed(births, _spacing(months), month, like=rows)
+        spaced = join_skewed(births, _spacing(months), month, like=rows, tasks=tasks)
     else:
         spaced = _spacing(births.withColumn("children", F.lit(1)))
     return spaced.select(*BIRTH_KEY, "born", "birth_order", "same_month", "months_before", "months_after")

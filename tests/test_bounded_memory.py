@@ -136,3 +136,15 @@ def test_a_large_extract_shuffles_each_table_once(spark, even_dir, small_tasks):
     assert len([tasks for tasks in by_family if tasks >= TASKS]) == 5
     assert not re.findall(r"hashpartitioning\(survey_id.*_key", plans)
     assert spark.conf.get(skew.ALL_KEYS_SETTING) == "true"
+
+
+JOBS_BY_MOTHER = [
+    "birth_intervals",
+]
+
+
+@pytest.mark.parametrize("name", JOBS_BY_MOTHER)
+def test_more_births_are_given_more_tasks(spark, even_dir, small_tasks, name):
+    small_tasks("births")
+    by_mother = shuffles(checked_plans(spark, name, even_dir), r"(?<=\()survey_id\S* caseid")
+    assert by_mother and min(by_mother) >= TASKS
