@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import numbers, usable
 from kinfold.operators.columns import union_branches
 from kinfold.operators.ordering import last_values
-from kinfold.operators.skew import gather_unless_hot, join_skewed
+from kinfold.operators.skew import gather_unless_hot, join_skewed, task_count
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, WOMAN_KEY, Archive
 
 
@@ -36,7 +36,8 @@ def current_numbers(rows: DataFrame, key: Sequence[str], *names: str, **derived:
 def current_births(archive: Archive, *names: str, **derived: Column) -> DataFrame:
     """`current_numbers` of the births, partitioned by mother so that joining her takes no second shuffle."""
     births = keyed_numbers(archive.births, BIRTH_KEY, *names, **derived)
-    return last_values(gather_unless_hot(births, WOMAN_KEY, [archive.births]), BIRTH_KEY, "row_id").drop("row_id")
+    gathered = gather_unless_hot(births, WOMAN_KEY, [archive.births], task_count(archive.births))
+    return last_values(gathered, BIRTH_KEY, "row_id").drop("row_id")
 
 
 def births_with_health(archive: Archive, birth_numbers: Sequence[str], answers: Mapping[str, Column]) -> DataFrame:
@@ -58,8 +59,11 @@ def with_mothers(
     children: DataFrame, archive: Archive, *names: str, how: str = "inner", **derived: Column
 ) -> DataFrame:
     """Attach numbers from the mother's current interview to rows that stem from the births table."""
-    mothers = current_numbers(archive.women, WOMAN_KEY, *names, **derived)
-    return join_skewed(children, mothers, WOMAN_KEY, how, like=archive.births)
+    women, tasks = keyed_numbers(archive.women, WOMAN_KEY, *names, **derived), task_count(archive.births, archive.women)
+    if tasks:
+        women = gather_unless_hot(women, WOMAN_KEY, [archive.women], tasks)
+    mothers = last_values(women, WOMAN_KEY, "row_id").drop("row_id")
+    return join_skewed(children, mothers, WOMAN_KEY, how, like=archive.births, tasks=tasks)
 
 
 def births_with_mothers(archive: Archive, birth_numbers: Sequence[str], mother_numbers: Sequence[str]) -> DataFrame:
