@@ -16,12 +16,14 @@ from kinfold.functions.cells import PACKED_CELLS
 from kinfold.functions.csv_lines import header_names, position_in_header, split_fields, unescape
 from kinfold.functions.paths import as_folder, record_of
 from kinfold.operators.routing import route_first_match
-from kinfold.operators.skew import join_growing_side
+from kinfold.operators.skew import in_tasks, join_growing_side, task_count
 from kinfold.sources.listing import RECORD_FOLDERS, choose_by_folder
 from kinfold.sources.tables import save_table
 
 FILE_KEY = ["survey_id", "path"]
 HEADER_LINE = 1
+# The lines of a file that stay together when they are dealt out over tasks.
+RUN_LINES = 4096
 
 # Why a line is not good; the first that fits is given.
 REJECT_REASONS = {
@@ -154,7 +156,9 @@ def stage_records(
         F.transform_values("positions", lambda _, place: unescape(F.get("fields", place))).alias(PACKED_CELLS),
         F.expr(f"if(reason IS NULL, NULL, struct({details})) AS reject"),
     )
-    staged = save_table(parsed, path, partition_by=["part"])
+    # A task sorts all that it writes to several folders, so it must not be given a whole split of short lines.
+    runs = ["part", "survey_id", F.expr(f"line_no DIV {RUN_LINES}")]
+    staged = save_table(in_tasks(parsed, task_count(lines), runs), path, partition_by=["part"])
 
     def rows_of(record: str) -> DataFrame:
         cells = [

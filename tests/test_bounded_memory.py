@@ -149,3 +149,9 @@ def test_more_births_are_given_more_tasks(spark, even_dir, small_tasks, name):
     small_tasks("births")
     by_mother = shuffles(checked_plans(spark, name, even_dir), r"(?<=\()survey_id\S* caseid")
     assert by_mother and min(by_mother) >= TASKS
+
+
+def test_more_raw_lines_are_given_more_tasks(spark, even_dir, small_tasks):
+    small_tasks("record_lines")
+    staging = shuffles(checked_plans(spark, "flat_extract_from_files", even_dir), r"(?<=\()part#")
+    assert staging and min(staging) >= TASKS
