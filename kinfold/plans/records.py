@@ -50,7 +50,8 @@ def births_with_health(archive: Archive, birth_numbers: Sequence[str], answers:
     both = union_branches(births, health.withColumnsRenamed({"hidx": "bidx", "row_id": "health_row"}))
     orders = {**dict.fromkeys(birth_numbers, "birth_row"), **dict.fromkeys(answers, "health_row")}
     latest = [F.expr(f"max_by({name}, {order}) AS {name}") for name, order in orders.items()]
-    gathered = gather_unless_hot(both, WOMAN_KEY, [archive.births, archive.child_health])
+    tables = [archive.births, archive.child_health]
+    gathered = gather_unless_hot(both, WOMAN_KEY, tables, task_count(*tables))
     children = gathered.groupBy(*BIRTH_KEY).agg(F.count("birth_row").alias("rows"), *latest)
     return children.where("rows > 0").drop("rows")
 

@@ -141,6 +141,7 @@ def test_a_large_extract_shuffles_each_table_once(spark, even_dir, small_tasks):
 JOBS_BY_MOTHER = [
     "birth_intervals",
     "under_five_mortality",
+    "indicator_treatment_correlation",
 ]
 
 
