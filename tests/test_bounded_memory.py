@@ -142,6 +142,7 @@ JOBS_BY_MOTHER = [
     "birth_intervals",
     "under_five_mortality",
     "indicator_treatment_correlation",
+    "predict_national_treatment",
 ]
 
 
