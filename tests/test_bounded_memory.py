@@ -143,6 +143,7 @@ JOBS_BY_MOTHER = [
     "under_five_mortality",
     "indicator_treatment_correlation",
     "predict_national_treatment",
+    "treatment_trend_by_country",
 ]
 
 
