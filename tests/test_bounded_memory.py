@@ -144,6 +144,7 @@ JOBS_BY_MOTHER = [
     "indicator_treatment_correlation",
     "predict_national_treatment",
     "treatment_trend_by_country",
+    "infant_death_risk_model",
 ]
 
 
