@@ -8,7 +8,7 @@ from kinfold.operators.columns import union_branches
 from kinfold.operators.lookups import merge_accumulate
 from kinfold.operators.ordering import last_values
 from kinfold.operators.routing import route_first_match, split_where
-from kinfold.operators.skew import by_size
+from kinfold.operators.skew import gather_unless_hot, in_tasks, join_skewed, task_count
 from kinfold.plans.records import current_numbers, has_usable_key
 from kinfold.session import side_by_side
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, SOURCE_COLUMNS, SYMPTOM_COLUMNS, Archive, schema_of
@@ -18,6 +18,8 @@ from kinfold.workspace import output_folder, scratch_folder
 ANSWERS = [*SYMPTOM_COLUMNS, *SOURCE_COLUMNS]
 LOG_COUNTS = ["rejected", "superseded", "inserted", "updated", "unchanged"]
 LOG_SCHEMA = "survey_id bigint, batch int, " + ", ".join(f"{name} bigint" for name in LOG_COUNTS)
+# The consecutive `row_id`s that stay together when deliveries are dealt out over tasks.
+RUN_ROWS = 4096
 
 
 class HealthStore:
@@ -44,6 +46,8 @@ class HealthStore:
         """Merge the rows of one batch: each key's latest row replaces the whole stored row."""
         version = self.log.next_version()
         keyed, unkeyed = split_where(rows, has_usable_key(HEALTH_KEY))
+        if tasks := task_count(rows):
+            keyed = gather_unless_hot(keyed, HEALTH_KEY, tasks=tasks)
         side_by_side(
             rows.sparkSession,
             lambda: self.quarantine.merge(unkeyed.distinct(), version),
@@ -56,10 +60,12 @@ class HealthStore:
         winners, answers = self.records.changes(version), f"struct({', '.join(ANSWERS)})"
         stored = self.records.read(before=version, only=winners).selectExpr(*HEALTH_KEY, f"{answers} AS before")
         actions = {"inserted": "before IS NULL", "unchanged": f"before = {answers}"}
+        delivered = rows.selectExpr("survey_id", "batch", "row_id", "'delivered' AS fate")
+        compared = join_skewed(winners, stored, HEALTH_KEY, "left", tasks=task_count(winners))
         fates = union_branches(
-            rows.selectExpr("survey_id", "batch", "row_id", "'delivered' AS fate").distinct(),
+            in_tasks(delivered, task_count(rows), ["row_id"]).distinct(),
             self.quarantine.changes(version).withColumn("fate", F.lit("rejected")),
-            route_first_match(winners.join(by_size(stored), list(HEALTH_KEY), "left"), actions, "updated", "fate"),
+            route_first_match(compared, actions, "updated", "fate"),
         )
         counts = {name: f"count_if(fate = '{name}')" for name in LOG_COUNTS}
         counts["superseded"] = "count_if(fate = 'delivered') - count_if(fate != 'delivered')"
@@ -72,9 +78,11 @@ def upsert_health_batches(spark: SparkSession, data_dir: str, output_dir: str |
     store = HealthStore(spark, output_folder(spark, output_dir))
     pending = store.pending_batches(health)
     # Staged in a folder per batch, so that applying one reads none of the others.
-    staged = save_table(health.where(F.col("batch").isin(pending)), scratch_folder(spark), partition_by=["batch"])
+    staged, runs = scratch_folder(spark), [F.expr(f"row_id DIV {RUN_ROWS}")]
+    save_table(in_tasks(health.where(F.col("batch").isin(pending)), task_count(health), runs), staged, ["batch"])
     for batch in pending:
-        store.apply(staged.where(F.col("batch") == batch))
+        rows = spark.read.schema(health.schema).option("basePath", staged).parquet(f"{staged}/batch={batch}")
+        store.apply(rows.select(*health.columns))
     so_far = Window.partitionBy("survey_id").orderBy("batch")
     return store.log.read().withColumn("stored_rows", F.sum("inserted").over(so_far))
 

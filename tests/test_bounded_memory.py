@@ -159,3 +159,10 @@ def test_more_raw_lines_are_given_more_tasks(spark, even_dir, small_tasks):
     small_tasks("record_lines")
     staging = shuffles(checked_plans(spark, "flat_extract_from_files", even_dir), r"(?<=\()part#")
     assert staging and min(staging) >= TASKS
+
+
+def test_larger_deliveries_are_given_more_tasks(spark, even_dir, small_tasks):
+    small_tasks("child_health")
+    plans = checked_plans(spark, "upsert_health_batches", even_dir)
+    assert min(shuffles(plans, r"row_id\S* div")) >= TASKS
+    assert max(shuffles(plans, r"(?<=\()survey_id\S* caseid")) >= TASKS
