@@ -6,7 +6,7 @@ broadcast without a check of its size, and none if the session has turned broadc
 """
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import chain
@@ -166,6 +166,29 @@ def gather_unless_hot(
     return in_tasks(df, tasks, keys) if tasks else df.repartition(*map(quote, keys))
 
 
+def reduce_in_tasks(
+    df: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    tasks: int | None,
+    parent: Sequence[str] = (),
+    like: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Run `reduce` in a `task_count`. It leaves one row per key, and must accept such a row in place of its sources.
+
+    Rows are gathered by the `parent` part of their key as in `gather_unless_hot`. If a parent is hot, they are
+    dealt out by their whole key instead, once the few keys that are hot themselves have been reduced apart.
+    """
+    gathered = gather_unless_hot(df, parent or keys, like, tasks) if tasks or parent else df
+    if tasks and gathered is df:
+        if (hot := hot_keys(df, keys)) is not None:
+            listed = F.broadcast(hot.drop("_pieces"))
+            repeated, others = (df.join(listed, list(keys), how) for how in ("left_semi", "left_anti"))
+            df = others.unionByName(reduce(repeated)).select(*map(quote, df.columns))
+        gathered = in_tasks(df, tasks, keys)
+    return reduce(gathered)
+
+
 def scatter(df: DataFrame, pieces: str) -> Column:
     """A number below the column `pieces` that spreads the rows of `df` evenly, even exact copies.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import numbers, usable
 from kinfold.operators.columns import union_branches
 from kinfold.operators.ordering import last_values
-from kinfold.operators.skew import gather_unless_hot, join_skewed, task_count
+from kinfold.operators.skew import gather_unless_hot, join_skewed, reduce_in_tasks, task_count
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, WOMAN_KEY, Archive
 
 
@@ -23,6 +23,13 @@ def keyed_numbers(rows: DataFrame, key: Sequence[str], *names: str, **derived: C
     return rows.where(has_usable_key(key)).select(*key, "row_id", *cells)
 
 
+def latest_rows(
+    rows: DataFrame, key: Sequence[str], tasks: int | None, parent: Sequence[str] = (), like: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Each key's row with the greatest `row_id`, chosen in bounded tasks as by `reduce_in_tasks`."""
+    return reduce_in_tasks(rows, key, lambda some: last_values(some, key, "row_id"), tasks, parent, like)
+
+
 def current_rows(rows: DataFrame, key: Sequence[str], *cells: str) -> DataFrame:
     """The key, `row_id` and given cells of each usable key's latest row."""
     return last_values(rows.where(has_usable_key(key)).select(*key, "row_id", *cells), key, "row_id")
@@ -50,10 +57,12 @@ def births_with_health(archive: Archive, birth_numbers: Sequence[str], answers:
     both = union_branches(births, health.withColumnsRenamed({"hidx": "bidx", "row_id": "health_row"}))
     orders = {**dict.fromkeys(birth_numbers, "birth_row"), **dict.fromkeys(answers, "health_row")}
     latest = [F.expr(f"max_by({name}, {order}) AS {name}") for name, order in orders.items()]
+    latest += [F.max(order).alias(order) for order in ("birth_row", "health_row")]
     tables = [archive.births, archive.child_health]
-    gathered = gather_unless_hot(both, WOMAN_KEY, tables, task_count(*tables))
-    children = gathered.groupBy(*BIRTH_KEY).agg(F.count("birth_row").alias("rows"), *latest)
-    return children.where("rows > 0").drop("rows")
+    children = reduce_in_tasks(
+        both, BIRTH_KEY, lambda rows: rows.groupBy(*BIRTH_KEY).agg(*latest), task_count(*tables), WOMAN_KEY, tables
+    )
+    return children.where("birth_row IS NOT NULL").drop("birth_row", "health_row")
 
 
 def with_mothers(
@@ -61,9 +70,7 @@ def with_mothers(
 ) -> DataFrame:
     """Attach numbers from the mother's current interview to rows that stem from the births table."""
     women, tasks = keyed_numbers(archive.women, WOMAN_KEY, *names, **derived), task_count(archive.births, archive.women)
-    if tasks:
-        women = gather_unless_hot(women, WOMAN_KEY, [archive.women], tasks)
-    mothers = last_values(women, WOMAN_KEY, "row_id").drop("row_id")
+    mothers = latest_rows(women, WOMAN_KEY, tasks, like=[archive.women]).drop("row_id")
     return join_skewed(children, mothers, WOMAN_KEY, how, like=archive.births, tasks=tasks)
 
 

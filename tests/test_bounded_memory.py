@@ -20,6 +20,8 @@ from tests.odd_archive import odd_tables
 # More than the shuffle partitions of the session.
 TASKS = 12
 RECORD_BROADCAST = r"BroadcastHashJoin \[[^\]]*(?:caseid|hhid)"
+# The last key of a shuffle by a whole record key, without salt.
+BY_WOMAN, BY_CHILD = r"caseid#[0-9]+(?=, [0-9])", r"[bh]idx#[0-9]+(?=, [0-9])"
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,21 @@ def even_dir(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("even"), **tables)
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """The odd archive with as many records again under one mother's key, half of them for one of her children."""
+    tables = odd_tables(seed=1)
+    survey = min(row["survey_id"] for row in tables["births"])
+    for name in ("women", "births", "child_health"):
+        first_id = max(row["row_id"] for row in tables[name]) + 1
+        for at, row in enumerate(list(tables[name])):
+            line = str(at) if at % 2 else "1"
+            keys = dict(survey_id=survey, caseid=f"{999:12}  1", bidx=line, hidx=line)
+            tables[name].append({**row, **keys, "row_id": first_id + at})
+    tables["women"][-1].update(v001="1", v005="1000000", v008="1320")
+    return write_archive(tmp_path_factory.mktemp("crowded"), **tables)
+
+
 @pytest.fixture
 def looking_small(spark, monkeypatch):
     """No table is tiny, yet all are within Spark's default threshold for a broadcast."""
@@ -47,8 +64,8 @@ def looking_small(spark, monkeypatch):
 def small_tasks(even_dir, as_if_large, monkeypatch):
     """A function that makes the given table need `TASKS` tasks."""
 
-    def size_by(table: str) -> None:
-        stored = sum(path.stat().st_size for path in Path(even_dir, f"{table}.parquet").iterdir())
+    def size_by(table: str, data_dir: str = even_dir) -> None:
+        stored = sum(path.stat().st_size for path in Path(data_dir, f"{table}.parquet").iterdir())
         monkeypatch.setattr(skew, "TASK_INPUT_BYTES", stored // TASKS)
 
     return size_by
@@ -155,6 +172,19 @@ def test_more_births_are_given_more_tasks(spark, even_dir, small_tasks, name):
     assert by_mother and min(by_mother) >= TASKS
 
 
+JOBS_WITH_A_CROWDED_KEY = {
+    "predict_national_treatment": [BY_CHILD, BY_WOMAN],
+}
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_A_CROWDED_KEY)
+def test_more_records_are_given_more_tasks_although_one_key_is_hot(spark, crowded_dir, small_tasks, name):
+    small_tasks("births", crowded_dir)
+    plans = checked_plans(spark, name, crowded_dir)
+    for key in JOBS_WITH_A_CROWDED_KEY[name]:
+        assert max(shuffles(plans, key)) >= TASKS
+
+
 def test_more_raw_lines_are_given_more_tasks(spark, even_dir, small_tasks):
     small_tasks("record_lines")
     staging = shuffles(checked_plans(spark, "flat_extract_from_files", even_dir), r"(?<=\()part#")
