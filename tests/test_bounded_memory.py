@@ -174,6 +174,7 @@ def test_more_births_are_given_more_tasks(spark, even_dir, small_tasks, name):
 
 JOBS_WITH_A_CROWDED_KEY = {
     "predict_national_treatment": [BY_CHILD, BY_WOMAN],
+    "treatment_trend_by_country": [BY_CHILD, BY_WOMAN],
 }
 
 
