@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import numbers
 from kinfold.operators.columns import union_branches
 from kinfold.operators.lookups import merge_accumulate
-from kinfold.operators.ordering import last_values
 from kinfold.operators.routing import route_first_match, split_where
-from kinfold.operators.skew import gather_unless_hot, in_tasks, join_skewed, task_count
-from kinfold.plans.records import current_numbers, has_usable_key
+from kinfold.operators.skew import in_tasks, join_skewed, task_count
+from kinfold.plans.records import current_numbers, has_usable_key, latest_rows
 from kinfold.session import side_by_side
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, SOURCE_COLUMNS, SYMPTOM_COLUMNS, Archive, schema_of
 from kinfold.sources.tables import StoredTable, save_table
@@ -46,12 +45,10 @@ class HealthStore:
         """Merge the rows of one batch: each key's latest row replaces the whole stored row."""
         version = self.log.next_version()
         keyed, unkeyed = split_where(rows, has_usable_key(HEALTH_KEY))
-        if tasks := task_count(rows):
-            keyed = gather_unless_hot(keyed, HEALTH_KEY, tasks=tasks)
         side_by_side(
             rows.sparkSession,
             lambda: self.quarantine.merge(unkeyed.distinct(), version),
-            lambda: self.records.merge(last_values(keyed, HEALTH_KEY, "row_id"), version),
+            lambda: self.records.merge(latest_rows(keyed, HEALTH_KEY, task_count(rows)), version),
         )
         self.log.merge(self._tally(rows, version), version)
 

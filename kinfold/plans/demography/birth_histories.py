@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.cells import number
-from kinfold.operators.ordering import last_values
-from kinfold.operators.skew import gather_unless_hot, hot_keys, join_skewed, task_count
-from kinfold.plans.records import births_with_mothers, keyed_numbers
+from kinfold.operators.skew import hot_keys, join_skewed, task_count
+from kinfold.plans.records import births_with_mothers, keyed_numbers, latest_rows
 from kinfold.sources.archive import BIRTH_KEY, WOMAN_KEY, Archive
 
 # Births of the ten years before the interview count.
@@ -65,8 +64,7 @@ def birth_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = keyed_numbers(Archive(spark, data_dir).births, BIRTH_KEY, born=number("b3"))
     crowded, tasks = hot_keys(rows, WOMAN_KEY) is not None, task_count(rows)
-    current = last_values(gather_unless_hot(rows, WOMAN_KEY, tasks=tasks), BIRTH_KEY, "row_id")
-    births = current.where("born IS NOT NULL")
+    births = latest_rows(rows, BIRTH_KEY, tasks, WOMAN_KEY).where("born IS NOT NULL")
     if crowded:
         month = [*WOMAN_KEY, "born"]
         months = births.groupBy(*month).agg(F.count("*").alias("children"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.cells import numbers, usable
 from kinfold.operators.columns import union_branches
 from kinfold.operators.ordering import last_values
-from kinfold.operators.skew import gather_unless_hot, join_skewed, reduce_in_tasks, task_count
+from kinfold.operators.skew import join_skewed, reduce_in_tasks, task_count
 from kinfold.sources.archive import BIRTH_KEY, HEALTH_KEY, WOMAN_KEY, Archive
 
 
@@ -43,8 +43,7 @@ def current_numbers(rows: DataFrame, key: Sequence[str], *names: str, **derived:
 def current_births(archive: Archive, *names: str, **derived: Column) -> DataFrame:
     """`current_numbers` of the births, partitioned by mother so that joining her takes no second shuffle."""
     births = keyed_numbers(archive.births, BIRTH_KEY, *names, **derived)
-    gathered = gather_unless_hot(births, WOMAN_KEY, [archive.births], task_count(archive.births))
-    return last_values(gathered, BIRTH_KEY, "row_id").drop("row_id")
+    return latest_rows(births, BIRTH_KEY, task_count(archive.births), WOMAN_KEY, [archive.births]).drop("row_id")
 
 
 def births_with_health(archive: Archive, birth_numbers: Sequence[str], answers: Mapping[str, Column]) -> DataFrame:

@@ -11,8 +11,11 @@ import pytest
 from kinfold.check_sql import check_sql, has_check_sql
 from kinfold.jobs import JOBS
 from kinfold.operators import skew
+from kinfold.plans.corrections.batches import HealthStore
 from kinfold.plans.extract.request import ExtractRequest
+from kinfold.plans.records import current_rows
 from kinfold.sources import raw_files
+from kinfold.sources.archive import HEALTH_KEY, Archive
 from tests.archives import file_lines, put, session_settings, write_archive
 from tests.compare import assert_matches_sql, physical_plan, recorded_plans, rows
 from tests.odd_archive import odd_tables
@@ -175,6 +178,9 @@ def test_more_births_are_given_more_tasks(spark, even_dir, small_tasks, name):
 JOBS_WITH_A_CROWDED_KEY = {
     "predict_national_treatment": [BY_CHILD, BY_WOMAN],
     "treatment_trend_by_country": [BY_CHILD, BY_WOMAN],
+    "infant_death_risk_model": [BY_CHILD, BY_WOMAN],
+    "under_five_mortality": [BY_CHILD, BY_WOMAN],
+    "birth_intervals": [BY_CHILD],
 }
 
 
@@ -197,3 +203,13 @@ def test_larger_deliveries_are_given_more_tasks(spark, even_dir, small_tasks):
     plans = checked_plans(spark, "upsert_health_batches", even_dir)
     assert min(shuffles(plans, r"row_id\S* div")) >= TASKS
     assert max(shuffles(plans, r"(?<=\()survey_id\S* caseid")) >= TASKS
+
+
+def test_a_delivery_is_given_more_tasks_although_one_key_is_hot(spark, crowded_dir, small_tasks, tmp_path):
+    small_tasks("child_health", crowded_dir)
+    health, store = Archive(spark, crowded_dir).child_health, HealthStore(spark, str(tmp_path))
+    with recorded_plans() as plans:
+        store.apply(health)
+    (choice,) = [plan for plan in plans if "WindowGroupLimit" in plan]
+    assert max(shuffles(choice, BY_CHILD)) >= TASKS
+    assert rows(store.records.read(), "row_id") == rows(current_rows(health, HEALTH_KEY), "row_id")
