@@ -35,6 +35,8 @@ ESTIMATE_MARGIN = 4
 SKEW_CHECK_BYTES = 32 * MEGABYTE
 # The stored records that one task sorts or groups: a few hundred thousand rows.
 TASK_INPUT_BYTES = 2 * MEGABYTE
+# The stored records that one task reads and holds for a shuffle: about two million rows.
+SCAN_INPUT_BYTES = 16 * MEGABYTE
 # Input sampled per shuffle partition: some thousand rows, enough to tell whether a key would fill a task.
 SAMPLE_BYTES_PER_PARTITION = 32 * 1024
 # A hot key is cut finer than one task's share, because its pieces are placed by hash.
@@ -42,6 +44,7 @@ PIECES_PER_PARTITION = 4
 
 LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 _all_keys_lock = threading.RLock()
 
@@ -87,6 +90,24 @@ def is_large(df: DataFrame) -> bool:
     return not df.isStreaming and input_bytes(df) >= SKEW_CHECK_BYTES
 
 
+def read_in_tasks(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The record table that `read` opens, scanned by tasks that each take at most `SCAN_INPUT_BYTES` if it is large.
+
+    A task that feeds many shuffle partitions holds all of its rows, and Spark's usual split is some fifteen
+    million short records. A Parquet row group is never divided. The settings of `spark` stay as they are.
+    """
+    table = read(spark)
+    if not is_large(table) or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= SCAN_INPUT_BYTES:
+        return table
+    reading = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
+        reading.conf.set(name, value)
+    reading.conf.set(SPLIT_SETTING, SCAN_INPUT_BYTES)
+    # A scan is split by the session that opened it, while a union belongs to the session of its first branch.
+    no_rows = spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema])
+    return no_rows.limit(0).union(read(reading))
+
+
 def _broadcast_threshold(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from kinfold.operators.skew import read_in_tasks
 from kinfold.sources.filesystem import exists
 
 # The table that holds each loaded record type. Other records exist only as raw lines.
@@ -90,7 +91,13 @@ def file_variables(table: str) -> list[str]:
 
 
 def _declared(table: str) -> cached_property:
-    return cached_property(lambda archive: archive.spark.read.schema(schema_of(table)).parquet(archive.path(table)))
+    def load(archive: "Archive") -> DataFrame:
+        def read(spark: SparkSession) -> DataFrame:
+            return spark.read.schema(schema_of(table)).parquet(archive.path(table))
+
+        return read_in_tasks(archive.spark, read) if table in LOADED_RECORDS.values() else read(archive.spark)
+
+    return cached_property(load)
 
 
 class Archive:

@@ -3,10 +3,13 @@
 import csv
 import gzip
 import re
+import shutil
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kinfold.check_sql import check_sql, has_check_sql
 from kinfold.jobs import JOBS
@@ -15,7 +18,7 @@ from kinfold.plans.corrections.batches import HealthStore
 from kinfold.plans.extract.request import ExtractRequest
 from kinfold.plans.records import current_rows
 from kinfold.sources import raw_files
-from kinfold.sources.archive import HEALTH_KEY, Archive
+from kinfold.sources.archive import HEALTH_KEY, LOADED_RECORDS, Archive
 from tests.archives import file_lines, put, session_settings, write_archive
 from tests.compare import assert_matches_sql, physical_plan, recorded_plans, rows
 from tests.odd_archive import odd_tables
@@ -74,6 +77,27 @@ def small_tasks(even_dir, as_if_large, monkeypatch):
     return size_by
 
 
+@pytest.fixture
+def short_scans(spark, as_if_large, monkeypatch):
+    """A scan may take 32 KB, while Spark would read a whole table in one task."""
+    monkeypatch.setattr(skew, "SCAN_INPUT_BYTES", 32 * 1024, raising=False)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def write_records(spark, folder, table: str, count: int) -> Archive:
+    """An archive with one file of numbered records, in row groups of a thousand."""
+    archive = Archive(spark, folder)
+    records = spark.range(count, numPartitions=1).selectExpr("id AS row_id", "xxhash64(id) AS survey_id")
+    records.write.option("parquet.block.row.count.limit", 1_000).parquet(archive.path(table))
+    return archive
+
+
+def rows_per_task(df) -> list[int]:
+    return [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def shuffles(plans: str, key: str) -> list[int]:
     """The number of tasks of every shuffle by a key."""
     return [int(tasks) for tasks in re.findall(rf"Exchange hashpartitioning\(.*{key}.*, ([0-9]+)\), ", plans)]
@@ -175,6 +199,40 @@ def test_more_births_are_given_more_tasks(spark, even_dir, small_tasks, name):
     assert by_mother and min(by_mother) >= TASKS
 
 
+@pytest.mark.parametrize("table", LOADED_RECORDS.values())
+def test_more_records_are_read_by_more_tasks(spark, tmp_path, short_scans, table):
+    for count in (10_000, 60_000):
+        sizes = rows_per_task(write_records(spark, tmp_path / str(count), table, count).table(table))
+        assert sum(sizes) == count and max(sizes) <= 4_000
+
+
+def test_records_read_in_short_scans_keep_the_session_and_its_settings(spark, tmp_path, short_scans):
+    archive = write_records(spark, tmp_path, "births", 10_000)
+    # The damaged file is made up for the test.
+    put(tmp_path, {"births.parquet/damaged.parquet": "not Parquet"})
+    with session_settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        settings = spark.conf.getAll
+        sizes = rows_per_task(archive.births)
+        assert archive.births.sparkSession is spark and spark.conf.getAll == settings
+    assert sum(sizes) == 10_000 and max(sizes) <= 4_000
+    plan = physical_plan(archive.births.where("row_id = 1").select("row_id"))
+    assert "EqualTo(row_id,1)" in plan and "ReadSchema: struct<row_id:bigint>" in plan and "Union" not in plan
+
+
+def test_a_session_with_shorter_splits_keeps_them(spark, tmp_path, short_scans):
+    archive = write_records(spark, tmp_path, "births", 10_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert rows_per_task(archive.births) == [1_000] * 10
+
+
+def test_the_treatment_trend_is_whole_when_read_in_short_scans(spark, even_dir, tmp_path, short_scans):
+    archive, name = Archive(spark, shutil.copytree(even_dir, tmp_path / "archive")), "treatment_trend_by_country"
+    (births,) = Path(archive.path("births")).iterdir()
+    pq.write_table(pq.read_table(births), births, row_group_size=5)
+    assert len(rows_per_task(archive.births)) > 1
+    assert_matches_sql(JOBS[name](spark, archive.data_dir), archive.data_dir, check_sql(name))
+
+
 JOBS_WITH_A_CROWDED_KEY = {
     "predict_national_treatment": [BY_CHILD, BY_WOMAN],
     "treatment_trend_by_country": [BY_CHILD, BY_WOMAN],
