Keep import tasks from holding whole splits of lines

Symptom: Tasks of import_delivered_archive hold as many lines as fit a scan split, so large deliveries spill to disk.
Evidence: On 5.0 million lines, storing records sorted up to 962,149 lines in a task (236 MB), and the header search sorted every line (201 MB) because Spark dropped the distinct ahead of it.
Fix: Stage lines in small row groups and read them back 2 MB to a sorting task, with no added shuffle of lines; reduce lines to two rows a file by hashing before picking the header.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2371 -> 2513 s, shuffle 5.85 -> 6.11 GB, spill 2.39 -> 0.00 GB, read 8.66 -> 7.90 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 1141 -> 253 MB; at 6 GB of input CPU 12393 -> 12508 s, shuffle 43.82 -> 48.53 GB, spill 21.90 -> 0.22 GB, read 47.26 -> 43.34 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1107 -> 940 MB; with hot keys, at 1 GB of input CPU 1838 -> 2024 s, shuffle 3.58 -> 3.77 GB, spill 1.78 -> 0.00 GB, read 6.66 -> 6.12 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 1544 -> 253 MB.

@@ -90,19 +90,20 @@ def is_large(df: DataFrame) -> bool:
     return not df.isStreaming and input_bytes(df) >= SKEW_CHECK_BYTES
 
 
-def read_in_tasks(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+def read_in_tasks(spark: SparkSession, read: Callable[[SparkSession], DataFrame], sorting: bool = False) -> DataFrame:
     """The record table that `read` opens, scanned by tasks that each take at most `SCAN_INPUT_BYTES` if it is large.
 
     A task that feeds many shuffle partitions holds all of its rows, and Spark's usual split is some fifteen
-    million short records. A Parquet row group is never divided. The settings of `spark` stay as they are.
+    million short records. Tasks that go on to `sorting` their rows take only `TASK_INPUT_BYTES`. A Parquet row
+    group is never divided. The settings of `spark` stay as they are.
     """
-    table = read(spark)
-    if not is_large(table) or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= SCAN_INPUT_BYTES:
+    table, split = read(spark), TASK_INPUT_BYTES if sorting else SCAN_INPUT_BYTES
+    if not is_large(table) or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= split:
         return table
     reading = spark.newSession()
     for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
         reading.conf.set(name, value)
-    reading.conf.set(SPLIT_SETTING, SCAN_INPUT_BYTES)
+    reading.conf.set(SPLIT_SETTING, split)
     # A scan is split by the session that opened it, while a union belongs to the session of its first branch.
     no_rows = spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema])
     return no_rows.limit(0).union(read(reading))

@@ -47,8 +47,10 @@ def lines_of(lines: DataFrame, records: Sequence[str]) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file, with its `record_name` and its `header` as a list, null if it has no valid one."""
     firsts = lines.selectExpr(*FILE_KEY, f"if(line_no = {HEADER_LINE}, line, NULL) AS line").distinct()
+    # Ahead of a plain `max`, Spark would leave out the `distinct` and sort every line instead of two rows a file.
+    first = F.max_by(F.struct("line", "path"), F.struct("line"))
     # The path comes out of the aggregate, or Spark would move later tests of a file's name down to its every line.
-    files = firsts.groupBy(*FILE_KEY).agg(F.max(F.struct("line", "path")).alias("file")).select("survey_id", "file.*")
+    files = firsts.groupBy(*FILE_KEY).agg(first.alias("file")).select("survey_id", "file.*")
     return files.select(*FILE_KEY, record_of().alias("record_name"), header_names("line").alias("header"))
 
 

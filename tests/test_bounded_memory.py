@@ -16,9 +16,11 @@ from kinfold.jobs import JOBS
 from kinfold.operators import skew
 from kinfold.plans.corrections.batches import HealthStore
 from kinfold.plans.extract.request import ExtractRequest
+from kinfold.plans.ingest.survey_files import SurveyStore
 from kinfold.plans.records import current_rows
 from kinfold.sources import raw_files
 from kinfold.sources.archive import HEALTH_KEY, LOADED_RECORDS, Archive
+from kinfold.sources.record_lines import file_headers
 from tests.archives import file_lines, put, session_settings, write_archive
 from tests.compare import assert_matches_sql, physical_plan, recorded_plans, rows
 from tests.odd_archive import odd_tables
@@ -86,6 +88,13 @@ def short_scans(spark, as_if_large, monkeypatch):
     spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+@pytest.fixture
+def short_sorts(short_scans, monkeypatch):
+    """A task that sorts lines may take 16 KB, and lines are staged in row groups of that size."""
+    monkeypatch.setattr(skew, "TASK_INPUT_BYTES", 16 * 1024)
+    monkeypatch.setattr(raw_files, "ROW_GROUP_BYTES", 16 * 1024, raising=False)
+
+
 def write_records(spark, folder, table: str, count: int) -> Archive:
     """An archive with one file of numbered records, in row groups of a thousand."""
     archive = Archive(spark, folder)
@@ -148,6 +157,45 @@ def test_an_import_broadcasts_no_table_of_files_or_variables_unmeasured(spark, t
     assert rows(account) == [(1, "REC01", "A", "text", 1, 1, 3)]
 
 
+def test_headers_are_found_without_sorting_every_line(frame):
+    lines = frame(
+        "survey_id bigint, path string, line_no bigint, line string",
+        *[(1, "repeated", 1, "A,B"), (1, "repeated", 1, "A,B"), (1, "repeated", 2, "z,z")],
+        *[(1, "two headers", 1, "B"), (1, "two headers", 1, "A"), (1, "two headers", 1, None)],
+        *[(2, "headless", 2, "x"), (2, "blank", 2, "x"), (2, "blank", 1, ""), (None, "no survey", 1, "C")],
+    )
+    files = file_headers(lines)
+    assert re.findall("HashAggregate|Sort ", physical_plan(files))[-1] == "HashAggregate"
+    assert [tuple(row) for row in files.select("path", "survey_id", "header").orderBy("path").collect()] == [
+        ("blank", 2, [""]),
+        ("headless", 2, None),
+        ("no survey", None, ["C"]),
+        ("repeated", 1, ["A", "B"]),
+        ("two headers", 1, ["B"]),
+    ]
+
+
+def test_more_lines_of_one_delivered_file_are_given_more_tasks(spark, tmp_path, short_sorts):
+    for count in (10_000, 30_000):
+        folder = put(tmp_path / str(count), {"1.a.REC01.csv": "\n".join(map(str, range(count)))})
+        for read, most in ((raw_files.read_lines, 8_000), (raw_files.read_delivered_lines, 4_000)):
+            sizes = rows_per_task(read(spark, folder))
+            assert sum(sizes) == count and max(sizes) <= most
+
+
+def test_an_import_in_short_tasks_keeps_odd_records(spark, tmp_path, short_sorts):
+    # The damaged line is made up for the test.
+    lines = ["A,B", *[f"{number:04},x" for number in range(6_000)], *['1,"x\ny"'] * 2, ",", "", '2,stray"quo']
+    folder = put(tmp_path / "delivery", {"1.a.REC01.csv": "\n".join(lines), "2.a.REC01.csv": "A", "notes.csv": "x"})
+    assert rows(JOBS["import_survey_files"](spark, folder, f"{tmp_path}/store")) == [
+        (1, "REC01", "A", None, 6_003, 0, 24_002),
+        (1, "REC01", "B", None, 6_003, 2, 6_006),
+        (2, "REC01", "A", None, 0, 0, 0),
+    ]
+    rejected = SurveyStore(spark, f"{tmp_path}/store").rejected.read()
+    assert rows(rejected, "reason") == [("bad_quotes",), ("too_few_fields",), ("unknown_file_name",)]
+
+
 def test_the_keys_of_a_large_micro_batch_are_not_broadcast(spark, even_dir, looking_small, monkeypatch):
     monkeypatch.setattr(skew, "SKEW_CHECK_BYTES", 0)
     monkeypatch.setattr(skew, "GROWING_SIDE_BYTES", 100)
