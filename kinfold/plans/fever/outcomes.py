@@ -19,7 +19,7 @@ from kinfold.plans.records import births_with_health, with_mothers
 from kinfold.plans.scope import narrowed
 from kinfold.sources.archive import BIRTH_KEY, Archive
 from kinfold.sources.tables import save_table
-from kinfold.workspace import output_folder
+from kinfold.workspace import materialize, output_folder
 
 OUTCOME_COLUMNS = [*BIRTH_KEY, "region", "cluster", "weight", "use_ari", "young", "is_case", "full_treat", "any_treat"]
 
@@ -42,7 +42,8 @@ def classify_children(archive: Archive, max_age: int = MAX_AGE, mother_numbers:
     """
     answers = {"fever": F.expr(FEVER), "ari": F.expr(RESPIRATORY_INFECTION), "sources": source_set()}
     rules = survey_rules(archive)
-    archive = narrowed(archive, judged_surveys(archive, REVIEWED))
+    # Stored, the list is worked out once for all three tables, and broadcast by its own size and not the sheets'.
+    archive = narrowed(archive, materialize(judged_surveys(archive, REVIEWED)))
     children = births_with_health(archive, ["b8"], answers)
     weighted = with_mothers(children, archive, "v005", "v024", "v001", *mother_numbers).where("v005 IS NOT NULL")
     ruled = join_small_side(weighted, rules, ["survey_id"], like=archive.births)
