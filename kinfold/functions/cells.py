@@ -39,9 +39,14 @@ def numbers(*names: str) -> list[Column]:
     return [F.expr(f"{number_sql(quote(name))} AS {quote(name)}") for name in names]
 
 
-def is_yes_sql(cell: str) -> str:
-    """SQL for "the cell's number is 1". Nearly all cells are one character, and those need no pattern."""
-    return rf"if(octet_length({cell}) = 1, ascii({cell}) = ascii('1'), {cell} RLIKE r'\A *0{{0,8}}1 *\z')"
+def is_yes_sql(cell: str, compact: bool = False) -> str:
+    """SQL for "the cell's number is 1". Nearly all cells are one character, and those need no pattern.
+
+    `compact` leaves out that shortcut, which halves the code that Spark generates. Use it for dozens of cells in one
+    row: the JVM does not compile a method of over 8,000 bytes, and interprets it many times more slowly.
+    """
+    matches = rf"{cell} RLIKE r'\A *0{{0,8}}1 *\z'"
+    return matches if compact else f"if(octet_length({cell}) = 1, ascii({cell}) = ascii('1'), {matches})"
 
 
 def usable(*names: str) -> Column:

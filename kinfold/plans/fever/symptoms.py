@@ -30,7 +30,8 @@ RESPIRATORY_INFECTION = f"{_reported('h31')} AND ({_reported('h31b')} OR {_repor
 
 def source_set() -> Column:
     """The sources at which care was sought, one bit each, so that 26 answers cross a shuffle as one integer."""
-    return F.expr(" + ".join(f"if({is_yes_sql(name)}, {1 << bit}, 0)" for bit, name in enumerate(SOURCE_COLUMNS)))
+    sought = [is_yes_sql(name, compact=True) for name in SOURCE_COLUMNS]
+    return F.expr(" | ".join(f"if({yes}, {1 << bit}, 0)" for bit, yes in enumerate(sought)))
 
 
 def _source_names() -> str:

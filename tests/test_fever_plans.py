@@ -1,14 +1,28 @@
-"""Records are filtered where they are read."""
+"""Records are filtered and decoded where they are read, by code that the JVM compiles."""
 
 import re
 
+from pyspark.sql import functions as F
+
 from kinfold.check_sql import check_sql
 from kinfold.operators import skew
 from kinfold.plans.fever.outcomes import classify_children
 from kinfold.plans.fever.summaries import regional_summary
-from kinfold.sources.archive import Archive
+from kinfold.plans.fever.symptoms import source_set
+from kinfold.sources.archive import SOURCE_COLUMNS, Archive
+from tests.archives import session_settings
 from tests.compare import assert_matches_sql, physical_plan
 
+LARGEST_COMPILED_METHOD = 8_000
+
+
+def test_children_are_classified_by_methods_that_the_jvm_compiles(spark, odd_dir):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = classify_children(Archive(spark, odd_dir))._jdf.queryExecution().executedPlan()
+        stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    sizes = [stages.apply(at)._3().maxMethodCodeSize() for at in range(stages.size())]
+    assert 0 < max(sizes) <= LARGEST_COMPILED_METHOD
+
 
 def test_records_are_not_shuffled_by_survey_because_the_sheets_are_large(spark, odd_dir, monkeypatch):
     archive = Archive(spark, odd_dir)
@@ -16,3 +30,13 @@ def test_records_are_not_shuffled_by_survey_because_the_sheets_are_large(spark,
     regional = regional_summary(classify_children(archive))
     assert re.findall(r"(\w+Join) .*LeftSemi", physical_plan(regional)) == ["BroadcastHashJoin"] * 3
     assert_matches_sql(regional, odd_dir, check_sql("regional_fever_summary"))
+
+
+def test_a_source_counts_only_if_its_number_is_one(frame):
+    yes = ["1", " 1", "01 ", " 000000001 "]
+    others = [None, "", " ", "0", "9", "10", "11", "1.0", "+1", "1\n", "\t1", "0000000001", "N/A", "١"]
+    cells = frame("cell string", *[(cell,) for cell in yes + others])
+    answers = cells.withColumns({name: F.lit(None).cast("string") for name in SOURCE_COLUMNS})
+    answers = answers.withColumns({"h32a": F.col("cell"), "h32b": F.lit("1"), "h32z": F.col("cell")})
+    expected = {**dict.fromkeys(yes, 1 + 2 + 2**25), **dict.fromkeys(others, 2)}
+    assert dict(answers.select("cell", source_set()).collect()) == expected
