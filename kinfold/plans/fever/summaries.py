@@ -108,5 +108,5 @@ def national_fever_summary(
     out = output_folder(spark, output_dir)
     if regional_dir is None:
         regional_fever_summary(spark, data_dir, out)
-    regional = read_stored_csv(spark, regional_dir or f"{out}/regional_fever", REGIONAL_SCHEMA)
+    regional = read_stored_csv(spark, regional_dir or f"{out}/regional_fever", REGIONAL_SCHEMA, small_files=True)
     return store_csv(national_summary(regional, Archive(spark, data_dir).record_spec), f"{out}/national_fever")

@@ -38,6 +38,8 @@ DIALECT = {
 WRITE_OPTIONS = {**DIALECT, "encoding": "UTF-8", "lineSep": "\n"}
 # With a null marker that no cell holds, the reader takes a bare empty field as null and `""` as empty text.
 NO_NULL_MARKER = "\uffffnull\uffff"
+# The characters that the parser of a small file buffers. By default it takes a million anew for every file.
+SMALL_FILE_BUFFER = 16 * 1024
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -50,13 +52,20 @@ def read_csv_text(spark: SparkSession, paths: Paths, sep: str = ",", encoding: s
     return _reader(spark).csv(paths if isinstance(paths, str) else list(paths), sep=sep, encoding=encoding)
 
 
-def read_stored_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back everything that `write_csv` or `write_per_survey` put below a folder, with declared columns."""
+def read_stored_csv(spark: SparkSession, path: str, schema: StructType | str, small_files: bool = False) -> DataFrame:
+    """Read back everything that `write_csv` or `write_per_survey` put below a folder, with declared columns.
+
+    Spark counts every file as some megabytes, and so starts a task for every few. With `small_files`, for files of
+    a few rows each, the number of tasks follows their true size instead.
+    """
     if is_unfinished(spark, path):
         raise FileNotFoundError(f"The output in {path} is not finished")
     options = {"nullValue": NO_NULL_MARKER, "lineSep": "\n", "mode": "FAILFAST", "recursiveFileLookup": True}
+    if small_files:
+        options["inputBufferSize"] = SMALL_FILE_BUFFER
     with batched_listing(spark):
-        return _reader(spark).schema(schema).options(**options).csv(path)
+        rows = _reader(spark).schema(schema).options(**options).csv(path)
+    return rows.coalesce(task_count(rows) or shuffle_partitions(spark)) if small_files else rows
 
 
 def source_path() -> Column:
